@@ -1,0 +1,226 @@
+"""Crawl, store, classify and report on account profiles.
+
+Settings can also be kept in a file and passed as @FILE.
+"""
+
+import logging
+import shlex
+import sys
+import time
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollcall.catalog import named_queries
+from rollcall.gaps.missing import missing_ids, write_missing_ids
+from rollcall.gaps.repair import refetch_from, repair_gaps, stored_ids
+from rollcall.ingest.fetch import Fetcher
+from rollcall.ingest.lists import ingest_lists
+from rollcall.ingest.ranges import RangeIngest
+from rollcall.plans.settings import DEFAULTS, LIST, RANGE, RunRefused, require_runnable
+from rollcall.reports.standard import all_reports
+from rollcall.schemas import CITY, CLASSIFIED_PROFILE, CRAWL_RUN, RESPONSE
+from rollcall.sources.folders import RUN_FOLDERS, read_folders
+from rollcall.sources.id_lists import read_id_list
+from rollcall.sources.recorded import RecordedService
+from rollcall.sources.service import HttpService, ProfileService
+from rollcall.sources.storage import write_new
+from rollcall.store.aggregate import ID_BOUND, MAX_FILES, aggregate_run_folders
+from rollcall.store.classify import write_classified
+
+# The most rows of a result that are printed when it is not written to a folder.
+_SHOWN_ROWS = 200
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def _run(spark: SparkSession, settings: Namespace, kind: str, slots: int = 1) -> DataFrame:
+    """The settings as a table of one run; a run with a problem is refused here."""
+    started_ms = time.time_ns() // 1_000_000
+    given = {name: value for name, value in vars(settings).items() if value is not None}
+    run = {"run_id": started_ms, **given, "slots": slots}
+    run.update(kind=kind, state="pending", started_ms=started_ms)
+    runs = spark.createDataFrame([[run.get(name) for name in CRAWL_RUN.names]], CRAWL_RUN)
+    require_runnable(runs)
+    return runs
+
+
+def _service(spark: SparkSession, settings: Namespace) -> tuple[ProfileService, int]:
+    """The service to fetch from, and its number of slots."""
+    if settings.recorded:
+        return RecordedService(read_folders(spark, [settings.recorded], RESPONSE)), 1
+    lines = Path(settings.credentials).read_text().splitlines() if settings.credentials else []
+    credentials = [line.strip() for line in lines if line.strip()]
+    return HttpService(settings.url, credentials), len(credentials)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_new(result, output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+def ingest_range(spark: SparkSession, settings: Namespace) -> None:
+    """Crawl an id range. Started again with the same --state, it goes on where it stopped."""
+    service, slots = _service(spark, settings)
+    runs = _run(spark, settings, RANGE, slots)
+    job = RangeIngest(spark, settings.output, settings.state)
+    if job.is_planned:
+        print(f"going on with the crawl that is saved in {settings.state}")
+    else:
+        job.plan(runs)
+    complete = job.run(service, settings.batches_per_save, settings.stop_after)
+    print("the crawl is complete" if complete else "stopped; start again to go on")
+
+
+def ingest_list(spark: SparkSession, settings: Namespace) -> None:
+    """Fetch the accounts that a text file lists, one id per line."""
+    service, slots = _service(spark, settings)
+    runs = _run(spark, settings, LIST, slots)
+    lines = read_id_list(spark, settings.ids, runs.first().run_id)
+    result = ingest_lists(runs, lines, service, settings.output, settings.report)
+    if bad := result.bad_lines.orderBy("line_no").first():
+        raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
+
+
+def gap_list(spark: SparkSession, settings: Namespace) -> None:
+    """Write the ids of a range that no stored profile has, as a list for ingest-list."""
+    runs, profiles = _run(spark, settings, RANGE), read_folders(spark, [settings.source])
+    gaps = write_missing_ids(runs, profiles, settings.output, settings.files)
+    print(f"{gaps.missing} ids are missing and {gaps.present} are present")
+
+
+def repair(spark: SparkSession, settings: Namespace) -> None:
+    """Fetch the missing ids of a range again, for as long as that recovers any."""
+    service, slots = _service(spark, settings)
+    runs, profiles = _run(spark, settings, RANGE, slots), read_folders(spark, [settings.source])
+    refetch = refetch_from(Fetcher(service, slots, settings.max_retries), settings.backoff_s)
+    missing = stored_ids(missing_ids(runs, profiles))
+    result = repair_gaps(missing, refetch, settings.output, settings.files)
+    result.groupBy("recovered_round").count().orderBy("recovered_round").show(_SHOWN_ROWS)
+
+
+def aggregate(spark: SparkSession, settings: Namespace) -> None:
+    """Gather run folders into one table of few files."""
+    aggregate_run_folders(
+        spark, settings.source, settings.output, settings.id_bound, settings.max_files
+    )
+
+
+def classify(spark: SparkSession, settings: Namespace) -> None:
+    """Give every stored profile an account type and write the narrow table for reports."""
+    now = int(time.time()) if settings.now is None else settings.now
+    profiles = read_folders(spark, [settings.source])
+    write_classified(profiles, settings.output, now, settings.max_files)
+
+
+def reports(spark: SparkSession, settings: Namespace) -> None:
+    """Run the twelve standard reports on a stored and a classified table."""
+    users = read_folders(spark, [settings.source])
+    classified = read_folders(spark, [settings.classified], CLASSIFIED_PROFILE)
+    cities = read_folders(spark, [settings.cities], CITY)
+    names = settings.first_name, settings.last_name
+    _deliver(all_reports(users, classified, cities, *names), settings.output)
+
+
+def query(spark: SparkSession, settings: Namespace) -> None:
+    """Run a named query on a folder of tables."""
+    _deliver(named_queries()[settings.name](spark, settings.data), settings.output)
+
+
+class _Parser(ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
+def _add_range(parser: ArgumentParser, required: bool = True) -> None:
+    bound = {"type": int, "required": required, "default": 0}
+    parser.add_argument("--start-id", **bound, help="the first id")
+    parser.add_argument("--id-count", **bound, help="the last id is start-id + id-count")
+
+
+def _add_service(parser: ArgumentParser, recordings: bool = True) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="the service's address, with {ids} where the ids go")
+    if recordings:
+        source.add_argument("--recorded", help="replay this table of calls instead")
+        parser.add_argument("--run-id", type=int, help="default: the start time in milliseconds")
+    parser.add_argument("--credentials", help="file with one Authorization value per slot and line")
+    parser.add_argument("--backoff-s", type=int, help="the wait before the first retry")
+    parser.add_argument("--max-retries", type=int, help="retries before a request is given up")
+    parser.set_defaults(recorded=None, **DEFAULTS)
+
+
+def _add_source(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", default=RUN_FOLDERS, help="profile folders, as a glob")
+
+
+def _parser() -> ArgumentParser:
+    parser = _Parser(prog="rollcall", description=__doc__, fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="job")
+
+    def add(command: Command, prints: bool = False) -> ArgumentParser:
+        name = command.__name__.replace("_", "-")
+        job = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        job.add_argument("--output", required=not prints, help="the folder to write to")
+        job.set_defaults(command=command)
+        return job
+
+    job = add(ingest_range)
+    _add_range(job)
+    _add_service(job)
+    job.add_argument("--state", required=True, help="the folder that records the progress")
+    job.add_argument("--batch-size", type=int, default=DEFAULTS["batch_size"], help="ids per batch")
+    job.add_argument("--batches-per-save", type=int, default=1, help="batches fetched in one job")
+    job.add_argument("--stop-after", type=int, help="stop after this many batches")
+
+    job = add(ingest_list)
+    job.add_argument("--ids", required=True, help="the list: a text file or a folder of them")
+    job.add_argument("--report", required=True, help="a new folder for bad lines and bodies")
+    _add_range(job, required=False)
+    _add_service(job)
+
+    for command in (gap_list, repair):
+        job = add(command)
+        _add_range(job)
+        _add_source(job)
+        job.add_argument("--files", type=int, default=1, help="files of the written list")
+    _add_service(job, recordings=False)
+
+    job = add(aggregate)
+    _add_source(job)
+    job.add_argument("--id-bound", type=int, default=ID_BOUND, help="keep the ids below this")
+    job.add_argument("--max-files", type=int, default=MAX_FILES)
+
+    job = add(classify)
+    _add_source(job)
+    job.add_argument("--now", type=int, help="judge idleness as of this epoch second")
+    job.add_argument("--max-files", type=int, default=MAX_FILES)
+
+    job = add(reports, prints=True)
+    _add_source(job)
+    job.add_argument("--classified", required=True, help="the folder that classify wrote")
+    job.add_argument("--cities", required=True, help="the table of city codes and titles")
+    job.add_argument("--first-name", required=True, help="for the namesake report")
+    job.add_argument("--last-name", required=True, help="for the namesake report")
+
+    job = add(query, prints=True)
+    job.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    job.add_argument("--data", required=True, help="the folder of <table>.parquet")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job; the exit code is 1 if it refused to start or to overwrite something."""
+    settings = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
+    try:
+        settings.command(SparkSession.builder.appName("rollcall").getOrCreate(), settings)
+    except (RunRefused, FileExistsError) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
+    return 0

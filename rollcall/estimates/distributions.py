@@ -53,8 +53,9 @@ def frequent_last_names(users: DataFrame, share: float = 0.0015) -> DataFrame:
         live.select("last_name", _merge_group())
         .groupBy("merge_group")
         .agg(summary.alias("summary"), F.count(F.lit(1)).alias("rows"))
+        # With a key, no input gives no group; merging no summaries at all would fail.
+        .groupBy(F.lit(True).alias("everyone"))
         .agg(merged.alias("summary"), F.sum("rows").alias("rows"))
-        .where(F.col("rows") > 0)
         .select("rows", F.inline(names))
         .where(F.col("count") > F.col("rows") * share)
         .select(F.col("item").alias("last_name"), F.col("count").alias("approx_rows"))

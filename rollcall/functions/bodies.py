@@ -10,7 +10,7 @@ things that it lets through are closed here:
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -87,12 +87,15 @@ def _parse(text: Column, **fields: DataType) -> Column:
     return F.from_json(text, record(**fields, fault=TEXT), _STANDARD_JSON)
 
 
-def judge_body(body: Column) -> Column:
-    """A generator of one row per body: its ``verdict`` and its parsed ``reply``.
+@cache
+def judge_body(column: str) -> Column:
+    """A generator of one row per body in this column: its ``verdict`` and parsed ``reply``.
 
     ``reply`` means something only where the verdict is valid. As a generator, the parse
-    cannot be copied into the filters and projections that use its result.
+    cannot be copied into the filters and projections that use its result. The expression is
+    large, so it is built once.
     """
+    body = F.col(column)
     mark = F.xxhash64(body).cast("string")
     fence = F.concat(F.lit('{"frame_mark":"'), mark, F.lit('"}'))
     framed = F.concat(F.lit('{"items":['), fence, F.lit(","), body, F.lit(","), fence, F.lit("]}"))
@@ -126,8 +129,10 @@ def sound_elements(document: Column, path: str, layout: StructType, is_sound: Ch
     return F.transform(F.transform(elements, parse), keep)
 
 
-def clean_profile(user: Column, photos: Column) -> list[Column]:
+@cache
+def clean_profile(user_column: str, photos_column: str) -> tuple[Column, ...]:
     """The stored columns of a parsed user: no place titles, no placeholder names."""
+    user = F.col(user_column)
 
     def place(parsed: Column) -> Column:
         untitled = F.struct(parsed.id.alias("id"), F.lit(None).cast(TEXT).alias("title"))
@@ -138,7 +143,7 @@ def clean_profile(user: Column, photos: Column) -> list[Column]:
         "country": place(user.country),
         "first_name": real_name(user.first_name.cast(TEXT)),
         "last_name": real_name(user.last_name.cast(TEXT)),
-        "photos": photos,
+        "photos": F.col(photos_column),
         "deactivated": user.deactivated.cast(TEXT),
     }
-    return [cleaned.get(name, user[name]).alias(name) for name in PROFILE.names]
+    return tuple(cleaned.get(name, user[name]).alias(name) for name in PROFILE.names)

@@ -6,7 +6,8 @@ from rollcall.gaps.coverage import coverage, overlaps
 from rollcall.gaps.missing import missing_ids, missing_intervals, write_missing_ids
 from rollcall.gaps.repair import refetch_recorded, repair_gaps, stored_ids
 from rollcall.plans.requests import plan_id_set, plan_runs, user_ids
-from rollcall.sources.storage import task_count, work_folder
+from rollcall.sources.storage import work_folder
+from rollcall.session import task_count
 from rollcall.sources.tables import Tables
 
 REFETCH_SLOTS = 4

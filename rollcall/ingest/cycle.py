@@ -8,7 +8,7 @@ from rollcall.ingest.lists import ingest_lists
 from rollcall.ingest.ranges import ingest_ranges
 from rollcall.reports.standard import accounts_by_type
 from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import task_count
+from rollcall.session import task_count
 from rollcall.store.aggregate import ID_BOUND, write_aggregate
 from rollcall.store.classify import classify, write_classified
 

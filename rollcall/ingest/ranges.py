@@ -21,7 +21,8 @@ from rollcall.sources.folders import (
     refuse_taken_folders,
 )
 from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import Draft, Storage, task_count
+from rollcall.sources.storage import Draft, Storage
+from rollcall.session import task_count
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ class RangeIngest:
         saves/<save>/batches/batch=<run>_<number>/  the profiles of one batch
         saves/<save>/rejected/                      refused bodies and their verdicts
         saves/<save>/finished/                      one row per batch, empty ones too
+        compacting/, complete/                      empty marks of the last two stages
 
     A save gets its name in one rename after all its parts are written, so a batch that was
     half written when the job stopped does not count, and is fetched again.
@@ -63,7 +65,7 @@ class RangeIngest:
 
     @property
     def is_planned(self) -> bool:
-        return self._storage.exists(f"{self._state}/runs")
+        return self._has("runs")
 
     def plan(self, runs: DataFrame) -> None:
         """Take on the runnable range runs; refuses if one of their folders exists."""
@@ -86,12 +88,15 @@ class RangeIngest:
         saved by one job. ``stop_after`` ends this start after that many batches. When the
         output is complete, the batch folders that this start wrote are deleted.
         """
+        if self._has("complete"):
+            return True
         fetcher = Fetcher.for_runs(service, runnable(self._runs, RANGE))
         portions = self._portions(batches_per_save, stop_after)
         saves = [self._save(batches, fetcher) for batches in portions]
         if stop_after is not None and not self._unfinished.isEmpty():
             return False
         self._compact()
+        self._storage.make_folder(f"{self._state}/complete")
         for save in saves:
             save.discard("batches")
         return True
@@ -119,6 +124,9 @@ class RangeIngest:
     def _unfinished(self) -> DataFrame:
         return plan_batches(self._runs).join(self._finished, BATCH_KEY, "left_anti")
 
+    def _has(self, name: str) -> bool:
+        return self._storage.exists(f"{self._state}/{name}")
+
     def _saved(self, part: str, schema: StructType) -> DataFrame:
         saves = f"{self._state}/saves"
         paths = (f"{saves}/{name}/{part}" for name in self._storage.names_in(saves))
@@ -156,13 +164,17 @@ class RangeIngest:
         return save
 
     def _compact(self) -> None:
-        """Gather the batches of the runs that an earlier start has not yet published."""
-        self._storage.make_folder(self._output)
-        published = existing_folders(self._spark, self._output)
-        expected = self._finished.join(published, "out_folder", "left_anti")
-        if not expected.isEmpty():
-            profiles = self._saved("batches", _BATCH_ROW).join(published, "out_folder", "left_anti")
-            publish_run_folders(profiles, expected, self._output)
+        """Gather each run's batches into its folder."""
+        expected, profiles = self._finished, self._saved("batches", _BATCH_ROW)
+        if self._has("compacting"):
+            # The names were free when an earlier start began this stage, so they are its work.
+            published = existing_folders(self._spark, self._output)
+            expected = expected.join(published, "out_folder", "left_anti")
+            profiles = profiles.join(published, "out_folder", "left_anti")
+        else:
+            refuse_taken_folders(expected, self._output)
+            self._storage.make_folder(f"{self._state}/compacting")
+        publish_run_folders(profiles, expected, self._output)
 
 
 def ingest_ranges(runs: DataFrame, service: ProfileService, output: str, state: str) -> DataFrame:

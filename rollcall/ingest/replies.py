@@ -12,17 +12,22 @@ from rollcall.sources.storage import materialize, write_new
 def with_verdict(calls: DataFrame, answered: Column | None = None) -> DataFrame:
     """Add each body's ``verdict`` and parsed ``reply``.
 
-    Where ``answered`` is given, other calls are not parsed and get a null verdict.
+    Where ``answered`` is given, the other calls lose their body and get a null verdict.
     """
     if answered is None:
-        return calls.select("*", judge_body(F.col("body")))
-    judged = calls.select("*", judge_body(F.when(answered, F.col("body"))))
+        return calls.select("*", judge_body("body"))
+    judged = with_verdict(calls.withColumn("body", F.when(answered, F.col("body"))))
     return judged.withColumn("verdict", F.when(answered, F.col("verdict")))
 
 
+def answers(responses: DataFrame) -> DataFrame:
+    """Every call with status 200, once."""
+    return responses.where(F.col("status") == OK).dropDuplicates(["response_id"])
+
+
 def judge_answers(responses: DataFrame) -> DataFrame:
-    """Every call with status 200 once, with its verdict. Copies go before the costly parse."""
-    return with_verdict(responses.where(F.col("status") == OK).dropDuplicates(["response_id"]))
+    """``answers`` with their verdicts. Copies are dropped before the costly parse."""
+    return with_verdict(answers(responses))
 
 
 def valid_answers(responses: DataFrame) -> DataFrame:
@@ -52,8 +57,8 @@ def _explode_users(
     ).select(*keep, "owners", "albums", explode("users").alias("entry_no", "entry"))
     # Owners are reversed, so the first match is the body's last entry for this user.
     from_end = F.array_position("owners", F.col("entry.id")).cast("int")
-    photos = F.get("albums", F.size("albums") - from_end)
-    return entries.select(*keep, "entry_no", *clean_profile(F.col("entry"), photos))
+    entries = entries.withColumn("album", F.get("albums", F.size("albums") - from_end))
+    return entries.select(*keep, "entry_no", *clean_profile("entry", "album"))
 
 
 def flatten(judged: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
@@ -74,10 +79,11 @@ def salvage(judged: DataFrame, *keep: str) -> DataFrame:
     photo_entries = bodies.sound_elements(
         document, "$.response.photos_dates", bodies.PHOTO_ENTRY, bodies.is_sound_photo_entry
     )
+    judged_alone = F.struct(users.alias("sound"), photo_entries.alias("dates"))
     parts = (
         judged.where(F.col("verdict") == BAD_SHAPE)
         .withColumn("document", F.try_parse_json("body"))
-        .select(*keep, F.inline(F.array(F.struct(users.alias("sound"), photo_entries.alias("dates")))))
+        .select(*keep, F.inline(F.array(judged_alone)))
     )
     profiles = _explode_users(parts, F.col("sound"), F.col("dates"), keep, outer=False)
     return profiles.where(F.col("id").isNotNull())

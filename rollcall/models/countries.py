@@ -1,15 +1,18 @@
 """Predicting an account's country from its names."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import real_name
-from rollcall.models.features import as_categories, is_held_out, name_features, with_vector
+from rollcall.models.features import as_tokens, as_values, is_held_out, name_features
 from rollcall.operators.latest import newest_per_account
 from rollcall.sources.storage import materialize
 
+# The model has this many weights per country, however many names there are.
+_HASHED_FEATURES = 1 << 16
+
 # Most hashed features never occur for a country, so each gets only a small share of a count.
 _SMOOTHING = 0.05
 
@@ -20,20 +23,26 @@ def predict_countries(users: DataFrame) -> DataFrame:
     It is null only if no account that is not held out gives a country.
     """
     features = name_features()
-    has_name = F.coalesce(real_name(F.col("first_name")), real_name(F.col("last_name"))).isNotNull()
+    any_name = F.coalesce(real_name(F.col("first_name")), real_name(F.col("last_name")))
     newest = newest_per_account(
-        users, *as_categories(features), has_name.alias("named"), F.col("country.id").alias("country_id")
+        users,
+        as_values(features),
+        any_name.isNotNull().alias("named"),
+        F.col("country.id").alias("country_id"),
+    )
+    accounts = materialize(newest.where("named"), "features")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
+    accounts = hashing.transform(
+        accounts.select("id", is_held_out(), "country_id", as_tokens(features))
     )
-    accounts = materialize(newest.where("named").select("*", is_held_out()), "features")
     training = accounts.where(~F.col("held_out") & F.col("country_id").isNotNull())
 
     classes = StringIndexer(inputCol="country_id", outputCol="label").fit(training)
-    countries = classes.labelsArray[0]
-    if countries:
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(classes.transform(with_vector(training, features)))
+    predicted = F.lit(None)
+    if countries := classes.labelsArray[0]:
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(classes.transform(training))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=countries)
-        accounts = naming.transform(model.transform(with_vector(accounts, features)))
-    predicted = F.col("predicted") if countries else F.lit(None)
+        accounts, predicted = naming.transform(model.transform(accounts)), F.col("predicted")
     return accounts.select(
         "id", "held_out", "country_id", predicted.cast("int").alias("predicted_country_id")
     )

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import real_name
@@ -13,9 +12,6 @@ from rollcall.functions.times import YEAR_S
 
 Features = Mapping[str, Column]
 
-# The size of a model is set by this and not by the number of names or cities.
-HASHED_FEATURES = 1 << 16
-
 
 def is_held_out() -> Column:
     """Every fifth id is kept out of training, so that a model can be judged on it."""
@@ -27,13 +23,13 @@ def name_features() -> Features:
     features = {}
     for column in ("first_name", "last_name"):
         name = F.lower(F.trim(real_name(F.col(column))))
-        features[f"whole_{column}"] = name
-        features[f"end_of_{column}"] = F.right(name, F.lit(2))
+        features[column] = name
+        features[f"{column}_end"] = F.right(name, F.lit(2))
     return features
 
 
 def place_features() -> Features:
-    return {"city_code": F.col("city.id"), "country_code": F.col("country.id")}
+    return {"city": F.col("city.id"), "country": F.col("country.id")}
 
 
 def privacy_features() -> Features:
@@ -42,22 +38,23 @@ def privacy_features() -> Features:
 
 def photo_features(times: Column) -> Features:
     """How many photos, how bursty, and when the first and the last came; from sorted times."""
-    count = F.size(times)
+    count = F.array_size(times)
     magnitude = F.floor(F.log2(count))
     return {
-        "photo_magnitude": F.coalesce(magnitude, F.when(F.col("photos").isNotNull(), -1)),
-        "photo_burst": F.concat_ws("/", magnitude, F.floor(5 * burst_count(times) / count)),
-        "first_photo_year": floor_div(first_time(times), YEAR_S),
-        "last_photo_season": floor_div(F.array_max(times).cast("long"), YEAR_S // 2),
+        "photos": F.coalesce(magnitude, F.when(F.col("photos").isNotNull(), -1)),
+        "burst": F.concat_ws("/", magnitude, F.floor(5 * burst_count(times) / count)),
+        "first_photo": floor_div(first_time(times), YEAR_S),
+        "last_photo": floor_div(F.array_max(times).cast("long"), YEAR_S // 2),
     }
 
 
-def as_categories(features: Features) -> list[Column]:
-    """Text columns in which a missing value is a category of its own."""
-    return [F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in features.items()]
+def as_values(features: Features) -> Column:
+    """The column ``values``: the features as texts, without their names, which take up room."""
+    return F.array(*(value.cast("string") for value in features.values())).alias("values")
 
 
-def with_vector(rows: DataFrame, features: Features) -> DataFrame:
-    """Add the sparse vector ``features`` of the columns that ``as_categories`` made."""
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(rows)
+def as_tokens(features: Features) -> Column:
+    """The column ``tokens``: ``name=value`` for each of ``values``, or just the name if null."""
+    values = F.col("values")
+    named = (F.concat_ws("=", F.lit(name), values[index]) for index, name in enumerate(features))
+    return F.array(*named).alias("tokens")

@@ -1,6 +1,8 @@
 """The chances that an account is dormant, or banned, by logistic regression."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,47 +11,57 @@ from rollcall.functions.accounts import is_banned, is_idle
 from rollcall.functions.photos import sorted_times
 from rollcall.models.features import (
     Features,
-    as_categories,
+    as_tokens,
+    as_values,
     is_held_out,
     name_features,
     photo_features,
     place_features,
     privacy_features,
-    with_vector,
 )
 from rollcall.operators.latest import newest_per_account
 from rollcall.sources.storage import materialize
 
-# A value must be seen on about this many accounts before its weight counts in full, whatever
-# the size of the table. That keeps rare names from being learned by heart.
-_PRIOR_WEIGHT = 20.0
+# The model has a weight for at most this many feature values, the commonest ones.
+_WEIGHTS = 1 << 13
+
+# A value gets no weight unless this many accounts, or a hundredth of them, have it. That keeps
+# rare names from being learned by heart.
+_FEWEST_ACCOUNTS = 100
 
 # Sums arrive in any order, so digits beyond these would differ from one run to the next.
 _SCORE_DIGITS = 6
 
 
+def _train(training: DataFrame, size: int) -> PipelineModel:
+    fewest = max(1, min(_FEWEST_ACCOUNTS, size // 100))
+    vectors = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=_WEIGHTS, minDF=fewest
+    )
+    regression = LogisticRegression(labelCol="target", regParam=0.01, maxIter=12)
+    labelled = training.withColumn("target", F.col("label").cast("double"))
+    return Pipeline(stages=[vectors, regression]).fit(labelled)
+
+
 def _score(users: DataFrame, features: Features, eligible: Column, label: Column) -> DataFrame:
     """Train on the eligible accounts that have a label and are not held out; score them all."""
-    values = [*as_categories(features), eligible.alias("eligible"), label.alias("label")]
-    newest = newest_per_account(users.withColumn("times", sorted_times(F.col("photos"))), *values)
-    accounts = materialize(newest.where("eligible").select("*", is_held_out()), "features")
+    newest = newest_per_account(
+        users.withColumn("times", sorted_times(F.col("photos"))),
+        as_values(features),
+        eligible.alias("eligible"),
+        label.alias("label"),
+    )
+    accounts = materialize(newest.where("eligible"), "features")
+    accounts = accounts.select("id", is_held_out(), "label", as_tokens(features))
     training = accounts.where(~F.col("held_out") & F.col("label").isNotNull())
-    total, positive = training.agg(F.count(F.lit(1)), F.count_if("label")).first()
+    size, positive = training.agg(F.count(F.lit(1)), F.count_if("label")).first()
 
-    if positive in (0, total):
-        scored = accounts.withColumn("score", F.lit((positive + 1) / (total + 2)))
+    if positive in (0, size):
+        score = F.lit((positive + 1) / (size + 2))
     else:
-        regression = LogisticRegression(
-            labelCol="target",
-            regParam=_PRIOR_WEIGHT / total,
-            standardization=False,
-            maxIter=50,
-            tol=1e-4,
-        )
-        model = regression.fit(with_vector(training, features).withColumn("target", F.col("label").cast("double")))
-        chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-        scored = model.transform(with_vector(accounts, features)).withColumn("score", chance)
-    return scored.select("id", "held_out", "label", "score")
+        accounts = _train(training, size).transform(accounts)
+        score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+    return accounts.select("id", "held_out", "label", score.alias("score"))
 
 
 def _public_features() -> Features:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.storage import task_count
+from rollcall.session import task_count
 
 
 def salted_lookup(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.storage import task_count
+from rollcall.session import task_count
 
 _PIECE_BITS = 10
 _STEP_BITS = 20

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.reports import abuse, activity, names, photos, places, standard
-from rollcall.sources.storage import task_count, work_folder
+from rollcall.sources.storage import work_folder
+from rollcall.session import task_count
 from rollcall.sources.tables import CRAWL_END, Tables
 from rollcall.store.classify import classify, write_classified
 

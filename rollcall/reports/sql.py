@@ -1,6 +1,6 @@
 """The reports in DuckDB SQL."""
 
-from rollcall.sql import NEWEST_USERS, TYPED_USERS
+from rollcall.sql import TYPED_USERS, newest
 
 _TYPE_COUNTS = """
     count(DISTINCT id) FILTER (type = 'active') AS active,
@@ -126,7 +126,7 @@ PLATFORM_SHARES = f"""
 SELECT *, accounts / sum(accounts) OVER (PARTITION BY year) AS share
 FROM (SELECT year(epoch_ms(last_seen.time * 1000))::INT AS year, last_seen.platform AS platform,
           count(*) AS accounts
-      FROM {NEWEST_USERS} WHERE last_seen.time BETWEEN -62135596800 AND 253402300799 GROUP BY ALL)"""
+      FROM {newest()} WHERE last_seen.time BETWEEN -62135596800 AND 253402300799 GROUP BY ALL)"""
 
 COHORT_RETENTION = f"""
 SELECT *, sum(accounts) OVER (PARTITION BY cohort_year ORDER BY years_active DESC)
@@ -134,12 +134,12 @@ SELECT *, sum(accounts) OVER (PARTITION BY cohort_year ORDER BY years_active DES
 FROM (SELECT year(epoch_ms(first_photo * 1000))::INT AS cohort_year,
           greatest((last_seen.time::HUGEINT - first_photo) // 31536000, 0)::BIGINT AS years_active,
           count(*) AS accounts
-      FROM {NEWEST_USERS}
+      FROM {newest("if(deactivated IS NULL, first_photo, NULL)")}
       WHERE deactivated IS NULL AND last_seen.time IS NOT NULL AND photo_count > 0 GROUP BY ALL)"""
 
 TYPES_BY_BLOCK = f"""
 SELECT id - (id % 1000 + 1000) % 1000 AS block_start, count(*) AS accounts, {_TYPE_COUNTS}
-FROM {NEWEST_USERS} GROUP BY block_start"""
+FROM {newest("user_type")} GROUP BY block_start"""
 
 IDLE_SWEEP = f"""
 SELECT idle_days,
@@ -165,7 +165,8 @@ FROM (SELECT *, id::HUGEINT - dense_rank() OVER (ORDER BY id) AS stretch FROM us
 GROUP BY stretch HAVING accounts >= 5"""
 
 BOT_FARMS = f"""
-WITH RECURSIVE suspects AS (SELECT id, first_photo FROM {NEWEST_USERS} WHERE has_burst),
+WITH RECURSIVE suspects AS (
+    SELECT id, first_photo FROM {newest("if(has_burst, first_photo, NULL)")} WHERE has_burst),
 links AS MATERIALIZED (
     SELECT a.id AS source, b.id AS target FROM suspects a JOIN suspects b
         ON b.id::HUGEINT BETWEEN a.id::HUGEINT - 24 AND a.id::HUGEINT + 24

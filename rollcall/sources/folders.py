@@ -2,6 +2,7 @@
 
 import fnmatch
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from rollcall.functions.integers import div
 from rollcall.schemas import LONG, PROFILE, STORED_PROFILE, TEXT, record
-from rollcall.sources.storage import Draft, Storage, task_count
+from rollcall.sources.storage import Draft, Storage
+from rollcall.session import session_default, task_count
 
 # Run folders are named data_<first id>_<last id>_<start time>.
 RUN_FOLDERS = "data_*_*_*"
@@ -23,6 +25,12 @@ class IncompleteOutput(RuntimeError):
     """A written folder does not hold the number of rows that were fetched for it."""
 
 
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark lists folders with one task per core, and not one per folder."""
+    parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_default(spark, parallelism, task_count(spark))
+
+
 def read_folders(
     spark: SparkSession, paths: Sequence[str], schema: StructType = PROFILE
 ) -> DataFrame:
@@ -35,7 +43,16 @@ def read_folders(
     if not paths:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(0).select(*nulls)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    with many_folders(spark):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table with subfolders ``<column>=<value>``; no subfolders give no rows."""
+    if not Storage(spark).names_in(path):
+        return read_folders(spark, [], schema)
+    with many_folders(spark):
+        return spark.read.schema(schema).parquet(path)
 
 
 def read_run_folders(spark: SparkSession, output: str) -> DataFrame:
@@ -52,7 +69,8 @@ def existing_folders(spark: SparkSession, output: str) -> DataFrame:
 
 def refuse_taken_folders(runs: DataFrame, output: str) -> None:
     """Raise FileExistsError if the ``out_folder`` of any run exists already."""
-    taken = runs.join(existing_folders(runs.sparkSession, output), "out_folder", "left_semi").first()
+    existing = existing_folders(runs.sparkSession, output)
+    taken = runs.join(existing, "out_folder", "left_semi").first()
     if taken:
         raise FileExistsError(f"{output}/{taken.out_folder} exists and will not be overwritten")
 
@@ -74,8 +92,7 @@ def publish_run_folders(profiles: DataFrame, expected: DataFrame, output: str) -
         .parquet(draft.path, mode="append")
     )
     written = (
-        spark.read.schema(record(id=LONG, out_folder=TEXT))
-        .parquet(draft.path)
+        read_partitioned(spark, draft.path, record(id=LONG, out_folder=TEXT))
         .groupBy("out_folder")
         .agg(F.count(F.lit(1)).alias("found"))
     )

@@ -108,9 +108,3 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared work folder; they then outlive any executor."""
     return write_new(rows, work_folder(rows.sparkSession, purpose))
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is small in bytes but large in effort."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)

@@ -7,7 +7,13 @@ tables. The tests compare the two; no job runs them.
 PROFILE_COLUMNS = """id, city, country, first_name, last_name, last_seen,
     can_access_closed, is_closed, photos, deactivated"""
 
-NEWEST_FIRST = "run_id DESC, last_seen.time DESC NULLS LAST, last_seen.platform DESC NULLS LAST"
+# What orders the whole of a profile: a null struct is less than a struct of nulls.
+WHOLE_PROFILE = (
+    *("city IS NOT NULL", "city.id", "city.title"),
+    *("country IS NOT NULL", "country.id", "country.title"),
+    *("first_name", "last_name", "last_seen IS NOT NULL", "can_access_closed", "is_closed"),
+    *("photos", "deactivated"),
+)
 
 
 def typed(profiles: str) -> str:
@@ -29,9 +35,19 @@ def typed(profiles: str) -> str:
 
 TYPED_USERS = typed("users")
 
-NEWEST_USERS = f"""(
+
+def greatest_row(keys: str, *order: str) -> str:
+    """A subquery of each key's typed row that is greatest in ``order``, nulls lowest."""
+    descending = ", ".join(f"{value} DESC NULLS LAST" for value in order)
+    return f"""(
     SELECT * FROM {TYPED_USERS}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {descending}) = 1)"""
+
+
+def newest(*ties: str) -> str:
+    """A subquery of each account's newest row; like the jobs, it gives ties to greater values."""
+    return greatest_row("id", "run_id", "last_seen.time", "last_seen.platform", *ties)
+
 
 ID_RANGES = """(
     SELECT run_id, state, start_id AS first_id, (start_id::HUGEINT + id_count)::BIGINT AS last_id

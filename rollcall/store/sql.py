@@ -1,24 +1,24 @@
 """The maintained tables in DuckDB SQL."""
 
 from rollcall.ingest.sql import FLATTENED
-from rollcall.sql import NEWEST_USERS, PROFILE_COLUMNS, TYPED_USERS
+from rollcall.sql import PROFILE_COLUMNS, TYPED_USERS, WHOLE_PROFILE, greatest_row, newest
 
 LAST_FETCHED = f"""(
     SELECT * FROM {FLATTENED}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, response_id DESC, entry_no DESC) = 1)"""
 
-_ONCE_PER_RUN = f"""(
-    SELECT * FROM {TYPED_USERS}
-    QUALIFY row_number() OVER (PARTITION BY id, run_id ORDER BY last_seen.time DESC NULLS LAST) = 1)"""
+_TRACKED = ("first_name", "last_name", "city.id", "is_closed", "deactivated")
+_TRACKED_PER_RUN = greatest_row("id, run_id", "last_seen.time", *_TRACKED)
+_TYPE_PER_RUN = greatest_row("id, run_id", "last_seen.time", "user_type")
 
 CLASSIFIED_USERS = f"""
 SELECT id, city, country, first_name, last_name, last_seen.platform AS platform, is_closed, user_type
 FROM {TYPED_USERS}"""
 
-NEWEST_ROWS = f"SELECT {PROFILE_COLUMNS}, run_id FROM {NEWEST_USERS}"
+NEWEST_ROWS = f"SELECT {PROFILE_COLUMNS}, run_id FROM {newest(*WHOLE_PROFILE)}"
 
 UPSERTED_PROFILES = f"""
-WITH held AS (SELECT {PROFILE_COLUMNS} FROM {NEWEST_USERS}),
+WITH held AS (SELECT {PROFILE_COLUMNS} FROM {newest(*WHOLE_PROFILE)}),
 fresh AS (SELECT {PROFILE_COLUMNS} FROM {LAST_FETCHED})
 SELECT fresh.*, CASE WHEN held.id IS NULL THEN 'inserted'
                      WHEN to_json(fresh) = to_json(held) THEN 'unchanged' ELSE 'updated' END AS change
@@ -27,14 +27,15 @@ UNION ALL SELECT *, 'kept' FROM held ANTI JOIN fresh USING (id)"""
 
 PROFILE_VERSIONS = f"""
 SELECT id, (row_number() OVER history)::INT AS version_no, run_id AS from_run_id,
-    lead(run_id) OVER history AS to_run_id, first_name, last_name, city.id AS city_id, is_closed, deactivated
+    lead(run_id) OVER history AS to_run_id,
+    first_name, last_name, city.id AS city_id, is_closed, deactivated
 FROM (
-    SELECT * FROM (SELECT *, json_array(first_name, last_name, city.id, is_closed, deactivated) AS tracked
-                   FROM {_ONCE_PER_RUN})
+    SELECT *, json_array({", ".join(_TRACKED)}) AS tracked FROM {_TRACKED_PER_RUN}
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY run_id))
 WINDOW history AS (PARTITION BY id ORDER BY run_id)"""
 
 TYPE_STEPS = f"""
 SELECT from_type, type AS to_type, count(*) AS step_count, count(DISTINCT id) AS accounts
-FROM (SELECT id, type, lag(type) OVER (PARTITION BY id ORDER BY run_id) AS from_type FROM {_ONCE_PER_RUN})
+FROM (SELECT id, type, lag(type) OVER (PARTITION BY id ORDER BY run_id) AS from_type
+      FROM {_TYPE_PER_RUN})
 WHERE from_type IS NOT NULL GROUP BY ALL"""

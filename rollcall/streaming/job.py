@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.latest import keep_latest
 from rollcall.schemas import LONG, RESPONSE, record
-from rollcall.sources.folders import read_folders
+from rollcall.sources.folders import read_folders, read_partitioned
+from rollcall.session import session_default
 from rollcall.sources.storage import Draft, Storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -57,9 +58,7 @@ class BatchTable:
 
     def _with_batch(self) -> DataFrame:
         schema = StructType([*self._schema, *record(batch=LONG)])
-        if not self._storage.names_in(self._path):
-            return read_folders(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(self._path)
+        return read_partitioned(self._spark, self._path, schema)
 
 
 class StreamJob(ABC):
@@ -98,14 +97,9 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        # State grows with the crawl, so it goes to disk unless the session has chosen a store.
-        if self.spark.conf.get(_STATE_STORE, None):
+        # State grows with the crawl, so it is kept on disk and not in the executors' heap.
+        with session_default(self.spark, _STATE_STORE, _ROCKSDB):
             return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, source: str, batch_bytes: int = BATCH_BYTES) -> Self:
         """Process the files that have arrived since the last start, then stop."""

@@ -6,11 +6,11 @@ Each is an aggregation in update mode: a batch stores only the groups that it ch
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.bitmaps import bit_of, id_at, lowest_clear_bit, word_of
+from rollcall.functions.bitmaps import id_at, lowest_clear_bit, range_bits, word_of
 from rollcall.functions.bodies import VALID
 from rollcall.functions.integers import floor_div
 from rollcall.ingest.replies import is_rejected, valid_users, with_verdict
-from rollcall.operators.id_sets import set_size
+from rollcall.operators.id_sets import pack_ids, set_size
 from rollcall.plans.requests import last_request
 from rollcall.plans.settings import RANGE, runnable
 from rollcall.schemas import LONG, TEXT, record
@@ -72,49 +72,48 @@ class FetchHealth(StreamJob):
 class RunProgress(StreamJob):
     """How far range runs have come against their plans.
 
-    The state is a bitmap of the requests with a valid answer, to which a repeat adds nothing.
+    The state is a bitmap of each run's requests with a valid answer, to which a repeat adds
+    nothing. It meets the plans only when it is read, so bodies are never shuffled, and runs
+    that start later need no restart of the stream.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._plans = runnable(runs, RANGE).select("run_id", (last_request() + 1).alias("planned"))
         self._updates = self.table("done", record(run_id=LONG, word=LONG, bits=LONG))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        request_no = F.col("request_no")
-        in_plan = (
-            arriving.where(_answered())
-            .join(self._plans, "run_id")
-            .where(request_no.between(0, F.col("planned") - 1))
-        )
-        return (
-            with_verdict(in_plan)
-            .where(F.col("verdict") == VALID)
-            .groupBy("run_id", word_of(request_no).alias("word"))
-            .agg(F.bit_or(bit_of(request_no)).alias("bits"))
-        )
+        valid = with_verdict(arriving.where(_answered())).where(F.col("verdict") == VALID)
+        return pack_ids(valid, "run_id", id_column="request_no")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._updates.append(rows, batch_id)
 
-    def progress(self) -> DataFrame:
-        """Per run: requests ``planned`` and ``done``, and the ``first_open`` one to restart at."""
-        done = self._updates.read()
-        # The first open request is in word 0 or in a word that holds, or follows, a done one.
-        nothing = F.lit(0).alias("bits")
-        words = done.unionByName(done.select("run_id", (F.col("word") + 1).alias("word"), nothing))
-        words = words.unionByName(self._plans.select("run_id", F.lit(0).alias("word"), nothing))
-        first_clear = F.min(id_at(F.col("word"), lowest_clear_bit(F.col("bits"))))
-        first_open = F.when(F.col("first_clear") < F.col("planned"), F.col("first_clear"))
+    def progress(self, runs: DataFrame) -> DataFrame:
+        """Per runnable range run: requests ``planned`` and ``done``, and the ``first_open``
+        one, at which a restart should begin."""
+        word, bits, planned = F.col("word"), F.col("bits"), F.col("planned")
+        plans = runnable(runs, RANGE).select("run_id", (last_request() + 1).alias("planned"))
+        in_plan = bits.bitwiseAND(range_bits(word, F.lit(0), planned - 1)).alias("bits")
+        done = self._updates.read().where(word >= 0).join(plans, "run_id")
+        # The first open request is in word 0, or in a word that holds or follows a done one.
+        empty = F.lit(0).alias("bits")
+        words = (
+            done.select(*plans.columns, word, in_plan)
+            .unionByName(done.select(*plans.columns, (word + 1).alias("word"), empty))
+            .unionByName(plans.select(*plans.columns, F.lit(0).alias("word"), empty))
+        )
+        first_clear = id_at(word, lowest_clear_bit(bits))
         return (
-            words.groupBy("run_id", "word")
-            .agg(F.bit_or("bits").alias("bits"))
-            .groupBy("run_id")
-            .agg(set_size().alias("done"), first_clear.alias("first_clear"))
-            .join(self._plans, "run_id")
-            .select("run_id", "planned", "done", first_open.alias("first_open"))
+            words.where(word <= word_of(planned))
+            .groupBy(*plans.columns, word)
+            .agg(F.bit_or(bits).alias("bits"))
+            .groupBy(*plans.columns)
+            .agg(
+                set_size().alias("done"),
+                F.min(F.when(first_clear < planned, first_clear)).alias("first_open"),
+            )
         )
 
 

@@ -37,8 +37,8 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pending range run has come, and where a restart should begin."""
     tables = Tables(spark, data_dir)
-    job = RunProgress(spark, work_folder(spark, "run-progress"), tables.pending_runs)
-    return job.catch_up(tables.path("responses")).progress()
+    job = RunProgress(spark, work_folder(spark, "run-progress"))
+    return job.catch_up(tables.path("responses")).progress(tables.pending_runs)
 
 
 def stream_failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
