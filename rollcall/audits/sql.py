@@ -6,11 +6,13 @@ from rollcall.sql import PROFILE_COLUMNS, TYPED_USERS
 _VALID = f"(SELECT * FROM {JUDGED} WHERE verdict = 'valid')"
 
 _VALID_USERS = f"""(
-    SELECT response_id, unnest(json_extract(document, '$.response.users[*]')) AS entry FROM {_VALID})"""
+    SELECT response_id, unnest(json_extract(document, '$.response.users[*]')) AS entry
+    FROM {_VALID})"""
 
 RATE_BREACHES = """
 SELECT response_id, credential, count(*) OVER (
-    PARTITION BY credential ORDER BY sent_us RANGE BETWEEN 999999 PRECEDING AND CURRENT ROW) AS calls_in_second
+    PARTITION BY credential ORDER BY sent_us
+    RANGE BETWEEN 999999 PRECEDING AND CURRENT ROW) AS calls_in_second
 FROM (SELECT DISTINCT response_id, credential, epoch_us(sent_at) AS sent_us FROM responses)
 QUALIFY calls_in_second > 3"""
 
@@ -20,16 +22,18 @@ SELECT method, error_code, count(*) AS error_count, count(DISTINCT response_id)
 FROM (
     SELECT *, count(*) OVER (PARTITION BY method, error_code, message) AS alike
     FROM (
-        SELECT response_id, run_id, entry ->> 'method' AS method, (entry ->> 'error_code')::INT AS error_code,
+        SELECT response_id, run_id, entry ->> 'method' AS method,
+            (entry ->> 'error_code')::INT AS error_code,
             entry ->> 'error_msg' AS message
-        FROM (SELECT *, unnest(json_extract(document, '$.execute_errors[*]')) AS entry FROM {_VALID})))
+        FROM (SELECT *, unnest(json_extract(document, '$.execute_errors[*]')) AS entry
+              FROM {_VALID})))
 GROUP BY ALL"""
 
 CITY_TITLES = f"""
 SELECT city_id, first(spelling ORDER BY entries DESC, spelling) AS title, count(*) AS spellings,
     sum(entries)::BIGINT AS mentions, city_id IN (SELECT code FROM cities) AS known
-FROM (SELECT try_cast(entry ->> '$.city.id' AS INT) AS city_id, entry ->> '$.city.title' AS spelling,
-          count(*) AS entries
+FROM (SELECT try_cast(entry ->> '$.city.id' AS INT) AS city_id,
+          entry ->> '$.city.title' AS spelling, count(*) AS entries
       FROM {_VALID_USERS} GROUP BY ALL)
 WHERE city_id IS NOT NULL AND spelling <> '' GROUP BY city_id"""
 

@@ -1,10 +1,11 @@
 """Audits of the stored profiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import NAME_PLACEHOLDERS, PLATFORM_NAMES
 from rollcall.functions.integers import WIDE
+from rollcall.operators.joins import fits_broadcast, salted_lookup
 from rollcall.plans.settings import RANGE
 from rollcall.schemas import PROFILE_COLUMNS
 from rollcall.store.classify import with_user_type
@@ -35,32 +36,57 @@ def repeated_ids(users: DataFrame, now: int) -> DataFrame:
     )
 
 
+def _own_faults() -> dict[str, Column]:
+    """The faults that show in a row without a look at any other table."""
+    first_name, last_name = F.col("first_name"), F.col("last_name")
+    return {
+        "raw_name": first_name.isin(*NAME_PLACEHOLDERS) | last_name.isin(*NAME_PLACEHOLDERS),
+        "kept_title": F.coalesce("city.title", "country.title").isNotNull(),
+        "odd_deactivated": ~F.col("deactivated").isin(*KNOWN_DEACTIVATIONS),
+        "unknown_platform": ~F.col("last_seen.platform").isin(*PLATFORM_NAMES),
+    }
+
+
+def _looked_up_faults() -> dict[str, Column]:
+    """The faults that show once a row has been joined to its city and its run."""
+    value, start = F.col("id"), F.col("start_id")
+    outside = (value < start) | (value > start.cast(WIDE) + F.col("id_count"))
+    return {
+        "unknown_city": F.col("code").isNotNull() & F.col("is_listed").isNull(),
+        "country_mismatch": F.col("country_id") != F.col("country_code"),
+        "unknown_run": F.col("is_range").isNull(),
+        "outside_range": F.col("is_range") & outside,
+    }
+
+
 def stored_faults(users: DataFrame, runs: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows that break what ingest should ensure, or that reports would silently drop.
 
     Counts the rows of each id, run and fault. A comparison with null finds no fault.
     """
-    value, city_id = F.col("id"), F.col("city.id")
-    past_range = value > F.col("start_id").cast(WIDE) + F.col("id_count")
-    checks = {
-        "raw_name": F.col("first_name").isin(*NAME_PLACEHOLDERS)
-        | F.col("last_name").isin(*NAME_PLACEHOLDERS),
-        "kept_title": F.coalesce("city.title", "country.title").isNotNull(),
-        "odd_deactivated": ~F.col("deactivated").isin(*KNOWN_DEACTIVATIONS),
-        "unknown_platform": ~F.col("last_seen.platform").isin(*PLATFORM_NAMES),
-        "unknown_city": city_id.isNotNull() & F.col("code").isNull(),
-        "country_mismatch": F.col("country.id") != F.col("country_code"),
-        "unknown_run": F.col("kind").isNull(),
-        "outside_range": (F.col("kind") == RANGE) & ((value < F.col("start_id")) | past_range),
-    }
-    faults = F.array(*(F.when(found, fault) for fault, found in checks.items()))
-    # Both lookups come straight from a scan: Spark broadcasts them if their files are small,
-    # and otherwise can split the hot keys of the join.
+    own, looked_up = _own_faults(), _looked_up_faults()
+    codes = {"code": F.col("city.id").cast("long"), "country_id": F.col("country.id")}
+    rows = users.withColumns({**own, **codes}).select("id", "run_id", *own, *codes)
+
+    places = cities.select("code", "country_code", F.lit(True).alias("is_listed"))
+    is_range = (F.col("kind") == RANGE).alias("is_range")
+    bounds = runs.select("run_id", "start_id", "id_count", is_range)
+    if fits_broadcast(places) and fits_broadcast(bounds):
+        rows = rows.withColumn("count", F.lit(1))
+        rows = rows.join(F.broadcast(places), "code", "left")
+        rows = rows.join(F.broadcast(bounds), "run_id", "left")
+    else:
+        # Salting by id would not spread the copies of one id, so they are counted first.
+        rows = rows.groupBy(*rows.columns).count()
+        rows = salted_lookup(rows, places, ["code"], spread_by="id")
+        rows = salted_lookup(rows, bounds, ["run_id"], spread_by="id")
+
+    found = F.array(*(F.when(F.col(fault), fault) for fault in (*own, *looked_up)))
     return (
-        users.join(cities.select("code", "country_code"), city_id == F.col("code"), "left")
-        .join(runs.select("run_id", "kind", "start_id", "id_count"), "run_id", "left")
-        .select("id", "run_id", F.explode(faults).alias("fault"))
+        rows.withColumns(looked_up)
+        .where(F.greatest(*own, *looked_up))
+        .select("id", "run_id", "count", F.explode(found).alias("fault"))
         .where(F.col("fault").isNotNull())
         .groupBy("id", "run_id", "fault")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )

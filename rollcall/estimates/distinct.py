@@ -38,7 +38,8 @@ def daily_sketches(users: DataFrame, runs: DataFrame) -> DataFrame:
     """
     days = runs.select("run_id", floor_div(F.col("started_ms"), DAY_S * 1000).alias("day_no"))
     per_run = users.groupBy("run_id").agg(_sketch())
-    return per_run.join(days, "run_id").groupBy("day_no").agg(F.hll_union_agg("sketch").alias("sketch"))
+    united = F.hll_union_agg("sketch").alias("sketch")
+    return per_run.join(days, "run_id").groupBy("day_no").agg(united)
 
 
 def crawl_growth(sketches: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def visit_quantiles(users: DataFrame, percents: Sequence[int] = PERCENTS) -> Dat
     """Quantiles of the last visit per platform. Each is a time that occurs in its group."""
     visits = users.select("last_seen.*", _merge_group()).where(F.col("time").isNotNull())
     sketch = F.col("sketch")
-    times = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
+    times = F.kll_sketch_get_quantile_bigint(sketch, F.lit([share / 100 for share in percents]))
+    percent = F.lit(list(percents))[F.col("index")].alias("percent")
     return (
         visits.groupBy("platform", "merge_group")
         .agg(F.kll_sketch_agg_bigint("time", _QUANTILE_ACCURACY).alias("sketch"))
@@ -34,7 +35,7 @@ def visit_quantiles(users: DataFrame, percents: Sequence[int] = PERCENTS) -> Dat
             F.kll_sketch_get_n_bigint(sketch).alias("row_count"),
             F.posexplode(times).alias("index", "seen_time"),
         )
-        .select("platform", F.lit(list(percents))[F.col("index")].alias("percent"), "row_count", "seen_time")
+        .select("platform", percent, "row_count", "seen_time")
     )
 
 

@@ -7,19 +7,25 @@ from rollcall.functions.accounts import type_name
 from rollcall.operators.id_sets import pack_ids, set_size, unpack_ids
 
 
+def _luckiest(rows: DataFrame, size: int, tie_break: str) -> DataFrame:
+    by_luck = Window.partitionBy("user_type").orderBy("luck", tie_break)
+    return rows.withColumn("draw", F.row_number().over(by_luck)).where(F.col("draw") <= size)
+
+
 def sample_by_type(classified: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` different accounts of each type, and the ``population`` that they come from.
 
     The accounts with the least seeded hash are taken, so each has the same chance however
-    many rows it has, and row order does not matter. Each task passes on only its own least.
+    many rows it has, and row order does not matter. They all lie in the ``size`` words of the
+    packed set that have the least hashes, so only the ids of those words are sorted.
     """
     members = pack_ids(classified, "user_type")
     populations = members.groupBy("user_type").agg(set_size().alias("population"))
-    by_luck = Window.partitionBy("user_type").orderBy(F.xxhash64(F.lit(seed), "user_type", "id"), "id")
+    luck = F.xxhash64(F.lit(seed), "user_type", "id")
+    words = unpack_ids(members).groupBy(*members.columns).agg(F.min(luck).alias("luck"))
+    candidates = unpack_ids(_luckiest(words, size, "word")).withColumn("luck", luck)
     return (
-        unpack_ids(members)
-        .select("user_type", "id", F.row_number().over(by_luck).alias("draw"))
-        .where(F.col("draw") <= size)
+        _luckiest(candidates, size, "id")
         .join(populations, "user_type")
         .select(type_name(F.col("user_type")).alias("type"), "id", "population")
     )

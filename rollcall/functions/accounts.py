@@ -36,19 +36,19 @@ NAME_PLACEHOLDERS = ("", DELETED_NAME)
 IDLE_DAYS = 180
 
 
-def _name_of(code: Column, names: Mapping[int, str]) -> Column:
-    lookup = F.create_map(*(F.lit(item) for entry in names.items() for item in entry))
-    return F.try_element_at(lookup, code)
+def name_map(names: Mapping[int, str]) -> Column:
+    """Codes and their names as a constant map."""
+    return F.create_map(*(F.lit(item) for entry in names.items() for item in entry))
 
 
 def type_name(user_type: Column) -> Column:
     """The name of an account type code."""
-    return _name_of(user_type, TYPE_NAMES)
+    return F.try_element_at(name_map(TYPE_NAMES), user_type)
 
 
 def platform_name(platform: Column) -> Column:
     """The name of a platform code, null for an unknown one."""
-    return _name_of(platform, PLATFORM_NAMES)
+    return F.try_element_at(name_map(PLATFORM_NAMES), platform)
 
 
 def real_name(name: Column) -> Column:

@@ -1,25 +1,21 @@
 """A comparison key for names that ignores case, padding and Unicode form."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.schemas import TEXT
-
 # Text made only of Latin and basic Cyrillic characters is already in form NFC.
 _MAY_NEED_COMPOSING = r"[^\x{0000}-\x{02FF}\x{0400}-\x{0482}]"
 
+# Spark has no normalisation function, but it ships the ICU library for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def _compose(names: pd.Series) -> pd.Series:
-    return names.astype(object).str.normalize("NFC")
 
+def _composed(text: Column) -> Column:
+    canonical = F.reflect(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    return F.when(text.rlike(_MAY_NEED_COMPOSING), canonical).otherwise(text)
 
-def name_key(name: Column) -> Column:
-    """The name in form NFC, in lower case by Unicode's root rules, without outer spaces.
 
-    Spark has no normalisation function, so that one step runs in Python, and only names
-    that might change are sent there.
-    """
-    composed = F.pandas_udf(_compose, TEXT)(F.when(name.rlike(_MAY_NEED_COMPOSING), name))
-    lowered = F.lower(F.collate(F.coalesce(composed, name), "UNICODE"))
+def name_key(name: Column) -> Column:
+    """The name in form NFC, in lower case by Unicode's root rules, without outer spaces."""
+    lowered = F.lower(F.collate(_composed(name), "UNICODE"))
     return F.trim(F.collate(lowered, "UTF8_BINARY"))

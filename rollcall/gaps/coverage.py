@@ -1,7 +1,6 @@
 """How the ranges of the runs relate to the stored ids and to each other.
 
-Neither job expands a range, so their cost does not depend on how long the ranges are or on
-how deeply they overlap.
+No job here expands a range, so the cost does not depend on how long the ranges are.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from rollcall.functions.bitmaps import (
     word_of,
 )
 from rollcall.operators.id_sets import pack_ids, set_size
+from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import running_total
 from rollcall.operators.ranges import each_value
 from rollcall.plans.settings import id_ranges
@@ -23,9 +23,7 @@ from rollcall.plans.settings import id_ranges
 
 def _ends(ranges: DataFrame) -> DataFrame:
     """Two rows per range, with the ``id`` of an end and whether it ``is_last``."""
-    return ranges.select("*", F.posexplode(F.array("first_id", "last_id")).alias("side", "id")).select(
-        *ranges.columns, "id", (F.col("side") == 1).alias("is_last")
-    )
+    return ranges.selectExpr("*", "stack(2, first_id, false, last_id, true) AS (id, is_last)")
 
 
 def _present(ranges: DataFrame, users: DataFrame) -> DataFrame:
@@ -48,8 +46,8 @@ def _present(ranges: DataFrame, users: DataFrame) -> DataFrame:
 def _saved_by_run(ranges: DataFrame, users: DataFrame) -> DataFrame:
     in_range = range_bits(F.col("word"), F.col("first_id"), F.col("last_id"))
     return (
-        pack_ids(users, "run_id")
-        .join(ranges, "run_id")
+        lookup(pack_ids(users, "run_id"), ranges, ["run_id"], spread_by="word")
+        .where(F.col("first_id").isNotNull())
         .groupBy("run_id")
         .agg(set_size(F.col("bits").bitwiseAND(in_range)).alias("saved_by_run"))
     )
@@ -100,3 +98,22 @@ def overlaps(runs: DataFrame) -> DataFrame:
             F.try_add(last - first, F.lit(1)).alias("shared_ids"),
         )
     )
+
+
+def holes(runs: DataFrame) -> DataFrame:
+    """The maximal stretches between the ranges that none covers; no gap list shows these ids.
+
+    Sort the first ids and the last ids apart from each other. If the next range starts after
+    the n-th has ended, then n have started and n have ended, so none is open in between.
+    """
+    ranges = id_ranges(runs)
+    ended, _ = running_total(ranges, ["last_id", "run_id"], "number", F.lit(1))
+    started, _ = running_total(ranges, ["first_id", "run_id"], "number", F.lit(1))
+    after_end = ended.selectExpr("number + 1 AS number", "try_add(last_id, 1) AS first_id")
+    before_start = started.selectExpr("number", "try_subtract(first_id, 1) AS last_id")
+    length = F.try_add(F.try_subtract("last_id", "first_id"), F.lit(1))
+    return (
+        after_end.join(before_start, "number")
+        .where(F.col("first_id") <= F.col("last_id"))
+        .select("first_id", "last_id", length.alias("uncrawled"))
+    )

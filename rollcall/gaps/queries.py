@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.gaps.coverage import coverage, overlaps
+from rollcall.gaps.coverage import coverage, holes, overlaps
 from rollcall.gaps.missing import missing_ids, missing_intervals, write_missing_ids
 from rollcall.gaps.repair import refetch_recorded, repair_gaps, stored_ids
 from rollcall.plans.requests import plan_id_set, plan_runs, user_ids
-from rollcall.sources.storage import work_folder
 from rollcall.session import task_count
+from rollcall.sources.storage import work_folder
 from rollcall.sources.tables import Tables
 
-REFETCH_SLOTS = 4
-
 
 def list_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids that never reached storage as a text list, and return them."""
@@ -28,7 +26,7 @@ def missing_id_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request plan for all missing ids, dealt to four credentials."""
     tables = Tables(spark, data_dir)
-    plan = plan_id_set(missing_ids(tables.stored_runs, tables.users), REFETCH_SLOTS)
+    plan = plan_id_set(missing_ids(tables.stored_runs, tables.users))
     return plan.select("request_no", "slot", user_ids())
 
 
@@ -43,10 +41,16 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps(Tables(spark, data_dir).crawl_runs)
 
 
+def uncrawled_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of ids between the ranges that no run has asked for."""
+    return holes(Tables(spark, data_dir).crawl_runs)
+
+
 def repair_gaps_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refetch the missing ids from the recorded calls until nothing more comes back."""
     tables = Tables(spark, data_dir)
     missing = stored_ids(missing_ids(tables.stored_runs, tables.users))
-    called = tables.crawl_runs.join(tables.responses.select("run_id").distinct(), "run_id", "left_semi")
+    callers = tables.responses.select("run_id").distinct()
+    called = tables.crawl_runs.join(callers, "run_id", "left_semi")
     refetch = refetch_recorded(missing, plan_runs(called, tables.id_lines), tables.responses)
     return repair_gaps(missing, refetch, work_folder(spark, "repair"), task_count(spark))

@@ -1,4 +1,4 @@
-"""The whole cycle in one job: ingest, aggregate, classify, list the gaps and compare."""
+"""Jobs that take on all pending runs at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,61 @@ from pyspark.sql import functions as F
 from rollcall.gaps.missing import write_missing_ids
 from rollcall.ingest.lists import ingest_lists
 from rollcall.ingest.ranges import ingest_ranges
+from rollcall.ingest.retry import CALLS_PER_SECOND
+from rollcall.plans.requests import plan_runs
 from rollcall.reports.standard import accounts_by_type
-from rollcall.sources.service import ProfileService
 from rollcall.session import task_count
+from rollcall.sources.service import ProfileService
 from rollcall.store.aggregate import ID_BOUND, write_aggregate
 from rollcall.store.classify import classify, write_classified
 
+# With the default batch size, four credentials fetch this many batches in about an hour.
+_PACED_BATCHES_PER_SAVE = 10
+
+
+def crawl(runs: DataFrame, id_lines: DataFrame, service: ProfileService, output: str) -> DataFrame:
+    """Fetch range runs into ``output``/ranges and list runs into ``output``/lists.
+
+    Returns their profiles. A crawl that was stopped goes on when it is started again.
+    """
+    per_save = _PACED_BATCHES_PER_SAVE if service.waits else None
+    ranges = ingest_ranges(runs, service, f"{output}/ranges", f"{output}/range_state", per_save)
+    lists = ingest_lists(runs, id_lines, service, f"{output}/lists", f"{output}/list_report")
+    return ranges.unionByName(lists.profiles)
+
+
+def workload(runs: DataFrame, id_lines: DataFrame) -> DataFrame:
+    """What each run that can start will ask of the service.
+
+    ``least_s`` is the time that the rate limit alone imposes on the run's busiest slot.
+    """
+    per_slot = (
+        plan_runs(runs, id_lines)
+        .groupBy("run_id", "out_folder", "slot")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum(F.size("ids")).alias("ids"))
+    )
+    return per_slot.groupBy("run_id", "out_folder").agg(
+        F.count("slot").alias("busy_slots"),
+        F.sum("requests").alias("requests"),
+        F.sum("ids").alias("asked_ids"),
+        F.ceil(F.max("requests") / CALLS_PER_SECOND).alias("least_s"),
+    )
+
+
+def crawl_and_count(
+    runs: DataFrame, id_lines: DataFrame, service: ProfileService | None, output: str
+) -> DataFrame:
+    """``crawl``, and return the ``workload`` with each run's ``saved_rows``.
+
+    Without a service it is a dry run: nothing is fetched or saved, and ``saved_rows`` is null.
+    """
+    planned = workload(runs, id_lines)
+    if service is None:
+        return planned.withColumn("saved_rows", F.lit(None).cast("long"))
+    profiles = crawl(runs, id_lines, service, output)
+    saved = profiles.groupBy("run_id").agg(F.count(F.lit(1)).alias("saved_rows"))
+    return planned.join(saved, "run_id", "left").fillna({"saved_rows": 0})
+
 
 def crawl_and_compare(
     users: DataFrame,
@@ -21,21 +70,19 @@ def crawl_and_compare(
     output: str,
     now: int,
 ) -> DataFrame:
-    """Crawl the pending runs and count accounts by type before and after.
+    """The whole cycle: crawl the pending runs and count accounts by type before and after.
 
-    Writes below ``output``: the new profiles (``ranges``, ``lists``), the table of stored and
-    new profiles (``aggregated``), its ``classified`` form, and the ids of the stored ranges
-    that are still ``missing``.
+    Beside the folders of ``crawl``, it writes below ``output`` the table of stored and new
+    profiles (``aggregated``), its ``classified`` form, and the ids of the stored ranges that
+    are still ``missing``.
     """
-    pending = runs.where(F.col("state") == "pending")
-    ranges = ingest_ranges(pending, service, f"{output}/ranges", f"{output}/range_state")
-    lists = ingest_lists(pending, id_lines, service, f"{output}/lists", f"{output}/list_report")
-    everything = users.unionByName(ranges).unionByName(lists.profiles)
+    pending, stored = (runs.where(F.col("state") == state) for state in ("pending", "stored"))
+    everything = users.unionByName(crawl(pending, id_lines, service, output))
 
     files = task_count(users.sparkSession)
     aggregated = write_aggregate(everything, f"{output}/aggregated", max_files=files)
     classified = write_classified(aggregated, f"{output}/classified", now, max_files=files)
-    write_missing_ids(runs.where(F.col("state") == "stored"), everything, f"{output}/missing", files)
+    write_missing_ids(stored, everything, f"{output}/missing", files)
 
     before = accounts_by_type(classify(users.where(F.col("id") < ID_BOUND), now))
     return (

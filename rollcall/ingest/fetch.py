@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rollcall.ingest.replies import flatten, is_rejected, valid_users, with_verdict
+from rollcall.errors import RunRefused
+from rollcall.ingest.replies import flatten, is_rejected, with_verdict
 from rollcall.ingest.retry import ANSWERED, Slot
-from rollcall.plans.settings import RunRefused
 from rollcall.schemas import INT, LONG, TEXT, record
 from rollcall.sources.service import ProfileService
 from rollcall.sources.storage import write_new
@@ -52,7 +52,7 @@ class Fetcher:
 
     @classmethod
     def for_runs(cls, service: ProfileService, resolved_runs: DataFrame) -> "Fetcher":
-        """A fetcher for these runs; ValueError if the service has too few credentials."""
+        """A fetcher for these runs; refuses if the service has too few credentials."""
         slots, max_retries = resolved_runs.agg(F.max("slots"), F.max("max_retries")).first()
         return cls(service, slots or 1, max_retries or 0)
 
@@ -107,18 +107,3 @@ class Harvest:
             F.count_if(is_rejected()).alias("rejected_bodies"),
             F.count_if(F.col("outcome") != ANSWERED).alias("given_up"),
         )
-
-
-def lost_ids(judged: DataFrame) -> DataFrame:
-    """Each distinct ``id`` that a fetched and judged request did not deliver, with the ``reason``.
-
-    The reason is how the request ended, or else the verdict on its body, or else 'omitted'.
-    """
-    delivered = F.coalesce(valid_users()["id"], F.array())
-    reason = (
-        F.when(F.col("outcome") != ANSWERED, F.col("outcome"))
-        .when(is_rejected(), F.col("verdict"))
-        .otherwise("omitted")
-    )
-    lost = F.explode(F.array_except("ids", delivered))
-    return judged.select("run_id", "request_no", lost.alias("id"), reason.alias("reason"))

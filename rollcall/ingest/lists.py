@@ -1,15 +1,22 @@
 """Fetching the accounts that id lists name."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.ingest.fetch import Fetcher
+from rollcall.ingest.fetch import REJECTED, Fetcher
 from rollcall.plans.lists import bad_lines
 from rollcall.plans.requests import plan_lists
 from rollcall.plans.settings import LIST, runnable
-from rollcall.sources.folders import publish_run_folders, read_run_folders, refuse_taken_folders
+from rollcall.schemas import ID_LINE
+from rollcall.sources.folders import (
+    publish_run_folders,
+    read_folders,
+    read_run_folders,
+    refuse_taken_folders,
+)
 from rollcall.sources.service import ProfileService
 from rollcall.sources.storage import Draft, Storage, write_new
 
@@ -32,7 +39,8 @@ def ingest_lists(
     """Fetch the lists of the runnable list runs, each into its own folder below ``output``.
 
     A list with a bad line is refused before anything is fetched for it, and the others go on.
-    The new folder ``report`` gets the tables ``bad_lines`` and ``rejected``.
+    The new folder ``report`` gets the tables ``bad_lines`` and ``rejected``. No folder appears
+    before the fetch is over, so a job that was stopped in it can simply be started again.
     """
     spark = runs.sparkSession
     Storage(spark).refuse_existing(report)
@@ -40,16 +48,22 @@ def ingest_lists(
     refuse_taken_folders(taken_on, output)
     fetcher = Fetcher.for_runs(service, taken_on)
 
-    scratch = Draft(spark, report)
-    lines = write_new(id_lines.join(taken_on, "run_id", "left_semi"), f"{scratch.path}/lines")
-    refused = write_new(bad_lines(lines), f"{report}/bad_lines")
-    harvest = fetcher.harvest(plan_lists(runs, lines), f"{scratch.path}/harvest")
-    rejected = write_new(harvest.rejected.hint("rebalance"), f"{report}/rejected")
+    parent, report_name = posixpath.split(report.rstrip("/"))
+    draft = Draft(spark, parent or ".")
+    lines = write_new(id_lines.join(taken_on, "run_id", "left_semi"), f"{draft.path}/work/lines")
+    refused = write_new(bad_lines(lines), f"{draft.path}/bad_lines")
+    harvest = fetcher.harvest(plan_lists(runs, lines), f"{draft.path}/work/harvest")
+    write_new(harvest.rejected.hint("rebalance"), f"{draft.path}/rejected")
 
     accepted = taken_on.join(refused.select("run_id").distinct(), "run_id", "left_anti")
     expected = accepted.select("out_folder", F.lit(0).alias("saved_rows")).unionByName(
         harvest.totals("out_folder").select("out_folder", "saved_rows")
     )
     publish_run_folders(harvest.profiles, expected, output)
-    scratch.discard()
-    return ListIngest(read_run_folders(spark, output), refused, rejected)
+    draft.discard("work")
+    draft.publish(report_name)
+    return ListIngest(
+        read_run_folders(spark, output),
+        read_folders(spark, [f"{report}/bad_lines"], ID_LINE),
+        read_folders(spark, [f"{report}/rejected"], REJECTED),
+    )

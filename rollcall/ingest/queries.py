@@ -1,16 +1,18 @@
-"""Named queries that fetch and decode. Recorded calls stand in for the service."""
+"""Named queries that fetch and decode. All but the live crawl replay recorded calls."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.ingest.cycle import crawl_and_compare
-from rollcall.ingest.fetch import Fetcher, lost_ids
+from rollcall.ingest.cycle import crawl_and_compare, crawl_and_count
+from rollcall.ingest.fetch import Fetcher
+from rollcall.ingest.losses import lost_ids, run_yields
 from rollcall.ingest.ranges import BATCH_KEY, RangeIngest, ingest_ranges
 from rollcall.ingest.replies import flatten, judge_answers, salvage, validate
 from rollcall.plans.requests import plan_runs
 from rollcall.plans.settings import resolve_settings
 from rollcall.schemas import PROFILE_COLUMNS
 from rollcall.sources.recorded import RecordedService
+from rollcall.sources.service import configured_service
 from rollcall.sources.storage import work_folder
 from rollcall.sources.tables import CRAWL_END, Tables
 
@@ -18,7 +20,8 @@ from rollcall.sources.tables import CRAWL_END, Tables
 def _pending_requests(tables: Tables) -> tuple[Fetcher, DataFrame]:
     runs = tables.pending_runs
     sound = resolve_settings(runs).where(F.col("problem").isNull())
-    return Fetcher.for_runs(RecordedService(tables.responses), sound), plan_runs(runs, tables.id_lines)
+    fetcher = Fetcher.for_runs(RecordedService(tables.responses), sound)
+    return fetcher, plan_runs(runs, tables.id_lines)
 
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,12 @@ def explain_lost_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_ids(fetcher.fetch_and_judge(requests))
 
 
+def run_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pending run cost in calls and waits, and how many of its ids came back."""
+    fetcher, requests = _pending_requests(Tables(spark, data_dir))
+    return run_yields(fetcher.fetch_and_judge(requests))
+
+
 def validate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every answer's body; rejected bodies go to a quarantine table."""
     return validate(Tables(spark, data_dir).responses, work_folder(spark, "quarantine"))
@@ -86,3 +95,12 @@ def crawl_to_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "cycle"),
         CRAWL_END,
     )
+
+
+def crawl_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the pending runs from the live service, and show each run's workload and saved rows.
+
+    Where the session names no service it is a dry run, which shows the workload alone.
+    """
+    tables, output = Tables(spark, data_dir), work_folder(spark, "live-crawl")
+    return crawl_and_count(tables.pending_runs, tables.id_lines, configured_service(spark), output)

@@ -13,6 +13,7 @@ from rollcall.operators.ordering import running_total
 from rollcall.plans.requests import batch_requests, plan_batches
 from rollcall.plans.settings import RANGE, runnable
 from rollcall.schemas import CRAWL_RUN, LONG, STORED_PROFILE, TEXT, record
+from rollcall.session import task_count
 from rollcall.sources.folders import (
     existing_folders,
     publish_run_folders,
@@ -22,7 +23,6 @@ from rollcall.sources.folders import (
 )
 from rollcall.sources.service import ProfileService
 from rollcall.sources.storage import Draft, Storage
-from rollcall.session import task_count
 
 log = logging.getLogger(__name__)
 
@@ -177,9 +177,19 @@ class RangeIngest:
         publish_run_folders(profiles, expected, self._output)
 
 
-def ingest_ranges(runs: DataFrame, service: ProfileService, output: str, state: str) -> DataFrame:
-    """Crawl the runnable range runs in one go, and return the profiles now in ``output``."""
+def ingest_ranges(
+    runs: DataFrame,
+    service: ProfileService,
+    output: str,
+    state: str,
+    batches_per_save: int | None = None,
+) -> DataFrame:
+    """Crawl the runnable range runs to the end, and return the profiles now in ``output``.
+
+    If ``state`` holds a crawl that was stopped, that one is finished instead.
+    """
     job = RangeIngest(runs.sparkSession, output, state)
-    job.plan(runs)
-    job.run(service)
+    if not job.is_planned:
+        job.plan(runs)
+    job.run(service, batches_per_save)
     return read_run_folders(runs.sparkSession, output)

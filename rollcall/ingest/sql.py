@@ -57,6 +57,15 @@ def _sound_error(error: str) -> str:
     return f"({texts} AND {_fits(_field(error, 'error_code'), 'INT')})"
 
 
+def _sound_reply(reply: str) -> str:
+    checks = [
+        _each(_field(reply, "response.users"), "u", _sound_user("u")),
+        _each(_field(reply, "response.photos_dates"), "d", _sound_photo_entry("d")),
+        _each(_field(reply, "execute_errors"), "e", _sound_error("e")),
+    ]
+    return f"({' AND '.join(checks)})"
+
+
 def _place(name: str) -> str:
     code = f"{_field('entry', f'{name}.id')}::INT"
     return f"""CASE WHEN {_is(_field("entry", name), "OBJECT")}
@@ -66,10 +75,7 @@ def _place(name: str) -> str:
 # DuckDB's JSON reader also accepts NaN and trailing commas; the decoder's own tests cover those.
 JUDGED = f"""(
     SELECT *, CASE WHEN document IS NULL THEN 'not_json'
-                   WHEN {_each(_field("document", "response.users"), "u", _sound_user("u"))}
-                    AND {_each(_field("document", "response.photos_dates"), "d", _sound_photo_entry("d"))}
-                    AND {_each(_field("document", "execute_errors"), "e", _sound_error("e"))}
-                   THEN 'valid' ELSE 'bad_shape' END AS verdict
+                   WHEN {_sound_reply("document")} THEN 'valid' ELSE 'bad_shape' END AS verdict
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS document
           FROM responses WHERE status = 200))"""
 
@@ -111,7 +117,8 @@ FETCHED = f"""(
     WITH pending AS (
         SELECT * FROM {EVERY_PLAN} JOIN {SETTINGS} USING (run_id) WHERE state = 'pending'),
     tries AS (
-        SELECT *, row_number() OVER (PARTITION BY run_id, request_no ORDER BY sent_at, response_id) AS n
+        SELECT *,
+            row_number() OVER (PARTITION BY run_id, request_no ORDER BY sent_at, response_id) AS n
         FROM (SELECT DISTINCT run_id, request_no, sent_at, response_id, status FROM responses)),
     used AS (
         SELECT p.run_id, p.request_no, p.kind, p.ids, p.backoff_s, p.max_retries,
@@ -119,7 +126,8 @@ FETCHED = f"""(
             arg_min(response_id, n) FILTER (status = 200) AS response_id,
             coalesce(answered_at, count(n))::INT AS tries
         FROM pending p LEFT JOIN tries t
-            ON t.run_id = p.run_id AND t.request_no = p.request_no AND n <= p.max_retries::BIGINT + 1
+            ON t.run_id = p.run_id AND t.request_no = p.request_no
+            AND n <= p.max_retries::BIGINT + 1
         GROUP BY p.run_id, p.request_no, p.kind, p.ids, p.backoff_s, p.max_retries)
     SELECT *,
         CASE WHEN answered_at IS NOT NULL THEN 'answered'
@@ -138,13 +146,34 @@ LOST_IDS = f"""
 SELECT asked.run_id, asked.request_no, asked.id,
     CASE WHEN outcome <> 'answered' THEN outcome
          WHEN verdict <> 'valid' THEN verdict ELSE 'omitted' END AS reason
-FROM (SELECT DISTINCT run_id, request_no, outcome, response_id, unnest(ids) AS id FROM {FETCHED}) asked
+FROM (SELECT DISTINCT run_id, request_no, outcome, response_id, unnest(ids) AS id
+      FROM {FETCHED}) asked
 LEFT JOIN {JUDGED} judged USING (response_id)
 ANTI JOIN {FLATTENED} got ON got.response_id = asked.response_id AND got.id = asked.id"""
 
+RUN_YIELDS = f"""
+SELECT run_id, count(*) AS requests, sum(tries)::BIGINT AS calls, sum(waited_s)::BIGINT AS waited_s,
+    count(*) FILTER (outcome <> 'answered') AS given_up,
+    count(*) FILTER (reason IN ('not_json', 'bad_shape')) AS rejected_bodies,
+    sum(list_unique(ids))::BIGINT AS asked_ids, coalesce(sum(lost), 0)::BIGINT AS lost_ids,
+    1 - lost_ids / asked_ids AS delivered_share
+FROM {FETCHED}
+LEFT JOIN (SELECT run_id, request_no, reason, count(*) AS lost FROM ({LOST_IDS}) GROUP BY ALL)
+    USING (run_id, request_no)
+GROUP BY run_id"""
+
+DRY_RUN_WORKLOAD = f"""
+SELECT run_id, out_folder, count(DISTINCT slot) AS busy_slots, count(*) AS requests,
+    sum(len(ids))::BIGINT AS asked_ids, (max(of_slot) + 2) // 3 AS least_s,
+    NULL::BIGINT AS saved_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY run_id, slot) AS of_slot FROM {EVERY_PLAN})
+JOIN {SETTINGS} USING (run_id)
+WHERE state = 'pending' GROUP BY run_id, out_folder"""
+
 BODY_VERDICTS = f"""
 SELECT response_id, verdict,
-    CASE WHEN verdict = 'valid' THEN json_array_length(document, '$.response.users')::INT END AS user_count
+    CASE WHEN verdict = 'valid'
+         THEN json_array_length(document, '$.response.users')::INT END AS user_count
 FROM {JUDGED}"""
 
 FLATTENED_PROFILES = f"SELECT response_id, entry_no, {PROFILE_COLUMNS} FROM {FLATTENED}"
@@ -167,5 +196,6 @@ _STORED_AND_NEW = f"""(
     UNION ALL SELECT {PROFILE_COLUMNS}, false FROM {INGESTED})"""
 
 TYPES_BEFORE_AND_AFTER = f"""
-SELECT type, count(DISTINCT id) FILTER (was_stored) AS amount_before, count(DISTINCT id) AS amount_after
+SELECT type, count(DISTINCT id) FILTER (was_stored) AS amount_before,
+    count(DISTINCT id) AS amount_after
 FROM {typed(_STORED_AND_NEW)} WHERE id < 837015103 GROUP BY type"""

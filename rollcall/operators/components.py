@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.sources.storage import materialize
@@ -10,6 +10,10 @@ from rollcall.sources.storage import materialize
 _BLOCK_BITS = 16
 
 
+def _block_of(end: str, shift: int) -> Column:
+    return F.shiftright(end, shift) if shift < 64 else F.lit(0)
+
+
 def _join_block(links: pa.Table) -> pa.Table:
     """Label the ids of one block with the least id that its links connect them to."""
     ids, ends = np.unique([links["low"].to_numpy(), links["high"].to_numpy()], return_inverse=True)
@@ -41,7 +45,7 @@ def banded_components(links: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFr
 
     def solve(open_links: DataFrame, shift: int) -> DataFrame:
         open_links = materialize(open_links, "links")
-        low, high = (F.shiftright(end, shift) if shift < 64 else F.lit(0) for end in ("low", "high"))
+        low, high = _block_of("low", shift), _block_of("high", shift)
         blocks = open_links.withColumn("block", low)
         inside = blocks.where(low == high).groupBy("block")
         roots = inside.applyInArrow(_join_block, "id long, root long")

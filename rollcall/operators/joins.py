@@ -1,4 +1,4 @@
-"""A lookup join for keys that repeat very often on one side."""
+"""Lookup joins for keys that repeat very often on one side."""
 
 from collections.abc import Sequence
 
@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from rollcall.session import task_count
 
+# Half a million rows of a few numbers each take some tens of megabytes on an executor.
+BROADCAST_ROWS = 500_000
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of a few fixed-width columns is small enough for every executor."""
+    return table.count() <= BROADCAST_ROWS
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Like ``salted_lookup``, but without any shuffle if the table ``fits_broadcast``."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, spread_by)
+
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
     """Left join ``rows`` to a ``table`` that is unique in ``keys``; neither has to be small.
 
-    Adaptive execution cannot split a hot key when the other side comes straight out of an
-    aggregation on that key. So rows are salted by the column ``spread_by``, and a table row
+    Adaptive execution does not split a hot key when an aggregation on that key comes right
+    before or after the join. So rows are salted by the column ``spread_by``, and a table row
     is copied only for the salts that its key really has.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * task_count(rows.sparkSession)))

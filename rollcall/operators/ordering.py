@@ -92,8 +92,10 @@ class OrderedGroups:
         """Add the non-null ``value`` of the previous (``step`` -1) or next (1) row, if any."""
         at_edge = F.max_by if step < 0 else F.min_by
         summary = at_edge(value, F.struct(*self.order))
-        table, carried = self._with_carry(summary, F.lead("_summary", step).over(self._across_slices))
-        return self._finish(table, name, F.coalesce(F.lead(value, step).over(self._within), carried))
+        in_other_slice = F.lead("_summary", step).over(self._across_slices)
+        table, carried = self._with_carry(summary, in_other_slice)
+        in_own_slice = F.lead(value, step).over(self._within)
+        return self._finish(table, name, F.coalesce(in_own_slice, carried))
 
     @property
     def _parts(self) -> list[str]:

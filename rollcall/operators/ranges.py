@@ -15,13 +15,12 @@ def cut_ranges(ranges: DataFrame, first: str, last: str, bits: int) -> DataFrame
     Cutting goes from coarse to fine, so no row builds an array of more than 2**20 cells.
     """
     for width in reversed(range(bits, 64, _STEP_BITS)):
-        cells = F.sequence(F.shiftright(first, width), F.shiftright(last, width))
-        start = F.shiftleft("_cell", width)
+        cells = f"explode(sequence({first} >> {width}, {last} >> {width})) AS _cell"
         clipped = {
-            first: F.greatest(first, start),
-            last: F.least(last, start.bitwiseOR((1 << width) - 1)),
+            first: F.expr(f"greatest({first}, _cell << {width})"),
+            last: F.expr(f"least({last}, (_cell << {width}) | {(1 << width) - 1})"),
         }
-        ranges = ranges.withColumn("_cell", F.explode(cells)).withColumns(clipped).drop("_cell")
+        ranges = ranges.selectExpr("*", cells).withColumns(clipped).drop("_cell")
     return ranges
 
 

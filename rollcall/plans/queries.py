@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans.lists import bad_lines, check_lists
-from rollcall.plans.requests import plan_lists, plan_ranges, user_ids
+from rollcall.plans.refresh import stale_ids
+from rollcall.plans.requests import plan_id_set, plan_lists, plan_ranges, user_ids
 from rollcall.plans.settings import DEFAULTS, resolve_settings
 from rollcall.sources.storage import work_folder, write_new
-from rollcall.sources.tables import Tables
+from rollcall.sources.tables import CRAWL_END, Tables
 
 
 def resolve_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,13 @@ def plan_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("run_id", "request_no", "slot", user_ids())
 
 
+def plan_stale_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One request plan for the live accounts that were last fetched over 30 days ago."""
+    tables = Tables(spark, data_dir)
+    plan = plan_id_set(stale_ids(tables.users, tables.crawl_runs, CRAWL_END))
+    return plan.select("request_no", "slot", user_ids())
+
+
 def validate_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which id lists would be refused, and why; their bad lines are saved for repair."""
     id_lines = Tables(spark, data_dir).id_lines

@@ -16,6 +16,9 @@ from rollcall.plans.settings import IDS_PER_REQUEST, LIST, RANGE, runnable
 
 RUN_COLUMNS = ("run_id", "out_folder", "backoff_s", "max_retries")
 
+# How many credentials share a plan that belongs to no run.
+REFETCH_SLOTS = 4
+
 
 def user_ids() -> Column:
     """A request's ids as the service takes them: in decimal, separated by commas."""
@@ -114,7 +117,7 @@ def plan_runs(runs: DataFrame, id_lines: DataFrame) -> DataFrame:
     return plan_ranges(runs).drop("batch_no").unionByName(plan_lists(runs, id_lines))
 
 
-def plan_id_set(words: DataFrame, slots: int) -> DataFrame:
+def plan_id_set(words: DataFrame, slots: int = REFETCH_SLOTS) -> DataFrame:
     """One plan for a packed set of ids, in ascending order."""
     ranked, size = rank_ids(words)
     requests = F.lit(max(1, -(-size // IDS_PER_REQUEST)))

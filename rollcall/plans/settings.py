@@ -1,8 +1,10 @@
 """Run settings: defaults, checks and the name of each run's output."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.errors import RunRefused
+
 RANGE, LIST = "range", "list"
 
 # The service answers for at most this many ids in one call.
@@ -11,13 +13,16 @@ IDS_PER_REQUEST = 24
 # Settings that an operator may leave out: ids per save, first retry wait, retry limit.
 DEFAULTS = {"batch_size": 100008, "backoff_s": 5, "max_retries": 10}
 
+_FINISH_ID = "CASE WHEN id_count >= 0 THEN try_add(start_id, id_count) END"
 
-class RunRefused(ValueError):
-    """A run cannot start as it is set up."""
-
+_PROBLEM = f"""CASE
+    WHEN finish_id IS NULL THEN 'bad_range'
+    WHEN slots IS NULL OR slots < 1 THEN 'no_slots'
+    WHEN kind = '{RANGE}' AND batch_size < {IDS_PER_REQUEST} THEN 'small_batch'
+    WHEN backoff_s < 0 OR max_retries < 0 THEN 'bad_retry'
+END"""
 
-def _finish_id() -> Column:
-    return F.when(F.col("id_count") >= 0, F.try_add("start_id", "id_count"))
+_FOLDER = "concat_ws('_', 'data', start_id, finish_id, started_ms)"
 
 
 def resolve_settings(runs: DataFrame) -> DataFrame:
@@ -25,19 +30,11 @@ def resolve_settings(runs: DataFrame) -> DataFrame:
 
     A range ends at ``start_id + id_count`` inclusive. A run with a problem gets no folder.
     """
-    small_batch = (F.col("kind") == RANGE) & (F.col("batch_size") < IDS_PER_REQUEST)
-    problem = (
-        F.when(F.col("finish_id").isNull(), "bad_range")
-        .when(F.col("slots").isNull() | (F.col("slots") < 1), "no_slots")
-        .when(small_batch, "small_batch")
-        .when((F.col("backoff_s") < 0) | (F.col("max_retries") < 0), "bad_retry")
-    )
-    folder = F.concat_ws("_", F.lit("data"), "start_id", "finish_id", "started_ms")
     return (
         runs.fillna(DEFAULTS)
-        .withColumn("finish_id", _finish_id())
-        .withColumn("problem", problem)
-        .withColumn("out_folder", F.when(F.col("problem").isNull(), folder))
+        .selectExpr("*", f"{_FINISH_ID} AS finish_id")
+        .selectExpr("*", f"{_PROBLEM} AS problem")
+        .selectExpr("*", f"CASE WHEN problem IS NULL THEN {_FOLDER} END AS out_folder")
     )
 
 
@@ -57,6 +54,6 @@ def id_ranges(runs: DataFrame) -> DataFrame:
     """``run_id``, ``first_id`` and ``last_id`` of the range runs whose bounds make sense."""
     return (
         runs.where(F.col("kind") == RANGE)
-        .select("run_id", F.col("start_id").alias("first_id"), _finish_id().alias("last_id"))
+        .selectExpr("run_id", "start_id AS first_id", f"{_FINISH_ID} AS last_id")
         .where(F.col("last_id").isNotNull())
     )

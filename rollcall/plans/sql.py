@@ -1,10 +1,21 @@
 """Run settings and request plans in DuckDB SQL."""
 
-from rollcall.sql import PARSED_LINES
+from rollcall.sql import PARSED_LINES, newest
+
+
+def requests_for_four_slots(ids: str) -> str:
+    """The requests for the distinct ids that a statement selects."""
+    return f"""
+    SELECT request_no, (((request_no + 1) * 4 - 1) // count(*) OVER ())::INT AS slot, user_ids
+    FROM (
+        SELECT request_no, string_agg(id::VARCHAR, ',' ORDER BY id) AS user_ids
+        FROM (SELECT id, (row_number() OVER (ORDER BY id) - 1) // 24 AS request_no FROM ({ids}))
+        GROUP BY request_no)"""
+
 
 SETTINGS = """(
     SELECT *, CASE WHEN problem IS NULL
-                   THEN 'data_' || start_id || '_' || finish_id || '_' || started_ms END AS out_folder
+        THEN 'data_' || start_id || '_' || finish_id || '_' || started_ms END AS out_folder
     FROM (
         SELECT *, CASE WHEN finish_id IS NULL THEN 'bad_range'
                        WHEN coalesce(slots, 0) < 1 THEN 'no_slots'
@@ -42,14 +53,15 @@ LIST_PLAN = f"""(
         GROUP BY ALL))"""
 
 EVERY_PLAN = f"""(
-    SELECT run_id, request_no, ids FROM {RANGE_PLAN}
-    UNION ALL SELECT run_id, request_no, ids FROM {LIST_PLAN})"""
+    SELECT run_id, request_no, slot, ids FROM {RANGE_PLAN}
+    UNION ALL SELECT run_id, request_no, slot, ids FROM {LIST_PLAN})"""
 
 RESOLVED_RUN_SETTINGS = f"""
 SELECT run_id, finish_id, batch_size, backoff_s, max_retries, problem, out_folder FROM {SETTINGS}"""
 
 RANGE_REQUESTS = f"""
-SELECT run_id, request_no, batch_no, slot, array_to_string(ids, ',') AS user_ids FROM {RANGE_PLAN}"""
+SELECT run_id, request_no, batch_no, slot, array_to_string(ids, ',') AS user_ids
+FROM {RANGE_PLAN}"""
 
 LIST_REQUESTS = f"""
 SELECT run_id, request_no, slot, array_to_string(ids, ',') AS user_ids FROM {LIST_PLAN}"""
@@ -59,3 +71,7 @@ SELECT run_id, count(*) AS line_count, count(*) - count(id) AS bad_lines,
     min(line_no) FILTER (id IS NULL) AS first_bad_line, count(DISTINCT id) AS distinct_ids,
     count(*) = count(id) AS accepted
 FROM {PARSED_LINES} GROUP BY run_id"""
+
+STALE_REQUESTS = requests_for_four_slots(f"""
+    SELECT id FROM {newest("deactivated IS NULL")} LEFT JOIN crawl_runs USING (run_id)
+    WHERE deactivated IS NULL AND coalesce(started_ms / 1000 < 1702598400 - 30 * 86400, true)""")

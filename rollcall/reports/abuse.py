@@ -1,7 +1,6 @@
 """Reports on bots and mass sign-ups."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -29,11 +28,12 @@ def bot_sweep(users: DataFrame, rules: Sequence[BurstRule] = RULE_GRID) -> DataF
     candidates = users.where(F.col("deactivated").isNull() & (F.size("photos") > fewest))
     candidates = candidates.withColumn("times", sorted_times(F.col("photos")))
     flags = {f"rule_{index}": is_burst(F.col("times"), rule) for index, rule in enumerate(rules)}
-    rows = (
-        F.struct(*(F.lit(v).alias(limit) for limit, v in asdict(rule).items()), F.col(flag).alias("bots"))
+    rows = ", ".join(
+        f"{rule.photos_over}, {rule.window_s}, {rule.percent_over}, {flag}"
         for flag, rule in zip(flags, rules)
     )
-    return count_ids(candidates, **flags).select(F.inline(F.array(*rows)))
+    one_per_rule = f"stack({len(rules)}, {rows}) AS (photos_over, window_s, percent_over, bots)"
+    return count_ids(candidates, **flags).selectExpr(one_per_rule)
 
 
 def ban_waves(users: DataFrame, shortest: int = 5) -> DataFrame:
@@ -41,7 +41,7 @@ def ban_waves(users: DataFrame, shortest: int = 5) -> DataFrame:
     banned = users.where(is_banned(F.col("deactivated")))
     accounts = (F.col("last_id") - F.col("first_id") + 1).alias("accounts")
     waves = stretches(pack_ids(banned)).select("*", accounts).where(F.col("accounts") >= shortest)
-    by_city = pack_ids(banned, F.col("city.id").alias("city_id")).withColumnRenamed("bits", "residents")
+    by_city = pack_ids(banned, "city.id").toDF("city_id", "word", "residents")
     return (
         pack_ranges(waves)
         .hint("merge")
@@ -73,7 +73,8 @@ def bot_farms(users: DataFrame) -> DataFrame:
     """
     times = F.col("times")
     burst_start = F.when(is_burst(times), first_time(times)).alias("first_photo")
-    newest = newest_per_account(users.withColumn("times", sorted_times(F.col("photos"))), burst_start)
+    timed = users.withColumn("times", sorted_times(F.col("photos")))
+    newest = newest_per_account(timed, burst_start)
     members = banded_components(_farm_links(newest.dropna())).withColumnRenamed("root", "farm_id")
     members = materialize(members, "farm-members")
     sizes = members.groupBy("farm_id").agg(F.count(F.lit(1)).alias("farm_size"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import DELETED_NAME, real_name
+from rollcall.functions.bitmaps import bit_of, word_of
 from rollcall.functions.names import name_key
-from rollcall.operators.id_sets import EVERY_ROW, count_ids, pack_ids, set_size
-from rollcall.operators.joins import salted_lookup
+from rollcall.operators.id_sets import EVERY_ROW, count_ids, set_size
+from rollcall.operators.joins import fits_broadcast, salted_lookup
 
 FULL_NAME = ["first_name", "last_name"]
 
@@ -16,9 +17,10 @@ def top_first_names_per_city(users: DataFrame, top: int = 3) -> DataFrame:
 
     The rank has a constant limit, so each task passes on only its own best few per city.
     """
+    first_name = real_name(F.col("first_name")).alias("first_name")
     named = (
         users.where(F.col("deactivated").isNull())
-        .select("id", F.col("city.id").alias("city_id"), real_name(F.col("first_name")).alias("first_name"))
+        .select("id", F.col("city.id").alias("city_id"), first_name)
         .dropna()
     )
     in_city = Window.partitionBy("city_id").orderBy(F.desc("amount"), "first_name")
@@ -32,7 +34,13 @@ def top_first_names_per_city(users: DataFrame, top: int = 3) -> DataFrame:
 def answer_searches(searches: DataFrame, users: DataFrame) -> DataFrame:
     """For each search, the accounts with exactly its names, and how many of them are live."""
     live = F.col("deactivated").isNull()
-    counts = count_ids(users.dropna(subset=FULL_NAME), *FULL_NAME, amount=EVERY_ROW, live_amount=live)
+    named = users.dropna(subset=FULL_NAME)
+    # Most names are never searched for. Their hashes can tell so before the shuffle.
+    name_hash = F.xxhash64(*FULL_NAME).alias("name_hash")
+    searched = searches.select(name_hash).distinct()
+    if fits_broadcast(searched):
+        named = named.select("*", name_hash).join(F.broadcast(searched), "name_hash", "left_semi")
+    counts = count_ids(named, *FULL_NAME, amount=EVERY_ROW, live_amount=live)
     answered = salted_lookup(searches, counts, FULL_NAME, spread_by="search_id")
     return answered.select("search_id", "amount", "live_amount").fillna(0)
 
@@ -42,7 +50,13 @@ def namesakes_by_key(users: DataFrame) -> DataFrame:
     first, last = map(F.col, FULL_NAME)
     spelled = users.where((first != DELETED_NAME) & (last != DELETED_NAME))
     keys = ["first_key", "last_key"]
-    keyed = pack_ids(spelled, *FULL_NAME).withColumns(dict(zip(keys, map(name_key, (first, last)))))
+    keyed = spelled.select(
+        *FULL_NAME,
+        name_key(first).alias("first_key"),
+        name_key(last).alias("last_key"),
+        word_of(F.col("id")).alias("word"),
+        bit_of(F.col("id")).alias("bits"),
+    )
     # One pass makes both counts: the ids of a key by word, and its spellings by name.
     by_word = F.grouping("word") == 0
     return (

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.reports import abuse, activity, names, photos, places, standard
-from rollcall.sources.storage import work_folder
+from rollcall.reports import abuse, activity, names, photos, places, standard, views
 from rollcall.session import task_count
+from rollcall.sources.storage import work_folder
 from rollcall.sources.tables import CRAWL_END, Tables
 from rollcall.store.classify import classify, write_classified
 
@@ -98,7 +98,7 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the classified table, offer both tables to SQL, and run the twelve standard reports."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "classified")
     classified = write_classified(tables.users, folder, CRAWL_END, task_count(spark))
-    standard.register_views(tables.users, classified)
+    views.register_views(tables.users, classified)
     return standard.all_reports(tables.users, classified, tables.cities, FIRST_NAME, LAST_NAME)
 
 

@@ -13,11 +13,13 @@ _IN_LARGE_CITIES = f"""{TYPED_USERS} JOIN cities ON code = city.id
 WHERE code IN (1, 2, 49, 60, 72, 99, 123, 183, 282, 314)"""
 
 _UPLOADS = """(
-    SELECT DISTINCT id, t::BIGINT AS t FROM (SELECT id, unnest(photos) AS t FROM users) WHERE t IS NOT NULL)"""
+    SELECT DISTINCT id, t::BIGINT AS t
+    FROM (SELECT id, unnest(photos) AS t FROM users) WHERE t IS NOT NULL)"""
 
 ACCOUNTS_BY_TYPE = f"SELECT type, count(DISTINCT id) AS amount FROM {TYPED_USERS} GROUP BY type"
 
-TYPES_BY_CITY = f"SELECT title, type, count(DISTINCT id) AS amount FROM {_IN_LARGE_CITIES} GROUP BY ALL"
+TYPES_BY_CITY = f"""
+SELECT title, type, count(DISTINCT id) AS amount FROM {_IN_LARGE_CITIES} GROUP BY ALL"""
 
 TYPES_BY_CITY_MATRIX = f"SELECT title, {_TYPE_COUNTS} FROM {_IN_LARGE_CITIES} GROUP BY title"
 
@@ -33,34 +35,41 @@ FROM (SELECT city.id AS code, count(DISTINCT id) AS number_of_users FROM users
 JOIN cities USING (code) ORDER BY number_of_users DESC"""
 
 OPEN_AND_CLOSED = """
-SELECT is_closed, count(DISTINCT id) AS amount FROM users WHERE coalesce(deactivated, '') = '' GROUP BY ALL"""
+SELECT is_closed, count(DISTINCT id) AS amount
+FROM users WHERE coalesce(deactivated, '') = '' GROUP BY ALL"""
 
 NAMESAKES = """
-SELECT count(DISTINCT id) AS amount FROM users WHERE (first_name, last_name) = ('Velmira', 'Tosvarek')"""
+SELECT count(DISTINCT id) AS amount
+FROM users WHERE (first_name, last_name) = ('Velmira', 'Tosvarek')"""
 
 TOP_LAST_NAMES = """
 SELECT last_name, count(DISTINCT id) AS amount FROM users
-WHERE last_name IS NOT NULL AND deactivated IS NULL GROUP BY ALL ORDER BY amount DESC, last_name LIMIT 10"""
+WHERE last_name IS NOT NULL AND deactivated IS NULL
+GROUP BY ALL ORDER BY amount DESC, last_name LIMIT 10"""
 
 TOP_FIRST_NAMES = """
 SELECT first_name, count(DISTINCT id) AS amount FROM users
-WHERE first_name <> 'DELETED' AND deactivated IS NULL GROUP BY ALL ORDER BY amount DESC, first_name LIMIT 10"""
+WHERE first_name <> 'DELETED' AND deactivated IS NULL
+GROUP BY ALL ORDER BY amount DESC, first_name LIMIT 10"""
 
 PHOTOS_BY_YEAR = """
 SELECT (1970 + floor(t / (365 * 86400)))::INT AS year, count(*) AS photos_amount
 FROM (SELECT unnest(photos) AS t FROM users) WHERE t IS NOT NULL GROUP BY ALL ORDER BY year"""
 
 WITHOUT_PHOTOS = f"""
-SELECT count(DISTINCT id) AS amount FROM {TYPED_USERS} WHERE deactivated IS NULL AND photo_count = 0"""
+SELECT count(DISTINCT id) AS amount
+FROM {TYPED_USERS} WHERE deactivated IS NULL AND photo_count = 0"""
 
-RECENT_VISITORS = "SELECT count(DISTINCT id) AS amount FROM users WHERE last_seen.time >= 1617840000"
+RECENT_VISITORS = """
+SELECT count(DISTINCT id) AS amount FROM users WHERE last_seen.time >= 1617840000"""
 
 RECENT_VISITORS_BY_TYPE = f"""
 SELECT type, count(DISTINCT id) AS amount FROM {TYPED_USERS}
 WHERE id IN (SELECT id FROM users WHERE last_seen.time >= 1617840000) GROUP BY type"""
 
 ALL_REPORTS = f"""
-SELECT 'report_types' AS report, type AS label, NULL::VARCHAR AS detail, amount FROM ({ACCOUNTS_BY_TYPE})
+SELECT 'report_types' AS report, type AS label, NULL::VARCHAR AS detail, amount
+FROM ({ACCOUNTS_BY_TYPE})
 UNION ALL SELECT 'report_types_by_city', title, type, amount FROM ({TYPES_BY_CITY})
 UNION ALL SELECT 'report_platforms', platform_name, NULL, amount FROM ({ACCOUNTS_BY_PLATFORM})
 UNION ALL SELECT 'report_top_cities', title, NULL, number_of_users FROM ({TOP_CITIES})
@@ -81,27 +90,33 @@ FROM users LEFT JOIN cities ON code = city.id GROUP BY city_id, title"""
 TYPES_BY_PLACE = f"""
 WITH placed AS (SELECT id, type, country.id AS country_id, city.id AS city_id FROM {TYPED_USERS})
 SELECT level, country_id, city_id, type, title AS country_title, accounts
-FROM (SELECT 'city' AS level, country_id, city_id, type, count(DISTINCT id) AS accounts FROM placed GROUP BY ALL
-      UNION ALL SELECT 'country', country_id, NULL, type, count(DISTINCT id) FROM placed GROUP BY ALL
+FROM (SELECT 'city' AS level, country_id, city_id, type, count(DISTINCT id) AS accounts
+      FROM placed GROUP BY ALL
+      UNION ALL SELECT 'country', country_id, NULL, type, count(DISTINCT id)
+      FROM placed GROUP BY ALL
       UNION ALL SELECT 'all', NULL, NULL, type, count(DISTINCT id) FROM placed GROUP BY ALL)
 LEFT JOIN countries ON code = country_id"""
 
 TOP_FIRST_NAMES_PER_CITY = """
-SELECT city_id, (row_number() OVER (PARTITION BY city_id ORDER BY amount DESC, first_name))::INT AS place,
+SELECT city_id,
+    (row_number() OVER (PARTITION BY city_id ORDER BY amount DESC, first_name))::INT AS place,
     first_name, amount
 FROM (SELECT city.id AS city_id, first_name, count(DISTINCT id) AS amount FROM users
-      WHERE deactivated IS NULL AND city.id IS NOT NULL AND first_name NOT IN ('', 'DELETED') GROUP BY ALL)
+      WHERE deactivated IS NULL AND city.id IS NOT NULL AND first_name NOT IN ('', 'DELETED')
+      GROUP BY ALL)
 QUALIFY place <= 3"""
 
 ANSWERED_SEARCHES = """
-SELECT search_id, count(DISTINCT id) AS amount, count(DISTINCT id) FILTER (deactivated IS NULL) AS live_amount
+SELECT search_id, count(DISTINCT id) AS amount,
+    count(DISTINCT id) FILTER (deactivated IS NULL) AS live_amount
 FROM name_searches LEFT JOIN users USING (first_name, last_name) GROUP BY search_id"""
 
 NAMESAKE_GROUPS = """
 SELECT trim(lower(nfc_normalize(first_name)), ' ') AS first_key,
     trim(lower(nfc_normalize(last_name)), ' ') AS last_key,
     count(DISTINCT id) AS accounts, count(DISTINCT (first_name, last_name)) AS spellings
-FROM users WHERE first_name <> 'DELETED' AND last_name <> 'DELETED' AND first_key <> '' AND last_key <> ''
+FROM users
+WHERE first_name <> 'DELETED' AND last_name <> 'DELETED' AND first_key <> '' AND last_key <> ''
 GROUP BY ALL HAVING accounts > 1"""
 
 BURST_EVIDENCE = f"""
@@ -112,7 +127,8 @@ FROM {TYPED_USERS} WHERE photo_count > 0"""
 UPLOADS_BY_MONTH = f"""
 SELECT year(taken)::INT AS year, month(taken)::INT AS month, count(*) AS uploads,
     count(DISTINCT id) AS uploaders, count(*) FILTER (is_first) AS first_uploaders
-FROM (SELECT id, epoch_ms(t * 1000) AS taken, t = min(t) OVER (PARTITION BY id) AS is_first FROM {_UPLOADS})
+FROM (SELECT id, epoch_ms(t * 1000) AS taken, t = min(t) OVER (PARTITION BY id) AS is_first
+      FROM {_UPLOADS})
 GROUP BY ALL"""
 
 UPLOAD_SESSIONS = f"""
@@ -143,25 +159,31 @@ FROM {newest("user_type")} GROUP BY block_start"""
 
 IDLE_SWEEP = f"""
 SELECT idle_days,
-    count(DISTINCT id) FILTER (coalesce(last_seen.time >= 1702598400 - idle_days * 86400, true)) AS active,
+    count(DISTINCT id) FILTER (
+        coalesce(last_seen.time >= 1702598400 - idle_days * 86400, true)) AS active,
     count(DISTINCT id) FILTER (last_seen.time < 1702598400 - idle_days * 86400) AS non_active,
     count(DISTINCT id) FILTER (last_seen.time IS NULL) AS never_seen
 FROM (SELECT unnest([7, 30, 90, 180, 365, 730]) AS idle_days)
-LEFT JOIN (SELECT id, last_seen FROM {TYPED_USERS} WHERE user_type < 2) ON true GROUP BY idle_days"""
+LEFT JOIN (SELECT id, last_seen
+           FROM {TYPED_USERS} WHERE user_type < 2) ON true GROUP BY idle_days"""
 
 BOT_SWEEP = f"""
 SELECT photos_over, window_s, percent_over, count(DISTINCT id) FILTER (
     photo_count > photos_over
-    AND 100 * len(list_filter(photos, lambda t: t <= first_photo + window_s)) > percent_over * photo_count) AS bots
+    AND 100 * len(list_filter(photos, lambda t: t <= first_photo + window_s))
+        > percent_over * photo_count) AS bots
 FROM (SELECT *, unnest([50, 70, 90]) AS percent_over
-      FROM (SELECT *, unnest([600, 3600, 86400]) AS window_s FROM (SELECT unnest([2, 3, 5]) AS photos_over)))
-LEFT JOIN (SELECT id, photos, photo_count, first_photo FROM {TYPED_USERS} WHERE deactivated IS NULL) ON true
+      FROM (SELECT *, unnest([600, 3600, 86400]) AS window_s
+            FROM (SELECT unnest([2, 3, 5]) AS photos_over)))
+LEFT JOIN (SELECT id, photos, photo_count, first_photo
+           FROM {TYPED_USERS} WHERE deactivated IS NULL) ON true
 GROUP BY ALL"""
 
 BAN_WAVES = """
 SELECT min(id) AS first_id, max(id) AS last_id, count(DISTINCT id) AS accounts,
     count(DISTINCT city.id) AS city_count
-FROM (SELECT *, id::HUGEINT - dense_rank() OVER (ORDER BY id) AS stretch FROM users WHERE deactivated <> 'deleted')
+FROM (SELECT *, id::HUGEINT - dense_rank() OVER (ORDER BY id) AS stretch
+      FROM users WHERE deactivated <> 'deleted')
 GROUP BY stretch HAVING accounts >= 5"""
 
 BOT_FARMS = f"""

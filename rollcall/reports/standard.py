@@ -165,13 +165,17 @@ def recent_visitors_by_type(
 def _long_form(name: str, report: DataFrame) -> DataFrame:
     *keys, amount = map(F.col, report.columns)
     label, detail = (key.cast("string") for key in [*keys, F.lit(None), F.lit(None)][:2])
-    return report.select(
-        F.lit(name).alias("report"), label.alias("label"), detail.alias("detail"), amount.alias("amount")
-    )
+    rows = report.select(F.lit(name), label, detail, amount)
+    return rows.toDF("report", "label", "detail", "amount")
 
 
 def all_reports(
-    users: DataFrame, classified: DataFrame, cities: DataFrame, first_name: str, last_name: str
+    users: DataFrame,
+    classified: DataFrame,
+    cities: DataFrame,
+    first_name: str,
+    last_name: str,
+    cutoff: int = RECENT_CUTOFF,
 ) -> DataFrame:
     """All twelve reports as rows of ``report``, ``label``, ``detail`` and ``amount``.
 
@@ -188,13 +192,7 @@ def all_reports(
         "report_top_first_names": top_first_names(users),
         "report_photos_by_year": photos_by_year(users),
         "report_no_photos": without_photos(users),
-        "report_recent_visits": recent_visitors(users),
-        "report_recent_by_type": recent_visitors_by_type(users, classified),
+        "report_recent_visits": recent_visitors(users, cutoff),
+        "report_recent_by_type": recent_visitors_by_type(users, classified, cutoff),
     }
     return reduce(DataFrame.unionByName, (_long_form(*entry) for entry in reports.items()))
-
-
-def register_views(users: DataFrame, classified: DataFrame) -> None:
-    """Offer the two tables to SQL users as ``users`` and ``users_extended``."""
-    users.createOrReplaceTempView("users")
-    classified.createOrReplaceTempView("users_extended")

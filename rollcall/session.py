@@ -1,10 +1,25 @@
-"""What the library asks of the Spark session that the caller passes in."""
+"""Spark sessions. Every job works with any session; ``build_session`` is a convenience."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "rollcall",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An ingest repeats more distinct stages for every save than the default 100 entries hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with ``SESSION_DEFAULTS`` and then ``settings``."""
+    return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is small in bytes but large in effort."""

@@ -59,39 +59,52 @@ class AccountTable:
         return read_folders(self._spark, list(latest.values()), self._schema)
 
     def compare(self, source: DataFrame, replaces: Replaces = differs) -> DataFrame:
-        """Add to each source row the ``change`` that merging it now would make."""
-        row = F.struct(*self._schema.names)
-        held = self.read(_buckets_of(source)).select("id", row.alias("held"))
-        change = F.when(replaces(F.col("fresh"), F.col("held")), UPDATED).otherwise(UNCHANGED)
-        # An inner join leaves Spark free to broadcast a small source and not shuffle the table.
-        known = source.select("id", row.alias("fresh")).join(held, "id")
-        labels = known.select("id", change.alias("change"))
-        return source.join(labels, "id", "left").fillna({"change": INSERTED})
+        """The source rows, each with the ``change`` that merging it now would make.
+
+        ``source`` has one row per id and is read more than once.
+        """
+        row, held_row = F.struct(*self._schema.names), F.col("held")
+        # Where the source's ids can be broadcast, only the matching held rows are shuffled.
+        held = self.read(_buckets_of(source)).join(source, "id", "left_semi")
+        change = (
+            F.when(held_row.isNull(), INSERTED)
+            .when(replaces(row, held_row), UPDATED)
+            .otherwise(UNCHANGED)
+        )
+        matched = source.join(held.select("id", row.alias("held")), "id", "left")
+        return matched.select(*self._schema.names, change.alias("change"))
+
+    def apply(self, compared: DataFrame) -> None:
+        """Make the changes in a stored result of ``compare``. Without any, nothing is written."""
+        changes = compared.where(F.col("change") != UNCHANGED).drop("change")
+        if buckets := _buckets_of(changes):
+            kept = self.read(buckets).join(changes, "id", "left_anti")
+            self._add_version(kept.unionByName(changes))
 
     def merge(self, source: DataFrame, replaces: Replaces = differs) -> None:
         """Insert new ids, and replace known ones where ``replaces(fresh, held)`` holds.
 
-        ``source`` has one row per id and is read more than once. If nothing changes, no
-        version is written.
+        ``source`` has one row per id and is computed once.
         """
         source = source.select(*self._schema.names)
         if not self.versions():
-            self._add_version(self._by_bucket(source))
+            self._add_version(source)
             return
         scratch = Draft(self._spark, self._path)
-        labelled = self.compare(source, replaces).where(F.col("change") != UNCHANGED)
-        changes = write_new(labelled.drop("change"), f"{scratch.path}/changes")
-        if buckets := _buckets_of(changes):
-            kept = self.read(buckets).join(changes, "id", "left_anti")
-            self._add_version(kept.select("*", _bucket()).unionByName(self._by_bucket(changes)))
+        compared = self.compare(write_new(source, f"{scratch.path}/source"), replaces)
+        self.apply(write_new(compared, f"{scratch.path}/compared"))
         scratch.discard()
 
-    @staticmethod
-    def _by_bucket(rows: DataFrame) -> DataFrame:
-        return rows.select("*", _bucket()).hint("rebalance", "bucket")
-
     def _add_version(self, rows: DataFrame) -> None:
         name = f"v{max((int(version[1:]) for version in self.versions()), default=0) + 1:010d}"
         draft = Draft(self._spark, self._path)
-        rows.write.partitionBy("bucket").parquet(draft.path, mode="append")
+        # Rebalancing keeps every task from writing a file for every bucket, and splits large
+        # buckets. Files in the order of id compress well and can be skipped by range.
+        (
+            rows.select("*", _bucket())
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", "id")
+            .write.partitionBy("bucket")
+            .parquet(draft.path, mode="append")
+        )
         draft.publish(name)

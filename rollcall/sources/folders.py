@@ -1,6 +1,5 @@
 """Parquet folders of profiles: reading many as one table, and writing one folder per run."""
 
-import fnmatch
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -9,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.errors import IncompleteOutput, OutputExists
 from rollcall.functions.integers import div
 from rollcall.schemas import LONG, PROFILE, STORED_PROFILE, TEXT, record
-from rollcall.sources.storage import Draft, Storage
 from rollcall.session import session_default, task_count
+from rollcall.sources.storage import Draft, Storage
 
 # Run folders are named data_<first id>_<last id>_<start time>.
 RUN_FOLDERS = "data_*_*_*"
@@ -21,10 +21,6 @@ RUN_FOLDERS = "data_*_*_*"
 _REQUESTS_PER_FILE = 1 << 17
 
 
-class IncompleteOutput(RuntimeError):
-    """A written folder does not hold the number of rows that were fetched for it."""
-
-
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark lists folders with one task per core, and not one per folder."""
     parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -49,7 +45,7 @@ def read_folders(
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with subfolders ``<column>=<value>``; no subfolders give no rows."""
-    if not Storage(spark).names_in(path):
+    if not Storage(spark).holds(path):
         return read_folders(spark, [], schema)
     with many_folders(spark):
         return spark.read.schema(schema).parquet(path)
@@ -57,8 +53,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_run_folders(spark: SparkSession, output: str) -> DataFrame:
     """The profiles of all run folders below ``output``, each with its ``run_id``."""
-    names = fnmatch.filter(Storage(spark).names_in(output), RUN_FOLDERS)
-    return read_folders(spark, [f"{output}/{RUN_FOLDERS}"] if names else [], STORED_PROFILE)
+    paths = [f"{output}/{RUN_FOLDERS}"] if Storage(spark).holds(output, RUN_FOLDERS) else []
+    return read_folders(spark, paths, STORED_PROFILE)
 
 
 def existing_folders(spark: SparkSession, output: str) -> DataFrame:
@@ -70,9 +66,8 @@ def existing_folders(spark: SparkSession, output: str) -> DataFrame:
 def refuse_taken_folders(runs: DataFrame, output: str) -> None:
     """Raise FileExistsError if the ``out_folder`` of any run exists already."""
     existing = existing_folders(runs.sparkSession, output)
-    taken = runs.join(existing, "out_folder", "left_semi").first()
-    if taken:
-        raise FileExistsError(f"{output}/{taken.out_folder} exists and will not be overwritten")
+    if clash := runs.join(existing, "out_folder", "left_semi").first():
+        raise OutputExists(f"{output}/{clash.out_folder}")
 
 
 def publish_run_folders(profiles: DataFrame, expected: DataFrame, output: str) -> None:

@@ -3,14 +3,21 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from http.client import HTTPException
+from pathlib import Path
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rollcall.errors import RunRefused
 
 OK = 200
 
+# Session settings that name the live service.
+URL_SETTING = "spark.rollcall.service.url"
+CREDENTIALS_SETTING = "spark.rollcall.service.credentialsFile"
+
 
 class Reply(NamedTuple):
     """What one call brought back. ``status`` is None if the connection failed."""
@@ -28,7 +35,7 @@ class ProfileService(ABC):
 
     @abstractmethod
     def credential(self, slot: int) -> str:
-        """The credential of a slot, which no other slot has; ValueError if there is none."""
+        """The credential of a slot, which no other slot has; RunRefused if there is none."""
 
     @abstractmethod
     def call(self, credential: str, request: Mapping[str, Any], attempt: int) -> Reply | None:
@@ -60,9 +67,9 @@ class HttpService(ProfileService):
         send: Callable[..., Any] = urlopen,
     ):
         if "{ids}" not in url:
-            raise ValueError("the service URL must contain {ids}")
+            raise RunRefused("the service URL must contain {ids}")
         if len(set(credentials)) < len(credentials):
-            raise ValueError("two slots with one credential would break its rate limit")
+            raise RunRefused("two slots with one credential would break its rate limit")
         self._url = url
         self._credentials = tuple(credentials)
         self._timeout_s = timeout_s
@@ -70,7 +77,7 @@ class HttpService(ProfileService):
 
     def credential(self, slot: int) -> str:
         if slot >= len(self._credentials):
-            raise ValueError(f"{slot + 1} slots, but only {len(self._credentials)} credentials")
+            raise RunRefused(f"{slot + 1} slots, but only {len(self._credentials)} credentials")
         return self._credentials[slot]
 
     def call(self, credential: str, request: Mapping[str, Any], attempt: int) -> Reply:
@@ -84,3 +91,17 @@ class HttpService(ProfileService):
                 return Reply(refusal.code)
         except (OSError, HTTPException):
             return Reply(None)
+
+
+def read_credentials(path: str | None) -> list[str]:
+    """The credentials in a local file, one per line and slot; none without a file."""
+    lines = Path(path).read_text().splitlines() if path else []
+    return [line.strip() for line in lines if line.strip()]
+
+
+def configured_service(spark: SparkSession) -> HttpService | None:
+    """The live service that the session's settings name, if they name one."""
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        return None
+    return HttpService(url, read_credentials(spark.conf.get(CREDENTIALS_SETTING, None)))

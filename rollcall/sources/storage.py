@@ -1,20 +1,28 @@
 """Folder operations on any Hadoop file system, and the shared folder for work in progress."""
 
 import tempfile
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.errors import OutputExists
+
 
 class Storage:
     """The few file system calls that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._hadoop("fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._new_glob = spark._jvm.org.apache.hadoop.fs.GlobPattern
 
-    def _open(self, path: str):
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
+    def _open(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._new_path(path)
         return location.getFileSystem(self._conf), location
 
@@ -24,15 +32,21 @@ class Storage:
 
     def refuse_existing(self, path: str) -> None:
         if self.exists(path):
-            raise FileExistsError(f"{path} exists and will not be overwritten")
+            raise OutputExists(path)
 
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries, without the hidden ones that Spark skips."""
+        return sorted(self._visible_names(folder))
+
+    def holds(self, folder: str, pattern: str = "*") -> bool:
+        """Whether any of ``names_in(folder)`` matches a pattern; it stops at the first."""
+        return any(fnmatchcase(name, pattern) for name in self._visible_names(folder))
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
         file_system, location = self._open(folder)
-        if not file_system.exists(location):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        entries = file_system.listStatus(location) if file_system.exists(location) else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, path: str) -> None:
         file_system, location = self._open(path)
@@ -41,16 +55,17 @@ class Storage:
 
     def rename(self, source: str, target: str) -> None:
         """Move a folder to a name that is still free, in one step where the store allows it."""
-        self.refuse_existing(target)
-        file_system, location = self._open(source)
-        if not file_system.rename(location, self._new_path(target)):
+        file_system, destination = self._open(target)
+        if file_system.exists(destination):
+            raise OutputExists(target)
+        if not file_system.rename(self._new_path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
     def is_covered_by(self, path: str, pattern: str) -> bool:
         """Whether reading the glob ``pattern`` would reach ``path`` once it exists."""
         path_parts, pattern_parts = (self._absolute(name).split("/") for name in (path, pattern))
         leading = "/".join(path_parts[: len(pattern_parts)])
-        return self._new_glob("/".join(pattern_parts)).matches(leading)
+        return self._hadoop("fs.GlobPattern")("/".join(pattern_parts)).matches(leading)
 
     def _absolute(self, path: str) -> str:
         file_system, location = self._open(path)

@@ -52,8 +52,10 @@ def newest(*ties: str) -> str:
 ID_RANGES = """(
     SELECT run_id, state, start_id AS first_id, (start_id::HUGEINT + id_count)::BIGINT AS last_id
     FROM crawl_runs
-    WHERE kind = 'range' AND id_count >= 0 AND start_id::HUGEINT + id_count <= 9223372036854775807)"""
+    WHERE kind = 'range' AND id_count >= 0
+        AND start_id::HUGEINT + id_count <= 9223372036854775807)"""
 
 PARSED_LINES = """(
-    SELECT *, CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN try_cast(line AS BIGINT) END AS id
+    SELECT *,
+        CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN try_cast(line AS BIGINT) END AS id
     FROM id_lines)"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.errors import RunRefused
 from rollcall.schemas import PROFILE_COLUMNS
 from rollcall.sources.folders import read_folders
 from rollcall.sources.storage import Storage, write_new
@@ -37,5 +38,5 @@ def aggregate_run_folders(
     An output that the pattern would match is refused: the next run would count its rows twice.
     """
     if Storage(spark).is_covered_by(output, pattern):
-        raise ValueError(f"{output} would be read as input by {pattern}; choose another name")
+        raise RunRefused(f"{output} would be read as input by {pattern}; choose another name")
     return write_aggregate(read_folders(spark, [pattern]), output, id_bound, max_files)

@@ -1,6 +1,7 @@
 """The table of current accounts: one row per id."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.ingest.replies import flatten, judge_answers
 from rollcall.operators.latest import keep_latest, newest_per_account
@@ -29,7 +30,7 @@ def upsert_profiles(table: AccountTable, fresh: DataFrame) -> DataFrame:
 
     The change is 'inserted', 'updated', 'unchanged', or 'kept' for an id that was not fetched.
     """
-    fresh = materialize(fresh, "fresh-profiles")
-    changes = table.compare(fresh).select("id", "change")
-    table.merge(fresh)
-    return table.read().join(changes, "id", "left").fillna({"change": KEPT})
+    compared = materialize(table.compare(materialize(fresh, "fresh-profiles")), "changes")
+    table.apply(compared)
+    kept = table.read().join(compared, "id", "left_anti").withColumn("change", F.lit(KEPT))
+    return kept.unionByName(compared)

@@ -43,17 +43,36 @@ def profile_versions(users: DataFrame) -> DataFrame:
     )
 
 
+def _count_steps(crawls: OrderedGroups, column: str) -> DataFrame:
+    """Per value ``before`` and ``after``: the ``steps`` between them, and their ``accounts``."""
+    return (
+        crawls.with_neighbour("before", F.col(column), -1)
+        .rows.where(F.col("before").isNotNull())
+        .groupBy("before", F.col(column).alias("after"), "id")
+        .count()
+        .groupBy("before", "after")
+        .agg(F.sum("count").alias("steps"), F.count(F.lit(1)).alias("accounts"))
+    )
+
+
 def type_steps(users: DataFrame, now: int) -> DataFrame:
     """How often, and for how many accounts, one type was followed by another in the next run."""
-    crawls = _crawls(with_user_type(users, now), "user_type")
-    steps = crawls.with_neighbour("before", F.col("user_type"), -1).rows
+    return _count_steps(_crawls(with_user_type(users, now), "user_type"), "user_type").select(
+        type_name(F.col("before")).alias("from_type"),
+        type_name(F.col("after")).alias("to_type"),
+        F.col("steps").alias("step_count"),
+        "accounts",
+    )
+
+
+def moves_between_cities(users: DataFrame) -> DataFrame:
+    """How often, and for how many accounts, one city was followed by another in a later run.
+
+    These are the accounts that city reports count twice. Runs that saw no city are passed over.
+    """
+    crawls = _crawls(users, F.col("city.id").alias("city_id")).where(F.col("city_id").isNotNull())
     return (
-        steps.where(F.col("before").isNotNull())
-        .groupBy("before", "user_type", "id")
-        .count()
-        .groupBy(
-            type_name(F.col("before")).alias("from_type"),
-            type_name(F.col("user_type")).alias("to_type"),
-        )
-        .agg(F.sum("count").alias("step_count"), F.count(F.lit(1)).alias("accounts"))
+        _count_steps(crawls, "city_id")
+        .where(F.col("before") != F.col("after"))
+        .toDF("from_city_id", "to_city_id", "moves", "accounts")
     )

@@ -8,7 +8,7 @@ from rollcall.sources.storage import work_folder, write_new
 from rollcall.sources.tables import CRAWL_END, Tables
 from rollcall.store.classify import classify, write_classified
 from rollcall.store.current import last_fetched, newest_rows, upsert_profiles
-from rollcall.store.history import profile_versions, type_steps
+from rollcall.store.history import moves_between_cities, profile_versions, type_steps
 
 
 def classify_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,8 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accounts move between types from one crawl to the next."""
     return type_steps(Tables(spark, data_dir).users, CRAWL_END)
+
+
+def city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accounts move between cities from one crawl to the next."""
+    return moves_between_cities(Tables(spark, data_dir).users)

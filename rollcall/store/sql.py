@@ -5,14 +5,17 @@ from rollcall.sql import PROFILE_COLUMNS, TYPED_USERS, WHOLE_PROFILE, greatest_r
 
 LAST_FETCHED = f"""(
     SELECT * FROM {FLATTENED}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, response_id DESC, entry_no DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY sent_at DESC, response_id DESC, entry_no DESC) = 1)"""
 
 _TRACKED = ("first_name", "last_name", "city.id", "is_closed", "deactivated")
 _TRACKED_PER_RUN = greatest_row("id, run_id", "last_seen.time", *_TRACKED)
 _TYPE_PER_RUN = greatest_row("id, run_id", "last_seen.time", "user_type")
+_CITY_PER_RUN = greatest_row("id, run_id", "last_seen.time", "city.id")
 
 CLASSIFIED_USERS = f"""
-SELECT id, city, country, first_name, last_name, last_seen.platform AS platform, is_closed, user_type
+SELECT id, city, country, first_name, last_name, last_seen.platform AS platform,
+    is_closed, user_type
 FROM {TYPED_USERS}"""
 
 NEWEST_ROWS = f"SELECT {PROFILE_COLUMNS}, run_id FROM {newest(*WHOLE_PROFILE)}"
@@ -21,7 +24,8 @@ UPSERTED_PROFILES = f"""
 WITH held AS (SELECT {PROFILE_COLUMNS} FROM {newest(*WHOLE_PROFILE)}),
 fresh AS (SELECT {PROFILE_COLUMNS} FROM {LAST_FETCHED})
 SELECT fresh.*, CASE WHEN held.id IS NULL THEN 'inserted'
-                     WHEN to_json(fresh) = to_json(held) THEN 'unchanged' ELSE 'updated' END AS change
+                     WHEN to_json(fresh) = to_json(held) THEN 'unchanged'
+                     ELSE 'updated' END AS change
 FROM fresh LEFT JOIN held ON held.id = fresh.id
 UNION ALL SELECT *, 'kept' FROM held ANTI JOIN fresh USING (id)"""
 
@@ -39,3 +43,10 @@ SELECT from_type, type AS to_type, count(*) AS step_count, count(DISTINCT id) AS
 FROM (SELECT id, type, lag(type) OVER (PARTITION BY id ORDER BY run_id) AS from_type
       FROM {_TYPE_PER_RUN})
 WHERE from_type IS NOT NULL GROUP BY ALL"""
+
+CITY_MOVES = f"""
+SELECT from_city_id, to_city_id, count(*) AS moves, count(DISTINCT id) AS accounts
+FROM (SELECT id, lag(city.id) OVER (PARTITION BY id ORDER BY run_id) AS from_city_id,
+          city.id AS to_city_id
+      FROM {_CITY_PER_RUN} WHERE city.id IS NOT NULL)
+WHERE from_city_id <> to_city_id GROUP BY ALL"""

@@ -11,6 +11,7 @@ from rollcall.functions.bodies import VALID
 from rollcall.functions.integers import floor_div
 from rollcall.ingest.replies import is_rejected, valid_users, with_verdict
 from rollcall.operators.id_sets import pack_ids, set_size
+from rollcall.operators.joins import lookup
 from rollcall.plans.requests import last_request
 from rollcall.plans.settings import RANGE, runnable
 from rollcall.schemas import LONG, TEXT, record
@@ -96,7 +97,7 @@ class RunProgress(StreamJob):
         word, bits, planned = F.col("word"), F.col("bits"), F.col("planned")
         plans = runnable(runs, RANGE).select("run_id", (last_request() + 1).alias("planned"))
         in_plan = bits.bitwiseAND(range_bits(word, F.lit(0), planned - 1)).alias("bits")
-        done = self._updates.read().where(word >= 0).join(plans, "run_id")
+        done = lookup(self._updates.read().where(word >= 0), plans, ["run_id"], spread_by="word")
         # The first open request is in word 0, or in a word that holds or follows a done one.
         empty = F.lit(0).alias("bits")
         words = (

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType, TimestampType
 from rollcall.functions.accounts import type_name
 from rollcall.functions.bitmaps import bit_of, word_of
 from rollcall.ingest.fetch import REJECTED
-from rollcall.ingest.replies import flatten, is_rejected, judge_answers
+from rollcall.ingest.replies import answers, flatten, is_rejected, with_verdict
 from rollcall.operators.id_sets import set_size
 from rollcall.schemas import CLASSIFIED_PROFILE, INT, LONG, PROFILE, record
 from rollcall.sources.account_table import AccountTable
@@ -38,13 +38,15 @@ class Landing(StreamJob):
         self.quarantine = self.table("quarantine", REJECTED)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        judged = judge_answers(arriving).withColumn("body", F.when(is_rejected(), F.col("body")))
-        return flatten(judged, *REJECTED.names, outer=True)
+        return answers(arriving)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        with _cached(rows) as entries:
-            self.landed.append(entries.where(F.col("entry_no").isNotNull()), batch_id)
-            self.quarantine.append(entries.where(is_rejected()), batch_id)
+        with _cached(rows) as calls:
+            self.landed.append(flatten(with_verdict(calls), "response_id", "run_id"), batch_id)
+            # Only the few bodies that gave no profile are parsed a second time.
+            fruitful = self.landed.read_batch(batch_id).where(F.col("entry_no") == 0)
+            fruitless = with_verdict(calls.join(fruitful, "response_id", "left_anti"))
+            self.quarantine.append(fruitless.where(is_rejected()), batch_id)
 
 
 class Classification(StreamJob):
@@ -60,7 +62,8 @@ class Classification(StreamJob):
         super().__init__(spark, folder)
         self._now = now
         self.classified = self.table("classified", CLASSIFIED_PROFILE)
-        self._members = self.table("members", record(user_type=INT, word=LONG, bits=LONG, rows=LONG))
+        members = record(user_type=INT, word=LONG, bits=LONG, rows=LONG)
+        self._members = self.table("members", members)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return classify(arriving, self._now)
@@ -84,9 +87,12 @@ class Classification(StreamJob):
         )
 
 
+def _fetch_order(row: Column) -> Column:
+    return F.struct(*(row[name] for name in FETCH_ORDER))
+
+
 def _fetched_later(fresh: Column, held: Column) -> Column:
-    fresh_order, held_order = (F.struct(*(row[name] for name in FETCH_ORDER)) for row in (fresh, held))
-    return fresh_order > held_order
+    return _fetch_order(fresh) > _fetch_order(held)
 
 
 class CurrentProfiles(StreamJob):
@@ -102,5 +108,4 @@ class CurrentProfiles(StreamJob):
         self.accounts = AccountTable(spark, f"{folder}/accounts", StructType([*PROFILE, *call]))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        with _cached(last_fetched(rows)) as fresh:
-            self.accounts.merge(fresh, _fetched_later)
+        self.accounts.merge(last_fetched(rows), _fetched_later)

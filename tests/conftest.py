@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from rollcall.session import build_session
 from tests import awkward_tables
 from tests.support import write_tables
 
@@ -10,14 +10,13 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -65,6 +64,7 @@ def settings(spark):
 def sliced(monkeypatch, settings):
     """Makes tiny tables take the paths meant for huge ones: many slices, and no broadcasts."""
     monkeypatch.setattr("rollcall.operators.ordering.GROUP_LIMIT", 1)
+    monkeypatch.setattr("rollcall.operators.joins.BROADCAST_ROWS", 0)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -199,7 +199,8 @@ def test_rejected_bodies_are_quarantined_unchanged_and_once(spark, tmp_path):
     calls = [call(1, GOOD), call(2, " {"), call(2, " {"), call(3, "{}"), call(4, "{", status=500)]
     responses, quarantine = frame(spark, calls, RESPONSE), str(tmp_path / "quarantine")
     result = validate(responses, quarantine)
-    assert sorted(result.collect()) == [(1, "valid", 1), (2, "not_json", None), (3, "bad_shape", None)]
+    expected = [(1, "valid", 1), (2, "not_json", None), (3, "bad_shape", None)]
+    assert sorted(result.collect()) == expected
     kept = spark.read.parquet(quarantine).orderBy(F.col("response_id")).collect()
     assert kept == [(2, "not_json", " {"), (3, "bad_shape", "{}")]
     with pytest.raises(FileExistsError):

@@ -4,7 +4,8 @@ import pytest
 
 from rollcall.cli import main
 from rollcall.sources.folders import read_run_folders
-from tests.support import body, call, column, data_files, write_tables
+from rollcall.streaming.profiles import Classification, Landing
+from tests.support import body, call, column, data_files, run, user, write_tables
 
 
 @pytest.fixture
@@ -44,8 +45,9 @@ def test_crawl_fill_the_gaps_and_report(spark, tables, tmp_path, capsys):
     assert job(f"aggregate {folders} --id-bound 29 --max-files 1 --output {tmp_path}/all") == 0
     assert len(data_files(tmp_path / "all")) == 1
     assert job(f"classify --source {tmp_path}/all --output {tmp_path}/typed") == 0
-    inputs = f"--source {tmp_path}/all --classified {tmp_path}/typed --cities {tables}/cities.parquet"
-    assert job(f"reports {inputs} --first-name A --last-name B --output {tmp_path}/reports") == 0
+    inputs = f"--source {tmp_path}/all --classified {tmp_path}/typed"
+    asked = f"--cities {tables}/cities.parquet --first-name A --last-name B"
+    assert job(f"reports {inputs} {asked} --output {tmp_path}/reports") == 0
     types = spark.read.parquet(f"{tmp_path}/reports").where("report = 'report_types'")
     assert dict(types.select("label", "amount").collect()) == {"active": 24, "deleted": 4}
 
@@ -73,7 +75,8 @@ def test_a_run_with_a_problem_is_stopped_before_it_writes(tables, tmp_path, caps
 def test_a_bad_list_is_refused_with_its_line(tables, tmp_path, capsys):
     (tmp_path / "ids.txt").write_text("1\nid\n")
     folders = f"--output {tmp_path}/out --report {tmp_path}/report"
-    assert job(f"ingest-list --ids {tmp_path}/ids.txt --recorded {tables}/responses.parquet {folders}") == 1
+    recorded = f"--recorded {tables}/responses.parquet"
+    assert job(f"ingest-list --ids {tmp_path}/ids.txt {recorded} {folders}") == 1
     assert "line 2 of" in capsys.readouterr().err
     assert not list(tmp_path.glob("out/data_*"))
 
@@ -81,3 +84,41 @@ def test_a_bad_list_is_refused_with_its_line(tables, tmp_path, capsys):
 def test_named_query_is_printed(tables, capsys):
     assert job(f"query validate_bodies --data {tables}") == 0
     assert "valid" in capsys.readouterr().out
+
+
+def test_sql_takes_parameters_as_plain_text(spark, tmp_path):
+    # The name is made up for the test: it would match everyone if it were pasted into the query.
+    name = "x' OR 'a' = 'a"
+    visit = {"time": 0, "platform": 2}
+    users = [user(1, last_name=name, last_seen=visit), user(2, last_name="x", last_seen=visit)]
+    source = f"--source {write_tables(tmp_path, users=users)}/users.parquet"
+    assert job(f"classify {source} --output {tmp_path}/typed") == 0
+    statement = """
+        SELECT id, type, platform_name FROM users_extended
+        JOIN types USING (user_type) JOIN platforms USING (platform)
+        WHERE id IN (SELECT id FROM users WHERE last_name = :name)"""
+    options = f"{source} --classified {tmp_path}/typed --output {tmp_path}/answer".split()
+    assert main(["sql", statement, "--arg", f"name={name}", *options]) == 0
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [(1, "non-active", "iPhone")]
+
+
+def test_one_stream_follows_the_table_of_another(spark, tables, tmp_path):
+    landing, typed = f"{tmp_path}/landing", f"{tmp_path}/typed"
+    for _ in range(2):
+        assert job(f"follow landing --source {tables}/responses.parquet --output {landing}") == 0
+        assert job(f"follow classification --source {landing}/landed --output {typed}") == 0
+    assert Landing(spark, landing).landed.read().count() == 29
+    counts = Classification(spark, typed, now=0).counts()
+    assert sorted(counts.collect()) == [("active", 24, 24), ("deleted", 5, 5)]
+
+
+def test_a_crawl_without_a_service_shows_the_workload_and_writes_nothing(spark, tmp_path, capsys):
+    write_tables(tmp_path, crawl_runs=[run(1, 1, 999)])
+    assert job(f"crawl --data {tmp_path} --output {tmp_path}/out") == 0
+    assert "data_1_1000_1001" in capsys.readouterr().out
+    assert not (tmp_path / "out").exists()
+
+
+def test_an_aggregate_that_would_feed_itself_is_refused(spark, tmp_path, capsys):
+    assert job(f"aggregate --source {tmp_path}/data_*_*_* --output {tmp_path}/data_0_0_1") == 1
+    assert "would be read as input" in capsys.readouterr().err

@@ -35,7 +35,8 @@ def assert_close(estimates, truths):
 
 def test_types_by_city(spark, data_dir):
     statement = f"SELECT city.id, type, count(DISTINCT id) FROM {TYPED_USERS} GROUP BY ALL"
-    found = {(city, kind): n for city, kind, n in bag(queries.approx_types_by_city(spark, data_dir))}
+    estimates = bag(queries.approx_types_by_city(spark, data_dir))
+    found = {(city, kind): n for city, kind, n in estimates}
     assert_close(found, {(city, kind): n for city, kind, n in exact(data_dir, statement)})
     assert min(found.values()) >= 1
 

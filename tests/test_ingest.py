@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from rollcall.errors import IncompleteOutput, RunRefused
 from rollcall.ingest.fetch import Fetcher
 from rollcall.ingest.lists import ingest_lists
 from rollcall.ingest.ranges import RangeIngest, ingest_ranges
 from rollcall.plans.requests import plan_ranges
-from rollcall.plans.settings import RunRefused
 from rollcall.schemas import CRAWL_RUN, ID_LINE
-from rollcall.sources.folders import IncompleteOutput, read_run_folders
+from rollcall.sources.folders import read_run_folders
 from rollcall.sources.service import Reply
 from rollcall.sources.storage import Draft, Storage
 from tests.support import FakeService, body, column, data_files, frame, lines, run
@@ -152,8 +152,9 @@ def test_an_incomplete_output_is_not_published_and_keeps_the_batches(
 
 def test_an_existing_output_is_refused_before_any_call(spark, tmp_path, service):
     (tmp_path / "out" / FOLDERS[1]).mkdir(parents=True)
+    runs = frame(spark, RUNS, CRAWL_RUN)
     with pytest.raises(FileExistsError, match=FOLDERS[1]):
-        ingest_ranges(frame(spark, RUNS, CRAWL_RUN), service, f"{tmp_path}/out", f"{tmp_path}/state")
+        ingest_ranges(runs, service, f"{tmp_path}/out", f"{tmp_path}/state")
     assert service.calls() == []
 
 

@@ -49,9 +49,10 @@ def test_ban_risk(spark, crawl_dir):
 
 def test_held_out_visits_do_not_move_dormancy_scores(accounts):
     other_visit = F.struct(F.lit(0).cast("long").alias("time"), F.lit(1).alias("platform"))
-    changed = accounts.withColumn("last_seen", F.when(HELD_OUT, other_visit).otherwise(F.col("last_seen")))
-    before, after = (bag(dormancy_scores(u, CRAWL_END).select("id", "score")) for u in (accounts, changed))
-    assert before == after
+    visit = F.when(HELD_OUT, other_visit).otherwise(F.col("last_seen"))
+    before = dormancy_scores(accounts, CRAWL_END)
+    after = dormancy_scores(accounts.withColumn("last_seen", visit), CRAWL_END)
+    assert bag(before.select("id", "score")) == bag(after.select("id", "score"))
 
 
 def test_held_out_bans_and_hidden_fields_do_not_move_ban_scores(accounts):
@@ -63,7 +64,8 @@ def test_held_out_bans_and_hidden_fields_do_not_move_ban_scores(accounts):
 
 
 def test_scores_are_equal_when_training_lacks_a_label(spark):
-    rows = [user(n, first_name=str(n), last_seen=seen(0 if n % 5 else CRAWL_END)) for n in range(20)]
+    visits = {n: seen(0 if n % 5 else CRAWL_END) for n in range(20)}
+    rows = [user(n, first_name=str(n), last_seen=visit) for n, visit in visits.items()]
     users = frame(spark, rows, STORED_PROFILE)
     assert len(set(column(dormancy_scores(users, CRAWL_END), "score"))) == 1
     assert len(set(column(ban_risk_scores(users), "score"))) == 1

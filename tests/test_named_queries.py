@@ -18,25 +18,30 @@ STATEMENTS = {
     "resolve_run_settings": plans.RESOLVED_RUN_SETTINGS,
     "plan_range_requests": plans.RANGE_REQUESTS,
     "plan_list_requests": plans.LIST_REQUESTS,
+    "plan_stale_refresh": plans.STALE_REQUESTS,
     "validate_id_lists": plans.ID_LIST_CHECKS,
     "fetch_with_retries": ingest.FETCH_OUTCOMES,
     "explain_lost_ids": ingest.LOST_IDS,
+    "run_yield_summary": ingest.RUN_YIELDS,
     "validate_bodies": ingest.BODY_VERDICTS,
     "flatten_bodies": ingest.FLATTENED_PROFILES,
     "salvage_rejected_bodies": ingest.SALVAGED_PROFILES,
     "ingest_id_range": ingest.RANGE_PROFILES,
     "resume_stopped_ingest": ingest.SAVED_BATCHES,
     "crawl_to_type_report": ingest.TYPES_BEFORE_AND_AFTER,
+    "crawl_live_service": ingest.DRY_RUN_WORKLOAD,
     "classify_users": store.CLASSIFIED_USERS,
     "newest_row_per_id": store.NEWEST_ROWS,
     "upsert_fresh_profiles": store.UPSERTED_PROFILES,
     "profile_history": store.PROFILE_VERSIONS,
     "type_transitions": store.TYPE_STEPS,
+    "city_moves": store.CITY_MOVES,
     "list_missing_ids": gaps.MISSING_IDS,
     "missing_id_intervals": gaps.MISSING_INTERVALS,
     "plan_gap_refetch": gaps.GAP_REQUESTS,
     "range_coverage": gaps.RANGE_COVERAGE,
     "overlapping_runs": gaps.RANGE_OVERLAPS,
+    "uncrawled_id_ranges": gaps.UNCRAWLED_RANGES,
     "repair_gaps_until_stable": gaps.REPAIRED_GAPS,
     "report_types": reports.ACCOUNTS_BY_TYPE,
     "report_types_by_city": reports.TYPES_BY_CITY,
@@ -94,6 +99,8 @@ SIZE_DEPENDENT = (
     "banned_id_waves",
     "answer_name_searches",
     "upsert_fresh_profiles",
+    "validate_stored_users",
+    "stream_run_progress",
 )
 
 

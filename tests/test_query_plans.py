@@ -13,9 +13,22 @@ QUERIES = named_queries()
 REPORTS = [name for name in QUERIES if name.startswith("report_")]
 
 
+def broadcast_parts(plan):
+    """The lines of a plan that lie below a broadcast."""
+    lines = plan.splitlines()
+    for number, line in enumerate(lines):
+        if (depth := line.find("BroadcastExchange")) < 0:
+            continue
+        for below in lines[number + 1 :]:
+            if re.search(r"\w", below).start() <= depth:
+                break
+            yield below
+
+
 @pytest.fixture
 def plan_of(spark, crawl_dir, settings):
-    settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"})
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    settings({"spark.sql.debug.maxToStringFields": "500"})
     return lambda name: physical_plan(QUERIES[name](spark, crawl_dir))
 
 
@@ -45,7 +58,9 @@ def test_scans_read_only_what_is_needed(plan_of, name, expected):
     assert expected in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["top_names_per_city", "sample_accounts_by_type", "fetch_with_retries"])
+@pytest.mark.parametrize(
+    "name", ["top_names_per_city", "sample_accounts_by_type", "fetch_with_retries"]
+)
 def test_ranks_are_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
@@ -55,8 +70,15 @@ def test_bodies_are_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
 
-def test_names_go_to_python_once(plan_of):
-    assert plan_of("namesake_groups").count("ArrowEvalPython") == 1
+def test_name_keys_are_made_once_and_without_python(plan_of):
+    plan = plan_of("namesake_groups")
+    assert "Python" not in plan
+    assert plan.count("reflect(") == 2
+
+
+def test_bodies_are_never_broadcast(plan_of):
+    assert "body:string" in plan_of("explain_lost_ids")
+    assert not any("body:string" in line for line in broadcast_parts(plan_of("explain_lost_ids")))
 
 
 def test_fetch_outcomes_do_not_read_bodies(plan_of):
@@ -65,11 +87,4 @@ def test_fetch_outcomes_do_not_read_bodies(plan_of):
 
 @pytest.mark.parametrize("name", ["plan_list_requests", "overlapping_runs", "banned_id_waves"])
 def test_expanded_ranges_are_never_broadcast(plan_of, name):
-    lines = plan_of(name).splitlines()
-    for number, line in enumerate(lines):
-        if (depth := line.find("BroadcastExchange")) < 0:
-            continue
-        for below in lines[number + 1 :]:
-            if re.search(r"\w", below).start() <= depth:
-                break
-            assert "RoundRobinPartitioning" not in below
+    assert not any("RoundRobinPartitioning" in line for line in broadcast_parts(plan_of(name)))

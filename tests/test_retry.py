@@ -69,7 +69,8 @@ def test_waits_grow_with_a_random_spread_up_to_a_limit():
     service = Scripted([500] * 7)
     fetch(service, backoff_s=2, max_retries=6)
     pauses = [later - earlier - 0.01 for earlier, later in zip(service.times, service.times[1:])]
-    spreads = [pause / nominal for pause, nominal in zip(pauses, [2, 4, 8, 12, 12, 12], strict=True)]
+    nominal_pauses = [2, 4, 8, 12, 12, 12]
+    spreads = [pause / nominal for pause, nominal in zip(pauses, nominal_pauses, strict=True)]
     assert all(0.999 < spread < 1.201 for spread in spreads)
     assert len({round(spread, 6) for spread in spreads}) > 1
 

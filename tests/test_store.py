@@ -38,7 +38,9 @@ def test_aggregate_keeps_every_row_below_the_bound_in_few_files(spark, tmp_path,
         aggregate_run_folders(spark, f"{tmp_path}/{RUN_FOLDERS}", output)
 
 
-@pytest.mark.parametrize("output", ["{}/data_0_0_9", "{}/data_1_1_1/all", "file:{}/x/../data_a_b_c/"])
+@pytest.mark.parametrize(
+    "output", ["{}/data_0_0_9", "{}/data_1_1_1/all", "file:{}/x/../data_a_b_c/"]
+)
 def test_aggregate_refuses_an_output_that_would_become_input(spark, tmp_path, output):
     with pytest.raises(ValueError, match="read as input"):
         aggregate_run_folders(spark, f"{tmp_path}/{RUN_FOLDERS}", output.format(tmp_path))

@@ -1,6 +1,7 @@
 """Each stream over shuffled, repeated and late files, with a crash and restarts in between."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -56,7 +57,8 @@ def feed(new_job, table_path, inbox):
 def fed(spark, awkward_dir, tmp_path):
     def run_job(job_class, *arguments, table="responses"):
         path = Tables(spark, awkward_dir).path(table)
-        return feed(lambda: job_class(spark, f"{tmp_path}/job", *arguments), path, tmp_path / "inbox")
+        new_job = partial(job_class, spark, f"{tmp_path}/job", *arguments)
+        return feed(new_job, path, tmp_path / "inbox")
 
     return run_job
 
