@@ -57,6 +57,13 @@ def _add_service(job: ArgumentParser, recordings: bool = True) -> None:
     job.set_defaults(recorded=None, **DEFAULTS)
 
 
+def _add_batches(job: ArgumentParser) -> None:
+    job.add_argument("--state", required=True, help="the folder that records the progress")
+    job.add_argument("--batch-size", type=int, default=DEFAULTS["batch_size"], help="ids per batch")
+    job.add_argument("--batches-per-save", type=int, default=1, help="batches fetched in one job")
+    job.add_argument("--stop-after", type=int, help="stop after this many batches")
+
+
 def _add_source(job: ArgumentParser) -> None:
     job.add_argument("--source", default=RUN_FOLDERS, help="profile folders, as a glob")
 
@@ -69,16 +76,13 @@ def _crawl_jobs(add: AddJob) -> None:
     job = add(commands.ingest_range)
     _add_range(job)
     _add_service(job)
-    job.add_argument("--state", required=True, help="the folder that records the progress")
-    job.add_argument("--batch-size", type=int, default=DEFAULTS["batch_size"], help="ids per batch")
-    job.add_argument("--batches-per-save", type=int, default=1, help="batches fetched in one job")
-    job.add_argument("--stop-after", type=int, help="stop after this many batches")
+    _add_batches(job)
 
     job = add(commands.ingest_list)
     job.add_argument("--ids", required=True, help="the list: a text file or a folder of them")
-    job.add_argument("--report", required=True, help="a new folder for bad lines and bodies")
     _add_range(job, required=False)
     _add_service(job)
+    _add_batches(job)
 
     job = add(commands.crawl)
     job.add_argument("--data", required=True, help=_DATA_HELP)

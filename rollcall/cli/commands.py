@@ -9,10 +9,12 @@ from rollcall.catalog import named_queries
 from rollcall.errors import RunRefused
 from rollcall.gaps.missing import missing_ids, write_missing_ids
 from rollcall.gaps.repair import refetch_from, repair_gaps, stored_ids
+from rollcall.ingest.batched import BatchedIngest
 from rollcall.ingest.cycle import crawl_and_count
 from rollcall.ingest.fetch import Fetcher
-from rollcall.ingest.lists import ingest_lists
+from rollcall.ingest.lists import ListIngest
 from rollcall.ingest.ranges import RangeIngest
+from rollcall.plans.lists import bad_lines
 from rollcall.plans.settings import LIST, RANGE, require_runnable
 from rollcall.reports.standard import all_reports
 from rollcall.reports.views import register_name_views, register_views
@@ -76,27 +78,33 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _fetch_batches(job: BatchedIngest, service: ProfileService, settings: Namespace) -> None:
+    print(f"running the crawl that is planned in {settings.state}")
+    complete = job.run(service, settings.batches_per_save, settings.stop_after)
+    print("the crawl is complete" if complete else "stopped; start again to go on")
+
+
 def ingest_range(spark: SparkSession, settings: Namespace) -> None:
     """Crawl an id range. Started again with the same --state, it goes on where it stopped."""
     service, slots = _service(spark, settings)
     runs = _run(spark, settings, RANGE, slots)
     job = RangeIngest(spark, settings.output, settings.state)
-    if job.is_planned:
-        print(f"going on with the crawl that is saved in {settings.state}")
-    else:
+    if not job.is_planned:
         job.plan(runs)
-    complete = job.run(service, settings.batches_per_save, settings.stop_after)
-    print("the crawl is complete" if complete else "stopped; start again to go on")
+    _fetch_batches(job, service, settings)
 
 
 def ingest_list(spark: SparkSession, settings: Namespace) -> None:
-    """Fetch the accounts that a text file lists, one id per line."""
+    """Fetch the accounts that a text file lists, one id per line. It resumes like ingest-range."""
     service, slots = _service(spark, settings)
     runs = _run(spark, settings, LIST, slots)
-    lines = read_id_list(spark, settings.ids, runs.first().run_id)
-    result = ingest_lists(runs, lines, service, settings.output, settings.report)
-    if bad := result.bad_lines.orderBy("line_no").first():
-        raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
+    job = ListIngest(spark, settings.output, settings.state)
+    if not job.is_planned:
+        lines = read_id_list(spark, settings.ids, runs.first().run_id)
+        if bad := bad_lines(lines).orderBy("line_no").first():
+            raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
+        job.plan(runs, lines)
+    _fetch_batches(job, service, settings)
 
 
 def crawl(spark: SparkSession, settings: Namespace) -> None:

@@ -25,8 +25,10 @@ def crawl(runs: DataFrame, id_lines: DataFrame, service: ProfileService, output:
     """
     per_save = _PACED_BATCHES_PER_SAVE if service.waits else None
     ranges = ingest_ranges(runs, service, f"{output}/ranges", f"{output}/range_state", per_save)
-    lists = ingest_lists(runs, id_lines, service, f"{output}/lists", f"{output}/list_report")
-    return ranges.unionByName(lists.profiles)
+    lists = ingest_lists(
+        runs, id_lines, service, f"{output}/lists", f"{output}/list_state", per_save
+    )
+    return ranges.profiles.unionByName(lists.profiles)
 
 
 def workload(runs: DataFrame, id_lines: DataFrame) -> DataFrame:

@@ -1,69 +1,63 @@
 """Fetching the accounts that id lists name."""
 
-import posixpath
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollcall.ingest.fetch import REJECTED, Fetcher
+from rollcall.ingest.batched import BATCH_KEY, BATCH_ROW, BatchedIngest
 from rollcall.plans.lists import bad_lines
-from rollcall.plans.requests import plan_lists
+from rollcall.plans.requests import RUN_REQUEST, plan_lists
 from rollcall.plans.settings import LIST, runnable
-from rollcall.schemas import ID_LINE
-from rollcall.sources.folders import (
-    publish_run_folders,
-    read_folders,
-    read_run_folders,
-    refuse_taken_folders,
-)
+from rollcall.schemas import CRAWL_RUN, ID_LINE
 from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import Draft, Storage, write_new
+from rollcall.sources.storage import materialize, write_new
+
+
+class ListIngest(BatchedIngest):
+    """The crawl of list runs.
+
+    The plan holds their requests, so a list may be changed or removed while it is fetched.
+    """
 
+    def plan(self, runs: DataFrame, id_lines: DataFrame) -> None:
+        """Take on the runnable list runs; refuses if one of their folders exists.
 
-@dataclass(frozen=True)
-class ListIngest:
-    """What a list ingest left behind."""
+        A run whose list has a bad line is left out, and the others go on.
+        """
+        taken_on = runnable(runs, LIST)
+        with self._new_plan(taken_on) as plan:
+            lines = materialize(id_lines.join(taken_on, "run_id", "left_semi"), "listed-ids")
+            refused = write_new(bad_lines(lines), f"{plan}/bad_lines").select("run_id").distinct()
+            accepted = taken_on.join(refused, "run_id", "left_anti").select(*CRAWL_RUN.names)
+            plan_lists(write_new(accepted, f"{plan}/runs"), lines).write.parquet(f"{plan}/requests")
 
-    #: The profiles now in the output folder.
-    profiles: DataFrame
-    #: The lines for which a list was refused.
-    bad_lines: DataFrame
-    #: The bodies that were refused, with the reason.
-    rejected: DataFrame
+    @property
+    def bad_lines(self) -> DataFrame:
+        """The lines for which a list was refused."""
+        return self._planned("bad_lines", ID_LINE)
+
+    def _planned_batches(self) -> DataFrame:
+        return self._planned("requests", RUN_REQUEST).select(*BATCH_KEY).distinct()
+
+    def _requests_of(self, batches: DataFrame) -> DataFrame:
+        return self._planned("requests", RUN_REQUEST).join(batches, BATCH_KEY, "left_semi")
+
+    def _write_batches(self, profiles: DataFrame, path: str) -> None:
+        profiles.select(*BATCH_ROW.names).write.parquet(path)
 
 
 def ingest_lists(
-    runs: DataFrame, id_lines: DataFrame, service: ProfileService, output: str, report: str
+    runs: DataFrame,
+    id_lines: DataFrame,
+    service: ProfileService,
+    output: str,
+    state: str,
+    batches_per_save: int | None = None,
 ) -> ListIngest:
-    """Fetch the lists of the runnable list runs, each into its own folder below ``output``.
+    """Fetch the lists of the runnable list runs to the end, and return the finished job.
 
-    A list with a bad line is refused before anything is fetched for it, and the others go on.
-    The new folder ``report`` gets the tables ``bad_lines`` and ``rejected``. No folder appears
-    before the fetch is over, so a job that was stopped in it can simply be started again.
+    If ``state`` holds a crawl that was stopped, that one is finished instead.
     """
-    spark = runs.sparkSession
-    Storage(spark).refuse_existing(report)
-    taken_on = runnable(runs, LIST)
-    refuse_taken_folders(taken_on, output)
-    fetcher = Fetcher.for_runs(service, taken_on)
-
-    parent, report_name = posixpath.split(report.rstrip("/"))
-    draft = Draft(spark, parent or ".")
-    lines = write_new(id_lines.join(taken_on, "run_id", "left_semi"), f"{draft.path}/work/lines")
-    refused = write_new(bad_lines(lines), f"{draft.path}/bad_lines")
-    harvest = fetcher.harvest(plan_lists(runs, lines), f"{draft.path}/work/harvest")
-    write_new(harvest.rejected.hint("rebalance"), f"{draft.path}/rejected")
-
-    accepted = taken_on.join(refused.select("run_id").distinct(), "run_id", "left_anti")
-    expected = accepted.select("out_folder", F.lit(0).alias("saved_rows")).unionByName(
-        harvest.totals("out_folder").select("out_folder", "saved_rows")
-    )
-    publish_run_folders(harvest.profiles, expected, output)
-    draft.discard("work")
-    draft.publish(report_name)
-    return ListIngest(
-        read_run_folders(spark, output),
-        read_folders(spark, [f"{report}/bad_lines"], ID_LINE),
-        read_folders(spark, [f"{report}/rejected"], REJECTED),
-    )
+    job = ListIngest(runs.sparkSession, output, state)
+    if not job.is_planned:
+        job.plan(runs, id_lines)
+    job.run(service, batches_per_save)
+    return job

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.ingest.batched import BATCH_KEY
 from rollcall.ingest.cycle import crawl_and_compare, crawl_and_count
 from rollcall.ingest.fetch import Fetcher
 from rollcall.ingest.losses import lost_ids, run_yields
-from rollcall.ingest.ranges import BATCH_KEY, RangeIngest, ingest_ranges
+from rollcall.ingest.ranges import RangeIngest, ingest_ranges
 from rollcall.ingest.replies import flatten, judge_answers, salvage, validate
 from rollcall.plans.requests import plan_runs
 from rollcall.plans.settings import resolve_settings
@@ -62,8 +63,8 @@ def ingest_id_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the pending range runs and return what their compacted folders hold."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "range-ingest")
     service = RecordedService(tables.responses)
-    profiles = ingest_ranges(tables.pending_runs, service, f"{folder}/output", f"{folder}/state")
-    return profiles.select("run_id", *PROFILE_COLUMNS)
+    job = ingest_ranges(tables.pending_runs, service, f"{folder}/output", f"{folder}/state")
+    return job.profiles.select("run_id", *PROFILE_COLUMNS)
 
 
 def resume_stopped_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

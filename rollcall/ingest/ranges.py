@@ -1,180 +1,43 @@
-"""Crawling id ranges in batches, so that a crawl of many days can stop and go on."""
+"""Fetching all accounts of id ranges."""
 
-import logging
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollcall.functions.integers import div
-from rollcall.ingest.fetch import REJECTED, Fetcher
-from rollcall.operators.ordering import running_total
+from rollcall.ingest.batched import BATCH_KEY, BATCH_ROW, BatchedIngest
 from rollcall.plans.requests import batch_requests, plan_batches
 from rollcall.plans.settings import RANGE, runnable
-from rollcall.schemas import CRAWL_RUN, LONG, STORED_PROFILE, TEXT, record
+from rollcall.schemas import CRAWL_RUN
 from rollcall.session import task_count
-from rollcall.sources.folders import (
-    existing_folders,
-    publish_run_folders,
-    read_folders,
-    read_run_folders,
-    refuse_taken_folders,
-)
 from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import Draft, Storage
-
-log = logging.getLogger(__name__)
-
-BATCH_KEY = ["run_id", "batch_no"]
-
-_BATCH_ROW = StructType([*STORED_PROFILE, *record(out_folder=TEXT, request_no=LONG)])
-_FINISHED = record(
-    run_id=LONG,
-    batch_no=LONG,
-    out_folder=TEXT,
-    saved_rows=LONG,
-    rejected_bodies=LONG,
-    given_up=LONG,
-)
 
 # An oversized batch is written by several tasks, this many requests to a file.
 _REQUESTS_PER_FILE = 1 << 13
 
 
-class RangeIngest:
-    """The crawl of any number of range runs, each into its own folder below ``output``.
-
-    Everything needed to go on after a stop is in the folder ``state``::
-
-        runs/                                       the settings of the runs
-        saves/<save>/batches/batch=<run>_<number>/  the profiles of one batch
-        saves/<save>/rejected/                      refused bodies and their verdicts
-        saves/<save>/finished/                      one row per batch, empty ones too
-        compacting/, complete/                      empty marks of the last two stages
-
-    A save gets its name in one rename after all its parts are written, so a batch that was
-    half written when the job stopped does not count, and is fetched again.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, state: str):
-        self._spark = spark
-        self._storage = Storage(spark)
-        self._output = output
-        self._state = state
-
-    @property
-    def is_planned(self) -> bool:
-        return self._has("runs")
+class RangeIngest(BatchedIngest):
+    """The crawl of range runs. Each batch is saved in a folder ``batch=<run>_<number>``."""
 
     def plan(self, runs: DataFrame) -> None:
         """Take on the runnable range runs; refuses if one of their folders exists."""
-        self._storage.refuse_existing(f"{self._state}/runs")
         taken_on = runnable(runs, RANGE)
-        refuse_taken_folders(taken_on, self._output)
-        draft = Draft(self._spark, self._state)
-        taken_on.select(*CRAWL_RUN.names).write.parquet(draft.path, mode="append")
-        draft.publish("runs")
+        with self._new_plan(taken_on) as plan:
+            taken_on.select(*CRAWL_RUN.names).write.parquet(f"{plan}/runs")
 
-    def run(
-        self,
-        service: ProfileService,
-        batches_per_save: int | None = None,
-        stop_after: int | None = None,
-    ) -> bool:
-        """Fetch the unfinished batches and compact each run; True once all is done.
+    def _planned_batches(self) -> DataFrame:
+        return plan_batches(self._runs)
 
-        ``batches_per_save`` bounds the work that a stop can lose; by default all batches are
-        saved by one job. ``stop_after`` ends this start after that many batches. When the
-        output is complete, the batch folders that this start wrote are deleted.
-        """
-        if self._has("complete"):
-            return True
-        fetcher = Fetcher.for_runs(service, runnable(self._runs, RANGE))
-        portions = self._portions(batches_per_save, stop_after)
-        saves = [self._save(batches, fetcher) for batches in portions]
-        if stop_after is not None and not self._unfinished.isEmpty():
-            return False
-        self._compact()
-        self._storage.make_folder(f"{self._state}/complete")
-        for save in saves:
-            save.discard("batches")
-        return True
+    def _requests_of(self, batches: DataFrame) -> DataFrame:
+        return batch_requests(batches)
 
-    @property
-    def batches(self) -> DataFrame:
-        """Every planned batch; its totals are null until it is finished."""
-        planned = plan_batches(self._runs).select(*BATCH_KEY, "first_id", "last_id", "requests")
-        return planned.join(self._finished.drop("out_folder"), BATCH_KEY, "left")
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The bodies that were refused, with the reason."""
-        return self._saved("rejected", REJECTED)
-
-    @property
-    def _runs(self) -> DataFrame:
-        return read_folders(self._spark, [f"{self._state}/runs"], CRAWL_RUN)
-
-    @property
-    def _finished(self) -> DataFrame:
-        return self._saved("finished", _FINISHED)
-
-    @property
-    def _unfinished(self) -> DataFrame:
-        return plan_batches(self._runs).join(self._finished, BATCH_KEY, "left_anti")
-
-    def _has(self, name: str) -> bool:
-        return self._storage.exists(f"{self._state}/{name}")
-
-    def _saved(self, part: str, schema: StructType) -> DataFrame:
-        saves = f"{self._state}/saves"
-        paths = (f"{saves}/{name}/{part}" for name in self._storage.names_in(saves))
-        return read_folders(self._spark, list(filter(self._storage.exists, paths)), schema)
-
-    def _portions(self, size: int | None, stop_after: int | None) -> Iterator[DataFrame]:
-        """The unfinished batches in order, as many at a time as go into one save."""
-        unfinished = self._unfinished
-        if size is None and stop_after is None:
-            if not unfinished.isEmpty():
-                yield unfinished
-            return
-        numbered, count = running_total(unfinished, BATCH_KEY, "turn", F.lit(1))
-        if stop_after is not None:
-            count = min(count, stop_after)
-        size = size or max(count, 1)
-        for done in range(0, count, size):
-            yield numbered.where(F.col("turn").between(done + 1, min(done + size, count)))
-
-    def _save(self, batches: DataFrame, fetcher: Fetcher) -> Draft:
-        save = Draft(self._spark, f"{self._state}/saves")
-        harvest = fetcher.harvest(batch_requests(batches), f"{save.path}/harvest")
+    def _write_batches(self, profiles: DataFrame, path: str) -> None:
         file_no = div(F.col("request_no"), _REQUESTS_PER_FILE)
         (
-            harvest.profiles.repartition(task_count(self._spark), *BATCH_KEY, file_no)
-            .select(*_BATCH_ROW.names, F.concat_ws("_", *BATCH_KEY).alias("batch"))
+            profiles.repartition(task_count(self._spark), *BATCH_KEY, file_no)
+            .select(*BATCH_ROW.names, F.concat_ws("_", *BATCH_KEY).alias("batch"))
             .write.partitionBy("batch")
-            .parquet(f"{save.path}/batches")
+            .parquet(path)
         )
-        harvest.rejected.hint("rebalance").write.parquet(f"{save.path}/rejected")
-        harvest.totals(*BATCH_KEY, "out_folder").write.parquet(f"{save.path}/finished")
-        save.discard("harvest")
-        save.publish(save.name)
-        log.info("saved finished batches in %s", save.path)
-        return save
-
-    def _compact(self) -> None:
-        """Gather each run's batches into its folder."""
-        expected, profiles = self._finished, self._saved("batches", _BATCH_ROW)
-        if self._has("compacting"):
-            # The names were free when an earlier start began this stage, so they are its work.
-            published = existing_folders(self._spark, self._output)
-            expected = expected.join(published, "out_folder", "left_anti")
-            profiles = profiles.join(published, "out_folder", "left_anti")
-        else:
-            refuse_taken_folders(expected, self._output)
-            self._storage.make_folder(f"{self._state}/compacting")
-        publish_run_folders(profiles, expected, self._output)
 
 
 def ingest_ranges(
@@ -183,8 +46,8 @@ def ingest_ranges(
     output: str,
     state: str,
     batches_per_save: int | None = None,
-) -> DataFrame:
-    """Crawl the runnable range runs to the end, and return the profiles now in ``output``.
+) -> RangeIngest:
+    """Crawl the runnable range runs to the end, and return the finished job.
 
     If ``state`` holds a crawl that was stopped, that one is finished instead.
     """
@@ -192,4 +55,4 @@ def ingest_ranges(
     if not job.is_planned:
         job.plan(runs)
     job.run(service, batches_per_save)
-    return read_run_folders(runs.sparkSession, output)
+    return job

@@ -1,11 +1,12 @@
 """Request plans: which ids go into which call, and which credential slot sends it.
 
 Every plan has one row per request, with ``request_no`` from 0, ``slot`` and ``ids``. Plans
-for runs also carry ``RUN_COLUMNS``, which the fetch and save stages need.
+for runs have all columns of ``RUN_REQUEST``, which the fetch and save stages need.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rollcall.functions.integers import div
 from rollcall.operators.id_sets import rank_ids
@@ -13,8 +14,12 @@ from rollcall.operators.ordering import OrderedGroups
 from rollcall.operators.ranges import each_value
 from rollcall.plans.lists import list_sizes, with_ids
 from rollcall.plans.settings import IDS_PER_REQUEST, LIST, RANGE, runnable
+from rollcall.schemas import INT, LONG, TEXT, record
 
-RUN_COLUMNS = ("run_id", "out_folder", "backoff_s", "max_retries")
+_OF_RUN = record(run_id=LONG, out_folder=TEXT, backoff_s=INT, max_retries=INT)
+RUN_REQUEST = StructType(
+    [*_OF_RUN, *record(request_no=LONG, batch_no=LONG, slot=INT, ids=ArrayType(LONG))]
+)
 
 # How many credentials share a plan that belongs to no run.
 REFETCH_SLOTS = 4
@@ -44,22 +49,26 @@ def _last_id(request_no: Column) -> Column:
     return first + F.least(F.col("finish_id") - first, F.lit(IDS_PER_REQUEST - 1))
 
 
+def _per_batch() -> Column:
+    """Requests in a full batch. Only a list run may have a batch size below one request."""
+    return F.greatest(div(F.col("batch_size"), IDS_PER_REQUEST), F.lit(1))
+
+
 def _batch_of(request_no: Column) -> Column:
-    return div(request_no, div(F.col("batch_size"), IDS_PER_REQUEST))
+    return div(request_no, _per_batch())
 
 
 def _batch_span(batch_no: Column) -> tuple[Column, Column]:
     """The first and last request of a batch; a run's last batch may be short."""
-    per_batch = div(F.col("batch_size"), IDS_PER_REQUEST)
-    first = batch_no * per_batch
-    return first, F.least(first + per_batch - 1, last_request())
+    first = batch_no * _per_batch()
+    return first, F.least(first + _per_batch() - 1, last_request())
 
 
 def _range_requests(spans: DataFrame, first: Column, last: Column) -> DataFrame:
     request_no = F.col("request_no")
     batch_first, batch_last = _batch_span(_batch_of(request_no))
     return each_value(spans, "request_no", first, last).select(
-        *RUN_COLUMNS,
+        *_OF_RUN.names,
         request_no,
         _batch_of(request_no).alias("batch_no"),
         _slot(request_no - batch_first, batch_last - batch_first + 1, F.col("slots")),
@@ -98,23 +107,30 @@ def _group_by_rank(ranked: DataFrame, *keys: str) -> DataFrame:
 
 
 def plan_lists(runs: DataFrame, id_lines: DataFrame) -> DataFrame:
-    """The requests of all runnable list runs with an accepted list, ids in line order."""
+    """The requests of all runnable list runs with an accepted list, ids in line order.
+
+    Each slot has one slice of the whole list. Requests are dealt to the batches in turn, so
+    that every batch keeps all slots busy.
+    """
     lines = with_ids(id_lines).drop("line")
     numbered = OrderedGroups.of(lines, ["run_id"], ["line_no"]).with_position("rank").rows
     members = _group_by_rank(numbered.withColumn("rank", F.col("rank") - 1), "run_id")
 
     # Settings are expanded to one row per request, so that a long list is no hot join key.
     lists = runnable(runs, LIST).join(list_sizes(id_lines).where("accepted"), "run_id")
-    last = div(F.col("line_count") - 1, IDS_PER_REQUEST)
+    request_no, last = F.col("request_no"), div(F.col("line_count") - 1, IDS_PER_REQUEST)
     requests = each_value(lists, "request_no", F.lit(0), last).select(
-        *RUN_COLUMNS, "request_no", _slot(F.col("request_no"), last + 1, F.col("slots"))
+        *_OF_RUN.names,
+        request_no,
+        (request_no % (_batch_of(last) + 1)).alias("batch_no"),
+        _slot(request_no, last + 1, F.col("slots")),
     )
     return requests.hint("merge").join(members, ["run_id", "request_no"])
 
 
 def plan_runs(runs: DataFrame, id_lines: DataFrame) -> DataFrame:
     """The requests of range and list runs together."""
-    return plan_ranges(runs).drop("batch_no").unionByName(plan_lists(runs, id_lines))
+    return plan_ranges(runs).unionByName(plan_lists(runs, id_lines))
 
 
 def plan_id_set(words: DataFrame, slots: int = REFETCH_SLOTS) -> DataFrame:

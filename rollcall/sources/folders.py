@@ -38,7 +38,7 @@ def read_folders(
     """
     if not paths:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*nulls)
+        return spark.range(1).select(*nulls).limit(0)
     with many_folders(spark):
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
@@ -65,6 +65,8 @@ def existing_folders(spark: SparkSession, output: str) -> DataFrame:
 
 def refuse_taken_folders(runs: DataFrame, output: str) -> None:
     """Raise FileExistsError if the ``out_folder`` of any run exists already."""
+    if not Storage(runs.sparkSession).holds(output):
+        return
     existing = existing_folders(runs.sparkSession, output)
     if clash := runs.join(existing, "out_folder", "left_semi").first():
         raise OutputExists(f"{output}/{clash.out_folder}")
@@ -83,6 +85,7 @@ def publish_run_folders(profiles: DataFrame, expected: DataFrame, output: str) -
     (
         profiles.repartition(task_count(spark), "out_folder", file_no)
         .select("out_folder", *STORED_PROFILE.names)
+        .sortWithinPartitions("out_folder", "id")
         .write.partitionBy("out_folder")
         .parquet(draft.path, mode="append")
     )

@@ -39,7 +39,7 @@ def test_crawl_fill_the_gaps_and_report(spark, tables, tmp_path, capsys):
     assert "6 ids are missing and 24 are present" in capsys.readouterr().out
 
     again = f"ingest-list --ids {tmp_path}/gaps {recorded} --run-id 2 --output {crawl}"
-    assert job(f"{again} --report {tmp_path}/report") == 0
+    assert job(f"{again} --state {tmp_path}/list_state") == 0
     assert sorted(column(read_run_folders(spark, crawl), "id")) == list(range(1, 30))
 
     assert job(f"aggregate {folders} --id-bound 29 --max-files 1 --output {tmp_path}/all") == 0
@@ -74,7 +74,7 @@ def test_a_run_with_a_problem_is_stopped_before_it_writes(tables, tmp_path, caps
 
 def test_a_bad_list_is_refused_with_its_line(tables, tmp_path, capsys):
     (tmp_path / "ids.txt").write_text("1\nid\n")
-    folders = f"--output {tmp_path}/out --report {tmp_path}/report"
+    folders = f"--output {tmp_path}/out --state {tmp_path}/state"
     recorded = f"--recorded {tables}/responses.parquet"
     assert job(f"ingest-list --ids {tmp_path}/ids.txt {recorded} {folders}") == 1
     assert "line 2 of" in capsys.readouterr().err

@@ -7,8 +7,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rollcall.errors import IncompleteOutput, RunRefused
+from rollcall.ingest.cycle import crawl
 from rollcall.ingest.fetch import Fetcher
-from rollcall.ingest.lists import ingest_lists
+from rollcall.ingest.lists import ListIngest, ingest_lists
 from rollcall.ingest.ranges import RangeIngest, ingest_ranges
 from rollcall.plans.requests import plan_ranges
 from rollcall.schemas import CRAWL_RUN, ID_LINE
@@ -209,3 +210,30 @@ def test_list_ingest_refuses_a_bad_list_and_goes_on_with_the_others(spark, tmp_p
     with pytest.raises(FileExistsError):
         ingest_lists(*arguments, str(tmp_path / "second_report"))
     assert len(service.calls()) == 3
+
+
+def test_a_stopped_list_ingest_goes_on_and_keeps_all_slots_busy(spark, tmp_path):
+    service = FakeService(tmp_path / "calls.log")
+    folders = str(tmp_path / "out"), str(tmp_path / "state")
+    runs = frame(spark, [run(1, kind="list", batch_size=48)], CRAWL_RUN)
+    first = ListIngest(spark, *folders)
+    first.plan(runs, frame(spark, lines(1, range(140)), ID_LINE))
+
+    assert not first.run(service, stop_after=1)
+    assert sorted(sent[:2] for sent in service.calls()) == [("key-0", 0), ("key-1", 72)]
+    assert first.profiles.isEmpty()
+
+    second = ListIngest(spark, *folders)
+    assert second.run(service)
+    assert service.asked() == list(range(0, 140, 24))
+    assert column(second.profiles, "id") == list(range(140))
+
+
+def test_a_finished_crawl_fetches_nothing_when_it_is_started_again(spark, tmp_path):
+    service = FakeService(tmp_path / "calls.log")
+    runs = frame(spark, [run(1, 1, 2), run(2, kind="list", batch_size=-1)], CRAWL_RUN)
+    listed = frame(spark, lines(2, [9, 8]), ID_LINE)
+    for _ in range(2):
+        profiles = crawl(runs, listed, service, str(tmp_path / "crawl"))
+        assert sorted(column(profiles, "id")) == [1, 2, 3, 8, 9]
+    assert service.asked() == [1, 9]
