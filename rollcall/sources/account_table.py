@@ -1,5 +1,6 @@
 """A stored table with one row per account, into which new rows can be merged safely."""
 
+import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 _RUN_BITS = 20
 _BUCKETS = 4096
 
+_CONTENTS = "_contents.json"
+
 Replaces = Callable[[Column, Column], Column]
 
 
@@ -36,7 +39,8 @@ class AccountTable:
     """Parquet folders ``v<version>/bucket=<bucket>``; the table is each bucket's last version.
 
     A merge writes the buckets that it changes as the next version and publishes them in one
-    rename, so readers see the old table or the new one. One writer at a time is assumed.
+    rename, so readers see the old table or the new one. Each version also notes where all
+    buckets lie, so older versions are never searched. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -46,17 +50,17 @@ class AccountTable:
         self._schema = schema
 
     def versions(self) -> list[str]:
+        """The names of the published versions, oldest first."""
         return self._storage.names_in(self._path)
 
     def read(self, buckets: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its buckets; later merges do not affect it."""
-        latest = {
-            bucket: f"{self._path}/{version}/{bucket}"
-            for version in self.versions()
-            for bucket in self._storage.names_in(f"{self._path}/{version}")
+        folders = [
+            f"{self._path}/{version}/{bucket}"
+            for bucket, version in self._contents().items()
             if buckets is None or bucket in buckets
-        }
-        return read_folders(self._spark, list(latest.values()), self._schema)
+        ]
+        return read_folders(self._spark, folders, self._schema)
 
     def compare(self, source: DataFrame, replaces: Replaces = differs) -> DataFrame:
         """The source rows, each with the ``change`` that merging it now would make.
@@ -95,6 +99,13 @@ class AccountTable:
         self.apply(write_new(compared, f"{scratch.path}/compared"))
         scratch.discard()
 
+    def _contents(self) -> dict[str, str]:
+        """The version that holds each bucket."""
+        versions = self.versions()
+        if not versions:
+            return {}
+        return json.loads(self._storage.read_text(f"{self._path}/{versions[-1]}/{_CONTENTS}"))
+
     def _add_version(self, rows: DataFrame) -> None:
         name = f"v{max((int(version[1:]) for version in self.versions()), default=0) + 1:010d}"
         draft = Draft(self._spark, self._path)
@@ -107,4 +118,6 @@ class AccountTable:
             .write.partitionBy("bucket")
             .parquet(draft.path, mode="append")
         )
+        contents = self._contents() | dict.fromkeys(self._storage.names_in(draft.path), name)
+        self._storage.write_text(f"{draft.path}/{_CONTENTS}", json.dumps(contents))
         draft.publish(name)

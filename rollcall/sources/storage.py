@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
+from contextlib import closing
 from fnmatch import fnmatchcase
 from uuid import uuid4
 
@@ -48,6 +49,18 @@ class Storage:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        file_system, location = self._open(path)
+        with closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that must not exist yet."""
+        file_system, location = self._open(path)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self, path: str) -> None:
         file_system, location = self._open(path)
         if not file_system.mkdirs(location):
