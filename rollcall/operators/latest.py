@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # What makes one stored row of an account newer than another, most significant first.
@@ -14,12 +14,15 @@ def keep_latest(
 ) -> DataFrame:
     """The keys and ``values`` of each group's row that is greatest in ``order``, nulls lowest.
 
-    It is an aggregate, so a hot key shrinks to one row per task before the shuffle. Ties go
-    to the greatest values, which makes a recomputed partition choose the same row again.
+    Spark applies a constant limit on a rank before the shuffle too (``WindowGroupLimit``), so
+    a hot key sends one row per task. Ties go to the greatest values, which makes a recomputed
+    partition choose the same row again.
     """
-    rank = [F.col(name).alias(f"rank_{index}") for index, name in enumerate(order)]
-    latest = F.max(F.struct(*rank, F.struct(*values).alias("kept")))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.kept.*")
+    ranks = {f"_rank_{index}": F.col(name) for index, name in enumerate(order)}
+    candidates = rows.withColumns(ranks).select(*keys, *ranks, *values)
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, candidates.columns[len(keys) :]))
+    placed = candidates.withColumn("_place", F.row_number().over(latest_first))
+    return placed.where(F.col("_place") == 1).drop("_place", *ranks)
 
 
 def newest_per_account(users: DataFrame, *values: str | Column) -> DataFrame:

@@ -17,8 +17,7 @@ from rollcall.sources.storage import Draft, Storage
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A backlog is worked off in batches of at most this much input, which also bounds what the
-# copies of one call can send to a single task.
+# A backlog is worked off in batches of at most this much input.
 BATCH_BYTES = 4 << 30
 
 

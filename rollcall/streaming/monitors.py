@@ -10,6 +10,7 @@ from rollcall.functions.bitmaps import id_at, lowest_clear_bit, range_bits, word
 from rollcall.functions.bodies import VALID
 from rollcall.functions.integers import floor_div
 from rollcall.ingest.replies import is_rejected, valid_users, with_verdict
+from rollcall.operators.copies import thin_copies
 from rollcall.operators.id_sets import pack_ids, set_size
 from rollcall.operators.joins import lookup
 from rollcall.plans.requests import last_request
@@ -43,7 +44,7 @@ class FetchHealth(StreamJob):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         # Bodies are judged first, so that only a few numbers per call are shuffled.
-        calls = with_verdict(arriving, _answered()).select(
+        calls = with_verdict(thin_copies(arriving, "response_id"), _answered()).select(
             "response_id",
             "credential",
             (_step(self._window_s) * self._window_s).alias("window_start"),
@@ -136,9 +137,9 @@ class FailureSpells(StreamJob):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         sent_us = F.unix_micros("sent_at")
+        failures = arriving.where(~_answered()).select("response_id", "credential", "sent_at")
         return (
-            arriving.where(~_answered())
-            .select("response_id", "credential", "sent_at")
+            thin_copies(failures, "response_id")
             .dropDuplicates(["response_id"])
             .groupBy("credential", _step(self._gap_s).alias("step"))
             .agg(

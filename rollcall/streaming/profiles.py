@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType, TimestampType
 from rollcall.functions.accounts import type_name
 from rollcall.functions.bitmaps import bit_of, word_of
 from rollcall.ingest.fetch import REJECTED
-from rollcall.ingest.replies import answers, flatten, is_rejected, with_verdict
+from rollcall.ingest.replies import flatten, is_rejected, with_verdict
+from rollcall.operators.copies import thin_copies
 from rollcall.operators.id_sets import set_size
 from rollcall.schemas import CLASSIFIED_PROFILE, INT, LONG, PROFILE, record
 from rollcall.sources.account_table import AccountTable
+from rollcall.sources.service import OK
 from rollcall.store.classify import classify
 from rollcall.store.current import FETCH_ORDER, last_fetched
 from rollcall.streaming.job import StreamJob
@@ -38,7 +40,8 @@ class Landing(StreamJob):
         self.quarantine = self.table("quarantine", REJECTED)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return answers(arriving)
+        answered = arriving.where(F.col("status") == OK)
+        return thin_copies(answered, "response_id").dropDuplicates(["response_id"])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         with _cached(rows) as calls:

@@ -12,6 +12,7 @@ from rollcall.functions.bitmaps import lowest_clear_bit
 from rollcall.functions.names import name_key
 from rollcall.operators.bloom import build_filter, probe_filter
 from rollcall.operators.components import banded_components
+from rollcall.operators.copies import thin_copies
 from rollcall.operators.id_sets import (
     EVERY_ROW,
     count_ids,
@@ -122,6 +123,21 @@ def test_keep_latest_takes_one_whole_row_with_nulls_lowest(spark):
     assert sorted(kept.collect()) == [(1, None, "y"), (2, "only", None)]
 
 
+def test_keep_latest_breaks_ties_the_same_way_in_any_row_order(spark):
+    rows = [(1, 5, None), (1, 5, [None]), (1, 5, [2, 1]), (1, 5, [2]), (1, 4, [9])]
+    for ordered in (rows, rows[::-1]):
+        table = frame(spark, ordered, "key int, at int, photos array<int>")
+        assert keep_latest(table, ["key"], ["at"], "photos").collect() == [(1, [2, 1])]
+
+
+def test_thinning_keeps_every_key_and_few_copies_of_a_hot_one(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=2).select(key.alias("key"), (-key).alias("value"))
+    thinned = bag(thin_copies(rows, "key"))
+    assert thinned.keys() == bag(rows).keys()
+    assert thinned[0, 0] <= 6
+
+
 def test_salted_lookup_equals_a_left_join(spark, sliced):
     keys = ["hot"] * 300 + ["cold", "unknown", None]
     rows = frame(spark, enumerate(keys), "n long, key string")

@@ -59,7 +59,17 @@ def test_scans_read_only_what_is_needed(plan_of, name, expected):
 
 
 @pytest.mark.parametrize(
-    "name", ["top_names_per_city", "sample_accounts_by_type", "fetch_with_retries"]
+    "name",
+    [
+        "top_names_per_city",
+        "sample_accounts_by_type",
+        "fetch_with_retries",
+        "types_by_id_block",
+        "platform_share_by_last_visit",
+        "photo_cohort_retention",
+        "profile_history",
+        "type_transitions",
+    ],
 )
 def test_ranks_are_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
