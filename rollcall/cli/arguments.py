@@ -111,6 +111,7 @@ def _table_jobs(add: AddJob) -> None:
     job.add_argument("stream", choices=commands.STREAMS)
     job.add_argument("--source", required=True, help="the folder or glob in which files arrive")
     job.add_argument("--every", help="keep running, as in '1 minute'; default: catch up and stop")
+    job.add_argument("--runs", help="the table of runs against which run-progress is shown")
     _add_now(job)
 
 
@@ -119,7 +120,7 @@ def _report_jobs(add: AddJob) -> None:
     for job in (reports, sql):
         _add_source(job)
         job.add_argument("--classified", required=True, help="the folder that classify wrote")
-    reports.add_argument("--cities", required=True, help="the table of city codes and titles")
+        job.add_argument("--cities", help="a table of codes and titles; default: ten large cities")
     reports.add_argument("--first-name", required=True, help="for the namesake report")
     reports.add_argument("--last-name", required=True, help="for the namesake report")
     reports.add_argument(

@@ -4,6 +4,7 @@ import time
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.catalog import named_queries
 from rollcall.errors import RunRefused
@@ -17,7 +18,7 @@ from rollcall.ingest.ranges import RangeIngest
 from rollcall.plans.lists import bad_lines
 from rollcall.plans.settings import LIST, RANGE, require_runnable
 from rollcall.reports.standard import all_reports
-from rollcall.reports.views import register_name_views, register_views
+from rollcall.reports.views import large_cities, register_name_views, register_views
 from rollcall.schemas import CITY, CLASSIFIED_PROFILE, CRAWL_RUN, RESPONSE
 from rollcall.sources.folders import read_folders
 from rollcall.sources.id_lists import read_id_list
@@ -27,6 +28,7 @@ from rollcall.sources.storage import write_new
 from rollcall.sources.tables import Tables
 from rollcall.store.aggregate import aggregate_run_folders
 from rollcall.store.classify import write_classified
+from rollcall.streaming.job import StreamJob
 from rollcall.streaming.monitors import FailureSpells, FetchHealth, RunProgress
 from rollcall.streaming.profiles import Classification, CurrentProfiles, Landing
 
@@ -71,6 +73,25 @@ def _both_tables(spark: SparkSession, settings: Namespace) -> tuple[DataFrame, D
     return read_folders(spark, [settings.source]), classified
 
 
+def _cities(spark: SparkSession, settings: Namespace) -> DataFrame:
+    return read_folders(spark, [settings.cities], CITY) if settings.cities else large_cities(spark)
+
+
+def _standing(job: StreamJob, settings: Namespace) -> DataFrame | None:
+    """What a stream has to show to an operator, most pressing first."""
+    match job:
+        case Classification():
+            return job.counts()
+        case FetchHealth():
+            return job.windows().orderBy("window_start", ascending=False)
+        case FailureSpells():
+            return job.spells().orderBy("last_ms", ascending=False)
+        case RunProgress() if settings.runs:
+            pending = read_folders(job.spark, [settings.runs], CRAWL_RUN).where("state = 'pending'")
+            return job.progress(pending).orderBy(F.col("done") - F.col("planned"))
+    return None
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_new(result, output)
@@ -147,15 +168,15 @@ def classify(spark: SparkSession, settings: Namespace) -> None:
 
 def reports(spark: SparkSession, settings: Namespace) -> None:
     """Run the twelve standard reports on a stored and a classified table."""
-    cities = read_folders(spark, [settings.cities], CITY)
+    cities = _cities(spark, settings)
     asked = settings.first_name, settings.last_name, settings.cutoff
     _deliver(all_reports(*_both_tables(spark, settings), cities, *asked), settings.output)
 
 
 def sql(spark: SparkSession, settings: Namespace) -> None:
-    """Run a SQL query on the views users, users_extended, types and platforms."""
+    """Run a SQL query on the views users, users_extended, types, platforms and cities."""
     register_views(*_both_tables(spark, settings))
-    register_name_views(spark)
+    register_name_views(_cities(spark, settings))
     _deliver(spark.sql(settings.statement, dict(settings.arg)), settings.output)
 
 
@@ -168,6 +189,8 @@ def follow(spark: SparkSession, settings: Namespace) -> None:
         job.start(settings.source, processingTime=settings.every).awaitTermination()
     else:
         job.catch_up(settings.source)
+    if (standing := _standing(job, settings)) is not None:
+        standing.show(_SHOWN_ROWS, truncate=False)
 
 
 def query(spark: SparkSession, settings: Namespace) -> None:

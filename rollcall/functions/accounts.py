@@ -1,4 +1,4 @@
-"""Account types, platforms and the markers that the service puts in profiles."""
+"""Account types, platforms, large cities and the markers that the service puts in profiles."""
 
 from collections.abc import Mapping
 
@@ -29,6 +29,20 @@ PLATFORM_NAMES = {
     7: "полная версия сайта",
 }
 
+# The service's codes for ten large cities.
+LARGE_CITIES = {
+    1: "Moscow",
+    2: "Saint Petersburg",
+    49: "Ekaterinburg",
+    60: "Kazan",
+    72: "Krasnodar",
+    99: "Novosibirsk",
+    123: "Samara",
+    183: "Almaty",
+    282: "Minsk",
+    314: "Kyiv",
+}
+
 # What the service sends in place of a name.
 DELETED_NAME = "DELETED"
 NAME_PLACEHOLDERS = ("", DELETED_NAME)

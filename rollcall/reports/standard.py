@@ -1,5 +1,6 @@
 """The twelve standard reports."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import (
     DELETED_NAME,
+    LARGE_CITIES,
     PLATFORM_NAMES,
     TYPE_COLUMNS,
     TYPE_NAMES,
@@ -18,9 +20,6 @@ from rollcall.functions.photos import has_photo
 from rollcall.functions.times import DAY_S, flat_year
 from rollcall.operators.id_sets import EVERY_ROW, count_ids, set_size
 
-# The service's codes for ten large cities.
-LARGE_CITIES = (1, 2, 49, 60, 72, 99, 123, 183, 282, 314)
-
 # Visits count as recent from 45 days before 2021-05-23.
 RECENT_CUTOFF = 1621728000 - 45 * DAY_S
 
@@ -45,7 +44,7 @@ def accounts_by_type(classified: DataFrame) -> DataFrame:
 
 
 def types_by_city(
-    classified: DataFrame, cities: DataFrame, codes: tuple[int, ...] = LARGE_CITIES
+    classified: DataFrame, cities: DataFrame, codes: Collection[int] = LARGE_CITIES
 ) -> DataFrame:
     """Accounts of each type in the chosen cities; cities with one title count as one."""
     # Codes are unique, so this side has no more rows than there are chosen codes.
@@ -73,18 +72,19 @@ def accounts_by_platform(classified: DataFrame) -> DataFrame:
     )
 
 
-def top_cities(users: DataFrame, cities: DataFrame, top: int = TOP) -> DataFrame:
+def top_cities(
+    users: DataFrame, cities: DataFrame, top: int = TOP, rank_unnamed: bool = True
+) -> DataFrame:
     """The named cities among the most often given ones.
 
-    Profiles without a city and codes without a title take places too, so fewer than ``top``
-    rows may remain.
+    With ``rank_unnamed``, profiles without a city and codes without a title take places too,
+    so fewer than ``top`` rows may remain.
     """
     placed = users.select("id", F.col("city.id").alias("code"))
-    largest = (
-        count_ids(placed, "code", number_of_users=EVERY_ROW)
-        .orderBy(F.desc("number_of_users"), F.asc_nulls_last("code"))
-        .limit(top)
-    )
+    counts = count_ids(placed, "code", number_of_users=EVERY_ROW)
+    if not rank_unnamed:
+        counts = counts.join(cities, "code", "left_semi")
+    largest = counts.orderBy(F.desc("number_of_users"), F.asc_nulls_last("code")).limit(top)
     named = largest.join(cities, "code").orderBy(F.desc("number_of_users"), "code")
     return named.select("title", "number_of_users")
 

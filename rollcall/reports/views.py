@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.functions.accounts import PLATFORM_NAMES, TYPE_NAMES, name_map
+from rollcall.functions.accounts import LARGE_CITIES, PLATFORM_NAMES, TYPE_NAMES, name_map
 
 
 def register_views(users: DataFrame, classified: DataFrame) -> None:
@@ -11,9 +11,16 @@ def register_views(users: DataFrame, classified: DataFrame) -> None:
     classified.createOrReplaceTempView("users_extended")
 
 
-def register_name_views(spark: SparkSession) -> None:
-    """Offer ``types(user_type, type)`` and ``platforms(platform, platform_name)``."""
+def large_cities(spark: SparkSession) -> DataFrame:
+    """``code`` and ``title`` of ten large cities, for reports without a table of all cities."""
+    return spark.tvf.explode(name_map(LARGE_CITIES)).toDF("code", "title")
+
+
+def register_name_views(cities: DataFrame) -> None:
+    """Offer ``types(user_type, type)``, ``platforms(platform, platform_name)`` and ``cities``."""
+    spark = cities.sparkSession
     types = spark.tvf.explode(name_map(TYPE_NAMES)).toDF("user_type", "type")
     types.createOrReplaceTempView("types")
     platforms = spark.tvf.explode(name_map(PLATFORM_NAMES)).toDF("platform", "platform_name")
     platforms.createOrReplaceTempView("platforms")
+    cities.createOrReplaceTempView("cities")

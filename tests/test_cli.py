@@ -122,3 +122,20 @@ def test_a_crawl_without_a_service_shows_the_workload_and_writes_nothing(spark,
 def test_an_aggregate_that_would_feed_itself_is_refused(spark, tmp_path, capsys):
     assert job(f"aggregate --source {tmp_path}/data_*_*_* --output {tmp_path}/data_0_0_1") == 1
     assert "would be read as input" in capsys.readouterr().err
+
+
+def test_reports_know_the_large_cities_without_a_table(spark, tmp_path):
+    users = [user(1, city={"id": 60}), user(2, city={"id": 60}), user(3, city={"id": 61})]
+    source = f"--source {write_tables(tmp_path, users=users)}/users.parquet"
+    assert job(f"classify {source} --output {tmp_path}/typed") == 0
+    asked = f"--classified {tmp_path}/typed --first-name A --last-name B"
+    assert job(f"reports {source} {asked} --output {tmp_path}/reports") == 0
+    top = spark.read.parquet(f"{tmp_path}/reports").where("report = 'report_top_cities'")
+    assert top.select("label", "amount").collect() == [("Kazan", 2)]
+
+
+def test_a_monitor_shows_its_standing_once_it_has_caught_up(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, crawl_runs=[run(1, 1, 99)], responses=[call(1, body([1]))])
+    inputs = f"--source {tables}/responses.parquet --runs {tables}/crawl_runs.parquet"
+    assert job(f"follow run-progress {inputs} --output {tmp_path}/progress") == 0
+    assert "|1|5|1|1|" in capsys.readouterr().out.replace(" ", "")
