@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.audits.calls import rate_breaches
 from rollcall.audits.replies import city_titles, error_summary, unknown_fields
-from rollcall.audits.stored import repeated_ids, stored_faults
+from rollcall.audits.stored import field_coverage, repeated_ids, stored_faults
 from rollcall.sources.tables import CRAWL_END, Tables
 
 
@@ -38,3 +38,8 @@ def validate_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of the stored rows."""
     tables = Tables(spark, data_dir)
     return stored_faults(tables.users, tables.crawl_runs, tables.cities)
+
+
+def run_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run got each optional field, and where that is suspiciously seldom."""
+    return field_coverage(Tables(spark, data_dir).users)

@@ -66,3 +66,14 @@ FROM (
              THEN 'outside_range' END]) AS fault
     FROM users LEFT JOIN cities ON code = city.id LEFT JOIN crawl_runs USING (run_id))
 WHERE fault IS NOT NULL GROUP BY ALL"""
+
+FIELD_COVERAGE = """
+SELECT *, filled < live_rows * usual_share - 4 * sqrt(live_rows * usual_share * (1 - usual_share))
+    AS suspect
+FROM (
+    SELECT *, sum(filled) OVER per_field / sum(live_rows) OVER per_field AS usual_share
+    FROM (UNPIVOT (SELECT run_id, count(*) AS live_rows,
+                       count(COLUMNS(* EXCLUDE (id, deactivated, run_id)))
+                   FROM users WHERE deactivated IS NULL GROUP BY run_id)
+          ON COLUMNS(* EXCLUDE (run_id, live_rows)) INTO NAME field VALUE filled)
+    WINDOW per_field AS (PARTITION BY field))"""

@@ -7,12 +7,15 @@ from rollcall.functions.accounts import NAME_PLACEHOLDERS, PLATFORM_NAMES
 from rollcall.functions.integers import WIDE
 from rollcall.operators.joins import fits_broadcast, salted_lookup
 from rollcall.plans.settings import RANGE
-from rollcall.schemas import PROFILE_COLUMNS
+from rollcall.schemas import PERSONAL_COLUMNS, PROFILE_COLUMNS
 from rollcall.store.classify import with_user_type
 
 # The values of ``deactivated`` that the service documents.
 KNOWN_DEACTIVATIONS = ("deleted", "banned")
 
+# A field is suspect in a run whose count of it is this many standard deviations too low.
+_DEVIATIONS = 4
+
 
 def repeated_ids(users: DataFrame, now: int) -> DataFrame:
     """Accounts stored more than once, and in how many runs, variants and types.
@@ -90,3 +93,27 @@ def stored_faults(users: DataFrame, runs: DataFrame, cities: DataFrame) -> DataF
         .groupBy("id", "run_id", "fault")
         .agg(F.sum("count").alias("row_count"))
     )
+
+
+def field_coverage(users: DataFrame) -> DataFrame:
+    """Per run and optional field: in how many of the ``live_rows`` it is ``filled``.
+
+    A reply without an optional field is valid, so a service that stops sending one raises no
+    error. It shows here as a ``suspect`` run, far below the ``usual_share`` of all runs.
+    """
+    filled = {field: F.count(field).alias(field) for field in PERSONAL_COLUMNS}
+    counts = (
+        users.where(F.col("deactivated").isNull())
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("live_rows"), *filled.values())
+        .unpivot(["run_id", "live_rows"], list(filled), "field", "filled")
+    )
+    usual = counts.groupBy("field").agg((F.sum("filled") / F.sum("live_rows")).alias("usual_share"))
+    expected = F.col("live_rows") * F.col("usual_share")
+    deviation = F.sqrt(expected * (1 - F.col("usual_share")))
+    # The broadcast side has one row per field.
+    return (
+        counts.join(F.broadcast(usual), "field")
+        .select(*counts.columns, "usual_share")
+        .withColumn("suspect", F.col("filled") < expected - _DEVIATIONS * deviation)
+    )

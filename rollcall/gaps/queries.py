@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.gaps.coverage import coverage, holes, overlaps
-from rollcall.gaps.missing import missing_ids, missing_intervals, write_missing_ids
+from rollcall.gaps.missing import missing_ids, missing_intervals, unstored_ids, write_missing_ids
 from rollcall.gaps.repair import refetch_recorded, repair_gaps, stored_ids
 from rollcall.plans.requests import plan_id_set, plan_runs, user_ids
 from rollcall.session import task_count
@@ -30,6 +30,13 @@ def plan_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("request_no", "slot", user_ids())
 
 
+def plan_unstored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending runs as one shorter plan, without repeated ids and ids already stored."""
+    tables = Tables(spark, data_dir)
+    pending = plan_runs(tables.pending_runs, tables.id_lines)
+    return plan_id_set(unstored_ids(pending, tables.users)).select("request_no", "slot", user_ids())
+
+
 def range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present and missing ids of each stored range."""
     tables = Tables(spark, data_dir)

@@ -16,6 +16,11 @@ GROUP BY stretch"""
 
 GAP_REQUESTS = requests_for_four_slots(MISSING_IDS)
 
+UNSTORED_REQUESTS = requests_for_four_slots(f"""
+    SELECT unnest(ids) AS id FROM {EVERY_PLAN} JOIN crawl_runs USING (run_id)
+    WHERE state = 'pending'
+    EXCEPT SELECT id FROM users""")
+
 RANGE_COVERAGE = f"""
 SELECT r.run_id, last_id - first_id + 1 AS wanted, count(DISTINCT id) AS present,
     count(DISTINCT id) FILTER (u.run_id = r.run_id) AS saved_by_run,

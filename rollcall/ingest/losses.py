@@ -1,11 +1,17 @@
-"""What a fetch failed to bring. Both jobs take the result of ``Fetcher.fetch_and_judge``."""
+"""What a fetch failed to bring. ``judged`` is a result of ``Fetcher.fetch_and_judge``."""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.ingest.fetch import Fetcher
 from rollcall.ingest.replies import is_rejected, valid_users
 from rollcall.ingest.retry import ANSWERED
 
+RETRY_LIMITS = (0, 1, 2, 3, 5, 10, 20)
+
 
 def _undelivered() -> Column:
     return F.array_except("ids", F.coalesce(valid_users()["id"], F.array()))
@@ -40,3 +46,25 @@ def run_yields(judged: DataFrame) -> DataFrame:
         F.sum(F.size(_undelivered())).alias("lost_ids"),
     )
     return totals.withColumn("delivered_share", 1 - F.col("lost_ids") / F.col("asked_ids"))
+
+
+def retry_sweep(
+    fetcher: Fetcher, requests: DataFrame, limits: Sequence[int] = RETRY_LIMITS
+) -> DataFrame:
+    """The requests that each retry limit would get ``answered``, and the ``calls`` it would cost.
+
+    A lower limit only cuts the same tries short, so one fetch under the highest tells them all.
+    """
+    patient = replace(fetcher, max_retries=max(limits))
+    outcomes = patient.fetch(requests.withColumn("max_retries", F.lit(max(limits))))
+    tries, answered = F.col("tries"), F.col("outcome") == ANSWERED
+    rows = (
+        F.struct(
+            F.lit(limit).alias("max_retries"),
+            F.count(tries).alias("requests"),
+            F.count_if(answered & (tries <= limit + 1)).alias("answered"),
+            F.coalesce(F.sum(F.least(tries, F.lit(limit + 1))), F.lit(0)).alias("calls"),
+        )
+        for limit in limits
+    )
+    return outcomes.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.ingest.batched import BATCH_KEY
 from rollcall.ingest.cycle import crawl_and_compare, crawl_and_count
 from rollcall.ingest.fetch import Fetcher
-from rollcall.ingest.losses import lost_ids, run_yields
+from rollcall.ingest.losses import lost_ids, retry_sweep, run_yields
 from rollcall.ingest.ranges import RangeIngest, ingest_ranges
 from rollcall.ingest.replies import flatten, judge_answers, salvage, validate
 from rollcall.plans.requests import plan_runs
@@ -44,6 +44,11 @@ def run_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_yields(fetcher.fetch_and_judge(requests))
 
 
+def retry_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the answers and the calls of the pending runs depend on the retry limit."""
+    return retry_sweep(*_pending_requests(Tables(spark, data_dir)))
+
+
 def validate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every answer's body; rejected bodies go to a quarantine table."""
     return validate(Tables(spark, data_dir).responses, work_folder(spark, "quarantine"))

@@ -113,19 +113,19 @@ def _profiles(verdict: str) -> str:
 
 FLATTENED = _profiles("valid")
 
+_PENDING = f"(SELECT * FROM {EVERY_PLAN} JOIN {SETTINGS} USING (run_id) WHERE state = 'pending')"
+
+_TRIES = """(
+    SELECT *, row_number() OVER (PARTITION BY run_id, request_no ORDER BY sent_at, response_id) AS n
+    FROM (SELECT DISTINCT run_id, request_no, sent_at, response_id, status FROM responses))"""
+
 FETCHED = f"""(
-    WITH pending AS (
-        SELECT * FROM {EVERY_PLAN} JOIN {SETTINGS} USING (run_id) WHERE state = 'pending'),
-    tries AS (
-        SELECT *,
-            row_number() OVER (PARTITION BY run_id, request_no ORDER BY sent_at, response_id) AS n
-        FROM (SELECT DISTINCT run_id, request_no, sent_at, response_id, status FROM responses)),
-    used AS (
+    WITH used AS (
         SELECT p.run_id, p.request_no, p.kind, p.ids, p.backoff_s, p.max_retries,
             min(n) FILTER (status = 200) AS answered_at,
             arg_min(response_id, n) FILTER (status = 200) AS response_id,
             coalesce(answered_at, count(n))::INT AS tries
-        FROM pending p LEFT JOIN tries t
+        FROM {_PENDING} p LEFT JOIN {_TRIES} t
             ON t.run_id = p.run_id AND t.request_no = p.request_no
             AND n <= p.max_retries::BIGINT + 1
         GROUP BY p.run_id, p.request_no, p.kind, p.ids, p.backoff_s, p.max_retries)
@@ -162,6 +162,17 @@ LEFT JOIN (SELECT run_id, request_no, reason, count(*) AS lost FROM ({LOST_IDS})
     USING (run_id, request_no)
 GROUP BY run_id"""
 
+RETRY_SWEEP = f"""
+SELECT retries AS max_retries, count(run_id) AS requests,
+    count(*) FILTER (answered_at <= retries + 1) AS answered,
+    sum(least(coalesce(answered_at, recorded, 0), retries + 1))::BIGINT AS calls
+FROM (SELECT unnest([0, 1, 2, 3, 5, 10, 20]) AS retries)
+LEFT JOIN {_PENDING} ON true
+LEFT JOIN (SELECT run_id, request_no, min(n) FILTER (status = 200) AS answered_at,
+               count(*) AS recorded
+           FROM {_TRIES} GROUP BY ALL) USING (run_id, request_no)
+GROUP BY retries"""
+
 DRY_RUN_WORKLOAD = f"""
 SELECT run_id, out_folder, count(DISTINCT slot) AS busy_slots, count(*) AS requests,
     sum(len(ids))::BIGINT AS asked_ids, (max(of_slot) + 2) // 3 AS least_s,

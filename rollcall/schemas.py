@@ -40,6 +40,9 @@ def profile_record(text: DataType) -> StructType:
 PROFILE = profile_record(TEXT)
 PROFILE_COLUMNS = tuple(PROFILE.names)
 
+# What a profile says about its owner. The service may leave out any of it.
+PERSONAL_COLUMNS = tuple(name for name in PROFILE_COLUMNS if name not in ("id", "deactivated"))
+
 STORED_PROFILE = StructType([*PROFILE, StructField("run_id", LONG)])
 
 CLASSIFIED_PROFILE = StructType(

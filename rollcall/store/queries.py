@@ -9,6 +9,7 @@ from rollcall.sources.tables import CRAWL_END, Tables
 from rollcall.store.classify import classify, write_classified
 from rollcall.store.current import last_fetched, newest_rows, upsert_profiles
 from rollcall.store.history import moves_between_cities, profile_versions, type_steps
+from rollcall.store.scrub import deleted_ids, scrub
 
 
 def classify_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,12 @@ def upsert_fresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_profiles(current, last_fetched(tables.responses))
 
 
+def scrub_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the stored rows without the personal data of accounts deleted since."""
+    users = Tables(spark, data_dir).users
+    return write_new(scrub(users, deleted_ids(users)), work_folder(spark, "scrubbed"))
+
+
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each account's names, city, privacy and deactivation."""
     return profile_versions(Tables(spark, data_dir).users)

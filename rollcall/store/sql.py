@@ -50,3 +50,8 @@ FROM (SELECT id, lag(city.id) OVER (PARTITION BY id ORDER BY run_id) AS from_cit
           city.id AS to_city_id
       FROM {_CITY_PER_RUN} WHERE city.id IS NOT NULL)
 WHERE from_city_id <> to_city_id GROUP BY ALL"""
+
+SCRUBBED_USERS = f"""
+WITH deleted AS (SELECT id FROM {newest("deactivated = 'deleted'")} WHERE deactivated = 'deleted')
+SELECT {PROFILE_COLUMNS}, run_id FROM users ANTI JOIN deleted USING (id)
+UNION ALL BY NAME SELECT id, deactivated, run_id FROM users SEMI JOIN deleted USING (id)"""

@@ -23,6 +23,7 @@ STATEMENTS = {
     "fetch_with_retries": ingest.FETCH_OUTCOMES,
     "explain_lost_ids": ingest.LOST_IDS,
     "run_yield_summary": ingest.RUN_YIELDS,
+    "retry_limit_sweep": ingest.RETRY_SWEEP,
     "validate_bodies": ingest.BODY_VERDICTS,
     "flatten_bodies": ingest.FLATTENED_PROFILES,
     "salvage_rejected_bodies": ingest.SALVAGED_PROFILES,
@@ -33,12 +34,14 @@ STATEMENTS = {
     "classify_users": store.CLASSIFIED_USERS,
     "newest_row_per_id": store.NEWEST_ROWS,
     "upsert_fresh_profiles": store.UPSERTED_PROFILES,
+    "scrub_deleted_accounts": store.SCRUBBED_USERS,
     "profile_history": store.PROFILE_VERSIONS,
     "type_transitions": store.TYPE_STEPS,
     "city_moves": store.CITY_MOVES,
     "list_missing_ids": gaps.MISSING_IDS,
     "missing_id_intervals": gaps.MISSING_INTERVALS,
     "plan_gap_refetch": gaps.GAP_REQUESTS,
+    "plan_unstored_requests": gaps.UNSTORED_REQUESTS,
     "range_coverage": gaps.RANGE_COVERAGE,
     "overlapping_runs": gaps.RANGE_OVERLAPS,
     "uncrawled_id_ranges": gaps.UNCRAWLED_RANGES,
@@ -78,6 +81,7 @@ STATEMENTS = {
     "unknown_body_fields": audits.UNKNOWN_FIELDS,
     "repeated_id_audit": audits.REPEATED_IDS,
     "validate_stored_users": audits.STORED_FAULTS,
+    "run_field_coverage": audits.FIELD_COVERAGE,
     "stream_ingest_responses": streaming.LANDED_PROFILES,
     "stream_classify_users": streaming.TYPE_COUNTS,
     "stream_current_profiles": streaming.CURRENT_PROFILES,
@@ -99,6 +103,7 @@ SIZE_DEPENDENT = (
     "banned_id_waves",
     "answer_name_searches",
     "upsert_fresh_profiles",
+    "scrub_deleted_accounts",
     "validate_stored_users",
     "stream_run_progress",
 )
