@@ -4,6 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ class BatchedIngest(ABC):
     @property
     def batches(self) -> DataFrame:
         """Every planned batch; its totals are null until it is finished."""
-        return self._planned_batches().join(self._finished.drop("out_folder"), BATCH_KEY, "left")
+        return self._batches.join(self._finished.drop("out_folder"), BATCH_KEY, "left")
 
     @property
     def rejected(self) -> DataFrame:
@@ -137,17 +138,21 @@ class BatchedIngest(ABC):
     def _has(self, name: str) -> bool:
         return self._storage.exists(f"{self._state}/{name}")
 
-    @property
+    @cached_property
     def _runs(self) -> DataFrame:
         return self._planned("runs", CRAWL_RUN)
 
+    @cached_property
+    def _batches(self) -> DataFrame:
+        return self._planned_batches()
+
     @property
     def _finished(self) -> DataFrame:
         return self._saved("finished", _FINISHED)
 
     @property
     def _unfinished(self) -> DataFrame:
-        return self._planned_batches().join(self._finished, BATCH_KEY, "left_anti")
+        return self._batches.join(self._finished, BATCH_KEY, "left_anti")
 
     def _portions(self, size: int | None, stop_after: int | None) -> Iterator[DataFrame]:
         """The unfinished batches in order, as many at a time as go into one save."""

@@ -1,7 +1,7 @@
 """Predicting an account's country from its names."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,14 @@ _HASHED_FEATURES = 1 << 16
 # Most hashed features never occur for a country, so each gets only a small share of a count.
 _SMOOTHING = 0.05
 
+# More than the world has. Should the data hold further codes, the rarest are never predicted.
+_MOST_COUNTRIES = 256
+
+
+def _commonest_countries(training: DataFrame) -> list[int]:
+    ranked = training.groupBy("country_id").count().orderBy(F.desc("count"), "country_id")
+    return [row.country_id for row in ranked.take(_MOST_COUNTRIES)]
+
 
 def predict_countries(users: DataFrame) -> DataFrame:
     """``predicted_country_id`` for every account with a name, by naive Bayes in one pass.
@@ -37,12 +45,11 @@ def predict_countries(users: DataFrame) -> DataFrame:
     )
     training = accounts.where(~F.col("held_out") & F.col("country_id").isNotNull())
 
-    classes = StringIndexer(inputCol="country_id", outputCol="label").fit(training)
-    predicted = F.lit(None)
-    if countries := classes.labelsArray[0]:
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(classes.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=countries)
-        accounts, predicted = naming.transform(model.transform(accounts)), F.col("predicted")
-    return accounts.select(
-        "id", "held_out", "country_id", predicted.cast("int").alias("predicted_country_id")
-    )
+    predicted = F.lit(None).cast("int")
+    if countries := _commonest_countries(training):
+        classes = F.lit(countries)
+        label = F.array_position(classes, F.col("country_id")) - 1
+        labelled = training.withColumn("label", label).where(F.col("label") >= 0)
+        accounts = NaiveBayes(smoothing=_SMOOTHING).fit(labelled).transform(accounts)
+        predicted = classes[F.col("prediction").cast("int")]
+    return accounts.select("id", "held_out", "country_id", predicted.alias("predicted_country_id"))
