@@ -15,7 +15,7 @@ from rollcall.ingest.cycle import crawl_and_count
 from rollcall.ingest.fetch import Fetcher
 from rollcall.ingest.lists import ListIngest
 from rollcall.ingest.ranges import RangeIngest
-from rollcall.plans.lists import bad_lines
+from rollcall.plans.lists import bad_lines, refused_runs
 from rollcall.plans.settings import LIST, RANGE, require_runnable
 from rollcall.reports.standard import all_reports
 from rollcall.reports.views import large_cities, register_name_views, register_views
@@ -132,6 +132,10 @@ def crawl(spark: SparkSession, settings: Namespace) -> None:
     """Crawl all pending runs of the table crawl_runs; without --url, only show their workload."""
     tables, credentials = Tables(spark, settings.data), read_credentials(settings.credentials)
     service = HttpService(settings.url, credentials) if settings.url else None
+    refused = refused_runs(tables.pending_runs, tables.id_lines)
+    if count := refused.count():
+        print(f"{count} runs cannot start and are passed over")
+        refused.orderBy("run_id").show(_SHOWN_ROWS, truncate=False)
     summary = crawl_and_count(tables.pending_runs, tables.id_lines, service, settings.output)
     summary.orderBy("requests", ascending=False).show(_SHOWN_ROWS, truncate=False)
 

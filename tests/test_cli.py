@@ -5,7 +5,7 @@ import pytest
 from rollcall.cli import main
 from rollcall.sources.folders import read_run_folders
 from rollcall.streaming.profiles import Classification, Landing
-from tests.support import body, call, column, data_files, run, user, write_tables
+from tests.support import body, call, column, data_files, lines, run, user, write_tables
 
 
 @pytest.fixture
@@ -119,6 +119,16 @@ def test_a_crawl_without_a_service_shows_the_workload_and_writes_nothing(spark,
     assert not (tmp_path / "out").exists()
 
 
+def test_a_crawl_names_the_runs_that_it_passes_over(spark, tmp_path, capsys):
+    runs = [run(1), run(2, slots=0), run(3, kind="list"), run(4, kind="list"), run(5, kind="Range")]
+    write_tables(tmp_path, crawl_runs=runs, id_lines=[*lines(3, [1, "x"]), *lines(1, ["x"])])
+    assert job(f"crawl --data {tmp_path} --output {tmp_path}/out") == 0
+    shown = capsys.readouterr().out
+    assert "3 runs cannot start" in shown
+    for row in ("|2|no_slots|NULL|", "|3|bad_list|2|", "|5|unknown_kind|NULL|"):
+        assert row in shown.replace(" ", "")
+
+
 def test_an_aggregate_that_would_feed_itself_is_refused(spark, tmp_path, capsys):
     assert job(f"aggregate --source {tmp_path}/data_*_*_* --output {tmp_path}/data_0_0_1") == 1
     assert "would be read as input" in capsys.readouterr().err
