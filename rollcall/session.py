@@ -28,13 +28,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_default(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Use this value of a setting inside the block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def preferred_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Use these settings inside the block, except where the session has chosen its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

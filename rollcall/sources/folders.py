@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from rollcall.errors import IncompleteOutput, OutputExists
 from rollcall.functions.integers import div
 from rollcall.schemas import LONG, PROFILE, STORED_PROFILE, TEXT, record
-from rollcall.session import session_default, task_count
+from rollcall.session import preferred_settings, task_count
 from rollcall.sources.storage import Draft, Storage
 
 # Run folders are named data_<first id>_<last id>_<start time>.
@@ -24,7 +24,7 @@ _REQUESTS_PER_FILE = 1 << 17
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark lists folders with one task per core, and not one per folder."""
     parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return session_default(spark, parallelism, task_count(spark))
+    return preferred_settings(spark, {parallelism: task_count(spark)})
 
 
 def read_folders(

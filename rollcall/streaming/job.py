@@ -10,13 +10,19 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.latest import keep_latest
 from rollcall.schemas import LONG, RESPONSE, record
-from rollcall.session import session_default
+from rollcall.session import preferred_settings
 from rollcall.sources.folders import read_folders, read_partitioned
 from rollcall.sources.storage import Draft, Storage
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# State grows with the crawl, so it is kept on disk and not in the executors' heap, and a batch
+# uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A backlog is worked off in batches of at most this much input.
 BATCH_BYTES = 4 << 30
 
@@ -96,8 +102,7 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        # State grows with the crawl, so it is kept on disk and not in the executors' heap.
-        with session_default(self.spark, _STATE_STORE, _ROCKSDB):
+        with preferred_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, source: str, batch_bytes: int = BATCH_BYTES) -> Self:

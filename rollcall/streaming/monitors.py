@@ -86,7 +86,8 @@ class RunProgress(StreamJob):
         self._updates = self.table("done", record(run_id=LONG, word=LONG, bits=LONG))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        valid = with_verdict(arriving.where(_answered())).where(F.col("verdict") == VALID)
+        answered = thin_copies(arriving.where(_answered()), "response_id")
+        valid = with_verdict(answered).where(F.col("verdict") == VALID)
         return pack_ids(valid, "run_id", id_column="request_no")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
