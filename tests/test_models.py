@@ -14,7 +14,9 @@ from rollcall.sql import newest
 from rollcall.store.current import newest_rows
 from tests.support import assert_matches_sql, bag, column, frame, seen, user
 
-HELD_OUT = F.col("id") % 5 == 0
+
+def every_fifth():
+    return F.col("id") % 5 == 0
 
 
 def held_out_auc(result):
@@ -49,7 +51,7 @@ def test_ban_risk(spark, crawl_dir):
 
 def test_held_out_visits_do_not_move_dormancy_scores(accounts):
     other_visit = F.struct(F.lit(0).cast("long").alias("time"), F.lit(1).alias("platform"))
-    visit = F.when(HELD_OUT, other_visit).otherwise(F.col("last_seen"))
+    visit = F.when(every_fifth(), other_visit).otherwise(F.col("last_seen"))
     before = dormancy_scores(accounts, CRAWL_END)
     after = dormancy_scores(accounts.withColumn("last_seen", visit), CRAWL_END)
     assert bag(before.select("id", "score")) == bag(after.select("id", "score"))
@@ -57,7 +59,7 @@ def test_held_out_visits_do_not_move_dormancy_scores(accounts):
 
 def test_held_out_bans_and_hidden_fields_do_not_move_ban_scores(accounts):
     state = F.col("deactivated")
-    flipped = F.when(HELD_OUT & state.isNull(), "banned").otherwise(state)
+    flipped = F.when(every_fifth() & state.isNull(), "banned").otherwise(state)
     changed = accounts.withColumns({"deactivated": flipped, "is_closed": F.lit(True)})
     before, after = (bag(ban_risk_scores(u).select("id", "score")) for u in (accounts, changed))
     assert before == after
