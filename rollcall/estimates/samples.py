@@ -1,15 +1,15 @@
 """Repeatable samples of accounts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import type_name
 from rollcall.operators.id_sets import pack_ids, set_size, unpack_ids
+from rollcall.operators.ordering import first_rows
 
 
 def _luckiest(rows: DataFrame, size: int, tie_break: str) -> DataFrame:
-    by_luck = Window.partitionBy("user_type").orderBy("luck", tie_break)
-    return rows.withColumn("draw", F.row_number().over(by_luck)).where(F.col("draw") <= size)
+    return first_rows(rows, ["user_type"], ["luck", tie_break], size, "draw")
 
 
 def sample_by_type(classified: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

@@ -19,9 +19,13 @@ from rollcall.functions.bitmaps import (
 from rollcall.functions.integers import LONG_MAX, div
 from rollcall.operators.ordering import running_total
 from rollcall.operators.ranges import each_value
+from rollcall.session import task_count
 
 EVERY_ROW = None
 
+# Words are dealt to tasks in runs of 2**8, which keeps neighbouring ids together.
+_RUN_BITS = 8
+
 
 def pack_ids(rows: DataFrame, *keys: str | Column, id_column: str = "id") -> DataFrame:
     """The distinct ids of each group."""
@@ -74,7 +78,9 @@ def rank_ids(words: DataFrame) -> tuple[DataFrame, int]:
     counted, total = running_total(words.select("word", "bits"), ["word"], "through", size)
     before = F.bit_count(F.col("bits").bitwiseAND(bits_below(F.col("id"))))
     rank = F.col("through") - size + before
-    return unpack_ids(counted).select("id", rank.alias("rank")), total
+    # Adaptive execution would size the tasks by the packed words, and not by their ids.
+    spread = counted.repartition(task_count(words.sparkSession), F.shiftright("word", _RUN_BITS))
+    return unpack_ids(spread).select("id", rank.alias("rank")), total
 
 
 def stretches(words: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ SLICE = "_slice"
 # The most rows of one group that a single window task is given.
 GROUP_LIMIT = 100_000
 
+# Up to this setting, Spark applies a limit on a rank before the shuffle as well as after it.
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def _slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the range partitions, and store them: a second sampling would cut elsewhere."""
@@ -123,3 +126,18 @@ class OrderedGroups:
 
     def _finish(self, table: DataFrame, name: str, value: Column) -> "OrderedGroups":
         return replace(self, table=table.withColumn(name, value).drop("_carry"))
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str
+) -> DataFrame:
+    """Each group's first ``limit`` rows, numbered from 1 in the column ``name``.
+
+    A small limit shortens a long group before the shuffle; under a large one it is sliced.
+    """
+    if limit <= int(rows.sparkSession.conf.get(_EARLY_LIMIT)):
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        numbered = rows.withColumn(name, F.row_number().over(in_order))
+    else:
+        numbered = OrderedGroups.of(rows, keys, order).with_position(name).rows
+    return numbered.where(F.col(name) <= limit)

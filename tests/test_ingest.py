@@ -12,11 +12,12 @@ from rollcall.ingest.fetch import Fetcher
 from rollcall.ingest.lists import ListIngest, ingest_lists
 from rollcall.ingest.ranges import RangeIngest, ingest_ranges
 from rollcall.plans.requests import plan_ranges
-from rollcall.schemas import CRAWL_RUN, ID_LINE
+from rollcall.schemas import CRAWL_RUN, ID_LINE, RESPONSE
 from rollcall.sources.folders import read_run_folders
+from rollcall.sources.recorded import RecordedService
 from rollcall.sources.service import Reply
 from rollcall.sources.storage import Draft, Storage
-from tests.support import FakeService, body, column, data_files, frame, lines, run
+from tests.support import INT_MAX, FakeService, body, call, column, data_files, frame, lines, run
 
 # Run 1 has four batches of two requests; its second batch brings nothing. Run 2 brings nothing.
 RUNS = [run(1, 0, 179, batch_size=50, max_retries=1), run(2, 500, 3), run(3, 0, 9, slots=0)]
@@ -194,6 +195,21 @@ def test_a_paced_fetch_refuses_speculative_tasks(spark, tmp_path, settings):
         fetcher.fetch(plan_ranges(frame(spark, RUNS, CRAWL_RUN)))
 
 
+@pytest.mark.parametrize(
+    "max_retries, outcome",
+    [
+        (10, ("exhausted", 11, None)),
+        (1999, ("exhausted", 2000, None)),
+        (INT_MAX, ("answered", 2001, 0)),
+    ],
+)
+def test_a_request_with_very_many_recorded_tries(spark, sliced, max_retries, outcome):
+    calls = [call(n, status=503 if n < 0 else 200) for n in range(-2000, 5)]
+    fetcher = Fetcher(RecordedService(frame(spark, calls * 2, RESPONSE)), 2, max_retries)
+    fetched = fetcher.fetch(plan_ranges(frame(spark, [run(1, max_retries=max_retries)], CRAWL_RUN)))
+    assert fetched.select("outcome", "tries", "response_id").collect() == [outcome]
+
+
 def test_list_ingest_refuses_a_bad_list_and_goes_on_with_the_others(spark, tmp_path, service):
     runs = frame(spark, [run(n, n, 0, kind="list") for n in range(1, 5)], CRAWL_RUN)
     listed = [*lines(1, ["+9", "009", *range(80, 57, -1)]), *lines(2, [1, " 2"]), *lines(3, [72])]
