@@ -107,9 +107,11 @@ FROM (SELECT city.id AS city_id, first_name, count(DISTINCT id) AS amount FROM u
 QUALIFY place <= 3"""
 
 ANSWERED_SEARCHES = """
-SELECT search_id, count(DISTINCT id) AS amount,
-    count(DISTINCT id) FILTER (deactivated IS NULL) AS live_amount
-FROM name_searches LEFT JOIN users USING (first_name, last_name) GROUP BY search_id"""
+SELECT search_id, coalesce(named, 0) AS amount, coalesce(live, 0) AS live_amount
+FROM name_searches
+LEFT JOIN (SELECT first_name, last_name, count(DISTINCT id) AS named,
+               count(DISTINCT id) FILTER (deactivated IS NULL) AS live
+           FROM users GROUP BY ALL) USING (first_name, last_name)"""
 
 NAMESAKE_GROUPS = """
 SELECT trim(lower(nfc_normalize(first_name)), ' ') AS first_key,

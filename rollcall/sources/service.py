@@ -45,7 +45,10 @@ class ProfileService(ABC):
         """
 
     def before_fetch(self, requests: DataFrame, most_tries: int) -> DataFrame:
-        """Add columns that ``call`` needs; they reach it in ``request``."""
+        """Add columns that ``call`` needs; they reach it in ``request``.
+
+        No request will be tried more than ``most_tries`` times.
+        """
         return requests
 
     def after_fetch(self, outcomes: DataFrame) -> DataFrame:
