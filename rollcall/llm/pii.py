@@ -8,6 +8,7 @@ A second scan applies it. No Python runs on the executors, and no text is shuffl
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from operator import add
 
 import numpy as np
@@ -68,17 +69,21 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(kind.pattern), 0), located)
 
 
-def _candidates(text: Column) -> Column:
-    """The candidates of all kinds by start and then kind; none for a null text."""
+@cache
+def _candidates(column: str) -> Column:
+    """The candidates of all kinds by start and then kind; none for a null text.
 
-    def gather(has_digit: Column) -> Column:
+    The expression is large, so it is built once.
+    """
+    text, hints = F.col(column), sorted({kind.hint for kind in KINDS})
+
+    def gather(hinted: Column) -> Column:
         found = [
-            F.when(has_digit | F.lit(not kind.numeric), _candidates_of(kind, text))
-            for kind in KINDS
+            F.when(hinted[hints.index(kind.hint)], _candidates_of(kind, text)) for kind in KINDS
         ]
         return F.sort_array(F.flatten(F.array_compact(F.array(*found))))
 
-    return bind(text.rlike("[0-9]"), gather)
+    return bind(F.array(*map(text.rlike, hints)), gather)
 
 
 def _with_reach(spans: Column) -> Column:
@@ -104,7 +109,7 @@ class PiiModel:
 
         Without any candidates all scores are one half, and only certain spans are found.
         """
-        candidates = docs.select(F.inline(_candidates(F.col("text"))))
+        candidates = docs.select(F.inline(_candidates("text")))
         counted = sorted(candidates.groupBy("kind", "features").count().collect())
         table = np.array([[kind, *features, count] for kind, features, count in counted], np.int64)
         table = table.reshape(-1, len(LABELERS) + len(_TRAITS) + 2)
@@ -114,7 +119,7 @@ class PiiModel:
         named = {kind.name: dict(zip(LABELERS, row)) for kind, row in zip(KINDS, accuracy.tolist())}
         return cls(named, fit_span_classifier(patterns, personal, len(KINDS)).tolist())
 
-    def spans(self, text: Column, min_score: float = 0.6) -> Column:
+    def spans(self, column: str = "text", min_score: float = 0.6) -> Column:
         """The personal data in a text, as ``kind``, ``start``, ``end``, ``certain`` and ``score``.
 
         Places are in code points with the end exclusive; the order is by start, then as in
@@ -142,7 +147,7 @@ class PiiModel:
             )
 
         accepted = F.filter(
-            F.transform(_candidates(text), judge),
+            F.transform(_candidates(column), judge),
             lambda span: span["certain"] | (span["score"] >= min_score),
         )
         return F.filter(
@@ -183,4 +188,4 @@ def mask(text: Column, spans: Column) -> Column:
 def find_pii(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Fit a ``PiiModel`` on the documents; one row per input row, with ``keep`` and ``spans``."""
     kept = [name for name in keep if name != "spans"]
-    return docs.select(*kept, PiiModel.fit(docs).spans(F.col("text")).alias("spans"))
+    return docs.select(*kept, PiiModel.fit(docs).spans().alias("spans"))

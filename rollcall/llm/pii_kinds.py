@@ -94,7 +94,8 @@ class Kind:
     form: for one that is ``well_formed``, and against one that is ``malformed``, which by default
     is any other. The gazetteer votes by the patterns ``listed`` and ``unlisted``, and the context
     labeler by the words just before a candidate. A well-formed candidate of a ``certain`` kind is
-    a span whatever the votes say. A ``numeric`` kind always has a digit.
+    a span whatever the votes say. Every candidate holds a match of ``hint``, which is far quicker
+    to look for and rules out most texts.
     """
 
     name: str
@@ -106,7 +107,7 @@ class Kind:
     counter_cues: str = _REFERENCES
     malformed: Test | None = None
     certain: bool = False
-    numeric: bool = True
+    hint: str = "[0-9]"
 
     def votes(self, value: Column, before: Column) -> Column:
         """The votes of the ``LABELERS``: 1 for personal, -1 for not, and 0 to abstain."""
@@ -139,7 +140,7 @@ KINDS = (
         cues=_MAIL_CUES,
         counter_cues="ssh scp clone install",
         certain=True,
-        numeric=False,
+        hint="@",
     ),
     Kind(
         "ip",
@@ -187,7 +188,7 @@ KINDS = (
         listed=_MAIL_DOMAINS,
         unlisted=_ROLE_MAILBOXES,
         cues=_MAIL_CUES,
-        numeric=False,
+        hint=r"[\[(][Aa]",
     ),
     Kind(
         "national_id",
@@ -234,6 +235,6 @@ KINDS = (
         unlisted=rf"(?iu)(?:\A| ){_any_of(' '.join([_NOT_NAMES, *sorted(STOP_WORDS)]))}(?: |\z)",
         cues="mr mrs dr prof herr frau madame monsieur señor señora dear name signed patient",
         counter_cues="hotel mount brand titled",
-        numeric=False,
+        hint=rf"{_NAME} \p{{Lu}}",
     ),
 )
