@@ -53,7 +53,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     ``n_chars`` becomes the length of the new text. A row with a null text stays as it is.
     """
     text = F.col("text")
-    masked = mask(text, PiiModel.fit(docs).spans(text))
+    masked = mask(text, PiiModel.fit(docs).spans())
     rewritten = docs.select(*DOCUMENT_COLUMNS).withColumn("text", masked)
     return rewritten.withColumn("n_chars", F.coalesce(F.length(text), "n_chars"))
 
