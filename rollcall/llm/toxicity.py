@@ -96,7 +96,7 @@ class ToxicityModel:
         weights are fitted on a sample by hash of at most ``sample_rows`` documents and
         ``sample_bytes`` of text, half of each per class, weighted back to the class sizes.
 
-        Without labels every score is one half; with one class, every text gets that class.
+        Without labels every score is 0; with one class, every text gets that class.
         """
         texts = docs.select("doc_id", F.col("text").cast("string")).fillna({"text": ""})
         labelled = join_narrow(texts, binary_labels(labels, label_column), "doc_id", "inner")
@@ -120,7 +120,7 @@ class ToxicityModel:
         sampled = np.bincount(targets)
         counts = np.array([class_sizes[label] / sampled[label] for label in targets])
         weights, intercept = fit_logistic(features, _FEATURES, targets, counts, penalty)
-        return cls(ratios, weights.astype(np.float32), intercept)
+        return cls(ratios, weights.astype(np.float32), intercept if len(targets) else -np.inf)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row: the ``keep`` columns and ``score``, the probability of label 1.

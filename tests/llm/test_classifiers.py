@@ -80,10 +80,10 @@ def test_scores_depend_on_texts_and_training_labels_alone(
     assert first[60] == first[61]
 
 
-@pytest.mark.parametrize("classify", [score_quality, toxicity])
-def test_too_few_classes_give_one_score(spark, classify):
+@pytest.mark.parametrize("classify, unlearned", [(score_quality, 0.5), (toxicity, 0)])
+def test_too_few_classes_give_one_score(spark, classify, unlearned):
     docs = documents(spark, [prose(key, 30) for key in range(4)] + [None])
-    for labels, low, high in [([], 0.5, 0.5), ([(0, 0, 0), (1, 0, 0)], 0, 0.3)]:
+    for labels, low, high in [([], unlearned, unlearned), ([(0, 0, 0), (1, 0, 0)], 0, 0.3)]:
         (score,) = set(column(classify(docs, frame(spark, labels, SCHEMAS["labels"])), "score"))
         assert low <= score <= high
 
