@@ -1,10 +1,12 @@
 """Parquet folders of profiles: reading many as one table, and writing one folder per run."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,9 @@ RUN_FOLDERS = "data_*_*_*"
 # About three million profiles: a run that is longer gets several files.
 _REQUESTS_PER_FILE = 1 << 17
 
+# A rename is a few remote calls that move no data, so many can be under way at once.
+_PUBLISHERS = 16
+
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark lists folders with one task per core, and not one per folder."""
@@ -28,27 +33,29 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def read_folders(
-    spark: SparkSession, paths: Sequence[str], schema: StructType = PROFILE
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType = PROFILE,
+    partitions_of: str | None = None,
 ) -> DataFrame:
     """Read folders or glob patterns as one table under a declared schema.
 
     Columns are matched by name at every depth: what a folder lacks is null, what it has in
     addition is ignored, and 32-bit ids of older folders are widened. No footer is read to
-    plan the scan, and no paths give no rows.
+    plan the scan, and no paths give no rows. If the paths are ``partitions_of`` a table, their
+    names ``<column>=<value>`` fill those columns.
     """
     if not paths:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(1).select(*nulls).limit(0)
+    layout = {"basePath": partitions_of} if partitions_of else {"recursiveFileLookup": True}
     with many_folders(spark):
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return spark.read.schema(schema).options(**layout).parquet(*paths)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with subfolders ``<column>=<value>``; no subfolders give no rows."""
-    if not Storage(spark).holds(path):
-        return read_folders(spark, [], schema)
-    with many_folders(spark):
-        return spark.read.schema(schema).parquet(path)
+    return read_folders(spark, [path] if Storage(spark).holds(path) else [], schema, path)
 
 
 def read_run_folders(spark: SparkSession, output: str) -> DataFrame:
@@ -75,8 +82,8 @@ def refuse_taken_folders(runs: DataFrame, output: str) -> None:
 def publish_run_folders(profiles: DataFrame, expected: DataFrame, output: str) -> None:
     """Write the profiles of any number of runs in one job, each run to its ``out_folder``.
 
-    ``expected`` has ``out_folder`` and ``saved_rows``, summed per folder. A folder gets its
-    name only after that many rows were read back from it, so a visible folder is complete.
+    ``expected`` has ``out_folder`` and ``saved_rows``, summed per folder. No folder gets its
+    name before that many rows were read back from all of them, so a visible folder is complete.
     A run without profiles gets an empty folder.
     """
     spark = profiles.sparkSession
@@ -94,17 +101,20 @@ def publish_run_folders(profiles: DataFrame, expected: DataFrame, output: str) -
         .groupBy("out_folder")
         .agg(F.count(F.lit(1)).alias("found"))
     )
-    folders = (
-        expected.groupBy("out_folder")
-        .agg(F.sum("saved_rows").alias("wanted"))
-        .join(written, "out_folder", "left")
-        .fillna(0)
-    )
-    for name, wanted, found in folders.toLocalIterator():
-        if found != wanted:
-            raise IncompleteOutput(f"{name} holds {found} rows instead of {wanted}")
-        if found:
-            storage.rename(f"{draft.path}/out_folder={name}", f"{output}/{name}")
+    wanted = expected.groupBy("out_folder").agg(F.sum("saved_rows").alias("wanted"))
+    compared = wanted.join(written, "out_folder", "full").fillna(0)
+    if wrong := compared.where("found != wanted").agg(F.min(F.struct("*"))).first()[0]:
+        name, wanted_rows, found_rows = wrong
+        raise IncompleteOutput(f"{name} holds {found_rows} rows instead of {wanted_rows}")
+
+    def publish(folder: Row) -> None:
+        target = f"{output}/{folder.out_folder}"
+        if folder.wanted:
+            storage.rename(f"{draft.path}/out_folder={folder.out_folder}", target)
         else:
-            storage.make_folder(f"{output}/{name}")
+            storage.make_folder(target)
+
+    with ThreadPoolExecutor(_PUBLISHERS) as pool:
+        for some in batched(wanted.toLocalIterator(), 64 * _PUBLISHERS):
+            list(pool.map(publish, some))
     draft.discard()

@@ -1,9 +1,10 @@
 """Folder operations on any Hadoop file system, and the shared folder for work in progress."""
 
 import tempfile
-from collections.abc import Iterator
 from contextlib import closing
 from fnmatch import fnmatchcase
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -37,17 +38,26 @@ class Storage:
 
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries, without the hidden ones that Spark skips."""
-        return sorted(self._visible_names(folder))
+        file_system, location = self._open(folder)
+        entries = file_system.listStatus(location) if file_system.exists(location) else None
+        names = (path.rpartition("/")[2] for path in self._paths(entries))
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def holds(self, folder: str, pattern: str = "*") -> bool:
-        """Whether any of ``names_in(folder)`` matches a pattern; it stops at the first."""
-        return any(fnmatchcase(name, pattern) for name in self._visible_names(folder))
+        """Whether any of ``names_in(folder)`` matches a pattern."""
+        return any(fnmatchcase(name, pattern) for name in self.names_in(folder))
 
-    def _visible_names(self, folder: str) -> Iterator[str]:
-        file_system, location = self._open(folder)
-        entries = file_system.listStatus(location) if file_system.exists(location) else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths that match a glob."""
+        file_system, location = self._open(pattern)
+        return self._paths(file_system.globStatus(location))
+
+    def _paths(self, entries: JavaObject | None) -> list[str]:
+        """Fetch a whole listing from the JVM in one call."""
+        if not entries:
+            return []
+        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
+        return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
     def read_text(self, path: str) -> str:
         """The contents of a small file."""
@@ -111,18 +121,23 @@ class Draft:
         file_system.delete(location, True)
 
 
+@cache
+def _private_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="rollcall-")).as_uri()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Paths are grouped by application, so that they can be expired once it has ended.
+    Paths are grouped by application, so that they can be expired once it has ended. Only a session
+    that runs in one process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
-        root = context.getCheckpointDir()
+        root = _private_folder()
     return f"{root.rstrip('/')}/rollcall-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
