@@ -1,18 +1,15 @@
 """What all streaming jobs share: the file source, the checkpoint and exactly-once tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollcall.operators.latest import keep_latest
-from rollcall.schemas import LONG, RESPONSE, record
+from rollcall.schemas import RESPONSE
 from rollcall.session import preferred_settings
-from rollcall.sources.folders import read_folders, read_partitioned
-from rollcall.sources.storage import Draft, Storage
+from rollcall.sources.batch_table import BatchTable, Fold
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,44 +23,8 @@ _STATE_SETTINGS = {
 # A backlog is worked off in batches of at most this much input.
 BATCH_BYTES = 4 << 30
 
-
-class BatchTable:
-    """A Parquet table to which each micro-batch adds one folder, exactly once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark = spark
-        self._storage = Storage(spark)
-        self._path = path
-        self._schema = schema
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish the batch's rows unless an earlier attempt did.
-
-        A replayed batch is computed all the same, since that is what commits its state.
-        """
-        draft = Draft(self._spark, self._path)
-        rows.select(*self._schema.names).write.parquet(draft.path, mode="append")
-        if self._storage.exists(f"{self._path}/batch={batch_id}"):
-            draft.discard()
-        else:
-            draft.publish(f"batch={batch_id}")
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._with_batch().drop("batch")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
-        return read_folders(self._spark, [f"{self._path}/batch={batch_id}"], self._schema)
-
-    def read_updates(self, keys: Sequence[str]) -> DataFrame:
-        """For a table of an aggregation's updates: the last row of each key."""
-        values = (name for name in self._schema.names if name not in keys)
-        return keep_latest(self._with_batch(), keys, ["batch"], *values)
-
-    def _with_batch(self) -> DataFrame:
-        schema = StructType([*self._schema, *record(batch=LONG)])
-        return read_partitioned(self._spark, self._path, schema)
+# By default the file source skips files that are dated a week before the newest one it has seen.
+_ANY_AGE = f"{1 << 62}ms"
 
 
 class StreamJob(ABC):
@@ -93,7 +54,8 @@ class StreamJob(ABC):
         ``trigger`` goes to ``DataStreamWriter.trigger``, as in ``processingTime="1 minute"``.
         """
         reader = self.spark.readStream.schema(self.source_schema)
-        arriving = reader.option("maxBytesPerTrigger", batch_bytes).parquet(_as_glob(source))
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+        arriving = reader.parquet(_as_glob(source))
         writer = (
             self.transform(arriving)
             .writeStream.outputMode(self.output_mode)
@@ -110,8 +72,8 @@ class StreamJob(ABC):
         self.start(source, batch_bytes, availableNow=True).awaitTermination()
         return self
 
-    def table(self, name: str, schema: StructType) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: StructType, fold: Fold | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, fold)
 
 
 def _as_glob(path: str) -> str:

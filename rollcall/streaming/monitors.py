@@ -16,6 +16,7 @@ from rollcall.operators.joins import lookup
 from rollcall.plans.requests import last_request
 from rollcall.plans.settings import RANGE, runnable
 from rollcall.schemas import LONG, TEXT, record
+from rollcall.sources.batch_table import last_update
 from rollcall.sources.service import OK
 from rollcall.streaming.job import StreamJob
 
@@ -40,7 +41,8 @@ class FetchHealth(StreamJob):
         super().__init__(spark, folder)
         self._window_s = window_s
         counts = dict.fromkeys(("calls", "failed", "rejected", "profiles"), LONG)
-        self._updates = self.table("windows", record(credential=TEXT, window_start=LONG, **counts))
+        window = record(credential=TEXT, window_start=LONG, **counts)
+        self._updates = self.table("windows", window, last_update("credential", "window_start"))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         # Bodies are judged first, so that only a few numbers per call are shuffled.
@@ -68,7 +70,7 @@ class FetchHealth(StreamJob):
 
     def windows(self) -> DataFrame:
         """Every window with a call, as it stands now."""
-        return self._updates.read_updates(["credential", "window_start"])
+        return self._updates.read()
 
 
 class RunProgress(StreamJob):
@@ -83,7 +85,8 @@ class RunProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._updates = self.table("done", record(run_id=LONG, word=LONG, bits=LONG))
+        done = record(run_id=LONG, word=LONG, bits=LONG)
+        self._updates = self.table("done", done, last_update("run_id", "word"))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         answered = thin_copies(arriving.where(_answered()), "response_id")
@@ -134,7 +137,7 @@ class FailureSpells(StreamJob):
         super().__init__(spark, folder)
         self._gap_s = gap_s
         step = record(credential=TEXT, step=LONG, first_us=LONG, last_us=LONG, failures=LONG)
-        self._updates = self.table("steps", step)
+        self._updates = self.table("steps", step, last_update("credential", "step"))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         sent_us = F.unix_micros("sent_at")
@@ -161,7 +164,7 @@ class FailureSpells(StreamJob):
         in_order = Window.partitionBy("credential").orderBy("step")
         continues = F.col("first_us") - F.lag("last_us").over(in_order) < self._gap_s * _SECOND_US
         return (
-            self._updates.read_updates(["credential", "step"])
+            self._updates.read()
             .withColumn("starts", F.when(continues, 0).otherwise(1))
             .withColumn("spell", F.sum("starts").over(in_order))
             .groupBy("credential", "spell")

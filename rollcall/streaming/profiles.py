@@ -52,6 +52,11 @@ class Landing(StreamJob):
             self.quarantine.append(fruitless.where(is_rejected()), batch_id)
 
 
+def _unite_members(members: DataFrame) -> DataFrame:
+    united = F.bit_or("bits").alias("bits"), F.sum("rows").alias("rows")
+    return members.groupBy("user_type", "word").agg(*united)
+
+
 class Classification(StreamJob):
     """Classifies newly stored profiles into ``classified``, and keeps the counts by type.
 
@@ -66,7 +71,7 @@ class Classification(StreamJob):
         self._now = now
         self.classified = self.table("classified", CLASSIFIED_PROFILE)
         members = record(user_type=INT, word=LONG, bits=LONG, rows=LONG)
-        self._members = self.table("members", members)
+        self._members = self.table("members", members, _unite_members)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return classify(arriving, self._now)
@@ -83,8 +88,6 @@ class Classification(StreamJob):
         """Per type so far: its rows as ``row_count`` and its distinct accounts as ``amount``."""
         return (
             self._members.read()
-            .groupBy("user_type", "word")
-            .agg(F.bit_or("bits").alias("bits"), F.sum("rows").alias("rows"))
             .groupBy(type_name(F.col("user_type")).alias("type"))
             .agg(F.sum("rows").alias("row_count"), set_size().alias("amount"))
         )

@@ -1,12 +1,15 @@
 """Each stream over shuffled, repeated and late files, with a crash and restarts in between."""
 
+import os
 import random
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.functions.times import YEAR_S
 from rollcall.ingest.sql import JUDGED
 from rollcall.schemas import PROFILE_COLUMNS
 from rollcall.sources.tables import CRAWL_END, Tables
@@ -18,19 +21,22 @@ from tests.support import SCHEMAS, arrow, assert_matches_sql, call
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(settings):
+def few_partitions_and_early_snapshots(settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": "3"})
+    monkeypatch.setattr("rollcall.sources.batch_table.BATCHES_PER_SNAPSHOT", 2)
 
 
 def feed(new_job, table_path, inbox):
-    """Deliver a table in three shuffled files. The first start reads one file. The second
-    crashes after it has stored its batch, so the third replays that batch and reads the rest."""
+    """Deliver a table in three shuffled files, each dated a year before the last. The first start
+    reads one file. The second crashes after it has stored its batch, so the third replays that
+    batch and reads the rest."""
     table = pq.read_table(table_path)
     order = random.Random(2).sample(range(table.num_rows), table.num_rows)
     inbox.mkdir()
 
     def deliver(number):
         pq.write_table(table.take(order[number::3]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (0, time.time() - number * YEAR_S))
 
     deliver(0)
     new_job().catch_up(str(inbox))
