@@ -1,12 +1,16 @@
 """A stored table with one row per account, into which new rows can be merged safely."""
 
 import json
-from collections.abc import Callable, Collection
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.operators.latest import keep_latest
+from rollcall.schemas import TEXT, record
 from rollcall.sources.folders import read_folders
 from rollcall.sources.storage import Draft, Storage, write_new
 
@@ -17,11 +21,21 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 _RUN_BITS = 20
 _BUCKETS = 4096
 
+# A layer is rewritten together with the newer ones once they reach a quarter of its size.
+_LAYER_RATIO = 4
+
 _CONTENTS = "_contents.json"
 
 Replaces = Callable[[Column, Column], Column]
 
 
+class _Layer(NamedTuple):
+    """The rows that one version holds for one bucket."""
+
+    version: str
+    rows: int
+
+
 def differs(fresh: Column, held: Column) -> Column:
     """The default merge rule: a fresh row replaces a held one unless they are equal."""
     return ~fresh.eqNullSafe(held)
@@ -31,36 +45,45 @@ def _bucket() -> Column:
     return F.pmod(F.shiftright("id", _RUN_BITS), F.lit(_BUCKETS)).alias("bucket")
 
 
-def _buckets_of(rows: DataFrame) -> set[str]:
-    return {f"bucket={row.bucket}" for row in rows.select(_bucket()).distinct().collect()}
+def _rows_by_bucket(rows: DataFrame) -> dict[str, int]:
+    return {f"bucket={bucket}": size for bucket, size in rows.groupBy(_bucket()).count().collect()}
 
 
 class AccountTable:
-    """Parquet folders ``v<version>/bucket=<bucket>``; the table is each bucket's last version.
+    """Parquet folders ``v<version>/bucket=<bucket>``; an id's row in a later version wins.
 
-    A merge writes the buckets that it changes as the next version and publishes them in one
-    rename, so readers see the old table or the new one. Each version also notes where all
-    buckets lie, so older versions are never searched. One writer at a time is assumed.
+    A merge writes the rows that it changes as a new layer of their buckets, and folds in older
+    layers only while those are not much larger. So a bucket has few layers, and over time each
+    row is rewritten only a logarithmic number of times. A version is published in one rename, so
+    readers see the old table or the new one, and it lists all layers that count.
+
+    A version that this object wrote is deleted ``retention`` merges after its last layer was
+    folded away, which is how long a reader may take. Versions of earlier writers are never
+    deleted. One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, retention: int = 100):
         self._spark = spark
         self._storage = Storage(spark)
         self._path = path
         self._schema = schema
+        self._retention = retention
+        self._written: dict[str, Draft] = {}
+        self._superseded: deque[list[Draft]] = deque()
 
     def versions(self) -> list[str]:
         """The names of the published versions, oldest first."""
         return self._storage.names_in(self._path)
 
-    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its buckets; later merges do not affect it."""
-        folders = [
-            f"{self._path}/{version}/{bucket}"
-            for bucket, version in self._contents().items()
-            if buckets is None or bucket in buckets
-        ]
-        return read_folders(self._spark, folders, self._schema)
+    def read(self) -> DataFrame:
+        """The table as it is now. Only the small upper layers are sorted by id."""
+        contents = self._contents()
+        lowest = self._scan({bucket: layers[:1] for bucket, layers in contents.items()})
+        upper = {bucket: layers[1:] for bucket, layers in contents.items() if layers[1:]}
+        if not upper:
+            return lowest.drop("version")
+        newer = self._newest(self._scan(upper))
+        return lowest.drop("version").join(newer, "id", "left_anti").unionByName(newer)
 
     def compare(self, source: DataFrame, replaces: Replaces = differs) -> DataFrame:
         """The source rows, each with the ``change`` that merging it now would make.
@@ -69,7 +92,8 @@ class AccountTable:
         """
         row, held_row = F.struct(*self._schema.names), F.col("held")
         # Where the source's ids can be broadcast, only the matching held rows are shuffled.
-        held = self.read(_buckets_of(source)).join(source, "id", "left_semi")
+        stored = self._scan(self._contents(_rows_by_bucket(source)))
+        held = self._newest(stored.join(source, "id", "left_semi"))
         change = (
             F.when(held_row.isNull(), INSERTED)
             .when(replaces(row, held_row), UPDATED)
@@ -81,9 +105,15 @@ class AccountTable:
     def apply(self, compared: DataFrame) -> None:
         """Make the changes in a stored result of ``compare``. Without any, nothing is written."""
         changes = compared.where(F.col("change") != UNCHANGED).drop("change")
-        if buckets := _buckets_of(changes):
-            kept = self.read(buckets).join(changes, "id", "left_anti")
-            self._add_version(kept.unionByName(changes))
+        contents, folded = self._contents(), {}
+        for bucket, size in _rows_by_bucket(changes).items():
+            layers, folded[bucket] = contents.get(bucket, []), []
+            while layers and layers[-1].rows <= _LAYER_RATIO * size:
+                folded[bucket].append(layers.pop())
+                size += folded[bucket][-1].rows
+        if folded:
+            kept = self._newest(self._scan(folded)).join(changes, "id", "left_anti")
+            self._add_version(kept.unionByName(changes), contents)
 
     def merge(self, source: DataFrame, replaces: Replaces = differs) -> None:
         """Insert new ids, and replace known ones where ``replaces(fresh, held)`` holds.
@@ -92,32 +122,63 @@ class AccountTable:
         """
         source = source.select(*self._schema.names)
         if not self.versions():
-            self._add_version(source)
+            self._add_version(source, {})
             return
         scratch = Draft(self._spark, self._path)
         compared = self.compare(write_new(source, f"{scratch.path}/source"), replaces)
-        self.apply(write_new(compared, f"{scratch.path}/compared"))
+        changes = compared.where(F.col("change") != UNCHANGED)
+        self.apply(write_new(changes, f"{scratch.path}/changes"))
         scratch.discard()
 
-    def _contents(self) -> dict[str, str]:
-        """The version that holds each bucket."""
+    def _contents(self, buckets: Collection[str] | None = None) -> dict[str, list[_Layer]]:
+        """The layers of all buckets, or of some, oldest first."""
         versions = self.versions()
         if not versions:
             return {}
-        return json.loads(self._storage.read_text(f"{self._path}/{versions[-1]}/{_CONTENTS}"))
+        listed = json.loads(self._storage.read_text(f"{self._path}/{versions[-1]}/{_CONTENTS}"))
+        return {
+            bucket: [_Layer(*layer) for layer in layers]
+            for bucket, layers in listed.items()
+            if buckets is None or bucket in buckets
+        }
+
+    def _scan(self, contents: Mapping[str, list[_Layer]]) -> DataFrame:
+        """All rows of these layers, each with its ``version``."""
+        folders = [
+            f"{self._path}/{layer.version}/{bucket}"
+            for bucket, layers in contents.items()
+            for layer in layers
+        ]
+        schema = StructType([*self._schema, *record(version=TEXT)])
+        return read_folders(self._spark, folders, schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = (name for name in self._schema.names if name != "id")
+        return keep_latest(rows, ["id"], ["version"], *values)
 
-    def _add_version(self, rows: DataFrame) -> None:
+    def _add_version(self, rows: DataFrame, contents: dict[str, list[_Layer]]) -> None:
+        """Publish the rows as a layer on top of ``contents``."""
         name = f"v{max((int(version[1:]) for version in self.versions()), default=0) + 1:010d}"
         draft = Draft(self._spark, self._path)
         # Rebalancing keeps every task from writing a file for every bucket, and splits large
         # buckets. Files in the order of id compress well and can be skipped by range.
         (
-            rows.select("*", _bucket())
+            rows.select("*", F.lit(name).alias("version"), _bucket())
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", "id")
             .write.partitionBy("bucket")
             .parquet(draft.path, mode="append")
         )
-        contents = self._contents() | dict.fromkeys(self._storage.names_in(draft.path), name)
+        written = read_folders(self._spark, [draft.path], self._schema)
+        for bucket, size in _rows_by_bucket(written).items():
+            contents.setdefault(bucket, []).append(_Layer(name, size))
         self._storage.write_text(f"{draft.path}/{_CONTENTS}", json.dumps(contents))
         draft.publish(name)
+        self._expire({layer.version for layers in contents.values() for layer in layers})
+        self._written[name] = draft
+
+    def _expire(self, in_use: set[str]) -> None:
+        self._superseded.append([self._written.pop(name) for name in self._written.keys() - in_use])
+        while len(self._superseded) > self._retention:
+            for draft in self._superseded.popleft():
+                draft.discard()
