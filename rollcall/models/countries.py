@@ -16,13 +16,11 @@ _HASHED_FEATURES = 1 << 16
 # Most hashed features never occur for a country, so each gets only a small share of a count.
 _SMOOTHING = 0.05
 
-# More than the world has. Should the data hold further codes, the rarest are never predicted.
-_MOST_COUNTRIES = 256
 
-
-def _commonest_countries(training: DataFrame) -> list[int]:
+def _countries(training: DataFrame) -> list[int]:
+    """Every country in training, commonest first."""
     ranked = training.groupBy("country_id").count().orderBy(F.desc("count"), "country_id")
-    return [row.country_id for row in ranked.take(_MOST_COUNTRIES)]
+    return [row.country_id for row in ranked.collect()]
 
 
 def predict_countries(users: DataFrame) -> DataFrame:
@@ -46,10 +44,10 @@ def predict_countries(users: DataFrame) -> DataFrame:
     training = accounts.where(~F.col("held_out") & F.col("country_id").isNotNull())
 
     predicted = F.lit(None).cast("int")
-    if countries := _commonest_countries(training):
+    if countries := _countries(training):
         classes = F.lit(countries)
         label = F.array_position(classes, F.col("country_id")) - 1
-        labelled = training.withColumn("label", label).where(F.col("label") >= 0)
+        labelled = training.withColumn("label", label)
         accounts = NaiveBayes(smoothing=_SMOOTHING).fit(labelled).transform(accounts)
         predicted = classes[F.col("prediction").cast("int")]
     return accounts.select("id", "held_out", "country_id", predicted.alias("predicted_country_id"))

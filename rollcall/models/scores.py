@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +22,30 @@ from rollcall.models.features import (
 from rollcall.operators.latest import newest_per_account
 from rollcall.sources.storage import materialize
 
-# The model has a weight for at most this many feature values, the commonest ones.
-_WEIGHTS = 1 << 13
+# Every feature value is hashed to one of this many weights, whatever the size of the table.
+_WEIGHTS = 1 << 16
 
-# A value gets no weight unless this many accounts, or a hundredth of them, have it. That keeps
-# rare names from being learned by heart.
-_FEWEST_ACCOUNTS = 100
+# The ridge penalty, in accounts: a value must occur about a hundred times for its weight to reach
+# half of what the data says. That keeps rare names from being learned by heart.
+_PENALTY = 20.0
+
+# The fit ends when the loss changes by less than this, and not after some number of steps.
+_TOLERANCE = 1e-7
+_ANY_STEPS = (1 << 31) - 1
 
 # Sums arrive in any order, so digits beyond these would differ from one run to the next.
 _SCORE_DIGITS = 6
 
 
 def _train(training: DataFrame, size: int) -> PipelineModel:
-    fewest = max(1, min(_FEWEST_ACCOUNTS, size // 100))
-    vectors = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_WEIGHTS, minDF=fewest
+    vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WEIGHTS)
+    regression = LogisticRegression(
+        labelCol="target",
+        regParam=_PENALTY / size,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_ANY_STEPS,
     )
-    regression = LogisticRegression(labelCol="target", regParam=0.01, maxIter=12)
     labelled = training.withColumn("target", F.col("label").cast("double"))
     return Pipeline(stages=[vectors, regression]).fit(labelled)
 

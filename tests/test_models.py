@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rollcall.models import queries
 from rollcall.models.countries import predict_countries
 from rollcall.models.habits import photo_habit_clusters
-from rollcall.models.scores import ban_risk_scores, dormancy_scores
+from rollcall.models.scores import _train, ban_risk_scores, dormancy_scores
 from rollcall.schemas import STORED_PROFILE
 from rollcall.sources.tables import CRAWL_END, Tables
 from rollcall.sql import newest
@@ -97,6 +97,21 @@ def test_countries_come_from_training_rows_only(spark):
     assert predictions(held_out + training) == {1: -2, 5: -2, 10: -2}
 
 
+def test_the_rarest_of_very_many_countries_is_predicted(spark):
+    codes = [*range(260), *range(260), 999]
+    rows = [user(5 * n + 1, last_name=f"of{c}", country={"id": c}) for n, c in enumerate(codes)]
+    result = predict_countries(frame(spark, rows, STORED_PROFILE)).where("country_id = 999")
+    assert column(result, "predicted_country_id") == [999]
+
+
+def test_the_regression_runs_until_its_loss_stands_still(spark):
+    tokens = F.array(*(F.concat(F.lit(f"{m}="), F.col("id") % m) for m in (3, 7, 101)))
+    label = F.pmod(F.xxhash64("id"), F.lit(20)) < F.col("id") % 3 + F.col("id") % 7
+    training = spark.range(5000, numPartitions=2).withColumns({"tokens": tokens, "label": label})
+    *_, before, last = _train(training, 5000).stages[-1].summary.objectiveHistory
+    assert before - last < 1e-6 * last
+
+
 def test_photo_habits(spark, crawl_dir):
     result = queries.cluster_photo_habits(spark, crawl_dir)
     habits = f"""SELECT id, photo_count, list_max(photos) - first_photo AS span_s,
