@@ -23,6 +23,11 @@ GROUP_LIMIT = 100_000
 _EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def needs_slices(size: int | Column) -> bool | Column:
+    """Whether a group of this many rows is too long for one window task."""
+    return size > GROUP_LIMIT
+
+
 def _slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the range partitions, and store them: a second sampling would cut elsewhere."""
     ranged = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
@@ -73,7 +78,7 @@ class OrderedGroups:
         caller knows a bound."""
         if largest_group is None:
             largest_group = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest_group > GROUP_LIMIT:
+        if needs_slices(largest_group):
             rows = _slice_in_order(rows, [*keys, *order])
         return cls(rows, keys, order)
 

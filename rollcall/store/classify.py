@@ -10,16 +10,17 @@ from rollcall.sources.storage import write_new
 from rollcall.store.aggregate import MAX_FILES
 
 
-def with_user_type(profiles: DataFrame, now: int) -> DataFrame:
+def with_user_type(profiles: DataFrame, now: int | None) -> DataFrame:
     """Add ``user_type``, judging each row alone as of the epoch second ``now``.
 
     In order: deleted, banned, bot (the photos meet ``BOT_RULE``), non-active (no visit for
-    180 days) and active. An account whose last visit is unknown is active.
+    180 days) and active. An account whose last visit is unknown is active, and without a ``now``
+    no account is non-active.
     """
     deactivated = F.col("deactivated")
     may_be_bot = deactivated.isNull() & (F.size("photos") > BOT_RULE.photos_over)
     times = sorted_times(F.when(may_be_bot, F.col("photos")))
-    idle = is_idle(F.col("last_seen.time"), now)
+    idle = F.lit(False) if now is None else is_idle(F.col("last_seen.time"), now)
     return (
         profiles.withColumn("_times", times)
         .withColumn("user_type", account_type(deactivated, is_burst(F.col("_times")), idle))
@@ -36,5 +37,12 @@ def classify(profiles: DataFrame, now: int) -> DataFrame:
 def write_classified(
     profiles: DataFrame, output: str, now: int, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Write the classified table to a new folder, without a shuffle; return its contents."""
-    return write_new(classify(profiles, now).coalesce(max_files), output)
+    """Write the classified table to a new folder; return its contents.
+
+    Every split of the input is classified in a task of its own. If there are more splits than
+    ``max_files``, the narrow rows are then shuffled into that many files.
+    """
+    classified = classify(profiles, now)
+    if classified.rdd.getNumPartitions() > max_files:
+        classified = classified.repartition(max_files)
+    return write_new(classified, output)

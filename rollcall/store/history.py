@@ -1,23 +1,42 @@
 """How accounts change from one crawl to the next."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.accounts import type_name
+from rollcall.operators.joins import fits_broadcast
 from rollcall.operators.latest import keep_latest
-from rollcall.operators.ordering import OrderedGroups
+from rollcall.operators.ordering import OrderedGroups, needs_slices
+from rollcall.sources.storage import materialize
 from rollcall.store.classify import with_user_type
 
 
-def _crawls(users: DataFrame, *values: str | Column) -> OrderedGroups:
-    """Each account's ``values`` once per run, in run order.
+def _along_histories(
+    users: DataFrame, value: str | Column, walk: Callable[[OrderedGroups], OrderedGroups]
+) -> DataFrame:
+    """Apply ``walk`` to each account's ``value``, taken once per run and in run order.
 
-    No history is longer than the number of runs. That is cheap to estimate, and decides
-    whether histories have to be sliced.
+    Only histories that are too long for one window task are sliced. None is longer than the
+    number of runs, which is cheap to estimate, so with few runs no ids are counted.
     """
-    per_run = keep_latest(users, ["id", "run_id"], ["last_seen.time"], *values)
+
+    def walked(rows: DataFrame, longest: int) -> DataFrame:
+        per_run = keep_latest(rows, ["id", "run_id"], ["last_seen.time"], value)
+        return walk(OrderedGroups.of(per_run, ["id"], ["run_id"], longest)).rows
+
     runs = users.agg(F.approx_count_distinct("run_id")).first()[0]
-    return OrderedGroups.of(per_run, ["id"], ["run_id"], largest_group=runs)
+    if not needs_slices(runs):
+        return walked(users, runs)
+    lengths = users.select("id", "run_id").distinct().groupBy("id").count()
+    long_ids = materialize(lengths.where(needs_slices(F.col("count"))).select("id"), "long-ids")
+    if long_ids.isEmpty():
+        return walked(users, 0)
+    if fits_broadcast(long_ids):
+        long_ids = F.broadcast(long_ids)
+    short, long = (users.join(long_ids, "id", how) for how in ("left_anti", "left_semi"))
+    return walked(short, 0).unionByName(walked(long, runs))
 
 
 def profile_versions(users: DataFrame) -> DataFrame:
@@ -27,14 +46,16 @@ def profile_versions(users: DataFrame) -> DataFrame:
     """
     city_id = F.col("city.id").alias("city_id")
     tracked = F.struct("first_name", "last_name", city_id, "is_closed", "deactivated")
-    versions = (
-        _crawls(users, tracked.alias("tracked"))
-        .with_neighbour("before", F.col("tracked"), -1)
-        .where(~F.col("tracked").eqNullSafe(F.col("before")))
-        .with_position("version_no")
-        .with_neighbour("to_run_id", F.col("run_id"), 1)
-    )
-    return versions.rows.select(
+
+    def versions(crawls: OrderedGroups) -> OrderedGroups:
+        return (
+            crawls.with_neighbour("before", F.col("tracked"), -1)
+            .where(~F.col("tracked").eqNullSafe(F.col("before")))
+            .with_position("version_no")
+            .with_neighbour("to_run_id", F.col("run_id"), 1)
+        )
+
+    return _along_histories(users, tracked.alias("tracked"), versions).select(
         "id",
         F.col("version_no").cast("int").alias("version_no"),
         F.col("run_id").alias("from_run_id"),
@@ -43,12 +64,20 @@ def profile_versions(users: DataFrame) -> DataFrame:
     )
 
 
-def _count_steps(crawls: OrderedGroups, column: str) -> DataFrame:
-    """Per value ``before`` and ``after``: the ``steps`` between them, and their ``accounts``."""
+def _count_steps(users: DataFrame, value: Column) -> DataFrame:
+    """Per value ``before`` and ``after``: the ``steps`` between them, and their ``accounts``.
+
+    Runs in which the value is null are passed over.
+    """
+    after = F.col("after")
+
+    def steps(crawls: OrderedGroups) -> OrderedGroups:
+        return crawls.where(after.isNotNull()).with_neighbour("before", after, -1)
+
     return (
-        crawls.with_neighbour("before", F.col(column), -1)
-        .rows.where(F.col("before").isNotNull())
-        .groupBy("before", F.col(column).alias("after"), "id")
+        _along_histories(users, value.alias("after"), steps)
+        .where(F.col("before").isNotNull())
+        .groupBy("before", "after", "id")
         .count()
         .groupBy("before", "after")
         .agg(F.sum("count").alias("steps"), F.count(F.lit(1)).alias("accounts"))
@@ -57,7 +86,7 @@ def _count_steps(crawls: OrderedGroups, column: str) -> DataFrame:
 
 def type_steps(users: DataFrame, now: int) -> DataFrame:
     """How often, and for how many accounts, one type was followed by another in the next run."""
-    return _count_steps(_crawls(with_user_type(users, now), "user_type"), "user_type").select(
+    return _count_steps(with_user_type(users, now), F.col("user_type")).select(
         type_name(F.col("before")).alias("from_type"),
         type_name(F.col("after")).alias("to_type"),
         F.col("steps").alias("step_count"),
@@ -70,9 +99,8 @@ def moves_between_cities(users: DataFrame) -> DataFrame:
 
     These are the accounts that city reports count twice. Runs that saw no city are passed over.
     """
-    crawls = _crawls(users, F.col("city.id").alias("city_id")).where(F.col("city_id").isNotNull())
     return (
-        _count_steps(crawls, "city_id")
+        _count_steps(users, F.col("city.id"))
         .where(F.col("before") != F.col("after"))
         .toDF("from_city_id", "to_city_id", "moves", "accounts")
     )
