@@ -7,9 +7,12 @@ things that it lets through are closed here:
 * It takes missing fields as null. Required fields are checked after the parse.
 * It stops at the end of the first value. The body is parsed inside a frame, between two
   marks made from its own hash, and the marks line up only around exactly one value.
+
+As the JSON standard allows, the parser has limits: a body with a number of over 1,000 digits, or
+nested about 1,000 deep, counts as not JSON, even if that is inside an unknown field.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache, reduce
 from operator import and_
 
@@ -116,17 +119,32 @@ def judge_body(column: str) -> Column:
     return F.inline(F.transform(F.array(_parse(framed, items=ArrayType(item))), judge))
 
 
+def _text_paths(layout: DataType, path: str = "$") -> Iterator[str]:
+    if isinstance(layout, VariantType):
+        yield path
+    elif isinstance(layout, StructType):
+        for field in layout:
+            yield from _text_paths(field.dataType, f"{path}.{field.name}")
+
+
 def sound_elements(document: Column, path: str, layout: StructType, is_sound: Check) -> Column:
     """The array at a path of a JSON variant, each element judged alone and null if faulty."""
 
     def parse(element: Column) -> Column:
         return _parse(F.concat(F.lit('{"item":'), F.to_json(element), F.lit("}")), item=layout)
 
-    def keep(parsed: Column) -> Column:
-        return F.when(parsed.fault.isNull() & is_sound(parsed["item"]), parsed["item"])
+    def judge(element: Column) -> Column:
+        # ``to_json`` writes an overflowing number as the text "Infinity", so the original decides.
+        texts = (F.try_variant_get(element, text, "variant") for text in _text_paths(layout))
+        typed = [_is_text_or_null(text) for text in texts]
+
+        def keep(parsed: Column) -> Column:
+            sound = _all(parsed.fault.isNull(), is_sound(parsed["item"]), *typed)
+            return F.when(sound, parsed["item"])
+
+        return F.transform(F.array(parse(element)), keep)[0]
 
-    elements = F.try_variant_get(document, path, "array<variant>")
-    return F.transform(F.transform(elements, parse), keep)
+    return F.transform(F.try_variant_get(document, path, "array<variant>"), judge)
 
 
 @cache

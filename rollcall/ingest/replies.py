@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import bodies
 from rollcall.functions.bodies import BAD_SHAPE, VALID, clean_profile, judge_body
+from rollcall.functions.faults import body_faults
 from rollcall.sources.service import OK
 from rollcall.sources.storage import materialize, write_new
 
@@ -45,6 +46,12 @@ def is_rejected() -> Column:
     return F.col("verdict") != VALID
 
 
+def rejected_with_faults(judged: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, ``verdict`` and the unchanged ``body`` of the refused calls, and its ``faults``."""
+    rejected = judged.where(is_rejected())
+    return rejected.select(*keep, "verdict", "body", body_faults().alias("faults"))
+
+
 def _explode_users(
     rows: DataFrame, users: Column, photo_entries: Column, keep: tuple[str, ...], outer: bool
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.ingest.replies import flatten, judge_answers, salvage, validate
+from rollcall.ingest.replies import flatten, judge_answers, rejected_with_faults, salvage, validate
 from rollcall.schemas import RESPONSE
 from tests.support import INT_MAX, LONG_MAX, bag, body, call, frame
 
@@ -78,6 +78,23 @@ def fits(value, layout):
     return type(value) is layout
 
 
+def faults(value, layout, path):
+    if value is None:
+        yield path, "wrong_type" if path == "$" else "missing"
+    elif type(value) is not (layout if isinstance(layout, type) else type(layout)):
+        yield path, "wrong_type"
+    elif isinstance(layout, dict):
+        for key, inner in layout.items():
+            name = key.rstrip("?")
+            if name == key or value.get(name) is not None:
+                yield from faults(value.get(name), inner, f"{path}.{name}")
+    elif isinstance(layout, list):
+        for place, item in enumerate(value):
+            yield from faults(item, layout[0], f"{path}[{place}]")
+    elif not fits(value, layout):
+        yield path, "out_of_range"
+
+
 def brute_force_verdict(text):
     def refuse(constant):
         raise ValueError(constant)
@@ -178,6 +195,31 @@ def test_salvage_keeps_exactly_the_users_that_are_sound_alone(spark):
     assert sorted(bag(saved.select("response_id", "entry_no", "id", "photos"))) == sorted(expected)
 
 
+def test_an_overflowing_number_is_not_salvaged_as_a_text(spark):
+    users = '{"id": 1, "first_name": 1e400}, {"id": 2, "city": {"title": -1e400}}, {"id": 3}'
+    saved = salvage(judged(spark, [GOOD.replace('{"id": 1}', users)]))
+    assert saved.select("id").collect() == [(3,)]
+
+
+def test_every_fault_of_a_rejected_body_is_listed_with_its_place(spark):
+    documents = [*with_one_change(), None, 7, [], {}, {"response": {"users": [{}, {"id": "1"}]}}]
+    expected = {n: list(faults(document, LAYOUT, "$")) for n, document in enumerate(documents)}
+    expected[len(documents)] = [("$", "not_json")]
+    found = rejected_with_faults(judged(spark, [*map(json.dumps, documents), "{"]), "response_id")
+    assert dict(found.select("response_id", "faults").collect()) == {
+        number: listed for number, listed in expected.items() if listed
+    }
+
+
+def test_the_parser_has_limits_on_digits_and_depth(spark):
+    def with_extra(size):
+        values = "9" * size, "[" * size + "]" * size
+        return [body([1], extra=None).replace("null", value) for value in values]
+
+    found = verdicts(spark, with_extra(900) + with_extra(1100))
+    assert list(found.values()) == ["valid", "valid", "not_json", "not_json"]
+
+
 def test_profiles_are_cleaned(spark):
     users = [
         FULL["response"]["users"][0],
