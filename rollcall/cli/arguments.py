@@ -17,6 +17,7 @@ Options can also be kept in a file and passed as @FILE."""
 _URL_HELP = "the service's address, with {ids} where the ids go"
 _CREDENTIALS_HELP = "file with one Authorization value per slot and line"
 _DATA_HELP = "the folder of <table>.parquet"
+_REPORT_HELP = "a new folder for all rows of the printed tables"
 
 AddJob = Callable[..., ArgumentParser]
 
@@ -88,6 +89,7 @@ def _crawl_jobs(add: AddJob) -> None:
     job.add_argument("--data", required=True, help=_DATA_HELP)
     job.add_argument("--url", help=_URL_HELP)
     job.add_argument("--credentials", help=_CREDENTIALS_HELP)
+    job.add_argument("--report", help=f"{_REPORT_HELP}; with --url, by default below --output")
 
 
 def _gap_jobs(add: AddJob) -> None:
@@ -112,6 +114,7 @@ def _table_jobs(add: AddJob) -> None:
     job.add_argument("--source", required=True, help="the folder or glob in which files arrive")
     job.add_argument("--every", help="keep running, as in '1 minute'; default: catch up and stop")
     job.add_argument("--runs", help="the table of runs against which run-progress is shown")
+    job.add_argument("--report", help=_REPORT_HELP)
     _add_now(job)
 
 

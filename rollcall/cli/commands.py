@@ -3,7 +3,7 @@
 import time
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.catalog import named_queries
@@ -11,10 +11,11 @@ from rollcall.errors import RunRefused
 from rollcall.gaps.missing import missing_ids, write_missing_ids
 from rollcall.gaps.repair import refetch_from, repair_gaps, stored_ids
 from rollcall.ingest.batched import BatchedIngest
-from rollcall.ingest.cycle import crawl_and_count
+from rollcall.ingest.cycle import crawl_and_count, crawl_record
 from rollcall.ingest.fetch import Fetcher
 from rollcall.ingest.lists import ListIngest
 from rollcall.ingest.ranges import RangeIngest
+from rollcall.ingest.record import CrawlRecord
 from rollcall.plans.lists import bad_lines, refused_runs
 from rollcall.plans.settings import LIST, RANGE, require_runnable
 from rollcall.reports.standard import all_reports
@@ -32,7 +33,7 @@ from rollcall.streaming.job import StreamJob
 from rollcall.streaming.monitors import FailureSpells, FetchHealth, RunProgress
 from rollcall.streaming.profiles import Classification, CurrentProfiles, Landing
 
-# The most rows of a result that are printed when it is not written to a folder.
+# The most rows of a table that are printed. --output or --report saves all of them.
 _SHOWN_ROWS = 200
 
 STREAMS = {
@@ -45,11 +46,16 @@ STREAMS = {
 }
 
 
-def _run(spark: SparkSession, settings: Namespace, kind: str, slots: int = 1) -> DataFrame:
-    """The settings as a table of one run; a run with a problem is refused here."""
-    started_ms = time.time_ns() // 1_000_000
+def _run(
+    spark: SparkSession, settings: Namespace, kind: str, slots: int = 1, begun: Row | None = None
+) -> DataFrame:
+    """The settings as a table of one run; a run with a problem is refused here.
+
+    A run that was ``begun`` earlier keeps its start time, and its id unless one is given.
+    """
+    started_ms = begun.started_ms if begun else time.time_ns() // 1_000_000
     given = {name: value for name, value in vars(settings).items() if value is not None}
-    run = {"run_id": started_ms, **given, "slots": slots}
+    run = {"run_id": begun.run_id if begun else started_ms, **given, "slots": slots}
     run.update(kind=kind, state="pending", started_ms=started_ms)
     runs = spark.createDataFrame([[run.get(name) for name in CRAWL_RUN.names]], CRAWL_RUN)
     require_runnable(runs)
@@ -99,45 +105,72 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _report(table: DataFrame, folder: str | None, name: str) -> None:
+    """Print the head of a table, and save the whole of it if there is a folder for reports."""
+    table.show(_SHOWN_ROWS, truncate=False)
+    if folder:
+        write_new(table, f"{folder}/{name}")
+        print(f"all rows are in {folder}/{name}")
+    elif table.limit(_SHOWN_ROWS + 1).count() > _SHOWN_ROWS:
+        print("pass --report FOLDER to save all rows")
+
+
+def _show_losses(record: CrawlRecord) -> None:
+    """Print what a crawl has brought so far, and why not more."""
+    saved, rejected, given_up = record.totals().first()
+    print(f"{saved} profiles saved, {rejected} bodies rejected, {given_up} requests given up")
+    if rejected or given_up:
+        causes = record.failures.groupBy("cause", "status", "error_code")
+        counts = causes.agg(F.count("*").alias("requests"), F.max("error_text").alias("example"))
+        counts.orderBy(F.desc("requests")).show(_SHOWN_ROWS, truncate=80)
+    if rejected:
+        field = F.regexp_replace("path", r"\[\d+\]", "[]").alias("field")
+        faults = record.rejected.select(F.inline("faults")).groupBy(field, "fault").count()
+        faults.orderBy(F.desc("count")).show(_SHOWN_ROWS, truncate=False)
+
+
 def _fetch_batches(job: BatchedIngest, service: ProfileService, settings: Namespace) -> None:
     print(f"running the crawl that is planned in {settings.state}")
     complete = job.run(service, settings.batches_per_save, settings.stop_after)
-    print("the crawl is complete" if complete else "stopped; start again to go on")
+    print("the plan is complete" if complete else "stopped; start again to go on")
+    _show_losses(job)
 
 
 def ingest_range(spark: SparkSession, settings: Namespace) -> None:
-    """Crawl an id range. Started again with the same --state, it goes on where it stopped."""
+    """Crawl an id range. Started again with the same range and --state, it goes on."""
     service, slots = _service(spark, settings)
-    runs = _run(spark, settings, RANGE, slots)
     job = RangeIngest(spark, settings.output, settings.state)
-    if not job.is_planned:
-        job.plan(runs)
+    job.plan(_run(spark, settings, RANGE, slots, begun=job.runs.first()))
     _fetch_batches(job, service, settings)
 
 
 def ingest_list(spark: SparkSession, settings: Namespace) -> None:
     """Fetch the accounts that a text file lists, one id per line. It resumes like ingest-range."""
     service, slots = _service(spark, settings)
-    runs = _run(spark, settings, LIST, slots)
     job = ListIngest(spark, settings.output, settings.state)
-    if not job.is_planned:
-        lines = read_id_list(spark, settings.ids, runs.first().run_id)
-        if bad := bad_lines(lines).orderBy("line_no").first():
-            raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
-        job.plan(runs, lines)
+    runs = _run(spark, settings, LIST, slots, begun=job.runs.first())
+    lines = read_id_list(spark, settings.ids, runs.first().run_id)
+    if bad := bad_lines(lines).orderBy("line_no").first():
+        raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
+    job.plan(runs, lines)
     _fetch_batches(job, service, settings)
 
 
 def crawl(spark: SparkSession, settings: Namespace) -> None:
-    """Crawl all pending runs of the table crawl_runs; without --url, only show their workload."""
+    """Crawl the pending runs of the table crawl_runs; without --url, only show their workload."""
     tables, credentials = Tables(spark, settings.data), read_credentials(settings.credentials)
     service = HttpService(settings.url, credentials) if settings.url else None
+    report = settings.report
+    if service and not report:
+        report = f"{settings.output}/reports/{time.time_ns() // 1_000_000}"
     refused = refused_runs(tables.pending_runs, tables.id_lines)
     if count := refused.count():
         print(f"{count} runs cannot start and are passed over")
-        refused.orderBy("run_id").show(_SHOWN_ROWS, truncate=False)
+        _report(refused.orderBy("run_id"), report, "refused_runs")
     summary = crawl_and_count(tables.pending_runs, tables.id_lines, service, settings.output)
-    summary.orderBy("requests", ascending=False).show(_SHOWN_ROWS, truncate=False)
+    _report(summary.orderBy("requests", ascending=False), report, "workload")
+    if service:
+        _show_losses(crawl_record(spark, settings.output))
 
 
 def gap_list(spark: SparkSession, settings: Namespace) -> None:
@@ -194,7 +227,7 @@ def follow(spark: SparkSession, settings: Namespace) -> None:
     else:
         job.catch_up(settings.source)
     if (standing := _standing(job, settings)) is not None:
-        standing.show(_SHOWN_ROWS, truncate=False)
+        _report(standing, settings.report, "standing")
 
 
 def query(spark: SparkSession, settings: Namespace) -> None:

@@ -6,60 +6,54 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.ingest.fetch import REJECTED, Fetcher
+from rollcall.ingest.fetch import Fetcher, judge
+from rollcall.ingest.record import BATCH_KEY, ENDED_REQUEST, CrawlRecord
+from rollcall.ingest.replies import flatten, valid_users
 from rollcall.operators.ordering import running_total
 from rollcall.plans.settings import resolve_settings
-from rollcall.schemas import CRAWL_RUN, LONG, STORED_PROFILE, TEXT, record
+from rollcall.schemas import LONG, PROFILE_COLUMNS, STORED_PROFILE, TEXT, record
 from rollcall.sources.folders import (
     existing_folders,
     publish_run_folders,
-    read_folders,
     read_run_folders,
     refuse_taken_folders,
 )
 from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import Draft, Storage
+from rollcall.sources.storage import Draft
 
 log = logging.getLogger(__name__)
 
-BATCH_KEY = ["run_id", "batch_no"]
+_BATCH_ROW = StructType([*STORED_PROFILE, *record(out_folder=TEXT, request_no=LONG)])
 
-BATCH_ROW = StructType([*STORED_PROFILE, *record(out_folder=TEXT, request_no=LONG)])
 
-_FINISHED = record(
-    run_id=LONG,
-    batch_no=LONG,
-    out_folder=TEXT,
-    saved_rows=LONG,
-    rejected_bodies=LONG,
-    given_up=LONG,
-)
+def _parts_of_save(judged: DataFrame) -> DataFrame:
+    """A row per profile and a row per request, told apart by ``part``, so one job writes both."""
+    counted = judged.withColumn("saved_rows", F.array_size(valid_users()))
+    parts = """CASE WHEN entry_no > 0 THEN array('batches')
+                    WHEN entry_no = 0 THEN array('batches', 'requests')
+                    ELSE array('requests') END"""
+    entries = flatten(counted, *ENDED_REQUEST.names, outer=True)
+    profile = (f"IF(part = 'batches', {name}, NULL) AS {name}" for name in PROFILE_COLUMNS)
+    rows = entries.withColumn("part", F.explode(F.expr(parts)))
+    return rows.selectExpr("part", *ENDED_REQUEST.names, *profile)
 
 
-class BatchedIngest(ABC):
+class BatchedIngest(CrawlRecord, ABC):
     """The crawl of any number of runs, each into its own folder below ``output``.
 
-    Everything needed to go on after a stop is in the folder ``state``::
-
-        plan/                     the settings of the runs, and whatever else says what to fetch
-        saves/<save>/batches/     the profiles of some batches
-        saves/<save>/rejected/    their refused bodies, with the verdicts
-        saves/<save>/finished/    one row for each of them, empty ones too
-        compacting/, complete/    empty marks of the last two stages
-
-    A save gets its name in one rename after all its parts are written, so a batch that was
-    half written when the job stopped does not count, and is fetched again.
+    Everything needed to go on after a stop is in the folder ``state``. A save gets its name in
+    one rename after all its parts are written, so a batch that was half written when the job
+    stopped does not count, and is fetched again. A profile is written twice: to its batch, and to
+    the folder of its run.
     """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
-        self._spark = spark
-        self._storage = Storage(spark)
+        super().__init__(spark, state)
         self._output = output
-        self._state = state
 
     @property
     def is_planned(self) -> bool:
@@ -74,13 +68,16 @@ class BatchedIngest(ABC):
     ) -> bool:
         """Fetch the unfinished batches and compact each run; True once all is done.
 
-        ``batches_per_save`` bounds the work that a stop or a lost executor can cost; by default
-        all batches are saved by one job. ``stop_after`` ends this start after that many batches.
-        When the output is complete, the batches that this start saved are deleted.
+        ``batches_per_save`` bounds the work that a stop or a lost executor can cost. By default
+        each batch of a paced service is saved at once, and all batches of any other by one job.
+        ``stop_after`` ends this start after that many batches. When the output is complete, the
+        batches that this start saved are deleted.
         """
         if self._has("complete"):
             return True
-        fetcher = Fetcher.for_runs(service, resolve_settings(self._runs))
+        if batches_per_save is None and service.waits:
+            batches_per_save = 1
+        fetcher = Fetcher.for_runs(service, resolve_settings(self.runs))
         portions = self._portions(batches_per_save, stop_after)
         saves = [self._save(batches, fetcher) for batches in portions]
         if stop_after is not None and not self._unfinished.isEmpty():
@@ -99,12 +96,7 @@ class BatchedIngest(ABC):
     @property
     def batches(self) -> DataFrame:
         """Every planned batch; its totals are null until it is finished."""
-        return self._batches.join(self._finished.drop("out_folder"), BATCH_KEY, "left")
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The bodies that were refused, with the reason."""
-        return self._saved("rejected", REJECTED)
+        return self._batches.join(self.totals(*BATCH_KEY), BATCH_KEY, "left")
 
     @abstractmethod
     def _planned_batches(self) -> DataFrame:
@@ -114,45 +106,28 @@ class BatchedIngest(ABC):
     def _requests_of(self, batches: DataFrame) -> DataFrame:
         """The requests of some of the planned batches."""
 
-    @abstractmethod
-    def _write_batches(self, profiles: DataFrame, path: str) -> None:
-        """Write the columns of ``BATCH_ROW`` anywhere below a new folder."""
+    def _writer(self, parts: DataFrame) -> DataFrameWriter:
+        """Lays out the rows of a save, anywhere below one folder per ``part``."""
+        return parts.write.partitionBy("part")
 
     @contextmanager
     def _new_plan(self, taken_on: DataFrame) -> Iterator[str]:
         """A folder that becomes the plan when the block ends; refuses taken output folders."""
-        self._storage.refuse_existing(f"{self._state}/plan")
         refuse_taken_folders(taken_on, self._output)
         draft = Draft(self._spark, self._state)
         yield draft.path
         draft.publish("plan")
 
-    def _planned(self, part: str, schema: StructType) -> DataFrame:
-        return read_folders(self._spark, [f"{self._state}/plan/{part}"], schema)
-
-    def _saved(self, part: str, schema: StructType) -> DataFrame:
-        saves = f"{self._state}/saves"
-        paths = (f"{saves}/{name}/{part}" for name in self._storage.names_in(saves))
-        return read_folders(self._spark, list(filter(self._storage.exists, paths)), schema)
-
     def _has(self, name: str) -> bool:
         return self._storage.exists(f"{self._state}/{name}")
 
-    @cached_property
-    def _runs(self) -> DataFrame:
-        return self._planned("runs", CRAWL_RUN)
-
     @cached_property
     def _batches(self) -> DataFrame:
         return self._planned_batches()
 
-    @property
-    def _finished(self) -> DataFrame:
-        return self._saved("finished", _FINISHED)
-
     @property
     def _unfinished(self) -> DataFrame:
-        return self._batches.join(self._finished, BATCH_KEY, "left_anti")
+        return self._batches.join(self.totals(*BATCH_KEY), BATCH_KEY, "left_anti")
 
     def _portions(self, size: int | None, stop_after: int | None) -> Iterator[DataFrame]:
         """The unfinished batches in order, as many at a time as go into one save."""
@@ -170,20 +145,19 @@ class BatchedIngest(ABC):
 
     def _save(self, batches: DataFrame, fetcher: Fetcher) -> Draft:
         save = Draft(self._spark, f"{self._state}/saves")
-        harvest = fetcher.harvest(self._requests_of(batches), f"{save.path}/harvest")
-        self._write_batches(harvest.profiles, f"{save.path}/batches")
-        harvest.rejected.hint("rebalance").write.parquet(f"{save.path}/rejected")
-        harvest.totals(*BATCH_KEY, "out_folder").write.parquet(f"{save.path}/finished")
-        save.discard("harvest")
+        parts = _parts_of_save(judge(fetcher.fetch(self._requests_of(batches))))
+        self._writer(parts).parquet(save.path, mode="append")
+        for name in self._storage.names_in(save.path):
+            self._storage.rename(f"{save.path}/{name}", f"{save.path}/{name.removeprefix('part=')}")
         save.publish(save.name)
         log.info("saved finished batches in %s", save.path)
         return save
 
     def _compact(self) -> None:
         """Gather each run's batches into its folder; a run without any gets an empty one."""
-        every_run = resolve_settings(self._runs).select("out_folder", F.lit(0).alias("saved_rows"))
-        expected = every_run.unionByName(self._finished.select(*every_run.columns))
-        profiles = self._saved("batches", BATCH_ROW)
+        every_run = resolve_settings(self.runs).select("out_folder", F.lit(0).alias("saved_rows"))
+        expected = every_run.unionByName(self.requests.select(*every_run.columns))
+        profiles = self._saved("batches", _BATCH_ROW)
         if self._has("compacting"):
             # The names were free when an earlier start began this stage, so they are its work.
             published = existing_folders(self._spark, self._output)

@@ -1,52 +1,53 @@
 """Jobs that take on all pending runs at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.gaps.missing import write_missing_ids
-from rollcall.ingest.lists import ingest_lists
-from rollcall.ingest.ranges import ingest_ranges
-from rollcall.ingest.retry import CALLS_PER_SECOND
-from rollcall.plans.requests import plan_runs
+from rollcall.ingest.forecast import workload
+from rollcall.ingest.lists import ListIngest, list_work
+from rollcall.ingest.ranges import RangeIngest, range_work
+from rollcall.ingest.record import CrawlRecord
+from rollcall.plans.settings import LIST, RANGE
 from rollcall.reports.standard import accounts_by_type
 from rollcall.session import task_count
 from rollcall.sources.service import ProfileService
+from rollcall.sources.storage import Storage
 from rollcall.store.aggregate import ID_BOUND, write_aggregate
 from rollcall.store.classify import classify, write_classified
 
-# With the default batch size, four credentials fetch this many batches in about an hour.
-_PACED_BATCHES_PER_SAVE = 10
-
 
 def crawl(runs: DataFrame, id_lines: DataFrame, service: ProfileService, output: str) -> DataFrame:
     """Fetch range runs into ``output``/ranges and list runs into ``output``/lists.
 
-    Returns their profiles. A crawl that was stopped goes on when it is started again.
+    Returns all profiles that are then there. Started again, it finishes what was stopped, and
+    takes on the runs that are new as a further stint with a state folder of its own. It refuses,
+    before any call, if a run that it knows now has other bounds or another list.
     """
-    per_save = _PACED_BATCHES_PER_SAVE if service.waits else None
-    ranges = ingest_ranges(runs, service, f"{output}/ranges", f"{output}/range_state", per_save)
-    lists = ingest_lists(
-        runs, id_lines, service, f"{output}/lists", f"{output}/list_state", per_save
-    )
-    return ranges.profiles.unionByName(lists.profiles)
+    spark = runs.sparkSession
 
+    def stints(job_class: type, kind: str, asked: DataFrame, *inputs: DataFrame) -> list:
+        folder, states = f"{output}/{kind}s", f"{output}/{kind}_state"
+        count = len(Storage(spark).matching(f"{states}/*/plan"))
+        *earlier, new = (job_class(spark, folder, f"{states}/{n}") for n in range(count + 1))
+        known = CrawlRecord(spark, f"{states}/*")
+        if earlier:
+            known.require_planned(asked.join(known.runs, "run_id", "left_semi"))
+            if asked.join(known.runs, "run_id", "left_anti").isEmpty():
+                return earlier
+        new.plan(runs.join(known.runs, "run_id", "left_anti"), *inputs)
+        return [*earlier, new]
 
-def workload(runs: DataFrame, id_lines: DataFrame) -> DataFrame:
-    """What each run that can start will ask of the service.
+    ranges = stints(RangeIngest, RANGE, range_work(runs))
+    lists = stints(ListIngest, LIST, list_work(runs, id_lines), id_lines)
+    for job in (*ranges, *lists):
+        job.run(service)
+    return ranges[0].profiles.unionByName(lists[0].profiles)
 
-    ``least_s`` is the time that the rate limit alone imposes on the run's busiest slot.
-    """
-    per_slot = (
-        plan_runs(runs, id_lines)
-        .groupBy("run_id", "out_folder", "slot")
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum(F.size("ids")).alias("ids"))
-    )
-    return per_slot.groupBy("run_id", "out_folder").agg(
-        F.count("slot").alias("busy_slots"),
-        F.sum("requests").alias("requests"),
-        F.sum("ids").alias("asked_ids"),
-        F.ceil(F.max("requests") / CALLS_PER_SECOND).alias("least_s"),
-    )
+
+def crawl_record(spark: SparkSession, output: str) -> CrawlRecord:
+    """The totals, failures and rejected bodies of every ``crawl`` into this folder."""
+    return CrawlRecord(spark, f"{output}/*_state/*")
 
 
 def crawl_and_count(
@@ -59,8 +60,8 @@ def crawl_and_count(
     planned = workload(runs, id_lines)
     if service is None:
         return planned.withColumn("saved_rows", F.lit(None).cast("long"))
-    profiles = crawl(runs, id_lines, service, output)
-    saved = profiles.groupBy("run_id").agg(F.count(F.lit(1)).alias("saved_rows"))
+    crawl(runs, id_lines, service, output)
+    saved = crawl_record(runs.sparkSession, output).totals("run_id").select("run_id", "saved_rows")
     return planned.join(saved, "run_id", "left").fillna({"saved_rows": 0})
 
 

@@ -1,23 +1,27 @@
 """The fetch stage: the only place where the service is called."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollcall.errors import RunRefused
-from rollcall.ingest.replies import flatten, is_rejected, with_verdict
-from rollcall.ingest.retry import ANSWERED, Slot
+from rollcall.functions.bodies import VALID
+from rollcall.ingest.replies import with_verdict
+from rollcall.ingest.retry import ANSWERED, EXHAUSTED, UNANSWERED, Slot
 from rollcall.schemas import INT, LONG, TEXT, record
-from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import write_new
+from rollcall.sources.recorded import RecordedService
+from rollcall.sources.service import OK, ProfileService
 
-OUTCOME = record(outcome=TEXT, tries=INT, waited_s=LONG, response_id=LONG, body=TEXT)
+log = logging.getLogger(__name__)
+
+OUTCOME = record(outcome=TEXT, tries=INT, waited_s=LONG, status=INT, body=TEXT, response_id=LONG)
 REJECTED = record(run_id=LONG, request_no=LONG, response_id=LONG, verdict=TEXT, body=TEXT)
 
 # How many bodies a task holds before it hands them on.
@@ -65,45 +69,52 @@ class Fetcher:
         """
         prepared = self.service.before_fetch(requests, self.max_retries + 1)
         if self.service.waits:
-            if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
-                raise RunRefused("speculative tasks would break the rate limit: turn them off")
+            self._check_cluster(requests.sparkSession)
             prepared = prepared.repartitionById(self.slots, "slot")
             prepared = prepared.sortWithinPartitions("run_id", "request_no")
         task = partial(_fetch_partition, self.service, requests.columns)
         outcomes = prepared.mapInArrow(task, StructType([*requests.schema, *OUTCOME]))
         return self.service.after_fetch(outcomes)
 
-    def fetch_and_judge(self, requests: DataFrame) -> DataFrame:
-        """``fetch``, with the ``verdict`` and parsed ``reply`` of the answered requests."""
-        return with_verdict(self.fetch(requests), F.col("outcome") == ANSWERED)
-
-    def harvest(self, requests: DataFrame, path: str) -> "Harvest":
-        """Fetch and decode once, into the new folder ``path``."""
-        judged = self.fetch_and_judge(requests)
-        judged = judged.withColumn("body", F.when(is_rejected(), F.col("body")))
-        keep = [name for name in judged.columns if name not in ("ids", "reply")]
-        return Harvest(write_new(flatten(judged, *keep, outer=True), path))
-
-
-@dataclass(frozen=True)
-class Harvest:
-    """A saved fetch: a row per profile, and one for each request that gave none."""
-
-    rows: DataFrame
-
-    @property
-    def profiles(self) -> DataFrame:
-        return self.rows.where(F.col("entry_no").isNotNull())
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The refused bodies, unchanged, with their verdict as the reason."""
-        return self.rows.where(is_rejected()).select(*REJECTED.names)
-
-    def totals(self, *keys: str) -> DataFrame:
-        """Per group of requests: profiles saved, bodies rejected and requests given up."""
-        return self.rows.groupBy(*keys).agg(
-            F.count("entry_no").alias("saved_rows"),
-            F.count_if(is_rejected()).alias("rejected_bodies"),
-            F.count_if(F.col("outcome") != ANSWERED).alias("given_up"),
-        )
+    def _check_cluster(self, spark: SparkSession) -> None:
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise RunRefused("speculative tasks would break the rate limit: turn them off")
+        if self.slots > (cores := spark.sparkContext.defaultParallelism):
+            rounds = -(-self.slots // cores)
+            log.warning("%d slots on %d cores take %d times as long", self.slots, cores, rounds)
+
+
+def replay(responses: DataFrame, requests: DataFrame, max_retries: int) -> DataFrame:
+    """What a fetch from these recordings would give, worked out in columns and without calls.
+
+    It also tells the ``credential`` of the last try. No request allows more than ``max_retries``.
+    """
+    service, tries = RecordedService(responses), F.col("recorded_tries")
+    outcome = (
+        F.when(F.col("last_call.status") == OK, ANSWERED)
+        .when(tries > F.col("max_retries"), EXHAUSTED)
+        .otherwise(UNANSWERED)
+    )
+    # Waits double as long as they stay within ``max_retries`` back-offs, and then keep to that.
+    waits, limit = F.greatest(tries - 1, F.lit(0)), F.col("max_retries")
+    doubling = F.least(waits, F.length(F.bin(limit)))
+    back_offs = F.pow(2, doubling).cast("long") - 1 + (waits - doubling) * limit
+    outcomes = service.before_fetch(requests, max_retries + 1).select(
+        *requests.columns,
+        outcome.alias("outcome"),
+        tries.cast("int").alias("tries"),
+        (back_offs * F.col("backoff_s")).alias("waited_s"),
+        "last_call.*",
+    )
+    return service.after_fetch(outcomes)
+
+
+def judge(outcomes: DataFrame) -> DataFrame:
+    """Add the ``verdict`` and parsed ``reply`` of the answered requests.
+
+    ``body`` is kept only where it tells what went wrong: for rejected and given-up requests.
+    """
+    saved = outcomes.withColumn("last_body", F.col("body"))
+    judged = with_verdict(saved, F.col("outcome") == ANSWERED)
+    telling = F.when(~F.col("verdict").eqNullSafe(VALID), F.col("last_body"))
+    return judged.withColumn("body", telling).drop("last_body")

@@ -1,44 +1,61 @@
 """Fetching the accounts that id lists name."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollcall.ingest.batched import BATCH_KEY, BATCH_ROW, BatchedIngest
-from rollcall.plans.lists import bad_lines
+from rollcall.ingest.batched import BatchedIngest
+from rollcall.ingest.record import BATCH_KEY, PLANNED_RUN
+from rollcall.plans.lists import bad_lines, with_ids
 from rollcall.plans.requests import RUN_REQUEST, plan_lists
 from rollcall.plans.settings import LIST, runnable
-from rollcall.schemas import CRAWL_RUN, ID_LINE
+from rollcall.schemas import ID_LINE
 from rollcall.sources.service import ProfileService
 from rollcall.sources.storage import materialize, write_new
 
 
+def list_work(runs: DataFrame, id_lines: DataFrame) -> DataFrame:
+    """The runnable list runs whose list has no bad line, as ``PLANNED_RUN``."""
+    lists = with_ids(id_lines).groupBy("run_id")
+    checked = lists.agg(
+        F.bool_or(F.isnull("id")).alias("refused"),
+        F.bit_xor(F.xxhash64("line_no", "id")).alias("list_checksum"),
+    )
+    asked = runnable(runs, LIST).join(checked, "run_id", "left")
+    return asked.where("refused IS NOT TRUE").select(*PLANNED_RUN.names)
+
+
 class ListIngest(BatchedIngest):
     """The crawl of list runs.
 
-    The plan holds their requests, so a list may be changed or removed while it is fetched.
+    The plan holds their requests, so a list may be removed while it is fetched.
     """
 
     def plan(self, runs: DataFrame, id_lines: DataFrame) -> None:
         """Take on the runnable list runs; refuses if one of their folders exists.
 
-        A run whose list has a bad line is left out, and the others go on.
+        A run whose list has a bad line is left out, and the others go on. Where ``state`` has a
+        plan already, it stays, and must hold these runs with these lists.
         """
+        if self.is_planned:
+            self.require_planned(list_work(runs, id_lines))
+            return
         taken_on = runnable(runs, LIST)
         with self._new_plan(taken_on) as plan:
             lines = materialize(id_lines.join(taken_on, "run_id", "left_semi"), "listed-ids")
-            refused = write_new(bad_lines(lines), f"{plan}/bad_lines").select("run_id").distinct()
-            accepted = taken_on.join(refused, "run_id", "left_anti").select(*CRAWL_RUN.names)
-            plan_lists(write_new(accepted, f"{plan}/runs"), lines).write.parquet(f"{plan}/requests")
+            bad_lines(lines).write.parquet(f"{plan}/bad_lines")
+            accepted = write_new(list_work(runs, lines), f"{plan}/runs")
+            plan_lists(accepted, lines).write.parquet(f"{plan}/requests")
 
     @property
     def bad_lines(self) -> DataFrame:
         """The lines for which a list was refused."""
-        return self._planned("bad_lines", ID_LINE)
+        return self._read("plan/bad_lines", ID_LINE)
 
     def _planned_batches(self) -> DataFrame:
-        return self._planned("requests", RUN_REQUEST).select(*BATCH_KEY).distinct()
+        return self._read("plan/requests", RUN_REQUEST).select(*BATCH_KEY).distinct()
 
     def _requests_of(self, batches: DataFrame) -> DataFrame:
-        return self._planned("requests", RUN_REQUEST).join(batches, BATCH_KEY, "left_semi")
+        return self._read("plan/requests", RUN_REQUEST).join(batches, BATCH_KEY, "left_semi")
 
     def _write_batches(self, profiles: DataFrame, path: str) -> None:
         profiles.select(*BATCH_ROW.names).write.parquet(path)
@@ -54,10 +71,9 @@ def ingest_lists(
 ) -> ListIngest:
     """Fetch the lists of the runnable list runs to the end, and return the finished job.
 
-    If ``state`` holds a crawl that was stopped, that one is finished instead.
+    If ``state`` holds a stopped crawl of these lists, it goes on. One of other lists is refused.
     """
     job = ListIngest(runs.sparkSession, output, state)
-    if not job.is_planned:
-        job.plan(runs, id_lines)
+    job.plan(runs, id_lines)
     job.run(service, batches_per_save)
     return job

@@ -1,14 +1,15 @@
-"""What a fetch failed to bring. ``judged`` is a result of ``Fetcher.fetch_and_judge``."""
+"""What a fetch failed to bring. ``judged`` is a result of ``fetch.judge``."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.ingest.fetch import Fetcher
+from rollcall.functions.bodies import BAD_SHAPE
+from rollcall.ingest.fetch import replay
 from rollcall.ingest.replies import is_rejected, valid_users
 from rollcall.ingest.retry import ANSWERED
+from rollcall.sources.service import OK
 
 RETRY_LIMITS = (0, 1, 2, 3, 5, 10, 20)
 
@@ -31,6 +32,33 @@ def lost_ids(judged: DataFrame) -> DataFrame:
     return judged.select("run_id", "request_no", lost.alias("id"), reason.alias("reason"))
 
 
+def failed_requests(judged: DataFrame, *keep: str) -> DataFrame:
+    """The ``cause`` of each failed request, with ``keep`` and what its last try brought.
+
+    It was 'not_sent', had 'no_connection' or an 'http_error', or was answered with an error
+    object: a 'service_error', whose ``error_code`` is given if it is a 32-bit integer.
+    """
+    document = F.when(F.col("verdict") == BAD_SHAPE, F.try_parse_json("body"))
+    error, status = F.col("error"), F.col("status")
+    code = F.try_variant_get(error, "$.error_code", "variant")
+    cause = (
+        F.when(F.col("tries") == 0, "not_sent")
+        .when(status.isNull(), "no_connection")
+        .when(status != OK, "http_error")
+        .when(F.schema_of_variant(error).startswith("OBJECT"), "service_error")
+    )
+    failures = judged.withColumn("error", F.try_variant_get(document, "$.error", "variant")).select(
+        "run_id",
+        "request_no",
+        cause.alias("cause"),
+        *keep,
+        status,
+        F.when(F.schema_of_variant(code) == "BIGINT", code.try_cast("int")).alias("error_code"),
+        F.col("body").alias("error_text"),
+    )
+    return failures.where(F.col("cause").isNotNull())
+
+
 def run_yields(judged: DataFrame) -> DataFrame:
     """What each run spent in calls and back-off, and the share of its ids that came back.
 
@@ -49,14 +77,14 @@ def run_yields(judged: DataFrame) -> DataFrame:
 
 
 def retry_sweep(
-    fetcher: Fetcher, requests: DataFrame, limits: Sequence[int] = RETRY_LIMITS
+    responses: DataFrame, requests: DataFrame, limits: Sequence[int] = RETRY_LIMITS
 ) -> DataFrame:
     """The requests that each retry limit would get ``answered``, and the ``calls`` it would cost.
 
-    A lower limit only cuts the same tries short, so one fetch under the highest tells them all.
+    A lower limit only cuts the same tries short, so one replay under the highest tells them all.
     """
-    patient = replace(fetcher, max_retries=max(limits))
-    outcomes = patient.fetch(requests.withColumn("max_retries", F.lit(max(limits))))
+    patient = requests.withColumn("max_retries", F.lit(max(limits)))
+    outcomes = replay(responses, patient, max(limits))
     tries, answered = F.col("tries"), F.col("outcome") == ANSWERED
     rows = (
         F.struct(

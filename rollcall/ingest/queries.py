@@ -3,50 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.ingest.batched import BATCH_KEY
+from rollcall.errors import RunRefused
 from rollcall.ingest.cycle import crawl_and_compare, crawl_and_count
-from rollcall.ingest.fetch import Fetcher
-from rollcall.ingest.losses import lost_ids, retry_sweep, run_yields
+from rollcall.ingest.fetch import Fetcher, judge, replay
+from rollcall.ingest.forecast import forecast
+from rollcall.ingest.losses import failed_requests, lost_ids, retry_sweep, run_yields
 from rollcall.ingest.ranges import RangeIngest, ingest_ranges
-from rollcall.ingest.replies import flatten, judge_answers, salvage, validate
+from rollcall.ingest.record import BATCH_KEY
+from rollcall.ingest.replies import flatten, judge_answers, rejected_with_faults, salvage, validate
+from rollcall.ingest.retry import ANSWERED
 from rollcall.plans.requests import plan_runs
 from rollcall.plans.settings import resolve_settings
 from rollcall.schemas import PROFILE_COLUMNS
 from rollcall.sources.recorded import RecordedService
-from rollcall.sources.service import configured_service
-from rollcall.sources.storage import work_folder
+from rollcall.sources.service import OUTPUT_SETTING, configured_service
+from rollcall.sources.storage import work_folder, write_new
 from rollcall.sources.tables import CRAWL_END, Tables
 
 
-def _pending_requests(tables: Tables) -> tuple[Fetcher, DataFrame]:
-    runs = tables.pending_runs
-    sound = resolve_settings(runs).where(F.col("problem").isNull())
-    fetcher = Fetcher.for_runs(RecordedService(tables.responses), sound)
-    return fetcher, plan_runs(runs, tables.id_lines)
+def _sound_runs(tables: Tables) -> DataFrame:
+    return resolve_settings(tables.pending_runs).where(F.col("problem").isNull())
+
+
+def _pending_requests(tables: Tables) -> DataFrame:
+    return plan_runs(tables.pending_runs, tables.id_lines)
+
+
+def _replayed(tables: Tables) -> DataFrame:
+    max_retries = _sound_runs(tables).agg(F.max("max_retries")).first()[0] or 0
+    return judge(replay(tables.responses, _pending_requests(tables), max_retries))
 
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each request of the pending runs ends, after how many tries and how long a wait."""
-    fetcher, requests = _pending_requests(Tables(spark, data_dir))
-    outcomes = fetcher.fetch(requests)
-    return outcomes.select("run_id", "request_no", "outcome", "tries", "response_id", "waited_s")
+    tables = Tables(spark, data_dir)
+    fetcher = Fetcher.for_runs(RecordedService(tables.responses), _sound_runs(tables))
+    answer = F.when(F.col("outcome") == ANSWERED, F.col("response_id")).alias("response_id")
+    outcomes = fetcher.fetch(_pending_requests(tables))
+    return outcomes.select("run_id", "request_no", "outcome", "tries", answer, "waited_s")
 
 
 def explain_lost_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each id that a pending request asked for did not come back."""
-    fetcher, requests = _pending_requests(Tables(spark, data_dir))
-    return lost_ids(fetcher.fetch_and_judge(requests))
+    return lost_ids(_replayed(Tables(spark, data_dir)))
+
+
+def explain_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last status and error text of every pending request that failed."""
+    return failed_requests(_replayed(Tables(spark, data_dir)), "response_id", "credential")
 
 
 def run_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pending run cost in calls and waits, and how many of its ids came back."""
-    fetcher, requests = _pending_requests(Tables(spark, data_dir))
-    return run_yields(fetcher.fetch_and_judge(requests))
+    return run_yields(_replayed(Tables(spark, data_dir)))
 
 
 def retry_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the answers and the calls of the pending runs depend on the retry limit."""
-    return retry_sweep(*_pending_requests(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return retry_sweep(tables.responses, _pending_requests(tables))
+
+
+def forecast_crawl_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each pending run will take with four workers, and whether it could use more."""
+    tables = Tables(spark, data_dir)
+    return forecast(tables.pending_runs, tables.id_lines)
+
+
+def explain_rejected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check that a rejected body fails, and where; the bodies are set aside with them."""
+    rejected = rejected_with_faults(judge_answers(Tables(spark, data_dir).responses), "response_id")
+    quarantine = write_new(rejected, work_folder(spark, "quarantine"))
+    return quarantine.select("response_id", F.inline("faults"))
 
 
 def validate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +134,11 @@ def crawl_to_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the pending runs from the live service, and show each run's workload and saved rows.
 
-    Where the session names no service it is a dry run, which shows the workload alone.
+    The session must name a lasting output folder beside the service; started again, the crawl
+    goes on there. Where it names no service it is a dry run, which shows the workload alone.
     """
-    tables, output = Tables(spark, data_dir), work_folder(spark, "live-crawl")
-    return crawl_and_count(tables.pending_runs, tables.id_lines, configured_service(spark), output)
+    tables, service = Tables(spark, data_dir), configured_service(spark)
+    output = spark.conf.get(OUTPUT_SETTING, "")
+    if service and not output:
+        raise RunRefused(f"set {OUTPUT_SETTING} to the folder in which the crawl is kept")
+    return crawl_and_count(tables.pending_runs, tables.id_lines, service, output)

@@ -1,10 +1,11 @@
 """Fetching all accounts of id ranges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall.functions.integers import div
-from rollcall.ingest.batched import BATCH_KEY, BATCH_ROW, BatchedIngest
+from rollcall.ingest.batched import BatchedIngest
+from rollcall.ingest.record import BATCH_KEY
 from rollcall.plans.requests import batch_requests, plan_batches
 from rollcall.plans.settings import RANGE, runnable
 from rollcall.schemas import CRAWL_RUN
@@ -15,29 +16,36 @@ from rollcall.sources.service import ProfileService
 _REQUESTS_PER_FILE = 1 << 13
 
 
+def range_work(runs: DataFrame) -> DataFrame:
+    """The runnable range runs, as ``PLANNED_RUN``."""
+    return runnable(runs, RANGE).selectExpr(*CRAWL_RUN.names, "bigint(NULL) AS list_checksum")
+
+
 class RangeIngest(BatchedIngest):
     """The crawl of range runs. Each batch is saved in a folder ``batch=<run>_<number>``."""
 
     def plan(self, runs: DataFrame) -> None:
-        """Take on the runnable range runs; refuses if one of their folders exists."""
-        taken_on = runnable(runs, RANGE)
-        with self._new_plan(taken_on) as plan:
-            taken_on.select(*CRAWL_RUN.names).write.parquet(f"{plan}/runs")
+        """Take on the runnable range runs; refuses if one of their folders exists.
+
+        Where ``state`` has a plan already, it stays, and must hold these runs with these bounds.
+        """
+        if self.is_planned:
+            self.require_planned(range_work(runs))
+            return
+        with self._new_plan(runnable(runs, RANGE)) as plan:
+            range_work(runs).write.parquet(f"{plan}/runs")
 
     def _planned_batches(self) -> DataFrame:
-        return plan_batches(self._runs)
+        return plan_batches(self.runs)
 
     def _requests_of(self, batches: DataFrame) -> DataFrame:
         return batch_requests(batches)
 
-    def _write_batches(self, profiles: DataFrame, path: str) -> None:
+    def _writer(self, parts: DataFrame) -> DataFrameWriter:
         file_no = div(F.col("request_no"), _REQUESTS_PER_FILE)
-        (
-            profiles.repartition(task_count(self._spark), *BATCH_KEY, file_no)
-            .select(*BATCH_ROW.names, F.concat_ws("_", *BATCH_KEY).alias("batch"))
-            .write.partitionBy("batch")
-            .parquet(path)
-        )
+        batch = F.when(F.col("part") == "batches", F.concat_ws("_", *BATCH_KEY)).otherwise("all")
+        dealt = parts.repartition(task_count(self._spark), *BATCH_KEY, file_no)
+        return dealt.withColumn("batch", batch).write.partitionBy("part", "batch")
 
 
 def ingest_ranges(
@@ -49,10 +57,9 @@ def ingest_ranges(
 ) -> RangeIngest:
     """Crawl the runnable range runs to the end, and return the finished job.
 
-    If ``state`` holds a crawl that was stopped, that one is finished instead.
+    If ``state`` holds a stopped crawl of these runs, it goes on. One of other runs is refused.
     """
     job = RangeIngest(runs.sparkSession, output, state)
-    if not job.is_planned:
-        job.plan(runs)
+    job.plan(runs)
     job.run(service, batches_per_save)
     return job

@@ -6,7 +6,7 @@ from collections import deque
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from rollcall.sources.service import OK, ProfileService
+from rollcall.sources.service import OK, ProfileService, Reply
 
 ANSWERED, EXHAUSTED, UNANSWERED = "answered", "exhausted", "unanswered"
 
@@ -18,13 +18,17 @@ BACKOFF_SPREAD = 0.2
 
 
 class Outcome(NamedTuple):
-    """How a request ended. ``waited_s`` is its back-off without the random spread."""
+    """How a request ended, and the ``Reply`` to its last try.
+
+    ``waited_s`` is its back-off without the random spread.
+    """
 
     outcome: str
     tries: int
     waited_s: int
-    response_id: int | None = None
-    body: str | None = None
+    status: int | None
+    body: str | None
+    response_id: int | None
 
 
 class Slot:
@@ -44,18 +48,18 @@ class Slot:
         """Call until the status is 200, the retries are used up or the source has no more."""
         retries = request["max_retries"]
         waited = pause = 0
-        factor = 1
+        factor, last = 1, Reply(None)
         for attempt in range(retries + 1):
             self._wait(pause)
             reply = self._service.call(self._credential, request, attempt)
             if reply is None:
-                return Outcome(UNANSWERED, attempt, waited)
-            waited += pause
+                return Outcome(UNANSWERED, attempt, waited, *last)
+            waited, last = waited + pause, reply
             if reply.status == OK:
-                return Outcome(ANSWERED, attempt + 1, waited, reply.response_id, reply.body)
+                return Outcome(ANSWERED, attempt + 1, waited, *last)
             pause = request["backoff_s"] * factor
             factor = min(2 * factor, retries)
-        return Outcome(EXHAUSTED, retries + 1, waited)
+        return Outcome(EXHAUSTED, retries + 1, waited, *last)
 
     def _wait(self, backoff_s: int) -> None:
         if not self._service.waits:

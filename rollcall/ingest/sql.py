@@ -1,6 +1,6 @@
 """Fetching and decoding in DuckDB SQL."""
 
-from rollcall.plans.sql import EVERY_PLAN, RANGE_PLAN, SETTINGS
+from rollcall.plans.sql import EVERY_PLAN, LIST_PLAN, RANGE_PLAN, SETTINGS
 from rollcall.sql import PROFILE_COLUMNS, typed
 
 
@@ -151,6 +151,34 @@ FROM (SELECT DISTINCT run_id, request_no, outcome, response_id, unnest(ids) AS i
 LEFT JOIN {JUDGED} judged USING (response_id)
 ANTI JOIN {FLATTENED} got ON got.response_id = asked.response_id AND got.id = asked.id"""
 
+FAILED_REQUESTS = f"""
+SELECT f.run_id, f.request_no,
+    CASE WHEN tries = 0 THEN 'not_sent' WHEN t.status IS NULL THEN 'no_connection'
+         WHEN t.status <> 200 THEN 'http_error'
+         WHEN verdict = 'bad_shape' AND {_is(_field("document", "error"), "OBJECT")}
+         THEN 'service_error' END AS cause,
+    t.response_id, r.credential, t.status,
+    CASE WHEN {_fits(_field("document", "error.error_code"), "INT")}
+         THEN {_field("document", "error.error_code")}::INT END AS error_code,
+    r.body AS error_text
+FROM {FETCHED} f
+LEFT JOIN {_TRIES} t ON t.run_id = f.run_id AND t.request_no = f.request_no AND n = tries
+LEFT JOIN (SELECT DISTINCT * FROM responses) r ON r.response_id = t.response_id
+LEFT JOIN {JUDGED} j ON j.response_id = t.response_id
+WHERE cause IS NOT NULL"""
+
+CRAWL_FORECAST = f"""
+WITH plan AS (
+    SELECT run_id, batch_no, slot FROM {RANGE_PLAN}
+    UNION ALL SELECT run_id, 0, slot FROM {LIST_PLAN}),
+batches AS (
+    SELECT run_id, batch_no, sum(n) AS size, count(*) AS width, max(n) AS longest
+    FROM (SELECT *, count(*) AS n FROM plan GROUP BY ALL) GROUP BY ALL)
+SELECT run_id, sum(size)::BIGINT AS requests, count(*) AS batches,
+    max(width)::INT AS workers_needed, max(width) > 4 AS short_of_workers,
+    sum(longest) / 3 AS ideal_s, sum(longest * ((width + 3) // 4)) / 3 AS expected_s
+FROM batches JOIN crawl_runs USING (run_id) WHERE state = 'pending' GROUP BY run_id"""
+
 RUN_YIELDS = f"""
 SELECT run_id, count(*) AS requests, sum(tries)::BIGINT AS calls, sum(waited_s)::BIGINT AS waited_s,
     count(*) FILTER (outcome <> 'answered') AS given_up,

@@ -14,13 +14,15 @@ from rollcall.errors import RunRefused
 
 OK = 200
 
-# Session settings that name the live service.
+# Session settings that name the live service, and the folder for what is fetched from it.
 URL_SETTING = "spark.rollcall.service.url"
 CREDENTIALS_SETTING = "spark.rollcall.service.credentialsFile"
+OUTPUT_SETTING = "spark.rollcall.crawl.output"
 
 
 class Reply(NamedTuple):
-    """What one call brought back. ``status`` is None if the connection failed."""
+    """What one call brought back. ``status`` is None if the connection failed, and the ``body``
+    of a failed call says why."""
 
     status: int | None
     body: str | None = None
@@ -67,7 +69,7 @@ class HttpService(ProfileService):
         url: str,
         credentials: Sequence[str],
         timeout_s: float = 60,
-        send: Callable[..., Any] = urlopen,
+        send: Callable[..., Any] | None = None,
     ):
         if "{ids}" not in url:
             raise RunRefused("the service URL must contain {ids}")
@@ -76,7 +78,7 @@ class HttpService(ProfileService):
         self._url = url
         self._credentials = tuple(credentials)
         self._timeout_s = timeout_s
-        self._send = send
+        self._send = send or urlopen
 
     def credential(self, slot: int) -> str:
         if slot >= len(self._credentials):
@@ -87,13 +89,19 @@ class HttpService(ProfileService):
         message = Request(self._url.replace("{ids}", ",".join(map(str, request["ids"]))))
         message.add_unredirected_header("Authorization", credential)
         try:
-            with self._send(message, timeout=self._timeout_s) as answer:
-                return Reply(answer.status, answer.read().decode("utf-8", "replace"))
+            with self._open(message) as answer:
+                status, text = answer.status, answer.read().decode("utf-8", "replace")
+        except (OSError, HTTPException) as failure:
+            status, text = None, repr(failure)
+        # Error texts are saved, and a service may quote the credential that it refuses.
+        secret = credential.rpartition(" ")[2]
+        return Reply(status, text if status == OK else text.replace(secret, "<credential>"))
+
+    def _open(self, message: Request) -> Any:
+        try:
+            return self._send(message, timeout=self._timeout_s)
         except HTTPError as refusal:
-            with refusal:
-                return Reply(refusal.code)
-        except (OSError, HTTPException):
-            return Reply(None)
+            return refusal
 
 
 def read_credentials(path: str | None) -> list[str]:

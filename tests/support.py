@@ -1,10 +1,13 @@
 """Building small tables, and comparing results."""
 
+import io
 import json
 import sys
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import duckdb
 import pyarrow as pa
@@ -161,6 +164,15 @@ class FakeService(ProfileService):
             raise reply
         return reply
 
+    def transport(self, message, timeout):
+        """Stands in for ``urlopen``, for an address that ends in ``=`` and the ids."""
+        ids = [int(number) for number in message.full_url.rpartition("=")[2].split(",")]
+        reply = self.call(message.get_header("Authorization"), {"ids": ids}, 0)
+        content = io.BytesIO(reply.body.encode())
+        if reply.status != 200:
+            raise HTTPError(message.full_url, reply.status, "", None, content)
+        return addinfourl(content, None, message.full_url, reply.status)
+
     def calls(self):
         """The credential, first id and time of each call so far."""
         logged = self.log.read_text().splitlines() if self.log.exists() else []

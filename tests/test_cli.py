@@ -33,7 +33,10 @@ def test_crawl_fill_the_gaps_and_report(spark, tables, tmp_path, capsys):
     assert job(f"{ingest} --state {tmp_path}/state --stop-after 1") == 0
     assert "stopped" in capsys.readouterr().out
     assert job(f"{ingest} --state {tmp_path}/state") == 0
-    assert "complete" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "complete" in shown and "24 profiles saved" in shown and "503" in shown
+    assert job(f"{ingest} --state {tmp_path}/state --id-count 99") == 1
+    assert "holds a plan without run 1 as it is now" in capsys.readouterr().err
 
     assert job(f"gap-list {span} {folders} --output {tmp_path}/gaps") == 0
     assert "6 ids are missing and 24 are present" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Range and list ingest against a made-up service: what they write, refuse and survive."""
 
 from collections import defaultdict
+from threading import Lock
 
 import pytest
 from pyspark.errors import PythonException
@@ -124,12 +125,13 @@ def test_a_half_written_save_does_not_count(spark, tmp_path, planned, start, ser
 def test_a_crash_between_two_run_folders_is_made_good(spark, tmp_path, start, monkeypatch):
     service = FakeService(tmp_path / "calls.log")
     start().plan(frame(spark, RUNS, CRAWL_RUN))
-    rename = Storage.rename
+    rename, one_at_a_time = Storage.rename, Lock()
 
     def rename_one_run(storage, source, target):
-        if list(tmp_path.glob("out/data_*")):
-            raise OSError("power cut")
-        rename(storage, source, target)
+        with one_at_a_time:
+            if list(tmp_path.glob("out/data_*")):
+                raise OSError("power cut")
+            rename(storage, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(Storage, "rename", rename_one_run)
@@ -148,7 +150,7 @@ def test_an_incomplete_output_is_not_published_and_keeps_the_batches(
     data_files(next(tmp_path.glob("state/saves/*/batches")))[0].unlink()
     with pytest.raises(IncompleteOutput, match="84 rows instead of 132"):
         start().run(service)
-    assert not (tmp_path / "out" / FOLDERS[0]).exists()
+    assert not list(tmp_path.glob("out/data_*"))
     assert batch_folders(tmp_path) == ["batch=1_0", "batch=1_2", "batch=1_3"]
 
 
@@ -198,16 +200,16 @@ def test_a_paced_fetch_refuses_speculative_tasks(spark, tmp_path, settings):
 @pytest.mark.parametrize(
     "max_retries, outcome",
     [
-        (10, ("exhausted", 11, None)),
-        (1999, ("exhausted", 2000, None)),
-        (INT_MAX, ("answered", 2001, 0)),
+        (10, ("exhausted", 11, -1990, 503)),
+        (1999, ("exhausted", 2000, -1, 503)),
+        (INT_MAX, ("answered", 2001, 0, 200)),
     ],
 )
 def test_a_request_with_very_many_recorded_tries(spark, sliced, max_retries, outcome):
     calls = [call(n, status=503 if n < 0 else 200) for n in range(-2000, 5)]
     fetcher = Fetcher(RecordedService(frame(spark, calls * 2, RESPONSE)), 2, max_retries)
     fetched = fetcher.fetch(plan_ranges(frame(spark, [run(1, max_retries=max_retries)], CRAWL_RUN)))
-    assert fetched.select("outcome", "tries", "response_id").collect() == [outcome]
+    assert fetched.select("outcome", "tries", "response_id", "status").collect() == [outcome]
 
 
 def test_list_ingest_refuses_a_bad_list_and_goes_on_with_the_others(spark, tmp_path, service):
@@ -253,3 +255,34 @@ def test_a_finished_crawl_fetches_nothing_when_it_is_started_again(spark, tmp_pa
         profiles = crawl(runs, listed, service, str(tmp_path / "crawl"))
         assert sorted(column(profiles, "id")) == [1, 2, 3, 8, 9]
     assert service.asked() == [1, 9]
+
+
+def test_a_later_crawl_fetches_the_new_runs_and_nothing_else(spark, tmp_path):
+    service = FakeService(tmp_path / "calls.log")
+
+    def crawled(runs, listed):
+        tables = frame(spark, runs, CRAWL_RUN), frame(spark, listed, ID_LINE)
+        return sorted(column(crawl(*tables, service, str(tmp_path / "crawl")), "id"))
+
+    assert crawled([run(1, 1, 1), run(2, kind="list")], lines(2, ["oops"])) == [1, 2]
+    runs = [run(1, 1, 1), run(2, kind="list"), run(3, 50, 1)]
+    assert crawled(runs, lines(2, [9])) == [1, 2, 9, 50, 51]
+    for changed in ([run(1, 1, 5), run(4, 70)], lines(2, [9])), (runs, lines(2, [9, 10])):
+        with pytest.raises(RunRefused, match="as it is now"):
+            crawled(*changed)
+    assert service.asked() == [1, 9, 50]
+
+
+def test_a_state_folder_of_other_work_is_refused(spark, tmp_path, planned, service):
+    folders = str(tmp_path / "out"), str(tmp_path / "state")
+    for runs in ([run(1, 0, 180)], [*RUNS, run(4, 900)]):
+        with pytest.raises(RunRefused, match="as it is now"):
+            ingest_ranges(frame(spark, runs, CRAWL_RUN), service, *folders)
+    assert service.calls() == []
+
+
+def test_more_slots_than_cores_are_warned_of(spark, tmp_path, caplog):
+    slots = 2 * spark.sparkContext.defaultParallelism + 1
+    fetcher = Fetcher(FakeService(tmp_path / "calls.log", waits=True, slots=slots), slots, 0)
+    fetcher.fetch(plan_ranges(frame(spark, RUNS, CRAWL_RUN)))
+    assert "take 3 times as long" in caplog.text

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.catalog import named_queries
+from rollcall.operators.ordering import SLICE
+from rollcall.schemas import STORED_PROFILE
 from rollcall.sources.tables import CRAWL_END, Tables
-from rollcall.store.classify import classify
-from tests.support import physical_plan
+from rollcall.store.classify import classify, write_classified
+from rollcall.store.history import profile_versions
+from tests.support import data_files, frame, physical_plan, user
 
 QUERIES = named_queries()
 REPORTS = [name for name in QUERIES if name.startswith("report_")]
@@ -41,6 +45,38 @@ def test_classifying_shuffles_nothing(spark, crawl_dir):
     assert "Exchange" not in physical_plan(classify(Tables(spark, crawl_dir).users, CRAWL_END))
 
 
+def test_a_wide_table_is_classified_at_full_width_into_few_files(spark, crawl_dir, tmp_path):
+    splits = Tables(spark, crawl_dir).users.repartition(40)
+    marked = splits.withColumn("id", F.spark_partition_id().cast("long"))
+    written = write_classified(marked, f"{tmp_path}/typed", CRAWL_END, max_files=4)
+    assert len(data_files(tmp_path)) == 4
+    # Every file has rows of every split only if they met after the splits had been worked on.
+    assert written.select("id", F.input_file_name()).distinct().count() == 4 * 40
+
+
+def test_only_long_histories_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr("rollcall.operators.ordering.GROUP_LIMIT", 50)
+    short = [user(number // 2, number, last_name=str(number)) for number in range(400)]
+    plan = physical_plan(profile_versions(frame(spark, short, STORED_PROFILE)))
+    assert SLICE not in plan and "Join" not in plan
+
+    long = [user(-1, number, last_name=str(number // 3)) for number in range(300)]
+    versions = profile_versions(frame(spark, short + long, STORED_PROFILE))
+    sliced = [path for path in versions.inputFiles() if "/slices-" in path]
+    assert spark.read.parquet(*sliced).count() == len(long)
+    found = versions.where("id = -1").select("version_no", "from_run_id").collect()
+    assert sorted(found) == [(number + 1, 3 * number) for number in range(100)]
+    assert versions.count() == len(short) + 100
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["explain_lost_ids", "explain_failed_requests", "run_yield_summary", "retry_limit_sweep"],
+)
+def test_loss_reports_run_no_python(plan_of, name):
+    assert not re.search("Python|Arrow", plan_of(name))
+
+
 @pytest.mark.parametrize(
     "name, expected",
     [

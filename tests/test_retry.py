@@ -110,19 +110,21 @@ def test_http_call_sends_the_ids_and_the_credential_of_its_slot():
 
 
 @pytest.mark.parametrize(
-    "failure, status",
+    "failure, status, text",
     [
-        (HTTPError(URL, 429, "slow down", None, io.BytesIO()), 429),
-        (URLError("no route"), None),
-        (TimeoutError(), None),
-        (IncompleteRead(b""), None),
+        (HTTPError(URL, 429, "", None, io.BytesIO(b"slow down")), 429, "slow down"),
+        (HTTPError(URL, 401, "", None, io.BytesIO(b"old: made-up")), 401, "old: <credential>"),
+        (URLError("no route"), None, "URLError('no route')"),
+        (TimeoutError(), None, "TimeoutError()"),
+        (IncompleteRead(b""), None, "IncompleteRead(0 bytes read)"),
     ],
 )
-def test_http_failures_become_failed_tries(failure, status):
+def test_http_failures_become_failed_tries_that_say_why(failure, status, text):
     def send(message, timeout):
         raise failure
 
-    assert HttpService(URL, ["a"], send=send).call("a", {"ids": [1]}, 0) == Reply(status)
+    service = HttpService(URL, ["Bearer made-up"], send=send)
+    assert service.call(service.credential(0), {"ids": [1]}, 0) == Reply(status, text)
 
 
 def test_http_service_refuses_bad_set_ups():
