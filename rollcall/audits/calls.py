@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.integers import floor_div
 from rollcall.ingest.retry import CALLS_PER_SECOND
+from rollcall.operators.joins import salted_lookup
 
 _SECOND_US = 1_000_000
 
@@ -34,6 +35,5 @@ def rate_breaches(responses: DataFrame, limit: int = CALLS_PER_SECOND) -> DataFr
         .where((F.col("begins") > 0) & (F.col("calls_in_second") > limit))
         .select("credential", F.col("step_at").alias("at"), "calls_in_second")
     )
-    return calls.join(breaches, ["credential", "at"]).select(
-        "response_id", "credential", "calls_in_second"
-    )
+    counted = salted_lookup(calls, breaches, ["credential", "at"], spread_by="response_id")
+    return counted.select("response_id", "credential", "calls_in_second").dropna()

@@ -15,7 +15,7 @@ from rollcall.functions.bitmaps import (
     word_of,
 )
 from rollcall.operators.id_sets import pack_ids, set_size
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import lookup, salted_lookup
 from rollcall.operators.ordering import running_total
 from rollcall.operators.ranges import each_value
 from rollcall.plans.settings import id_ranges
@@ -40,7 +40,8 @@ def _present(ranges: DataFrame, users: DataFrame) -> DataFrame:
     counted_bits = F.when(F.col("is_last"), bits_through(value)).otherwise(bits_below(value))
     stored_so_far = F.col("through") - F.bit_count(without(bits, counted_bits))
     signed = F.when(F.col("is_last"), stored_so_far).otherwise(-stored_so_far)
-    return ends.join(counted, "word").groupBy(*ranges.columns).agg(F.sum(signed).alias("present"))
+    placed = salted_lookup(ends, counted, ["word"], spread_by="run_id")
+    return placed.groupBy(*ranges.columns).agg(F.sum(signed).alias("present"))
 
 
 def _saved_by_run(ranges: DataFrame, users: DataFrame) -> DataFrame:
