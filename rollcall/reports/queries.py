@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.reports import abuse, activity, names, photos, places, standard, views
+from rollcall.reports import abuse, activity, names, photos, places, spellings, standard, views
 from rollcall.session import task_count
 from rollcall.sources.storage import work_folder
 from rollcall.sources.tables import CRAWL_END, Tables
@@ -124,6 +124,12 @@ def answer_name_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.answer_searches(tables.name_searches, tables.users)
 
 
+def suggest_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search, the stored names within one typing error of each of its two."""
+    tables = Tables(spark, data_dir)
+    return spellings.suggest_spellings(tables.name_searches, tables.users)
+
+
 def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All groups of full namesakes, whatever the case, padding or Unicode form."""
     return names.namesakes_by_key(_users(spark, data_dir))

@@ -6,6 +6,7 @@ from rollcall.schemas import PROFILE
 from rollcall.sources.account_table import AccountTable
 from rollcall.sources.storage import work_folder, write_new
 from rollcall.sources.tables import CRAWL_END, Tables
+from rollcall.store.census import CensusTable, daily_census, run_days
 from rollcall.store.classify import classify, write_classified
 from rollcall.store.current import last_fetched, newest_rows, upsert_profiles
 from rollcall.store.history import moves_between_cities, profile_versions, type_steps
@@ -42,6 +43,13 @@ def scrub_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new(scrub(users, deleted_ids(users)), work_folder(spark, "scrubbed"))
 
 
+def backfill_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, for every day on which a run started, the accounts of each type known by its end."""
+    tables, series = Tables(spark, data_dir), CensusTable(spark, work_folder(spark, "census"))
+    series.save(daily_census(tables.users, tables.crawl_runs, run_days(tables.crawl_runs)))
+    return series.read()
+
+
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each account's names, city, privacy and deactivation."""
     return profile_versions(Tables(spark, data_dir).users)

@@ -3,6 +3,23 @@
 from rollcall.ingest.sql import FLATTENED
 from rollcall.sql import PROFILE_COLUMNS, TYPED_USERS, WHOLE_PROFILE, greatest_row, newest
 
+DAILY_CENSUS = f"""
+WITH dated AS (
+    SELECT run_id, (started_ms - (started_ms % 86400000 + 86400000) % 86400000) // 86400000 AS day
+    FROM crawl_runs)
+SELECT day_no, type_then AS user_type, count(*) AS accounts
+FROM (
+    SELECT day_no,
+        CASE WHEN user_type > 1 THEN user_type
+             WHEN last_seen.time < (day_no + 1 - 180) * 86400 THEN 1 ELSE 0 END AS type_then
+    FROM {TYPED_USERS} JOIN dated USING (run_id)
+    JOIN (SELECT DISTINCT day AS day_no FROM dated) ON day <= day_no
+    QUALIFY row_number() OVER (
+        PARTITION BY day_no, id
+        ORDER BY run_id DESC, last_seen.time DESC NULLS LAST, last_seen.platform DESC NULLS LAST,
+            type_then DESC) = 1)
+GROUP BY ALL"""
+
 LAST_FETCHED = f"""(
     SELECT * FROM {FLATTENED}
     QUALIFY row_number() OVER (

@@ -22,6 +22,8 @@ STATEMENTS = {
     "validate_id_lists": plans.ID_LIST_CHECKS,
     "fetch_with_retries": ingest.FETCH_OUTCOMES,
     "explain_lost_ids": ingest.LOST_IDS,
+    "explain_failed_requests": ingest.FAILED_REQUESTS,
+    "forecast_crawl_time": ingest.CRAWL_FORECAST,
     "run_yield_summary": ingest.RUN_YIELDS,
     "retry_limit_sweep": ingest.RETRY_SWEEP,
     "validate_bodies": ingest.BODY_VERDICTS,
@@ -35,6 +37,7 @@ STATEMENTS = {
     "newest_row_per_id": store.NEWEST_ROWS,
     "upsert_fresh_profiles": store.UPSERTED_PROFILES,
     "scrub_deleted_accounts": store.SCRUBBED_USERS,
+    "backfill_daily_census": store.DAILY_CENSUS,
     "profile_history": store.PROFILE_VERSIONS,
     "type_transitions": store.TYPE_STEPS,
     "city_moves": store.CITY_MOVES,
@@ -95,6 +98,9 @@ SIZE_DEPENDENT = (
     "plan_list_requests",
     "profile_history",
     "type_transitions",
+    "city_moves",
+    "plan_stale_refresh",
+    "backfill_daily_census",
     "missing_id_intervals",
     "plan_gap_refetch",
     "range_coverage",

@@ -2,17 +2,20 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.schemas import LONG, PROFILE, TEXT, record
+from rollcall.schemas import CRAWL_RUN, LONG, PROFILE, STORED_PROFILE, TEXT, record
 from rollcall.sources.account_table import AccountTable
+from rollcall.sources.batch_table import BatchTable, last_update
 from rollcall.sources.folders import RUN_FOLDERS, read_folders
 from rollcall.sources.storage import Draft, work_folder
 from rollcall.sources.tables import Tables
 from rollcall.store.aggregate import aggregate_run_folders
+from rollcall.store.census import CensusTable, daily_census
 from rollcall.store.current import newest_rows
-from tests.support import bag, data_files, frame
+from tests.support import bag, data_files, frame, run, seen, user
 
 NAMED = record(id=LONG, name=TEXT)
 FAR = 5 << 20
@@ -104,6 +107,46 @@ def test_a_stopped_merge_leaves_the_old_table(spark, table, monkeypatch):
     assert dict(table.read().collect()) == {1: "new", 2: None, 3: "c", FAR: "new"}
 
 
+def test_small_scattered_merges_write_what_they_change(spark, tmp_path):
+    table = AccountTable(spark, str(tmp_path), NAMED, retention=1)
+    expected = {bucket * FAR + number: "old" for bucket in range(3) for number in range(3000)}
+    table.merge(frame(spark, expected.items(), NAMED))
+    written = 0
+    for turn in range(9):
+        batch = {bucket * FAR + n: str(turn) for bucket in range(3) for n in (turn, turn + 1)}
+        table.merge(frame(spark, batch.items(), NAMED))
+        expected |= batch
+        files = data_files(tmp_path / table.versions()[-1])
+        written += sum(pq.read_metadata(file).num_rows for file in files)
+    assert written < 4 * 9 * len(batch)
+    assert len(table.versions()) <= 5
+    assert sorted(AccountTable(spark, str(tmp_path), NAMED).read().collect()) == [*expected.items()]
+
+
+def test_a_folded_table_reads_few_folders_and_deletes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.batch_table.BATCHES_PER_SNAPSHOT", 3)
+    first, table = (BatchTable(spark, str(tmp_path), NAMED, last_update("id")) for _ in range(2))
+    first.append(frame(spark, [(-1, "first")], NAMED), 0)
+    for number in [*range(1, 10), 9]:
+        table.append(frame(spark, [(number % 2, str(number))], NAMED), number)
+    assert dict(table.read().collect()) == {-1: "first", 0: "8", 1: "9"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=8", "batch=9"}
+    assert sorted(path.name[-1] for path in tmp_path.glob("batch=*")) == list("06789")
+
+
+def test_a_census_day_that_is_saved_again_is_replaced_whole(spark, tmp_path):
+    runs, series = frame(spark, [run(1)], CRAWL_RUN), CensusTable(spark, str(tmp_path))
+
+    def save(users, *days):
+        wanted = frame(spark, zip(days), "day_no long")
+        series.save(daily_census(frame(spark, users, STORED_PROFILE), runs, wanted))
+        return sorted(series.read().collect())
+
+    assert save([user(1, last_seen=seen(0))], -1, 179, 180) == [(179, 0, 1), (180, 1, 1)]
+    assert save([user(1, deactivated="banned")], 180) == [(179, 0, 1), (180, 4, 1)]
+    assert save([], 179) == [(180, 4, 1)]
+
+
 def test_work_goes_below_the_shared_checkpoint_folder(spark):
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
     assert first != second
