@@ -18,7 +18,7 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\0", "É é   İ 😀 ▁   �", "w" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\0", "É é \u00a0 İ 😀 ▁ \u2028 �", "w" * 70_000]
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _FUNCTION_WORDS = "the of and to a in is that it for was with".split()

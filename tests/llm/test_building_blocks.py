@@ -21,7 +21,9 @@ from tests.support import LONG_MAX, LONG_MIN, frame
 TEXTS = st.lists(st.none() | st.text("aAb \n\0é_", max_size=40), max_size=6)
 
 
-@pytest.mark.parametrize("alphabet, split", [(NON_SPACE, spaced_words), (ALPHANUMERIC, plain_words)])
+@pytest.mark.parametrize(
+    "alphabet, split", [(NON_SPACE, spaced_words), (ALPHANUMERIC, plain_words)]
+)
 @given(TEXTS)
 def test_shingles_have_equal_hashes_exactly_if_they_are_equal(alphabet, split, texts):
     found = Words.of(pa.array(texts, pa.string()), alphabet)
@@ -44,7 +46,7 @@ def test_merged_intervals_cover_the_same_points_once(intervals):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_components_of_a_long_path_and_a_hub(spark, request, monkeypatch, large):
+def test_components_of_a_long_path_and_a_hub(spark, request, large):
     if large:
         request.getfixturevalue("sliced")
     path = random.Random(1).sample(range(1000), 300)
@@ -52,7 +54,7 @@ def test_components_of_a_long_path_and_a_hub(spark, request, monkeypatch, large)
     links += [(LONG_MIN, 2100), (5000, 5000), (-1, -2), (-1, -2)]
     expected = least_reachable({node for link in links for node in link}, links)
     found = connected_components(frame(spark, links, "a long, b long").repartition(8))
-    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if len(set(pair)) > 1)
+    assert sorted(found.collect()) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
 def test_every_shard_learns_the_holders_of_its_shared_words(spark):

@@ -92,7 +92,8 @@ def test_toxicity_carries_over_to_other_spellings_and_lengths(spark):
     texts = [(prose if key % 4 else insulting)(key, 40 + key) for key in range(200)]
     labels = frame(spark, [(key, 1, int(key % 4 == 0)) for key in range(200)], SCHEMAS["labels"])
     model = ToxicityModel.fit(documents(spark, texts), labels, sample_rows=60)
-    unseen = [f"{prose(-1, 30)} grobnikish, unSNARFLEd", insulting(-2, 50_000), prose(-3, 50_000), ""]
+    respelled = f"{prose('short', 30)} grobnikish, unSNARFLEd"
+    unseen = [respelled, insulting("long", 50_000), prose("long", 50_000), ""]
     scores = by_id(model.score(documents(spark, unseen)))
     assert [scores[key].score >= 0.5 for key in range(4)] == [True, True, False, False]
 
@@ -105,8 +106,8 @@ def test_the_training_sample_keeps_to_both_bounds(spark):
 
 def test_discriminant_equals_the_formula(spark):
     random, labels = np.random.default_rng(0), np.arange(300) % 3 // 2
-    points = random.standard_normal((300, len(STATISTICS))) * (1 + labels[:, None]) + labels[:, None]
-    rows = frame(spark, zip(points.tolist(), labels.tolist()), "statistics array<double>, label int")
+    points = random.normal(labels, 1 + labels, (len(STATISTICS), 300)).T
+    rows = frame(spark, zip(points, labels), "statistics array<double>, label int")
     model = QualityModel.fit(rows, pooling=0.2, shrinkage=0.1)
 
     classes = [points[labels == label] for label in (0, 1)]
@@ -114,7 +115,8 @@ def test_discriminant_equals_the_formula(spark):
 
     def log_density(own):
         blended = 0.8 * np.cov(own.T, bias=True) + 0.2 * pooled
-        covariance, offsets = 0.9 * blended + 0.1 * np.diag(points.var(axis=0)), points - own.mean(0)
+        covariance = 0.9 * blended + 0.1 * np.diag(points.var(axis=0))
+        offsets = points - own.mean(axis=0)
         distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
         return np.log(len(own) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2
 

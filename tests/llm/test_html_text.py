@@ -71,7 +71,9 @@ def test_markup_details(html, expected):
     assert main_text(html) == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a ", "<!--", "<", '<p x="', "<script>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>", "</p>", "<a ", "<!--", "<", '<p x="', "<script>"]
+)
 def test_very_long_broken_markup(piece):
     assert main_text(f"<article><p>{ONE}</p></article>{piece * 100_000}") == ONE
 

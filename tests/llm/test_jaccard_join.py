@@ -92,7 +92,7 @@ def tile_of(sets):
 def test_traversal_prunes_most_pairs_and_no_similar_one():
     dice = random.Random(4)
     families = [dice.sample(range(2**62), dice.randint(10, 300)) for _ in range(60)]
-    sets = [{token for token in pool if dice.random() < 0.88} for pool in families for _ in range(5)]
+    sets = [{t for t in pool if dice.random() < 0.88} for pool in families for _ in range(5)]
     tree = SignatureTree(Nodes.of_sets(tile_of(sets)))
     proposed = [pair for pairs in traverse(tree, tree, 75) for pair in zip(*pairs)]
     assert set(similar_pairs(dict(enumerate(sets)))) <= set(proposed)

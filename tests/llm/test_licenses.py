@@ -65,7 +65,8 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
     ]
     found = by_id(scan_licenses(documents(spark, texts), templates=[template]))
     assert found[0].notices == [(2, 14, 0, "own", 1.0)]
-    assert [(n.first_word, n.end_word, 0.6 < n.coverage < 1) for n in found[1].notices] == [(1, 15, 1)]
+    (varied,) = found[1].notices
+    assert varied[:2] == (1, 15) and 0.6 < varied.coverage < 1
     assert not any(found[key].notices for key in range(2, 6))
 
 

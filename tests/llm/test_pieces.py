@@ -14,8 +14,8 @@ from tests.llm.support import ODD_TEXTS, by_id, digest, documents, prose, read_t
 from tests.support import column, frame
 
 # Characters that NFKC composes, splits, blanks or deletes, among ordinary ones.
-TRICKY = [*"ae  \n\t\0▁ﬁ㍿Ａ̣́ ¨​\x01😀ｶﾞ한", "the", "<s>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), min_size=1)
+TRICKY = [*"ae  \n\t\0▁ﬁ㍿Ａ\u0301\u0323\u00a0¨\u200b\x01😀ｶﾞ한", "the", "<s>"]
+TEXT = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def variant(request, model):
 
 
 @settings(deadline=None, max_examples=300)
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1))
 def test_ids_and_spans_equal_the_librarys(variant, texts):
     ours, library = variant
     columns = ours.encode(pa.array(texts))
@@ -78,7 +78,8 @@ def test_query_equals_the_library(spark, corpus_dir, model):
     library, expected = SentencePieceProcessor(model_proto=model.original), {}
     for key, text in read_table(corpus_dir, "documents", "doc_id", "text"):
         ids = library.encode(text)
-        expected[key] = key, len(ids), digest(ids), digest([library.decode(ids)]), len(text.encode())
+        decoded = digest([library.decode(ids)])
+        expected[key] = key, len(ids), digest(ids), decoded, len(text.encode())
     assert by_id(queries.piece_round_trip(spark, corpus_dir)) == expected
 
 

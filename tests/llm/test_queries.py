@@ -34,7 +34,7 @@ ID_BY_ID = {
 }
 COLUMNS = ROW_BY_ROW | ID_BY_ID
 
-TEXTS = [*enumerate(ODD_TEXTS), *[(7, prose(0, 80))] * 3, (8, prose(0, 80)), (None, "x"), ()]
+TEXTS = [*enumerate(ODD_TEXTS), *[(key, prose(0, 80)) for key in (7, 7, 7, 8, None)], (None, None)]
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +50,8 @@ def odd_corpus(spark, tmp_path_factory):
         documents=TEXTS,
         benchmark=TEXTS,
         labels=[(0, 0, 1), (7, 1, 0), (7, 1, 0), (8, None, 1), (99, 1, 1), (None, 0, 0), ()],
-        pages=[(*row[:1], None, *row[1:]) for row in TEXTS],
-        embeddings=[(*row[:1], [1.0, 2.0] if any(row[1:]) else None) if row else () for row in TEXTS],
+        pages=[(key, None, text) for key, text in TEXTS],
+        embeddings=[(key, [1.0, 2.0] if text else None) for key, text in TEXTS],
     )
     clashing = "score label digest count size node root spans n_words held_out ids bytes".split()
     for name in SCHEMAS:
