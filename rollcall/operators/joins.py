@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Left join ``rows`` to a ``table`` that is unique in ``keys``; neither has to be small.
+    """Left join ``rows`` to a ``table`` with few rows per key; neither has to be small.
 
     Adaptive execution does not split a hot key when an aggregation on that key comes right
     before or after the join. So rows are salted by the column ``spread_by``, and a table row
