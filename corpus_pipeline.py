@@ -5,6 +5,8 @@ All but the last return the columns of ``documents``; other columns are ignored,
 names. An empty table gives an empty table, and a null text is treated as an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from rollcall.llm.queries import MIN_TOXICITY, TOXICITY_HOLDOUT
 from rollcall.llm.staging import join_narrow, one_row_per_id, store
 from rollcall.llm.tables import DOCUMENT_COLUMNS, Corpus
 from rollcall.llm.toxicity import ToxicityModel
+from rollcall.session import build_session
+from rollcall.sources.storage import Storage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,3 +89,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in cleaning:
         docs = store(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean and encode the documents of a corpus.")
+    parser.add_argument("data", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    settings = parser.parse_args()
+    spark = build_session()
+    Storage(spark).refuse_existing(settings.output)
+    run(spark, settings.data).write.parquet(settings.output)
+
+
+if __name__ == "__main__":
+    main()
