@@ -187,7 +187,10 @@ class _Page:
         if name in _VOID or (attributes.endswith("/") and name != "a" and name not in _BLOCKS):
             return
         outer = self._stack[-1]
-        zone, header = (FURNITURE, False)
+        if name == "main" and outer.zone == FURNITURE:
+            # What holds the main content is a wrapper, be it a form or a "content-sidebar".
+            outer = outer._replace(zone=PLAIN)
+        zone, header = FURNITURE, False
         if outer.zone != FURNITURE:
             zone, header = _marked_zone(name, attributes)
         container, parent = outer.container, outer.parent

@@ -60,6 +60,7 @@ def test_without_telling_markup_blocks_go_by_density_and_neighbours():
         ('<article><p title="a > b">kept <button>Like</button>whole</p></i></div>', "kept whole"),
         (f"<article><header><h1>Title</h1>By me</header><p>{KEYWORDS}", f"Title\n\n{KEYWORDS}"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>", "a\n\nb\n\nc"),
+        (f"<form><div class=content-sidebar><main><p>{ONE}</main><p>{OTHER}</div></form>", ONE),
         (f"<article>Teaser</article><div><p>{ONE}</div>", f"Teaser\n\n{ONE}"),
         (f"<article><p>{ONE}</article><div><p>{OTHER}</div>", ONE),
         (f"<article><p>{ONE} <a href=x>a link</a><h3>More</h3><ul>{LINKS}</ul>", f"{ONE} a link"),
