@@ -150,7 +150,8 @@ class _TreeJoin:
         earlier = F.floor((F.col("start") - self._block_tokens // 8) / self._block_tokens)
         tiles = F.explode(F.array_distinct(F.array("block", F.greatest(earlier, F.lit(0)))))
         seats = layout.withColumn("ours", tiles).withColumn("theirs", F.col("ours"))
-        near = self._traverse_tiles(seats.withColumn("block", F.col("ours")))
+        seats = seats.withColumn("block", F.col("ours")).join(self._contents, "node")
+        near = self._traverse_tiles(seats)
         roots = connected_components(near.select("node", "root"))
 
         labelled = store(with_root(layout.drop("label"), "node", roots, "label"), "labelled-sets")
@@ -174,9 +175,9 @@ class _TreeJoin:
 
     def _traverse_across_blocks(self, layout: DataFrame) -> DataFrame:
         """Traverse the levels above the blocks by joins, then each remaining pair in a task."""
-        filled = layout.withColumnRenamed("block", "parent").join(self._contents, "node")
+        filled = layout.join(self._contents, "node")
         schema = f"number long, signature struct<{NODE_SCHEMA}>"
-        levels = [store(filled.groupBy("parent").applyInArrow(_block_node, schema), "tree-level")]
+        levels = [store(filled.groupBy("block").applyInArrow(_block_node, schema), "tree-level")]
         last = layout.agg(F.max("block")).first()[0] or 0
         while last := last // _UPPER_FAN_OUT:
             children = levels[-1].withColumn("parent", F.floor(F.col("number") / _UPPER_FAN_OUT))
@@ -184,18 +185,19 @@ class _TreeJoin:
             levels.append(store(parents, "tree-level"))
         pairs = layout.sparkSession.range(1).selectExpr("id AS ours", "id AS theirs")
         for level in reversed(levels):
-            pairs = _open_pairs(pairs, level, self._min_percent)
+            pairs = store(_open_pairs(pairs, level, self._min_percent), "node-pairs")
         sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("ours", "theirs"))))
-        return self._traverse_tiles(layout.join(sides, "block"))
+        sides = sides.withColumn("partner", F.col("ours") + F.col("theirs") - F.col("block"))
+        return self._traverse_tiles(salted_lookup(sides, filled, ["block"], "partner"))
 
     def _traverse_tiles(self, seats: DataFrame) -> DataFrame:
-        """Fetch the tokens of leaves that are seated at tiles, and join within each tile."""
+        """Join the sets within each tile, which is a pair of blocks ``ours`` and ``theirs``."""
         min_percent, count_links = self._min_percent, self._count_links
 
         def join(tile: pa.Table) -> pa.Table:
             return _join_tile(tile.sort_by("start"), min_percent, count_links)
 
-        tiles = seats.join(self._contents, "node").groupBy("ours", "theirs")
+        tiles = seats.groupBy("ours", "theirs")
         return tiles.applyInArrow(join, "node long, root long, degree long")
 
 
@@ -209,7 +211,7 @@ def _prefix_clusters(sets: DataFrame) -> DataFrame:
 
 def _block_node(block: pa.Table) -> pa.Table:
     signature = Nodes.of_sets(block).parents(len(block))
-    return pa.table({"number": block["parent"][:1], "signature": signature.to_arrow()})
+    return pa.table({"number": block["block"][:1], "signature": signature.to_arrow()})
 
 
 def _parent_node(children: pa.Table) -> pa.Table:
@@ -229,8 +231,9 @@ def _open_pairs(pairs: DataFrame, below: DataFrame, min_percent: int) -> DataFra
         first = F.col(side) * _UPPER_FAN_OUT
         pairs = pairs.withColumn(side, F.explode(F.sequence(first, first + _UPPER_FAN_OUT - 1)))
     pairs = pairs.where("ours <= theirs")
-    for side in ("ours", "theirs"):
-        pairs = pairs.join(below.toDF(side, f"{side}_node"), side)
+    for side, other in (("ours", "theirs"), ("theirs", "ours")):
+        nodes = below.toDF(side, f"{side}_node")
+        pairs = salted_lookup(pairs, nodes, [side], other).dropna(subset=f"{side}_node")
     return pairs.mapInArrow(prune, "ours long, theirs long")
 
 
