@@ -1,13 +1,12 @@
 """Folder operations on any Hadoop file system, and the shared folder for work in progress."""
 
-import tempfile
 from contextlib import closing
 from fnmatch import fnmatchcase
-from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.errors import OutputExists
@@ -121,23 +120,18 @@ class Draft:
         file_system.delete(location, True)
 
 
-@cache
-def _private_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="rollcall-")).as_uri()
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path below ``spark.checkpoint.dir``, which every executor can reach.
 
     Paths are grouped by application, so that they can be expired once it has ended. Only a session
-    that runs in one process may leave the setting out; it then gets a temporary folder.
+    that runs in one process may leave the setting out; Spark's own scratch folder then serves.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _private_folder()
+        root = Path(SparkFiles.getRootDirectory()).as_uri()
     return f"{root.rstrip('/')}/rollcall-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
