@@ -87,21 +87,21 @@ class ToxicityModel:
         sample_rows: int = 20_000,
         sample_bytes: int = 8 << 20,
         caution: float = 2.5,
-        penalty: float = 1.0,
+        penalty: float = 0.1,
     ) -> "ToxicityModel":
         """Learn from the whole texts of the documents that have a label.
 
         The ratios come from all of these. Each is moved towards zero by ``caution`` standard
         errors, so that an n-gram counts only as far as the evidence for it goes. The logistic
         weights are fitted on a sample by hash of at most ``sample_rows`` documents and
-        ``sample_bytes`` of text, half of each per class, weighted back to the class sizes.
+        ``sample_bytes`` of text, half of each per class, weighted back to the class shares.
 
         Without labels every score is 0; with one class, every text gets that class.
         """
         texts = docs.select("doc_id", F.col("text").cast("string")).fillna({"text": ""})
         labelled = join_narrow(texts, binary_labels(labels, label_column), "doc_id", "inner")
         labelled = store(labelled.withColumn("bytes", F.octet_length("text")), "labelled")
-        ratios = _log_count_ratios(_holders_by_class(labelled), caution)
+        ratios = _log_count_ratios(_counts_by_class(labelled), caution)
         wanted = ratios != 0
 
         def describe(chunk: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -117,8 +117,8 @@ class ToxicityModel:
         features = SparseRows(owners(sizes), column, from_lists(examples["values"])[0])
         targets = examples["label"].to_numpy()
         class_sizes = dict(labelled.groupBy("label").count().collect())
-        sampled = np.bincount(targets)
-        counts = np.array([class_sizes[label] / sampled[label] for label in targets])
+        sampled, rate = np.bincount(targets), len(targets) / max(sum(class_sizes.values()), 1)
+        counts = np.array([rate * class_sizes[label] / sampled[label] for label in targets])
         weights, intercept = fit_logistic(features, _FEATURES, targets, counts, penalty)
         return cls(ratios, weights.astype(np.float32), intercept if len(targets) else -np.inf)
 
@@ -138,17 +138,22 @@ class ToxicityModel:
         return map_texts(docs, probabilities, "score double", keep, chunk_bytes=_CHUNK_BYTES)
 
 
-def _holders_by_class(labelled: DataFrame) -> np.ndarray:
-    """For labels 0 and 1, how many documents hold each n-gram."""
+def _counts_by_class(labelled: DataFrame) -> np.ndarray:
+    """For labels 0 and 1, the count of each n-gram.
+
+    Within a document a count grows by one with each doubling, so that one repetitive text cannot
+    outweigh many others.
+    """
     schema = "slice long, counts array<long>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(2 * _FEATURES, np.int64)
+        by_class = np.zeros(2 * _FEATURES, np.int64)
         for batch in batches:
             for chunk in text_chunks(batch["text"], _CHUNK_BYTES):
-                (row, column, _), _ = _ngram_counts(batch["text"][chunk])
-                np.add.at(holders, batch["label"][chunk].to_numpy()[row] * _FEATURES + column, 1)
-        for number, counts in enumerate(holders.reshape(_SLICES, -1)):
+                (row, column, times), _ = _ngram_counts(batch["text"][chunk])
+                cells = batch["label"][chunk].to_numpy()[row] * _FEATURES + column
+                np.add.at(by_class, cells, np.frexp(times)[1].astype(np.int64))
+        for number, counts in enumerate(by_class.reshape(_SLICES, -1)):
             if counts.any():
                 yield pa.record_batch({"slice": [number], "counts": [counts]})
 
@@ -162,21 +167,21 @@ def _holders_by_class(labelled: DataFrame) -> np.ndarray:
     branches = partial.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
     merged = branches.groupBy("slice", "branch").applyInArrow(add_up, schema)
     totals = merged.groupBy("slice").applyInArrow(add_up, schema).toArrow()
-    holders = np.zeros((_SLICES, 2 * _FEATURES // _SLICES), np.int64)
+    by_class = np.zeros((_SLICES, 2 * _FEATURES // _SLICES), np.int64)
     for number, counts in zip(totals["slice"].to_pylist(), totals["counts"]):
-        holders[number] = counts.values
-    return holders.reshape(2, _FEATURES)
+        by_class[number] = counts.values
+    return by_class.reshape(2, _FEATURES)
 
 
-def _log_count_ratios(holders: np.ndarray, caution: float) -> np.ndarray:
+def _log_count_ratios(by_class: np.ndarray, caution: float) -> np.ndarray:
     """``log(p / q)`` of each n-gram's shares in the two classes, less ``caution`` standard errors.
 
     Each class is smoothed in proportion to its size, so an unseen n-gram has ratio zero.
     """
-    totals = holders.sum(axis=1, keepdims=True)
+    totals = by_class.sum(axis=1, keepdims=True)
     if not totals.all():
         return np.zeros(_FEATURES, np.float32)
-    smoothed = holders + 2 * totals / totals.sum()
+    smoothed = by_class + 2 * totals / totals.sum()
     clean, toxic = np.log(smoothed / totals)
     doubt = caution * np.sqrt((1 / smoothed).sum(axis=0))
     return (toxic - clean - np.clip(toxic - clean, -doubt, doubt)).astype(np.float32)
