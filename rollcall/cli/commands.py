@@ -25,7 +25,7 @@ from rollcall.sources.folders import read_folders
 from rollcall.sources.id_lists import read_id_list
 from rollcall.sources.recorded import RecordedService
 from rollcall.sources.service import HttpService, ProfileService, read_credentials
-from rollcall.sources.storage import write_new
+from rollcall.sources.storage import Storage, write_new
 from rollcall.sources.tables import Tables
 from rollcall.store.aggregate import aggregate_run_folders
 from rollcall.store.classify import write_classified
@@ -149,10 +149,12 @@ def ingest_list(spark: SparkSession, settings: Namespace) -> None:
     service, slots = _service(spark, settings)
     job = ListIngest(spark, settings.output, settings.state)
     runs = _run(spark, settings, LIST, slots, begun=job.runs.first())
-    lines = read_id_list(spark, settings.ids, runs.first().run_id)
-    if bad := bad_lines(lines).orderBy("line_no").first():
-        raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
-    job.plan(runs, lines)
+    # A list that is gone by now does no harm, since the plan holds its ids.
+    if not job.is_planned or Storage(spark).matching(settings.ids):
+        lines = read_id_list(spark, settings.ids, runs.first().run_id)
+        if bad := bad_lines(lines).orderBy("line_no").first():
+            raise RunRefused(f"line {bad.line_no} of {settings.ids} is not an id: {bad.line!r}")
+        job.plan(runs, lines)
     _fetch_batches(job, service, settings)
 
 

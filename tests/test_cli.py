@@ -43,6 +43,9 @@ def test_crawl_fill_the_gaps_and_report(spark, tables, tmp_path, capsys):
 
     again = f"ingest-list --ids {tmp_path}/gaps {recorded} --run-id 2 --output {crawl}"
     assert job(f"{again} --state {tmp_path}/list_state") == 0
+    (tmp_path / "other.txt").write_text("7\n")
+    for ids, code in (("gaps", 0), ("other.txt", 1), ("gone.txt", 0)):
+        assert job(f"{again} --state {tmp_path}/list_state --ids {tmp_path}/{ids}") == code
     assert sorted(column(read_run_folders(spark, crawl), "id")) == list(range(1, 30))
 
     assert job(f"aggregate {folders} --id-bound 29 --max-files 1 --output {tmp_path}/all") == 0
