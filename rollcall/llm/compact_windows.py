@@ -9,9 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollcall.llm.arrays import GOLDEN, distinct, mix, offsets_of
+from rollcall.llm.arrays import GOLDEN, mix, offsets_of
 
-_POSITION = np.uint64(0xFFFFFFFF)
+# Multiples of the golden ratio spread evenly, so ties split a subtree near its middle.
+_SCRAMBLE = np.uint32(0x9E3779B9)
+_UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 
 
 class Runs(NamedTuple):
@@ -27,37 +29,72 @@ class Runs(NamedTuple):
         return Runs(*(column[positions] for column in self))
 
 
+def token_hashes(tokens: np.ndarray, seed: int) -> np.ndarray:
+    """The 32-bit hashes of well-mixed tokens under the hash function of this number."""
+    return tokens.astype(np.uint32) * (mix(np.array([seed + 1], np.uint64)).astype(np.uint32) | 1)
+
+
+def _possible_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The positions, about one in twelve, that can be the minimum of ``width`` tokens.
+
+    A passage covers a whole block of half its width, at or beside any of its tokens. Its minimum is
+    thus no greater than the greatest of those three blocks' minima.
+    """
+    block = max(width // 2, 1)
+    minima = np.pad(np.minimum.reduceat(hashes, np.arange(0, len(hashes), block)), 1)
+    bounds = np.maximum(np.maximum(minima[:-2], minima[2:]), minima[1:-1])
+    return np.flatnonzero(hashes <= np.repeat(bounds, block)[: len(hashes)])
+
+
 def compact_windows(tokens: np.ndarray, sizes: np.ndarray, width: int, seed: int) -> Runs:
     """For one hash function, the runs of passages of ``width`` tokens, in order.
 
     The Cartesian trees of all texts are built together, level by level from their roots, and a
-    subtree that is too narrow for a passage is not entered. The leftmost of equal hashes wins.
+    subtree that is too narrow for a passage is not entered. Equal hashes are ranked by their
+    scrambled places, which keeps the tree of a repetitive text shallow.
     """
-    multiplier = mix(np.array([seed + 1], np.uint64)) | 1
-    ranked = np.arange(len(tokens) + 1, dtype=np.uint64)
-    ranked[:-1] |= tokens * multiplier & ~_POSITION
+    hashes = token_hashes(tokens, seed)
+    positions = _possible_minima(hashes, width)
+    ranks = np.append(hashes[positions], np.uint32(0)).astype(np.uint64) << 32
+    ranks |= np.arange(len(ranks), dtype=np.uint32) * _SCRAMBLE
+
+    # A subtree spans the tokens from ``left`` to ``right``, and the ranks from ``low`` to ``high``.
     offsets = offsets_of(sizes)
-    subtrees = np.column_stack([offsets[:-1], offsets[1:]])
-    nodes = [np.zeros((0, 3), np.int64)]
-    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= width]):
-        least = np.minimum.reduceat(ranked[: subtrees[-1, 1] + 1], subtrees.ravel())[::2]
-        (left, right), centre = subtrees.T, (least & _POSITION).view(np.int64)
-        nodes.append(np.column_stack([left, centre, right]))
-        subtrees = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
-    tree = np.concatenate(nodes)
-    left, centre, right = tree[np.argsort(tree[:, 1], kind="stable")].T
-    first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-    return Runs(first, last, centre, tokens[centre])
+    left, right = offsets[:-1], offsets[1:]
+    low, high = np.searchsorted(positions, left), np.searchsorted(positions, right)
+    lefts, rights = np.zeros((2, len(positions)), np.int64)
+    while len(wide := np.flatnonzero(right - left >= width)):
+        left, right, low, high = left[wide], right[wide], low[wide], high[wide]
+        least = np.minimum.reduceat(ranks[: high[-1] + 1], _interleave(low, high))[::2]
+        root = (least.astype(np.uint32) * _UNSCRAMBLE).astype(np.int64)
+        lefts[root], rights[root], centre = left, right, positions[root]
+        left, right = _interleave(left, centre + 1), _interleave(centre, right)
+        low, high = _interleave(low, root + 1), _interleave(root, high)
+
+    nodes = np.flatnonzero(rights > 0)
+    centre = positions[nodes]
+    first = np.maximum(lefts[nodes], centre - width + 1)
+    return Runs(first, np.minimum(centre, rights[nodes] - width), centre, tokens[centre])
+
+
+def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(even), np.int64)
+    both[0::2], both[1::2] = even, odd
+    return both
 
 
 def join_intervals(one: Runs, other: Runs) -> Runs:
     """Intersect the runs of two signatures of the same texts, giving those of the combined one."""
-    first = distinct(np.append(one.first, other.first))
-    one, other = (
-        runs.take(np.searchsorted(runs.first, first, side="right") - 1) for runs in (one, other)
-    )
-    signature = mix(one.signature * GOLDEN + other.signature)
-    return Runs(first, np.minimum(one.last, other.last), one.centre, signature)
+    starts = np.append(one.first, other.first)
+    order = np.argsort(starts, kind="stable")
+    starts = starts[order]
+    # Sweep over the starts of both sides; where two fall together, the second has seen both.
+    events = np.flatnonzero(np.diff(starts, append=-1) != 0)
+    ours = np.cumsum(order < len(one.first))[events] - 1
+    theirs = events - ours - 1
+    last = np.minimum(one.last[ours], other.last[theirs])
+    signature = one.signature[ours] * GOLDEN + other.signature[theirs]
+    return Runs(starts[events], last, one.centre[ours], signature)
 
 
 def signature_runs(

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from rollcall.llm import queries
 from rollcall.llm.arrays import mix
-from rollcall.llm.compact_windows import compact_windows, signature_runs
+from rollcall.llm.compact_windows import compact_windows, signature_runs, token_hashes
 from rollcall.llm.passage_matcher import PassageMatcher
 from rollcall.llm.passages import cut_repeated_passages
 from tests.llm.support import (
@@ -66,10 +66,10 @@ def test_runs_partition_the_passages_by_their_min_hashes(texts):
     ends = np.cumsum(sizes)
     starts = [at for end, size in zip(ends, sizes) for at in range(end - size, end - 3)]
 
-    runs = compact_windows(tokens, sizes, 4, seed=0)
-    hashes = tokens * (mix(np.array([1], np.uint64)) | 1)
+    runs, hashes = compact_windows(tokens, sizes, 4, seed=0), token_hashes(tokens, seed=0)
     found = [(at, centre) for first, last, centre, _ in zip(*runs) for at in range(first, last + 1)]
-    assert found == [(at, at + hashes[at : at + 4].argmin()) for at in starts]
+    assert [at for at, _ in found] == starts
+    assert all(0 <= c - at < 4 and hashes[c] == hashes[at : at + 4].min() for at, c in found)
 
     signatures = defaultdict(set)
     for first, last, _, signature in zip(*signature_runs(tokens, sizes, 4, 2, 3)):
@@ -113,6 +113,13 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
         assert row.text == (texts[key] if key % 3 or key == first else f"a{key} z{key}")
 
 
+def test_very_long_and_repetitive_texts(spark):
+    long, chant = prose("long", 200_000), "la " * 100_000
+    docs = documents(spark, [long, f"a {long} z", chant, f"b {chant}y"])
+    found = by_id(cut_repeated_passages(docs))
+    assert [found[key].text for key in range(4)] == [long, "a z", chant, "b y"]
+
+
 def test_query_misses_no_verbatim_repeat(spark, corpus_dir):
     texts = dict(read_table(corpus_dir, "documents", "doc_id", "text"))
     cut = cut_words(by_id(queries.repeated_passages(spark, corpus_dir)), texts)
