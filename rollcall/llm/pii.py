@@ -6,9 +6,10 @@ reliable each labeler is, and a logistic span classifier is trained on the resul
 A second scan applies it. No Python runs on the executors, and no text is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 from operator import add
 
 import numpy as np
@@ -34,6 +35,12 @@ def _traits(value: Column, before: Column, votes: Column) -> Column:
     ).cast("array<int>")
 
 
+def _possible_patterns() -> Iterator[list[int]]:
+    """Every kind with every combination of votes, no further traits, and a count of zero."""
+    for kind, votes in product(range(len(KINDS)), product((-1, 0, 1), repeat=len(LABELERS))):
+        yield [kind, *votes, *(trait == "unvoted" and not any(votes) for trait in _TRAITS), 0]
+
+
 def _candidates_of(kind: Kind, text: Column) -> Column:
     """The matches of one kind with their places, votes and traits; null if there are none.
 
@@ -107,12 +114,12 @@ class PiiModel:
     def fit(cls, docs: DataFrame) -> "PiiModel":
         """Learn from the candidates in every ``text``; only one count per pattern is collected.
 
-        Without any candidates all scores are one half, and only certain spans are found.
+        Without any candidates, the labelers keep the reliabilities that they are given at first.
         """
         candidates = docs.select(F.inline(_candidates("text")))
         counted = sorted(candidates.groupBy("kind", "features").count().collect())
-        table = np.array([[kind, *features, count] for kind, features, count in counted], np.int64)
-        table = table.reshape(-1, len(LABELERS) + len(_TRAITS) + 2)
+        seen = [[kind, *features, count] for kind, features, count in counted]
+        table = np.array([*seen, *_possible_patterns()], np.int64)
         votes, traits = np.split(table[:, 1:-1], [len(LABELERS)], axis=1)
         patterns = Patterns(table[:, 0], votes, traits, table[:, -1])
         accuracy, personal = estimate_reliabilities(patterns, len(KINDS))
@@ -186,6 +193,10 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def find_pii(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Fit a ``PiiModel`` on the documents; one row per input row, with ``keep`` and ``spans``."""
+    """Fit a ``PiiModel`` on the documents; one row per input row, with ``keep`` and ``spans``.
+
+    Texts of any length are searched whole, and a null or empty one has no spans. Repeated rows are
+    each counted and searched. Other columns are not read, and a kept ``spans`` is replaced.
+    """
     kept = [name for name in keep if name != "spans"]
     return docs.select(*kept, PiiModel.fit(docs).spans().alias("spans"))

@@ -56,8 +56,8 @@ def estimate_reliabilities(patterns: Patterns, n_kinds: int) -> tuple[np.ndarray
 def fit_span_classifier(patterns: Patterns, personal: np.ndarray, n_kinds: int) -> np.ndarray:
     """Logistic weights per kind for a constant, the votes and the traits, fitted to soft labels.
 
-    Each weight is a part that all kinds share plus a part of the kind's own, so a kind that was
-    rare or absent in training falls back on what the others have taught.
+    Each weight is a part that all kinds share plus a part of the kind's own. Every pattern counts
+    once more than it was seen, so on votes that never occurred it follows the soft labels too.
     """
     values = np.column_stack([np.ones(len(personal)), patterns.votes, patterns.traits])
     width = values.shape[1]
@@ -67,7 +67,7 @@ def fit_span_classifier(patterns: Patterns, personal: np.ndarray, n_kinds: int)
         np.tile(row, 2), np.append(column, own_column), np.tile(values[row, column], 2)
     )
     size = (n_kinds + 1) * width
-    fitted, intercept = fit_logistic(features, size, personal, patterns.counts, _PENALTY)
+    fitted, intercept = fit_logistic(features, size, personal, patterns.counts + 1, _PENALTY)
     shared, *own = fitted.reshape(-1, width)
     shared[0] += intercept
     return shared + np.array(own)
