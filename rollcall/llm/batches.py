@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,11 @@ CHUNK_BYTES = 1 << 20
 Kernel = Callable[[pa.Array], Sequence]
 
 
+def as_text(column: str) -> Column:
+    """A column as text, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Stretches of whole texts, of at most ``chunk_bytes`` unless one text is longer."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, chunk_bytes)
@@ -67,4 +72,4 @@ def map_texts(
                 yield pa.record_batch(columns, names)
 
     others = [name for name in kept if name != column]
-    return rows.select(*others, F.col(column).cast("string")).mapInArrow(apply, schema)
+    return rows.select(*others, as_text(column)).mapInArrow(apply, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import distinct, find, owner_at
-from rollcall.llm.batches import as_lists, map_texts, text_chunks
+from rollcall.llm.batches import as_lists, as_text, map_texts, text_chunks
 from rollcall.llm.license_templates import TEMPLATES, Template
 from rollcall.llm.words import ALPHANUMERIC, Words
 
@@ -40,7 +40,8 @@ def scan_licenses(
 
     A notice has the half-open span of its key phrases in words from 0, the position of its
     template in ``templates``, its label and its coverage. Notices are in text order, and may
-    overlap. A null text has no words and no notices. Texts are never shuffled.
+    overlap. A null or empty text has no words and no notices. Repeated rows are each counted and
+    scanned, and other columns are not read. Texts are read whole and never shuffled.
     """
     parsed = [_parse(template) for template in templates]
     vocabulary = _Vocabulary.of(np.concatenate([hashes for hashes, _ in parsed]))
@@ -140,7 +141,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray
                 holders += np.bincount(pairs % size, minlength=size)
         yield pa.record_batch({"counts": as_lists(np.append(holders, documents), [size + 1])})
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "counts array<long>")
+    partial = docs.select(as_text("text")).mapInArrow(count, "counts array<long>")
     totals = np.zeros(size + 1)
     for word, total in partial.select(F.posexplode("counts")).groupBy("pos").sum("col").collect():
         totals[word] = total

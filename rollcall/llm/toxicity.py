@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import GOLDEN, offsets_of, owners, run_starts, sigmoid
-from rollcall.llm.batches import as_lists, from_lists, map_texts, text_chunks
+from rollcall.llm.batches import as_lists, as_text, from_lists, map_texts, text_chunks
 from rollcall.llm.labels import binary_labels
 from rollcall.llm.logistic import SparseRows, fit_logistic
 from rollcall.llm.staging import join_narrow, store
@@ -98,7 +98,7 @@ class ToxicityModel:
 
         Without labels every score is 0; with one class, every text gets that class.
         """
-        texts = docs.select("doc_id", F.col("text").cast("string")).fillna({"text": ""})
+        texts = docs.select("doc_id", as_text("text")).fillna({"text": ""})
         labelled = join_narrow(texts, binary_labels(labels, label_column), "doc_id", "inner")
         labelled = store(labelled.withColumn("bytes", F.octet_length("text")), "labelled")
         ratios = _log_count_ratios(_counts_by_class(labelled), caution)

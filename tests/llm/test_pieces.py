@@ -67,6 +67,11 @@ def test_spans_tile_the_source_and_ids_decode_to_it(spark, model):
         assert row.back == source.decode().replace("▁", " ")
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, model):
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    assert column(encode_texts(broken, model, decoded=True), "decoded") == ["a\ufffdb"]
+
+
 def test_null_ids_decode_to_nothing(spark, model):
     ids = SentencePieceProcessor(model_proto=model.original).encode("one two")
     rows = frame(spark, [(None,), ([],), ([None, *ids],)], "ids array<int>")
