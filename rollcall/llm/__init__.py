@@ -1,4 +1,11 @@
 """Prepare text for language-model training: extract, filter, deduplicate, mask and encode it.
 
-Nothing else in the library depends on this package. See ``README.md`` beside this file.
+Nothing else in the library depends on this package. ``README.md`` beside this file gives an
+overview. These rules hold for every operator:
+
+* Texts are read whole, however long. A null text counts as an empty one.
+* An empty table gives an empty result with the usual columns.
+* Only the columns that an operator names are read, so others may have any name or value.
+* Operators that judge each row alone give a result for every row, repeated ones and those without
+  an id included. Those that compare rows give one result per id, and the least id wins a tie.
 """

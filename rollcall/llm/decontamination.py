@@ -43,7 +43,8 @@ def find_contamination(
     * ``contaminated``: whether some word is hit, and at least ``min_percent`` of all words are.
 
     A null text has no words, and an item without words has no window. An item with a null
-    ``item_id`` hits words but is not listed. An empty benchmark hits nothing.
+    ``item_id`` hits words but is not listed. An empty benchmark hits nothing, and repeated items
+    count once. Texts of any length are searched whole, and other columns are not read.
 
     The search tables travel to the documents, which are never shuffled. A benchmark beyond
     ``index_bytes`` is searched in parts of that size, with one scan of the documents for each.

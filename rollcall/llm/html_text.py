@@ -128,7 +128,8 @@ def extract_main_text(
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments are left out. Blocks are joined by an empty line. The text is empty for a null page
-    and for one without an article. Pages of any length are read whole, in linear time.
+    and for one without an article. Pages of any length are read whole, in linear time. Repeated
+    rows each get their text, and other columns are not read.
     """
 
     def extract(documents: pa.Array) -> list[list[str]]:

@@ -122,6 +122,7 @@ def encode_texts(
     half-open span of each piece in the UTF-8 bytes of the original text. Of several pieces that
     stem from one character, the last covers it and the others are empty. A null or empty text
     has no pieces. With ``decoded``, a column of that name holds the text that the ids decode to.
+    No text is cut short, repeated rows are each encoded, and other columns are not read.
     """
     returns = "ids array<int>, starts array<int>, ends array<int>"
     if not decoded:

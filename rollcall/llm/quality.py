@@ -175,7 +175,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_column: str = "quali
     The score is the probability of label 1 and depends on the text alone. A null text counts as
     empty, and an empty one has all statistics zero. Repeated rows are each scored, and each
     counted in training. Unless both labels occur, every score is the smoothed share of label 1,
-    which is one half without any labels. Texts are read once and never shuffled.
+    which is one half without any labels. Texts are read once, whole, and never shuffled; other
+    columns are not read.
     """
     measured = store(document_statistics(docs), "statistics")
     model = QualityModel.fit(measured.join(binary_labels(labels, label_column), "doc_id"))

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollcall.llm import queries
+from rollcall.llm.__main__ import main
 from tests.llm.support import ODD_TEXTS, SCHEMAS, prose, write_corpus
 from tests.support import physical_plan
 
@@ -77,3 +78,11 @@ def test_odd_tables_give_whole_rows(spark, odd_corpus, query):
     assert len(rows) == (len(TEXTS) if query in ROW_BY_ROW else 9)
     assert not any(None in row[1:] for row in rows)
     assert query in ID_BY_ID or "Exchange" not in physical_plan(result)
+
+
+def test_the_command_line_writes_a_result_once(spark, odd_corpus, tmp_path):
+    arguments = ["page_main_text", odd_corpus, f"{tmp_path}/texts"]
+    main(arguments)
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == len(TEXTS)
+    with pytest.raises(FileExistsError):
+        main(arguments)
