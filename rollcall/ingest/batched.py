@@ -17,6 +17,7 @@ from rollcall.operators.ordering import running_total
 from rollcall.plans.settings import resolve_settings
 from rollcall.schemas import LONG, PROFILE_COLUMNS, STORED_PROFILE, TEXT, record
 from rollcall.sources.folders import (
+    NO_SIDE_FILES,
     existing_folders,
     publish_run_folders,
     read_run_folders,
@@ -146,7 +147,7 @@ class BatchedIngest(CrawlRecord, ABC):
     def _save(self, batches: DataFrame, fetcher: Fetcher) -> Draft:
         save = Draft(self._spark, f"{self._state}/saves")
         parts = _parts_of_save(judge(fetcher.fetch(self._requests_of(batches))))
-        self._writer(parts).parquet(save.path, mode="append")
+        self._writer(parts).options(**NO_SIDE_FILES).parquet(save.path, mode="append")
         for name in self._storage.names_in(save.path):
             self._storage.rename(f"{save.path}/{name}", f"{save.path}/{name.removeprefix('part=')}")
         save.publish(save.name)

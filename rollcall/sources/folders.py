@@ -25,6 +25,13 @@ _REQUESTS_PER_FILE = 1 << 17
 # A rename is a few remote calls that move no data, so many can be under way at once.
 _PUBLISHERS = 16
 
+# Writer options for many small folders. On a mounted file system Hadoop would put a checksum file
+# beside every data file, although Parquet pages carry their own. Other stores are not affected.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark lists folders with one task per core, and not one per folder."""
@@ -94,6 +101,7 @@ def publish_run_folders(profiles: DataFrame, expected: DataFrame, output: str) -
         .select("out_folder", *STORED_PROFILE.names)
         .sortWithinPartitions("out_folder", "id")
         .write.partitionBy("out_folder")
+        .options(**NO_SIDE_FILES)
         .parquet(draft.path, mode="append")
     )
     written = (
