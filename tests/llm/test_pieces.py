@@ -47,7 +47,7 @@ def variant(request, model):
     return parse_model(serialized), SentencePieceProcessor(model_proto=serialized)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(TEXT, min_size=1))
 def test_ids_and_spans_equal_the_librarys(variant, texts):
     ours, library = variant
