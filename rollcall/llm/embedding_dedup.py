@@ -5,14 +5,14 @@ A pair is counted in the first table in which it meets. Three things keep hot gr
 
 * Equal vectors become one, with a number of copies.
 * Vectors within half the linking angle of one centre form a ball. They all link with each other,
-  by the triangle inequality, so such pairs are counted without being compared.
+  by the triangle inequality, so such pairs are counted without being compared. A ball is not even
+  sent to a bucket in which no other vector comes within reach of a centre.
 * A bucket beyond the block size is cut into blocks, and each pair of blocks is a tile of its own.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,8 @@ def embedding_components(
     vectors: DataFrame,
     min_cosine: float = 0.95,
     recall: float = 0.995,
-    block_size: int = 1024,
+    unrelated_cosine: float = 0.0,
+    block_size: int = 256,
     tables_per_pass: int = 4,
     seed: int = 0,
 ) -> DataFrame:
@@ -54,11 +55,14 @@ def embedding_components(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Rows without a ``vec_id`` are left out,
-    and rows that repeat one are one row with the greatest vector. Only ``tables_per_pass`` copies
-    of the vectors are in a shuffle at any time.
+    and rows that repeat one are one row with the greatest vector.
+
+    The other parameters change only the cost. Where unrelated vectors have a cosine well above
+    zero, giving it as ``unrelated_cosine`` keeps buckets near half of ``block_size``. Only
+    ``tables_per_pass`` copies of the vectors are in a shuffle at any time.
     """
-    if not (0 < min_cosine < 1 and 0 < recall < 1):
-        raise ValueError("min_cosine and recall must lie strictly between 0 and 1")
+    if not (0 <= unrelated_cosine < min_cosine < 1 and 0 < recall < 1):
+        raise ValueError("need 0 <= unrelated_cosine < min_cosine < 1, and 0 < recall < 1")
     rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = finite & F.exists("embedding", lambda value: value != 0)
@@ -71,14 +75,15 @@ def embedding_components(
     )
     points = store(points.withColumn("dimensions", F.size("embedding")), "vectors")
     n_points = points.count()
-    hashing = StableHashing.tuned(n_points, min_cosine, recall, max(block_size // 2, 1), seed)
+    share = block_size / 2 / max(n_points, 1)
+    hashing = StableHashing.tuned(min_cosine, recall, unrelated_cosine, share, seed)
     centres = _hot_centres(_hashed(points, hashing, [], min_cosine), block_size // 2)
     points = store(_hashed(points, hashing, centres, min_cosine), "hashed-vectors")
 
     calls = max(4 * task_count(rows.sparkSession), n_points * tables_per_pass // _VECTORS_PER_CALL)
     passes = [
         store(_compare(_tiles(points, tables, block_size), calls, min_cosine), "vector-links")
-        for tables in batched(range(hashing.tables), tables_per_pass)
+        for tables in np.array_split(range(hashing.tables), -(-hashing.tables // tables_per_pass))
     ]
     found = reduce(DataFrame.unionByName, passes, _links_within_balls(points))
     degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
@@ -106,23 +111,29 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _hashed(
     points: DataFrame, hashing: StableHashing, centres: list[np.ndarray], min_cosine: float
 ) -> DataFrame:
-    """Add each point's ``buckets``, and as ``ball`` the first centre that it is close to."""
-    # The margin keeps rounding from admitting a pair just beyond the linking angle.
-    close = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    """Add each point's ``buckets``, as ``ball`` the first centre that it is close to, and whether
+    it is ``in_reach`` of any ball."""
+    # The margins put rounding errors on the safe side.
+    angle = math.acos(min_cosine)
+    close, reach = math.cos(angle / 2) + 1e-9, math.cos(1.5 * angle) - 1e-9
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimensions in distinct(batch["dimensions"].to_numpy()):
                 alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
                 units, ball = _unit_rows(alike["embedding"]), np.full(len(alike), _NO_BALL)
+                in_reach = np.zeros(len(alike), bool)
                 for number, centre in reversed(list(enumerate(centres))):
                     if len(centre) == dimensions:
-                        ball[units @ centre >= close] = number
+                        cosines = units @ centre
+                        ball[cosines >= close] = number
+                        in_reach |= cosines >= reach
                 buckets = as_lists(hashing.buckets(units).ravel(), [hashing.tables] * len(alike))
-                yield alike.append_column("buckets", buckets).append_column("ball", pa.array(ball))
+                yield pa.record_batch([*alike.columns, buckets, ball, in_reach], schema.names)
 
-    added = StructType.fromDDL("buckets array<long>, ball long")
-    return points.mapInArrow(hash_batches, StructType(points.schema.fields + added.fields))
+    added = StructType.fromDDL("buckets array<long>, ball long, in_reach boolean")
+    schema = StructType(points.schema.fields + added.fields)
+    return points.mapInArrow(hash_batches, schema)
 
 
 def _hot_centres(points: DataFrame, min_size: int) -> list[np.ndarray]:
@@ -145,33 +156,38 @@ def _links_within_balls(points: DataFrame) -> DataFrame:
     return inside.join(F.broadcast(balls), "ball").selectExpr("node", "root", "all - copies degree")
 
 
-def _tiles(points: DataFrame, tables: tuple[int, ...], block_size: int) -> DataFrame:
+def _tiles(points: DataFrame, tables: np.ndarray, block_size: int) -> DataFrame:
     """Seat every point at the tiles of its buckets in these tables.
 
     The blocks of a bucket are its loose ones, then those of its largest ball. A tile pairs a
     loose block, ``ours``, with itself or any later block, ``theirs``. Most buckets are one tile.
     """
     key = ["table", "dimensions", "bucket"]
-    entries = points.drop("digest").withColumn("table", F.explode(F.lit(list(tables))))
+    entries = points.drop("digest").withColumn("table", F.explode(F.lit(tables.tolist())))
     entries = entries.withColumn("bucket", F.col("buckets")[F.col("table")])
     in_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
-    per_ball = entries.groupBy(*key, "ball").count()
-    sizes = per_ball.groupBy(*key).agg(F.sum("count").alias("size"), F.max(in_ball).alias("core"))
+    per_ball = entries.groupBy(*key, "ball", "in_reach").count()
+    sizes = per_ball.groupBy(*key).agg(
+        F.sum("count").alias("size"),
+        F.sum(F.when(F.col("in_reach"), F.col("count"))).alias("in_reach"),
+        F.max(in_ball).alias("core"),
+    )
     core_size = F.coalesce("core.count", F.lit(0))
-    large = sizes.where(F.col("size") > block_size).select(
+    large = sizes.where((F.col("size") > block_size) | (core_size > 0)).select(
         *key,
         F.col("core.ball").alias("core"),
-        F.ceil(core_size / block_size).alias("core_blocks"),
+        F.when(F.col("in_reach") > core_size, F.ceil(core_size / block_size)).alias("core_blocks"),
         F.ceil((F.col("size") - core_size) / block_size).alias("loose_blocks"),
     )
     entries = lookup(entries, store(large, "large-buckets"), key, "node")
-    entries = entries.fillna({"core_blocks": 0, "loose_blocks": 1}).where("loose_blocks > 0")
+    entries = entries.fillna({"core_blocks": 0, "loose_blocks": 1})
 
     loose, core, spread = F.col("loose_blocks"), F.col("core_blocks"), F.xxhash64("node")
     in_core = F.col("ball").eqNullSafe(F.col("core"))
     block = F.when(in_core, loose + F.pmod(spread, core)).otherwise(F.pmod(spread, loose))
     partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
-    return entries.withColumns({"block": block, "partner": F.explode(partners)}).select(
+    seated = entries.where(~in_core | (core > 0))
+    return seated.withColumns({"block": block, "partner": F.explode(partners)}).select(
         *key,
         F.least("block", "partner").alias("ours"),
         F.greatest("block", "partner").alias("theirs"),

@@ -33,14 +33,14 @@ class StableHashing:
 
     @classmethod
     def tuned(
-        cls, n_vectors: int, min_cosine: float, recall: float, bucket_size: int, seed: int
+        cls, min_cosine: float, recall: float, unrelated_cosine: float, share: float, seed: int
     ) -> "StableHashing":
-        """Enough projections that about ``bucket_size`` unrelated vectors share a bucket, and
-        enough tables that a pair right at ``min_cosine`` meets with chance ``recall``."""
-        radius = math.sqrt(2 - 2 * min_cosine)
-        width = _CELL_WIDTH * radius
-        near, unrelated = (_collision_chance(apart, width) for apart in (radius, math.sqrt(2)))
-        projections = max(math.ceil(math.log(bucket_size / max(n_vectors, 1), unrelated)), 1)
+        """Enough projections that a bucket holds at most about this ``share`` of the unrelated
+        vectors, and enough tables that a pair at ``min_cosine`` meets with chance ``recall``."""
+        distances = [math.sqrt(2 - 2 * cosine) for cosine in (min_cosine, unrelated_cosine)]
+        width = _CELL_WIDTH * distances[0]
+        near, unrelated = (_collision_chance(distance, width) for distance in distances)
+        projections = max(math.ceil(math.log(share, unrelated)), 1)
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
         return cls(width, projections, tables, seed)
 

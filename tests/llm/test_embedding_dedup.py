@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from rollcall.llm import queries
+from rollcall.llm import embedding_dedup, queries
 from rollcall.llm.embedding_dedup import embedding_components
 from rollcall.llm.stable_hashing import StableHashing
 from tests.llm.support import by_id, least_reachable, write_corpus
-from tests.support import frame
+from tests.support import column, frame
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -35,7 +35,7 @@ def brute_force(matrix):
 def test_tuned_tables_reach_their_recall_at_the_threshold(n_vectors):
     random = np.random.default_rng(0)
     ours = unit(random.standard_normal((1500, 48)))
-    hashing = StableHashing.tuned(n_vectors, 0.95, 0.95, 512, seed=0)
+    hashing = StableHashing.tuned(0.95, 0.95, 0, 512 / n_vectors, seed=0)
     meet = hashing.buckets(ours) == hashing.buckets(turned(ours, 0.95, random))
     assert meet.any(axis=1).mean() > 0.93
 
@@ -68,6 +68,22 @@ def test_hot_groups_are_counted_exactly(spark, request, block_size, large):
     assert by_id(embedding_components(vectors, **options)) == brute_force(matrix)
 
 
+def test_a_tight_group_far_from_the_rest_is_never_shuffled_to_a_tile(spark, monkeypatch):
+    seated, compare = set(), embedding_dedup._compare
+
+    def watched(seats, *arguments):
+        seated.update(column(seats, "node"))
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", watched)
+    random = np.random.default_rng(3)
+    tight = turned(np.tile(unit(random.standard_normal(64)), (500, 1)), 0.9995, random)
+    matrix = np.vstack([tight, random.standard_normal((1000, 64))])
+    found = by_id(embedding_components(frame(spark, enumerate(matrix.tolist()), SCHEMA)))
+    assert found == brute_force(matrix)
+    assert seated == set(range(500, 1500))
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [[1.0, 0.0], [1e300, 1e290], [1e-300, 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
