@@ -30,7 +30,7 @@ _WEIGHTS = 1 << 16
 _PENALTY = 20.0
 
 # The fit ends when the loss changes by less than this, and not after some number of steps.
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-6
 _ANY_STEPS = (1 << 31) - 1
 
 # Sums arrive in any order, so digits beyond these would differ from one run to the next.
