@@ -29,7 +29,14 @@ from rollcall.llm.arrays import (
 from rollcall.llm.batches import CHUNK_BYTES, as_lists, text_bytes, text_chunks
 from rollcall.llm.compact_windows import Runs
 from rollcall.llm.passage_matcher import PassageMatcher
-from rollcall.llm.shards import SHARD_BYTES, KeysOf, ShardedTexts, SharedKeys, map_with_shared_keys
+from rollcall.llm.shards import (
+    SHARD_BYTES,
+    KeysOf,
+    ShardedTexts,
+    SharedKeys,
+    deal_evenly,
+    map_with_shared_keys,
+)
 from rollcall.llm.staging import store
 from rollcall.llm.words import NON_SPACE, Words
 from rollcall.operators.joins import salted_lookup
@@ -140,7 +147,7 @@ def _propose(corpus: ShardedTexts, matcher: PassageMatcher) -> DataFrame:
         }
 
     returns = (
-        "shard long, digest binary, doc_id long, n_words long, crowded boolean, text string, "
+        "shard int, digest binary, doc_id long, n_words long, crowded boolean, text string, "
         "excerpts array<struct<source_id: long, first: long, words: binary>>"
     )
     keys_of = _keys_by(matcher, matcher.runs)
@@ -184,7 +191,7 @@ def _match_wording(texts: DataFrame, shards: int, matcher: PassageMatcher) -> Da
         text, *passage = _SharedRuns(chunk, shared, matcher, matcher.fingerprints).stretches()
         return {"doc_id": chunk["doc_id"].take(text), **dict(zip(_PASSAGE, passage))}
 
-    dealt = texts.select("shard", "doc_id", "text").repartition("shard")
+    dealt = deal_evenly(texts.select("shard", "doc_id", "text"), "shard")
     keys_of = _keys_by(matcher, matcher.fingerprints)
     return map_with_shared_keys(dealt, shards, keys_of, match, _FOUND, 8, with_first_ids=True)
 

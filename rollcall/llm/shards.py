@@ -35,6 +35,12 @@ def content_digest(content: Column) -> Column:
     return F.unhex(F.left(F.sha2(content, 256), F.lit(32)))
 
 
+def deal_evenly(rows: DataFrame, number: str) -> DataFrame:
+    """Deal numbered groups to the tasks in turn; a hash would give some tasks several times as
+    many as others."""
+    return rows.repartitionById(task_count(rows.sparkSession), number)
+
+
 @dataclass(frozen=True)
 class _KeySpace:
     """Cuts keys into ``parts`` ranges, within which a key is sent as a number of ``width`` bytes.
@@ -54,7 +60,7 @@ class _KeySpace:
 
     def split(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         part, rest = np.divmod(slots, self._span)
-        return part.astype(np.int64), rest.astype(f"i{self.width}")
+        return part.astype(np.int32), rest.astype(f"i{self.width}")
 
     def join(self, part: np.ndarray, rest: np.ndarray) -> np.ndarray:
         return part.astype(np.uint64) * self._span + rest.view(f"u{self.width}")
@@ -97,12 +103,13 @@ class ShardedTexts:
         size = (F.octet_length("text") + _ROW_BYTES).alias("bytes")
         members = store(digested.select("doc_id", "digest", size), "members")
         total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
-        shards = max(task_count(docs.sparkSession), -(-total_bytes // shard_bytes))
+        tasks = task_count(docs.sparkSession)
+        shards = tasks * (total_bytes // (tasks * shard_bytes) + 1)
         merged = "digest binary, doc_id long, copies long, text string"
         thinned = digested.mapInArrow(_merge_copies, merged)
-        dealt = thinned.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+        dealt = thinned.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int"))
         texts = (
-            dealt.repartition("shard")
+            deal_evenly(dealt, "shard")
             .groupBy("shard", "digest")
             .agg(
                 F.min("doc_id").alias("doc_id"),
@@ -150,7 +157,7 @@ def map_with_shared_keys(
 
     def messages(holder_type: str) -> str:
         lists = f"keys array<{key_type}>, holders array<{holder_type}>, first_ids array<long>"
-        return f"shard long, part long, {lists}"
+        return f"shard int, part int, {lists}"
 
     def ask(shard: pa.Table) -> pa.Table:
         return _ask(shard, keys_of, space, with_first_ids)
@@ -169,8 +176,9 @@ def map_with_shared_keys(
         return pa.Table.from_batches(results, arrow_schema)
 
     questions = texts.groupBy("shard").applyInArrow(ask, messages("int"))
-    answers = questions.groupBy("part").applyInArrow(_answer, messages("long"))
-    return texts.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
+    answers = deal_evenly(questions, "part").groupBy("part").applyInArrow(_answer, messages("long"))
+    answered = texts.groupBy("shard").cogroup(deal_evenly(answers, "shard").groupBy("shard"))
+    return answered.applyInArrow(conclude, schema)
 
 
 def _ask(shard: pa.Table, keys_of: KeysOf, space: _KeySpace, with_first_ids: bool) -> pa.Table:
@@ -189,7 +197,7 @@ def _ask(shard: pa.Table, keys_of: KeysOf, space: _KeySpace, with_first_ids: boo
     first_ids = np.minimum.reduceat(ids, heads) if with_first_ids else ids[:0]
     return pa.table(
         {
-            "shard": np.full(len(cuts), shard["shard"][0].as_py()),
+            "shard": np.full(len(cuts), shard["shard"][0].as_py(), np.int32),
             "part": part[cuts],
             "keys": as_lists(rests, per_part),
             "holders": as_lists(np.diff(heads, append=len(slots)).astype(np.int32), per_part),
