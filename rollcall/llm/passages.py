@@ -44,7 +44,8 @@ from rollcall.operators.joins import salted_lookup
 _PASSAGE = ("first_word", "end_word", "source_id")
 _FOUND = "doc_id long, first_word long, end_word long, source_id long"
 _RESULT = (
-    "doc_id long, passages array<struct<first_word: long, end_word: long, source_id: long>>, "
+    "doc_id long, repeated boolean, "
+    "passages array<struct<first_word: long, end_word: long, source_id: long>>, "
     "n_words long, n_cut_words long, text string"
 )
 
@@ -57,7 +58,8 @@ def cut_repeated_passages(
     Words stand between ASCII white space, with A-Z lower-cased. A passage is a half-open span of
     words from 0, with the ``source_id`` of a document with a lesser id that has it too. Passages
     are sorted and may overlap. The first occurrence always stays, as do repeats within one
-    document. Each passage is cut with the white space behind it; all else stays as it is.
+    document. Each passage is cut with the white space behind it; all else stays as it is. The
+    column ``repeated`` is true for a document that has such a passage or is the source of one.
 
     A null text has no words and stays null. Rows without a ``doc_id`` are left out, and rows that
     repeat one are one document with the greatest text.
@@ -66,15 +68,19 @@ def cut_repeated_passages(
     texts = store(_propose(corpus, matcher), "passage-candidates")
     near = store(_verify(texts, matcher), "passages")
     exact = store(_match_wording(texts.where("crowded"), corpus.shards, matcher), "passages")
-    passage = F.struct(*_PASSAGE)
-    lists = near.union(exact).groupBy("doc_id").agg(F.collect_set(passage).alias("found"))
-
     firsts = texts.where(F.col("n_words") >= matcher.min_words)
     firsts = firsts.selectExpr("digest", "0L first_word", "n_words end_word", "doc_id source_id")
     copies = corpus.spread_to_members(firsts).where("doc_id != source_id")
-    lists = lists.union(copies.select("doc_id", F.array(passage)))
-    passages = F.sort_array(F.coalesce("found", F.array())).alias("passages")
-    marked = corpus.docs.join(lists, "doc_id", "left").select("doc_id", passages, "text")
+
+    both_sides = F.stack(F.lit(2), "doc_id", F.struct(*_PASSAGE), "source_id")
+    found = near.union(exact).unionByName(copies).select(both_sides.alias("doc_id", "passage"))
+    lists = found.groupBy("doc_id").agg(F.collect_set("passage").alias("found"))
+    marked = corpus.docs.join(lists, "doc_id", "left").select(
+        "doc_id",
+        F.isnotnull("found").alias("repeated"),
+        F.sort_array(F.coalesce("found", F.array())).alias("passages"),
+        "text",
+    )
     return marked.mapInArrow(_cut, _RESULT)
 
 
@@ -221,8 +227,7 @@ def _cut_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     absent = docs["text"].is_null().to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"],
-            "passages": docs["passages"],
+            **{name: docs[name] for name in ("doc_id", "repeated", "passages")},
             "n_words": words.counts,
             "n_cut_words": row_sums(end - first, bounds),
             "text": pa.array(encoded, pa.string(), mask=absent),

@@ -46,13 +46,14 @@ def repeated_words(texts, min_jaccard):
 
 def cut_words(found, texts):
     """The words that were cut, after checking that text and counts agree with the passages."""
-    cut = set()
+    cut, sources = set(), {passage.source_id for row in found.values() for passage in row.passages}
     for key, row in found.items():
         own = {word for first, end, _ in row.passages for word in range(first, end)}
         original = spaced_words(texts[key])
         assert all(source < key for _, _, source in row.passages)
         assert (row.n_words, row.n_cut_words) == (len(original), len(own))
         assert spaced_words(row.text) == [w for at, w in enumerate(original) if at not in own]
+        assert row.repeated == (bool(own) or key in sources)
         assert own or row.text == texts[key]
         cut |= {(key, word) for word in own}
     assert found.keys() == texts.keys()
@@ -130,6 +131,6 @@ def test_repeated_and_missing_ids(spark):
     text = prose(0, 60)
     rows = frame(spark, [(2, text), (1, text), (1, text), (None, text)], "doc_id long, text string")
     assert sorted(cut_repeated_passages(rows).collect()) == [
-        (1, [], 60, 0, text),
-        (2, [(0, 60, 1)], 60, 60, ""),
+        (1, True, [], 60, 0, text),
+        (2, True, [(0, 60, 1)], 60, 60, ""),
     ]

@@ -30,8 +30,9 @@ ID_BY_ID = {
     queries.near_duplicate_documents: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
     queries.near_duplicate_embeddings: "vec_id:bigint,n_links:bigint,component_id:bigint,"
     "kept:boolean",
-    queries.repeated_passages: "doc_id:bigint,passages:array<struct<first_word:bigint,"
-    "end_word:bigint,source_id:bigint>>,n_words:bigint,n_cut_words:bigint,text:string",
+    queries.repeated_passages: "doc_id:bigint,repeated:boolean,"
+    "passages:array<struct<first_word:bigint,end_word:bigint,source_id:bigint>>,"
+    "n_words:bigint,n_cut_words:bigint,text:string",
 }
 COLUMNS = ROW_BY_ROW | ID_BY_ID
 
