@@ -15,6 +15,10 @@ from rollcall.llm.arrays import bounded_slices, offsets_of
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU cache.
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], Sequence]
 
 
@@ -44,6 +48,32 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), counts
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise each hold on
+    to the most that any earlier stage has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows of any width.
+
+    Spark keeps several copies of a batch outside the heap, by default of up to 64 MB. So this sets
+    a smaller size for the session, unless the session has chosen its own.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+
+    def frugally(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(frugally, schema)
+
+
 def map_texts(
     rows: DataFrame,
     kernel: Kernel,
@@ -63,7 +93,7 @@ def map_texts(
     schema = StructType(rows.select(*kept).schema.fields + added.fields)
     names = schema.names
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in batches:
             for chunk in text_chunks(batch[column], chunk_bytes):
                 results = zip(kernel(batch[column][chunk]), types, strict=True)
@@ -72,4 +102,4 @@ def map_texts(
                 yield pa.record_batch(columns, names)
 
     others = [name for name in kept if name != column]
-    return rows.select(*others, as_text(column)).mapInArrow(apply, schema)
+    return map_batches(rows.select(*others, as_text(column)), apply, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import distinct, find, owner_at
-from rollcall.llm.batches import as_lists, as_text, map_texts, text_chunks
+from rollcall.llm.batches import as_lists, as_text, map_batches, map_texts, text_chunks
 from rollcall.llm.license_templates import TEMPLATES, Template
 from rollcall.llm.words import ALPHANUMERIC, Words
 
@@ -141,7 +141,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray
                 holders += np.bincount(pairs % size, minlength=size)
         yield pa.record_batch({"counts": as_lists(np.append(holders, documents), [size + 1])})
 
-    partial = docs.select(as_text("text")).mapInArrow(count, "counts array<long>")
+    partial = map_batches(docs.select(as_text("text")), count, "counts array<long>")
     totals = np.zeros(size + 1)
     for word, total in partial.select(F.posexplode("counts")).groupBy("pos").sum("col").collect():
         totals[word] = total

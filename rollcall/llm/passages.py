@@ -26,7 +26,7 @@ from rollcall.llm.arrays import (
     ranges,
     row_sums,
 )
-from rollcall.llm.batches import CHUNK_BYTES, as_lists, text_bytes, text_chunks
+from rollcall.llm.batches import CHUNK_BYTES, as_lists, map_batches, text_bytes, text_chunks
 from rollcall.llm.compact_windows import Runs
 from rollcall.llm.passage_matcher import PassageMatcher
 from rollcall.llm.shards import (
@@ -81,7 +81,7 @@ def cut_repeated_passages(
         F.sort_array(F.coalesce("found", F.array())).alias("passages"),
         "text",
     )
-    return marked.mapInArrow(_cut, _RESULT)
+    return map_batches(marked, _cut, _RESULT)
 
 
 def _keys_by(matcher: PassageMatcher, runs_of: Callable[..., Runs]) -> KeysOf:
@@ -187,7 +187,7 @@ def _verify(texts: DataFrame, matcher: PassageMatcher) -> DataFrame:
         .agg(F.collect_list(F.struct("doc_id", "first", "words")).alias("excerpts"))
     )
     sources = texts.where("text IS NOT NULL").select(F.col("doc_id").alias("source_id"), "text")
-    return salted_lookup(asked, sources, ["source_id"], "shard").mapInArrow(verify, _FOUND)
+    return map_batches(salted_lookup(asked, sources, ["source_id"], "shard"), verify, _FOUND)
 
 
 def _match_wording(texts: DataFrame, shards: int, matcher: PassageMatcher) -> DataFrame:

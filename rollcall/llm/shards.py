@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollcall.llm.arrays import find, offsets_of, row_sums, run_starts
-from rollcall.llm.batches import as_lists, from_lists, text_chunks
+from rollcall.llm.batches import as_lists, from_lists, map_batches, text_chunks
 from rollcall.llm.staging import one_row_per_id, store
 from rollcall.operators.joins import salted_lookup
 from rollcall.session import task_count
@@ -106,7 +107,7 @@ class ShardedTexts:
         tasks = task_count(docs.sparkSession)
         shards = tasks * (total_bytes // (tasks * shard_bytes) + 1)
         merged = "digest binary, doc_id long, copies long, text string"
-        thinned = digested.mapInArrow(_merge_copies, merged)
+        thinned = map_batches(digested, _merge_copies, merged)
         dealt = thinned.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int"))
         texts = (
             deal_evenly(dealt, "shard")
@@ -114,7 +115,7 @@ class ShardedTexts:
             .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.sum("copies").alias("copies"),
-                F.any_value("text").alias("text"),
+                F.any_value("text", ignoreNulls=True).alias("text"),
             )
         )
         return cls(docs, members.drop("bytes"), texts, shards)
@@ -125,13 +126,18 @@ class ShardedTexts:
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per digest and batch, so that the copies of a hot text are not all shuffled."""
+    """One row per digest and batch. Once a text has come twice in a batch, later rows of the task
+    only count its copies, so a hot text is shuffled about once per task."""
+    hot = pa.array([], pa.binary())
     for batch in batches:
         numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
         groups = numbered.group_by("digest", use_threads=False)
         merged = groups.aggregate([("doc_id", "min"), ("row", "count"), ("row", "min")])
-        columns = [merged[name] for name in ("digest", "doc_id_min", "row_count")]
-        columns.append(numbered["text"].take(merged["row_min"]))
+        digests, copies = merged["digest"].combine_chunks(), merged["row_count"]
+        sent = pc.is_in(digests, hot).to_numpy(zero_copy_only=False)
+        hot = pa.concat_arrays([hot, digests.filter(~sent & (copies.to_numpy() > 1))])
+        texts = numbered["text"].take(pa.array(merged["row_min"].to_numpy(), mask=sent))
+        columns = [digests, merged["doc_id_min"], copies, texts]
         yield from pa.table(columns, ["digest", "doc_id", "copies", "text"]).to_batches()
 
 

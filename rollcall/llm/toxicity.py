@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import GOLDEN, offsets_of, owners, run_starts, sigmoid
-from rollcall.llm.batches import as_lists, as_text, from_lists, map_texts, text_chunks
+from rollcall.llm.batches import as_lists, as_text, from_lists, map_batches, map_texts, text_chunks
 from rollcall.llm.labels import binary_labels
 from rollcall.llm.logistic import SparseRows, fit_logistic
 from rollcall.llm.staging import join_narrow, store
@@ -163,7 +163,7 @@ def _counts_by_class(labelled: DataFrame) -> np.ndarray:
             total += from_lists(batch["counts"])[0].reshape(len(batch), -1).sum(axis=0)
         yield pa.record_batch({"slice": batch["slice"][:1], "counts": [total]})
 
-    partial = labelled.select("text", "label").mapInArrow(count, schema)
+    partial = map_batches(labelled.select("text", "label"), count, schema)
     branches = partial.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
     merged = branches.groupBy("slice", "branch").applyInArrow(add_up, schema)
     totals = merged.groupBy("slice").applyInArrow(add_up, schema).toArrow()

@@ -83,6 +83,14 @@ def test_every_shard_learns_the_holders_of_its_shared_words(spark):
     assert set(found.collect()) == {(n, w, holders[w], first[w]) for n, w in held if holders[w] > 1}
 
 
+def test_copies_are_counted_across_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    texts = ["hot" if number % 3 else str(number % 12) for number in range(60)]
+    found = ShardedTexts.of(documents(spark, texts).coalesce(2)).texts
+    expected = [(1, 40, "hot"), *((number, 5, str(number)) for number in (0, 3, 6, 9))]
+    assert sorted(found.select("doc_id", "copies", "text").collect()) == sorted(expected)
+
+
 def test_repeated_ids_keep_their_greatest_row(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (3, "c"), (None, "d")]
     unique = one_row_per_id(frame(spark, rows, "doc_id long, text string"), "doc_id")
