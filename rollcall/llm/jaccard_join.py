@@ -139,7 +139,7 @@ class _TreeJoin:
     def with_all_links(self) -> tuple[DataFrame, DataFrame]:
         """The roots of the components, and each node's ``degree`` in documents."""
         layout = self._lay_out(self._leaves, by_label=False)
-        found = store(self._traverse_across_blocks(layout), "links")
+        found = self._traverse_across_blocks(layout)
         degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
         return connected_components(found.select("node", "root")), degrees
 
@@ -198,7 +198,8 @@ class _TreeJoin:
             return _join_tile(tile.sort_by("start"), min_percent, count_links)
 
         tiles = seats.groupBy("ours", "theirs")
-        return tiles.applyInArrow(join, "node long, root long, degree long")
+        # Unless they are stored, a task that goes on with the links needs a second Python worker.
+        return store(tiles.applyInArrow(join, "node long, root long, degree long"), "links")
 
 
 def _prefix_clusters(sets: DataFrame) -> DataFrame:
