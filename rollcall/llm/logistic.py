@@ -7,6 +7,7 @@ import numpy as np
 from rollcall.llm.arrays import sigmoid
 
 _TOLERANCE = 1e-9
+_ENTRIES_AT_ONCE = 1 << 18
 # Keeps the intercept finite when only one class occurs.
 _INTERCEPT_PENALTY = 0.01
 
@@ -27,15 +28,23 @@ def fit_logistic(
     ``targets`` are probabilities, and each example stands for ``counts`` rows. Newton steps,
     solved by conjugate gradients, go on until the loss stops falling.
     """
-    row, value = features.row, features.value
-    used, column = np.unique(features.column, return_inverse=True)
-    ridge = np.append(np.full(len(used), penalty), _INTERCEPT_PENALTY)
+    used = np.zeros(width, bool)
+    used[features.column] = True
+    row, column = features.row, (np.cumsum(used, dtype=np.int32) - 1)[features.column]
+    ridge = np.append(np.full(used.sum(), penalty), _INTERCEPT_PENALTY)
+
+    def product(vector: np.ndarray, source: np.ndarray, sink: np.ndarray, size: int) -> np.ndarray:
+        total = np.zeros(size)
+        for start in range(0, len(source), _ENTRIES_AT_ONCE):
+            some = slice(start, start + _ENTRIES_AT_ONCE)
+            total += np.bincount(sink[some], features.value[some] * vector[source[some]], size)
+        return total
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(row, value * weights[column], len(targets)) + weights[-1]
+        return product(weights, column, row, len(targets)) + weights[-1]
 
     def gathered(residuals: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(column, value * residuals[row], len(used)), residuals.sum())
+        return np.append(product(residuals, row, column, len(ridge) - 1), residuals.sum())
 
     def loss(weights: np.ndarray) -> float:
         margin = margins(weights)

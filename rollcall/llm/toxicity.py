@@ -102,25 +102,9 @@ class ToxicityModel:
         labelled = join_narrow(texts, binary_labels(labels, label_column), "doc_id", "inner")
         labelled = store(labelled.withColumn("bytes", F.octet_length("text")), "labelled")
         ratios = _log_count_ratios(_counts_by_class(labelled), caution)
-        wanted = ratios != 0
-
-        def describe(chunk: pa.Array) -> tuple[pa.Array, pa.Array]:
-            row, column, value = _features(chunk, ratios, wanted)
-            sizes = np.bincount(row, minlength=len(chunk))
-            return as_lists(column, sizes), as_lists(value, sizes)
-
         sample = _bounded_sample(labelled, sample_rows // 2, sample_bytes // 2)
-        returns = "columns array<int>, values array<float>"
-        described = map_texts(sample, describe, returns, ["label"], chunk_bytes=_CHUNK_BYTES)
-        examples = described.toArrow()
-        column, sizes = from_lists(examples["columns"])
-        features = SparseRows(owners(sizes), column, from_lists(examples["values"])[0])
-        targets = examples["label"].to_numpy()
         class_sizes = dict(labelled.groupBy("label").count().collect())
-        sampled, rate = np.bincount(targets), len(targets) / max(sum(class_sizes.values()), 1)
-        counts = np.array([rate * class_sizes[label] / sampled[label] for label in targets])
-        weights, intercept = fit_logistic(features, _FEATURES, targets, counts, penalty)
-        return cls(ratios, weights.astype(np.float32), intercept if len(targets) else -np.inf)
+        return cls(ratios, *_fit_weights(sample, ratios, class_sizes, penalty))
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row: the ``keep`` columns and ``score``, the probability of label 1.
@@ -181,10 +165,14 @@ def _log_count_ratios(by_class: np.ndarray, caution: float) -> np.ndarray:
     totals = by_class.sum(axis=1, keepdims=True)
     if not totals.all():
         return np.zeros(_FEATURES, np.float32)
-    smoothed = by_class + 2 * totals / totals.sum()
-    clean, toxic = np.log(smoothed / totals)
-    doubt = caution * np.sqrt((1 / smoothed).sum(axis=0))
-    return (toxic - clean - np.clip(toxic - clean, -doubt, doubt)).astype(np.float32)
+
+    def of_slice(counts: np.ndarray) -> np.ndarray:
+        smoothed = counts + 2 * totals / totals.sum()
+        clean, toxic = np.log(smoothed / totals)
+        doubt = caution * np.sqrt((1 / smoothed).sum(axis=0))
+        return np.float32(toxic - clean - np.clip(toxic - clean, -doubt, doubt))
+
+    return np.concatenate([of_slice(counts) for counts in np.hsplit(by_class, _SLICES)])
 
 
 def _bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -201,3 +189,28 @@ def _bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataF
                 chosen.append(rank)
     ranks = labelled.sparkSession.createDataFrame(pa.table({"rank": pa.array(chosen, pa.int64())}))
     return ranked.join(F.broadcast(ranks), "rank", "left_semi")
+
+
+def _fit_weights(
+    sample: DataFrame, ratios: np.ndarray, class_sizes: dict[int, int], penalty: float
+) -> tuple[np.ndarray, float]:
+    """Fit in one task, from which only the weights and the intercept come back."""
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples, wanted, blocks = examples.sort_by("rank"), ratios != 0, []
+        for chunk in text_chunks(examples["text"], _CHUNK_BYTES):
+            row, column, value = _features(examples["text"][chunk], ratios, wanted)
+            blocks.append((np.int32(row + chunk.start), np.int32(column), np.float32(value)))
+        features = SparseRows(*map(np.concatenate, zip(*blocks)))
+        blocks.clear()
+        targets = examples["label"].to_numpy()
+        sampled, rate = np.bincount(targets), len(targets) / sum(class_sizes.values())
+        counts = np.array([rate * class_sizes[label] / sampled[label] for label in targets])
+        weights, intercept = fit_logistic(features, _FEATURES, targets, counts, penalty)
+        return pa.table({"weights": [np.float32(weights)], "intercept": [intercept]})
+
+    one_group = sample.select("rank", "text", "label", F.lit(0).alias("model")).groupBy("model")
+    fitted = one_group.applyInArrow(fit, "weights array<float>, intercept double").toArrow()
+    if not len(fitted):
+        return np.zeros_like(ratios), -np.inf
+    return from_lists(fitted["weights"])[0], fitted["intercept"][0].as_py()
