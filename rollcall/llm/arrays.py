@@ -101,6 +101,17 @@ def merge_intervals(
     return group[heads], start[heads], np.maximum.reduceat(end, heads)
 
 
+def coverage(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """How many of the half-open intervals hold each of ``size`` positions."""
+    steps = np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(steps[:size])
+
+
+def count_within(ordered: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many values of a sorted array each half-open interval holds."""
+    return np.searchsorted(ordered, end) - np.searchsorted(ordered, start)
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add links to a forest in which every position points at the least of its component."""
     roots = roots.copy()

@@ -9,6 +9,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from rollcall.llm.arrays import (
     GOLDEN,
+    bounded_slices,
+    count_within,
+    coverage,
     distinct,
     find,
     merge_intervals,
@@ -16,11 +19,13 @@ from rollcall.llm.arrays import (
     owner_at,
     ranges,
     rolling_hashes,
+    run_starts,
 )
 from rollcall.llm.compact_windows import Runs, signature_runs
 from rollcall.llm.words import NON_SPACE, Words
 
 _WINDOWS_AT_ONCE = 1 << 12
+_PAIRS_AT_ONCE = 1 << 18
 
 
 class _Side(NamedTuple):
@@ -31,11 +36,23 @@ class _Side(NamedTuple):
     salt: np.ndarray
 
 
+def _windows_of(runs: Runs, side: _Side) -> tuple[np.ndarray, np.ndarray]:
+    """Every window of every run, with the run's signature tied to its source."""
+    lengths = runs.last - runs.first + 1
+    return ranges(runs.first, lengths), np.repeat(runs.signature + side.salt[runs.first], lengths)
+
+
 def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
+def _distinct_per_window(leads: np.ndarray, chosen: np.ndarray | bool = True) -> np.ndarray:
+    """How many different ``chosen`` shingles the window from each position has."""
+    at = np.flatnonzero(np.broadcast_to(chosen, len(leads)))
+    return coverage(np.maximum(at - leads[at] + 1, 0), at + 1, len(leads))
+
+
 @dataclass(frozen=True)
 class PassageMatcher:
     """A window of ``min_words`` words repeats another if the Jaccard similarity of their shingles
@@ -66,6 +83,33 @@ class PassageMatcher:
         starts = ranges(offsets_of(sizes)[:-1], np.maximum(sizes - self._width + 1, 0))
         return Runs(starts, starts, starts, rolling_hashes(tokens, self._width)[starts])
 
+    def leads(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token, in how many windows it is the first of its kind."""
+        # With the positions in their lowest bits, a plain sort puts equal tokens in text order.
+        low = np.uint64((1 << len(tokens).bit_length()) - 1)
+        order = (np.sort(tokens & ~low | np.arange(len(tokens), dtype="u8")) & low).view(np.int64)
+        again = np.flatnonzero(np.diff(tokens[order]) == 0)
+        leads = np.full(len(tokens), self._width)
+        leads[order[again + 1]] = np.minimum(order[again + 1] - order[again], self._width)
+        return leads
+
+    def repetitive(self, leads: np.ndarray) -> np.ndarray:
+        """Whether the window from each position has some shingle twice."""
+        return _distinct_per_window(leads) < self._width
+
+    def least_common(self, leads: np.ndarray, repetitive_partner: np.ndarray) -> np.ndarray:
+        """How many shingles the window from each position must share with one that it repeats."""
+        own = _distinct_per_window(leads)
+        return self._least_common(own, np.where(repetitive_partner, 1, self._width))
+
+    def reach(
+        self, leads: np.ndarray, known: np.ndarray, needed: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The most that ``verify`` can find with a source that has only ``known`` shingles, if
+        each window must share ``needed`` of them. Where that is 0, the window has no partner."""
+        possible = (needed > 0) & (_distinct_per_window(leads, known) >= needed)
+        return self._passages(possible, known, sizes)
+
     def verify(
         self, excerpts: pa.Array, sources: pa.Array, source_of: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,11 +119,22 @@ class PassageMatcher:
         source has, and it must then still have ``min_words`` words.
         """
         ours, theirs = self._side(excerpts, source_of), self._side(sources, np.arange(len(sources)))
-        starts, offsets = np.flatnonzero(self._repeating(ours, theirs)), offsets_of(ours.sizes)
+        known = find(np.sort(theirs.tokens + theirs.salt), ours.tokens + ours.salt) >= 0
+        return self._passages(self._repeating(ours, theirs, known), known, ours.sizes)
+
+    def _least_common(self, own: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+        """The least overlap of a window of ``own`` shingles with one of ``other`` or more."""
+        share = self.min_percent
+        least = np.maximum(share * (own + other) / (100 + share), share * own / 100)
+        return np.ceil(least).astype(np.int64).clip(min=1)
+
+    def _passages(
+        self, repeats: np.ndarray, known: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, offsets = np.flatnonzero(repeats), offsets_of(sizes)
         excerpt = owner_at(offsets, starts)
         excerpt, first, end = merge_intervals(excerpt, starts, starts + self._width)
-        known = find(np.sort(theirs.tokens + theirs.salt), ours.tokens + ours.salt)
-        in_source = np.flatnonzero(known >= 0)
+        in_source = np.flatnonzero(known)
         first = in_source[np.searchsorted(in_source, first)] - offsets[excerpt]
         end = in_source[np.searchsorted(in_source, end) - 1] + self.shingle_words - offsets[excerpt]
         long = end - first >= self.min_words
@@ -89,7 +144,7 @@ class PassageMatcher:
         tokens, sizes = Words.of(texts, NON_SPACE).shingles(self.shingle_words)
         return _Side(tokens, sizes, np.repeat(source.astype(np.uint64) * GOLDEN, sizes))
 
-    def _repeating(self, ours: _Side, theirs: _Side) -> np.ndarray:
+    def _repeating(self, ours: _Side, theirs: _Side, known: np.ndarray) -> np.ndarray:
         """For each of our tokens, whether a window that repeats one of theirs starts there."""
         repeats = np.zeros(len(ours.tokens), bool)
         our_windows, their_windows = (self.fingerprints(*side[:2]) for side in (ours, theirs))
@@ -97,7 +152,48 @@ class PassageMatcher:
         equal = find(wordings, our_windows.signature + ours.salt[our_windows.first]) >= 0
         repeats[our_windows.first] = equal
 
-        here, there = self._aligned_windows(ours, theirs)
+        runs = self.runs(*ours[:2]), self.runs(*theirs[:2])
+        self._compare(ours, theirs, *self._aligned_windows(ours, theirs, *runs), repeats)
+
+        # A window that is still unmatched meets every wording that shares a signature with it.
+        leads = self.leads(ours.tokens)
+        own, held = _distinct_per_window(leads), _distinct_per_window(leads, known)
+        here, keys = _windows_of(runs[0], ours)
+        waiting = (~repeats & (held >= self._least_common(own, 1)))[here]
+        if not waiting.any():
+            return repeats
+        here, keys = here[waiting], keys[waiting]
+        other = _distinct_per_window(self.leads(theirs.tokens))
+        repetitive = np.flatnonzero(other < self._width)
+        small = runs[1].take(count_within(repetitive, runs[1].first, runs[1].last + 1) > 0)
+        waiting = held[here] >= self._least_common(own[here], self._width)
+        waiting |= find(np.sort(small.signature + theirs.salt[small.first]), keys) >= 0
+        here, keys = here[waiting], keys[waiting]
+        there, their_keys = self._wordings(theirs, runs[1], their_windows, keys)
+        low = np.searchsorted(their_keys, keys)
+        counts = np.searchsorted(their_keys, keys, side="right") - low
+        for part in bounded_slices(counts, _PAIRS_AT_ONCE):
+            left = counts[part] * ~repeats[here[part]]
+            a, b = np.repeat(here[part], left), there[ranges(low[part], left)]
+            possible = held[a] >= self._least_common(own[a], other[b])
+            self._compare(ours, theirs, a[possible], b[possible], repeats)
+        return repeats
+
+    def _wordings(
+        self, side: _Side, runs: Runs, windows: Runs, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One window for each wording under each of these keys, with its key, sorted by key."""
+        asked = find(distinct(keys), runs.signature + side.salt[runs.first]) >= 0
+        starts, keys = _windows_of(runs.take(asked), side)
+        wording = windows.signature[np.searchsorted(windows.first, starts)]
+        order = np.lexsort((wording, keys))
+        order = order[run_starts(keys[order], wording[order])]
+        return starts[order], keys[order]
+
+    def _compare(
+        self, ours: _Side, theirs: _Side, here: np.ndarray, there: np.ndarray, repeats: np.ndarray
+    ) -> None:
+        """Mark in ``repeats`` our windows that are similar to the one they are paired with."""
         pairs = distinct((here << 32 | there)[~repeats[here]])
         for at in range(0, len(pairs), _WINDOWS_AT_ONCE):
             here, there = np.divmod(pairs[at : at + _WINDOWS_AT_ONCE], 1 << 32)
@@ -106,11 +202,11 @@ class PassageMatcher:
             union = _distinct_per_row(np.hstack([one, other]))
             common = _distinct_per_row(one) + _distinct_per_row(other) - union
             repeats[here[100 * common >= self.min_percent * union]] = True
-        return repeats
 
-    def _aligned_windows(self, ours: _Side, theirs: _Side) -> tuple[np.ndarray, np.ndarray]:
-        """Pair the windows of runs with one signature, so that their min-hashes line up."""
-        our_runs, their_runs = (self.runs(*side[:2]) for side in (ours, theirs))
+    def _aligned_windows(
+        self, ours: _Side, theirs: _Side, our_runs: Runs, their_runs: Runs
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest pairs: windows of runs with one signature whose min-hashes line up."""
         their_keys = their_runs.signature + theirs.salt[their_runs.first]
         order = np.argsort(their_keys, kind="stable")
         at = find(their_keys[order], our_runs.signature + ours.salt[our_runs.first])

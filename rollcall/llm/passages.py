@@ -4,9 +4,10 @@
    and each signature is told the first text that has it.
 2. A later text sends the stretches with such signatures to that first text, where they are
    verified. A passage in a million documents thus makes a million candidates, not their pairs.
-3. A passage's true source can hide behind other first texts only if each of its signatures has
-   three holders or more. The texts with such a passage are also matched by exact wording, so no
-   verbatim repeat is ever missed.
+3. The source of a verbatim repeat can hide behind other first texts only if each of its signatures
+   has three holders or more. The texts with such a passage are also matched by exact wording.
+4. The source of a near repeat can hide behind any such signature. Words that are still uncut go on
+   to all other holders of their signatures, in ``hidden_sources``.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,6 +29,7 @@ from rollcall.llm.arrays import (
 )
 from rollcall.llm.batches import CHUNK_BYTES, as_lists, map_batches, text_bytes, text_chunks
 from rollcall.llm.compact_windows import Runs
+from rollcall.llm.hidden_sources import match_other_holders
 from rollcall.llm.passage_matcher import PassageMatcher
 from rollcall.llm.shards import (
     SHARD_BYTES,
@@ -68,12 +70,15 @@ def cut_repeated_passages(
     texts = store(_propose(corpus, matcher), "passage-candidates")
     near = store(_verify(texts, matcher), "passages")
     exact = store(_match_wording(texts.where("crowded"), corpus.shards, matcher), "passages")
+    direct = near.union(exact)
+    hidden = match_other_holders(texts, direct, matcher, corpus.shards, shard_bytes)
     firsts = texts.where(F.col("n_words") >= matcher.min_words)
     firsts = firsts.selectExpr("digest", "0L first_word", "n_words end_word", "doc_id source_id")
     copies = corpus.spread_to_members(firsts).where("doc_id != source_id")
 
     both_sides = F.stack(F.lit(2), "doc_id", F.struct(*_PASSAGE), "source_id")
-    found = near.union(exact).unionByName(copies).select(both_sides.alias("doc_id", "passage"))
+    passages = direct.unionByName(hidden).unionByName(copies)
+    found = passages.select(both_sides.alias("doc_id", "passage"))
     lists = found.groupBy("doc_id").agg(F.collect_set("passage").alias("found"))
     marked = corpus.docs.join(lists, "doc_id", "left").select(
         "doc_id",
@@ -97,7 +102,8 @@ class _SharedRuns:
     """The runs of a chunk whose signatures other texts have too.
 
     Per run: its ``text`` in the chunk, the words from ``first`` to ``end`` that its windows cover,
-    the number of ``holders``, and the ``source`` id of the first, which may be ``earlier``.
+    its ``signature``, the number of ``holders``, and the ``source`` id of the first, which may be
+    ``earlier``.
     """
 
     def __init__(
@@ -112,7 +118,7 @@ class _SharedRuns:
         runs, offsets = runs_of(tokens, sizes), offsets_of(sizes)
         positions, at = shared.find(runs.signature)
         runs = runs.take(positions)
-        self.text = owner_at(offsets, runs.first)
+        self.text, self.signature = owner_at(offsets, runs.first), runs.signature
         self.first = runs.first - offsets[self.text]
         self.end = runs.last - offsets[self.text] + matcher.min_words
         self.holders, self.source = shared.holders[at], shared.first_ids[at]
@@ -125,36 +131,48 @@ class _SharedRuns:
         group, first, end = merge_intervals(group, self.first[self.earlier], self.end[self.earlier])
         return group >> 32, first, end, sources[group & 0xFFFFFFFF]
 
+    def shared_parts(self, wanted: np.ndarray) -> dict[str, pa.Array]:
+        """The ``signatures`` of each wanted text's runs, and the ``stretches`` that they cover."""
+        chosen = wanted[self.text]
+        owner, signatures = self.text[chosen], self.signature[chosen].view(np.int64)
+        text, first, end = merge_intervals(owner, self.first[chosen], self.end[chosen])
+        fields = {"first": first, "text": self.words.excerpts(text, first, end)}
+        stretches = pa.record_batch(fields).to_struct_array()
+        return {
+            "signatures": as_lists(signatures, np.bincount(owner, minlength=len(wanted))),
+            "stretches": as_lists(stretches, np.bincount(text, minlength=len(wanted))),
+        }
+
 
 def _propose(corpus: ShardedTexts, matcher: PassageMatcher) -> DataFrame:
-    """Per distinct text, the ``excerpts`` to verify, and the ``text`` if a later step needs it."""
+    """Per distinct text, the ``excerpts`` to verify, and what later steps need of it."""
 
     def propose(texts: pa.RecordBatch, shared: SharedKeys) -> dict:
         runs = _SharedRuns(texts, shared, matcher, matcher.runs)
         words, (text, first, end, source) = runs.words, runs.stretches()
-        starts = words.starts[words.offsets[text] + first]
-        ends = words.ends[words.offsets[text] + end - 1]
-        wordings = pa.array([words.data[a:b] for a, b in zip(starts, ends)], pa.binary())
-        fields = {"source_id": source, "first": first, "words": wordings}
+        fields = {"source_id": source, "first": first, "words": words.excerpts(text, first, end)}
         excerpts = pa.record_batch(fields).to_struct_array()
 
         many = runs.holders > 2
         windows = (runs.end - runs.first - matcher.min_words + 1)[many]
         bands = np.bincount(ranges((words.offsets[runs.text] + runs.first)[many], windows))
-        crowded, needed = np.zeros((2, len(texts)), bool)
+        crowded, contested, needed = np.zeros((3, len(texts)), bool)
         crowded[owner_at(words.offsets, np.flatnonzero(bands == matcher.bands))] = True
-        needed[runs.text[~runs.earlier]] = True
+        contested[runs.text[many]] = True
+        needed[runs.text[many | ~runs.earlier]] = True
         return {
             **{name: texts[name] for name in ("shard", "digest", "doc_id")},
             "n_words": words.counts,
             "crowded": crowded,
-            "text": texts["text"].take(pa.array(np.arange(len(texts)), mask=~(crowded | needed))),
+            "text": texts["text"].take(pa.array(np.arange(len(texts)), mask=~needed)),
             "excerpts": as_lists(excerpts, np.bincount(text, minlength=len(texts))),
+            **runs.shared_parts(contested),
         }
 
     returns = (
         "shard int, digest binary, doc_id long, n_words long, crowded boolean, text string, "
-        "excerpts array<struct<source_id: long, first: long, words: binary>>"
+        "excerpts array<struct<source_id: long, first: long, words: binary>>, "
+        "signatures array<long>, stretches array<struct<first: long, text: binary>>"
     )
     keys_of = _keys_by(matcher, matcher.runs)
     return map_with_shared_keys(

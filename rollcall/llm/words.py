@@ -72,6 +72,12 @@ class Words:
         buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(content)]
         return pa.Array.from_buffers(pa.large_binary(), len(positions), buffers)
 
+    def excerpts(self, text: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The bytes of these texts from word ``first`` up to word ``end``."""
+        origin = self.offsets[text]
+        bounds = zip(self.starts[origin + first], self.ends[origin + end - 1])
+        return pa.array([self.data[a:b] for a, b in bounds], pa.binary())
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every ``width`` consecutive words in text order, and their number per text.
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from rollcall.llm.arrays import mix
 from rollcall.llm.compact_windows import compact_windows, signature_runs, token_hashes
 from rollcall.llm.passage_matcher import PassageMatcher
 from rollcall.llm.passages import cut_repeated_passages
+from rollcall.llm.words import NON_SPACE, Words
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -44,6 +46,33 @@ def repeated_words(texts, min_jaccard):
     return {(key, word) for key, positions in covered.items() for word in positions}
 
 
+def banded_words(texts):
+    """The words of all passages, from a comparison of all windows that agree in a band."""
+    earlier, covered = defaultdict(list), set()
+    for key, text in sorted(texts.items()):
+        tokens, sizes = Words.of(pa.array([text]), NON_SPACE).shingles(5)
+        own = [
+            (signature, at, frozenset(tokens[at : at + 46].tolist()))
+            for first, last, _, signature in zip(*PassageMatcher().runs(tokens, sizes))
+            for at in range(first, last + 1)
+        ]
+        matched = defaultdict(lambda: defaultdict(set))
+        for signature, at, shingles in own:
+            for source, other in earlier[signature]:
+                if len(shingles & other) >= 0.75 * len(shingles | other):
+                    matched[source][at] |= other
+        for partners in matched.values():
+            starts = np.array(sorted(partners))
+            for chain in np.split(starts, np.flatnonzero(np.diff(starts) >= 46) + 1):
+                known = set().union(*(partners[at] for at in chain))
+                held = [at for at in range(chain[0], chain[-1] + 46) if int(tokens[at]) in known]
+                if held[-1] + 5 - held[0] >= 50:
+                    covered |= {(key, word) for word in range(held[0], held[-1] + 5)}
+        for signature, _, shingles in own:
+            earlier[signature].append((key, shingles))
+    return covered
+
+
 def cut_words(found, texts):
     """The words that were cut, after checking that text and counts agree with the passages."""
     cut, sources = set(), {passage.source_id for row in found.values() for passage in row.passages}
@@ -106,6 +135,43 @@ def test_a_source_that_hides_behind_partial_holders_is_found(spark):
     assert found.select("doc_id", "passages", "text").collect() == [(481, [(0, 52, 480)], "two")]
 
 
+@pytest.mark.parametrize("line", [40, 44])
+def test_a_near_source_that_hides_behind_a_frequent_line_is_found(spark, line):
+    """A line of 44 words makes the window match its holders, but is too short for a passage."""
+    contents, expected = [], {}
+    for case in range(40):
+        passage = words(f"passage{case}", 50)
+        contents += [[*passage[:line], *words(f"tail{case}x{n}", 20)] for n in range(12)]
+        contents += [passage, [*passage[:44], "changed", *passage[45:]]]
+        expected[len(contents) - 1] = [(0, 50, len(contents) - 2)]
+    texts = dict(enumerate(map(" ".join, contents)))
+    proposed = {key for key, _ in banded_words(texts)}
+    found = by_id(cut_repeated_passages(documents(spark, texts)).where("n_cut_words > 0"))
+    assert len(proposed) > 0.9 * len(expected)
+    assert {key: row.passages for key, row in found.items()} == {k: expected[k] for k in proposed}
+
+
+def test_every_holder_and_run_of_a_signature_is_tried(spark, sliced):
+    refrain = words("refrain", 42)
+    passages = [words("one", 70), words("two", 150), words("loop", 30) * 3]
+    passages.append([*refrain, *words("a", 9), *refrain, *words("b", 20)])
+    contents = [edited(passages[n % 4][n % 7 * 3 :], n, 1 + n % 5) for n in range(120)]
+    texts = dict(enumerate(map(" ".join, contents), start=-60))
+    found = by_id(cut_repeated_passages(documents(spark, texts), shard_bytes=4000))
+    assert banded_words(texts) <= cut_words(found, texts) <= repeated_words(texts, 0.75)
+    assert found == by_id(cut_repeated_passages(documents(spark, texts)))
+
+
+def test_a_near_repeat_of_a_later_run_of_the_source_is_verified():
+    for case in range(40):
+        passage = words(f"passage{case}", 50)
+        source = " ".join([*passage[:40], *words(case, 60), *passage])
+        repeat = " ".join([*passage[:44], "changed", *passage[45:]])
+        found = PassageMatcher().verify(pa.array([repeat]), pa.array([source]), np.array([0]))
+        cut = {(1, word) for _, first, end in zip(*found) for word in range(first, end)}
+        assert banded_words({0: source, 1: repeat}) <= cut
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     hot, ids = prose("hot", 60), random.Random(0).sample(range(10_000), 900)
     texts = {key: f"a{key} {hot if key % 3 == 0 else prose(key, 60)}\nz{key}" for key in ids}
