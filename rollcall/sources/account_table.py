@@ -1,9 +1,6 @@
 """A stored table with one row per account, into which new rows can be merged safely."""
 
-import json
-from collections import deque
-from collections.abc import Callable, Collection, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +18,9 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 _RUN_BITS = 20
 _BUCKETS = 4096
 
-# A layer is rewritten together with the newer ones once they reach a quarter of its size.
-_LAYER_RATIO = 4
-
-_CONTENTS = "_contents.json"
-
 Replaces = Callable[[Column, Column], Column]
 
 
-class _Layer(NamedTuple):
-    """The rows that one version holds for one bucket."""
-
-    version: str
-    rows: int
-
-
 def differs(fresh: Column, held: Column) -> Column:
     """The default merge rule: a fresh row replaces a held one unless they are equal."""
     return ~fresh.eqNullSafe(held)
@@ -45,21 +30,21 @@ def _bucket() -> Column:
     return F.pmod(F.shiftright("id", _RUN_BITS), F.lit(_BUCKETS)).alias("bucket")
 
 
-def _rows_by_bucket(rows: DataFrame) -> dict[str, int]:
-    return {f"bucket={bucket}": size for bucket, size in rows.groupBy(_bucket()).count().collect()}
+def _start_of(version: str) -> str:
+    """The first version that a fold replaces; any other version stands for itself."""
+    return version.rpartition("-")[2]
 
 
 class AccountTable:
-    """Parquet folders ``v<version>/bucket=<bucket>``; an id's row in a later version wins.
+    """Plain Parquet folders ``v<version>/bucket=<bucket>``; an id's row in a later version wins.
 
-    A merge writes the rows that it changes as a new layer of their buckets, and folds in older
-    layers only while those are not much larger. So a bucket has few layers, and over time each
-    row is rewritten only a logarithmic number of times. A version is published in one rename, so
-    readers see the old table or the new one, and it lists all layers that count.
+    A merge appends the rows that it changes as a new version, in one rename, so readers see the
+    old table or the new one. Every ``retention`` merges, one Spark job folds the versions into one,
+    named ``v<version>-v<first version that it replaces>``. The oldest version stays out of the fold
+    while it is larger than the rest, so that small merges do not rewrite a large table.
 
-    A version that this object wrote is deleted ``retention`` merges after its last layer was
-    folded away, which is how long a reader may take. Versions of earlier writers are never
-    deleted. One writer at a time is assumed.
+    Versions that this object wrote and folded are deleted at the next fold, which is how long a
+    reader may take. Versions of earlier writers are never deleted. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, retention: int = 100):
@@ -69,21 +54,19 @@ class AccountTable:
         self._schema = schema
         self._retention = retention
         self._written: dict[str, Draft] = {}
-        self._superseded: deque[list[Draft]] = deque()
 
     def versions(self) -> list[str]:
         """The names of the published versions, oldest first."""
         return self._storage.names_in(self._path)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Only the small upper layers are sorted by id."""
-        contents = self._contents()
-        lowest = self._scan({bucket: layers[:1] for bucket, layers in contents.items()})
-        upper = {bucket: layers[1:] for bucket, layers in contents.items() if layers[1:]}
-        if not upper:
-            return lowest.drop("version")
-        newer = self._newest(self._scan(upper))
-        return lowest.drop("version").join(newer, "id", "left_anti").unionByName(newer)
+        """The table as it is now. The oldest version is not sorted by id."""
+        current = self._current()
+        oldest = self._scan(current[:1]).drop("version")
+        if len(current) < 2:
+            return oldest
+        newer = self._newest(self._scan(current[1:]))
+        return oldest.join(newer, "id", "left_anti").unionByName(newer)
 
     def compare(self, source: DataFrame, replaces: Replaces = differs) -> DataFrame:
         """The source rows, each with the ``change`` that merging it now would make.
@@ -91,8 +74,9 @@ class AccountTable:
         ``source`` has one row per id and is read more than once.
         """
         row, held_row = F.struct(*self._schema.names), F.col("held")
+        buckets = {f"bucket={n}" for (n,) in source.select(_bucket()).distinct().collect()}
         # Where the source's ids can be broadcast, only the matching held rows are shuffled.
-        stored = self._scan(self._contents(_rows_by_bucket(source)))
+        stored = self._scan(self._current(), buckets)
         held = self._newest(stored.join(source, "id", "left_semi"))
         change = (
             F.when(held_row.isNull(), INSERTED)
@@ -105,15 +89,17 @@ class AccountTable:
     def apply(self, compared: DataFrame) -> None:
         """Make the changes in a stored result of ``compare``. Without any, nothing is written."""
         changes = compared.where(F.col("change") != UNCHANGED).drop("change")
-        contents, folded = self._contents(), {}
-        for bucket, size in _rows_by_bucket(changes).items():
-            layers, folded[bucket] = contents.get(bucket, []), []
-            while layers and layers[-1].rows <= _LAYER_RATIO * size:
-                folded[bucket].append(layers.pop())
-                size += folded[bucket][-1].rows
-        if folded:
-            kept = self._newest(self._scan(folded)).join(changes, "id", "left_anti")
-            self._add_version(kept.unionByName(changes), contents)
+        if changes.isEmpty():
+            return
+        current = self._current()
+        if sum("-" not in version for version in current[1:]) + 1 < self._retention:
+            self._add_version(changes)
+            return
+        large = self._scan(current[:1]).count() > self._scan(current[1:]).count()
+        self._add_version(changes, current[1:] if large else current)
+        for version in list(self._written)[:-1]:
+            if version not in current:
+                self._written.pop(version).discard()
 
     def merge(self, source: DataFrame, replaces: Replaces = differs) -> None:
         """Insert new ids, and replace known ones where ``replaces(fresh, held)`` holds.
@@ -122,7 +108,7 @@ class AccountTable:
         """
         source = source.select(*self._schema.names)
         if not self.versions():
-            self._add_version(source, {})
+            self._add_version(source)
             return
         scratch = Draft(self._spark, self._path)
         compared = self.compare(write_new(source, f"{scratch.path}/source"), replaces)
@@ -130,25 +116,19 @@ class AccountTable:
         self.apply(write_new(changes, f"{scratch.path}/changes"))
         scratch.discard()
 
-    def _contents(self, buckets: Collection[str] | None = None) -> dict[str, list[_Layer]]:
-        """The layers of all buckets, or of some, oldest first."""
-        versions = self.versions()
-        if not versions:
-            return {}
-        listed = json.loads(self._storage.read_text(f"{self._path}/{versions[-1]}/{_CONTENTS}"))
-        return {
-            bucket: [_Layer(*layer) for layer in layers]
-            for bucket, layers in listed.items()
-            if buckets is None or bucket in buckets
-        }
-
-    def _scan(self, contents: Mapping[str, list[_Layer]]) -> DataFrame:
-        """All rows of these layers, each with its ``version``."""
-        folders = [
-            f"{self._path}/{layer.version}/{bucket}"
-            for bucket, layers in contents.items()
-            for layer in layers
-        ]
+    def _current(self) -> list[str]:
+        """The versions that no fold has replaced, oldest first."""
+        current = []
+        for version in self.versions():
+            current = [*(older for older in current if older < _start_of(version)), version]
+        return current
+
+    def _scan(self, versions: Sequence[str], buckets: Collection[str] | None = None) -> DataFrame:
+        """The rows of these versions in all buckets, or in some, each with its ``version``."""
+        folders = [f"{self._path}/{version}" for version in versions]
+        if buckets is not None:
+            names_in = self._storage.names_in
+            folders = [f"{f}/{name}" for f in folders for name in names_in(f) if name in buckets]
         schema = StructType([*self._schema, *record(version=TEXT)])
         return read_folders(self._spark, folders, schema)
 
@@ -156,9 +136,13 @@ class AccountTable:
         values = (name for name in self._schema.names if name != "id")
         return keep_latest(rows, ["id"], ["version"], *values)
 
-    def _add_version(self, rows: DataFrame, contents: dict[str, list[_Layer]]) -> None:
-        """Publish the rows as a layer on top of ``contents``."""
-        name = f"v{max((int(version[1:]) for version in self.versions()), default=0) + 1:010d}"
+    def _add_version(self, rows: DataFrame, folded: Sequence[str] = ()) -> None:
+        """Publish the rows, together with what they leave of the ``folded`` versions."""
+        numbers = (int(version[1:].partition("-")[0]) for version in self.versions())
+        name = f"v{max(numbers, default=0) + 1:010d}"
+        if folded:
+            name += f"-{_start_of(folded[0])}"
+            rows = self._newest(self._scan(folded)).join(rows, "id", "left_anti").unionByName(rows)
         draft = Draft(self._spark, self._path)
         # Rebalancing keeps every task from writing a file for every bucket, and splits large
         # buckets. Files in the order of id compress well and can be skipped by range.
@@ -169,16 +153,5 @@ class AccountTable:
             .write.partitionBy("bucket")
             .parquet(draft.path, mode="append")
         )
-        written = read_folders(self._spark, [draft.path], self._schema)
-        for bucket, size in _rows_by_bucket(written).items():
-            contents.setdefault(bucket, []).append(_Layer(name, size))
-        self._storage.write_text(f"{draft.path}/{_CONTENTS}", json.dumps(contents))
         draft.publish(name)
-        self._expire({layer.version for layers in contents.values() for layer in layers})
         self._written[name] = draft
-
-    def _expire(self, in_use: set[str]) -> None:
-        self._superseded.append([self._written.pop(name) for name in self._written.keys() - in_use])
-        while len(self._superseded) > self._retention:
-            for draft in self._superseded.popleft():
-                draft.discard()

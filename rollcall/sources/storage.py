@@ -1,6 +1,5 @@
 """Folder operations on any Hadoop file system, and the shared folder for work in progress."""
 
-from contextlib import closing
 from fnmatch import fnmatchcase
 from pathlib import Path
 from uuid import uuid4
@@ -58,18 +57,6 @@ class Storage:
         paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
         return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
-    def read_text(self, path: str) -> str:
-        """The contents of a small file."""
-        file_system, location = self._open(path)
-        with closing(file_system.open(location)) as stream:
-            return stream.readAllBytes().decode()
-
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small file that must not exist yet."""
-        file_system, location = self._open(path)
-        with closing(file_system.create(location, False)) as stream:
-            stream.write(text.encode())
-
     def make_folder(self, path: str) -> None:
         file_system, location = self._open(path)
         if not file_system.mkdirs(location):

@@ -123,6 +123,29 @@ def test_small_scattered_merges_write_what_they_change(spark, tmp_path):
     assert sorted(AccountTable(spark, str(tmp_path), NAMED).read().collect()) == [*expected.items()]
 
 
+def test_a_merge_appends_only_its_changes_as_plain_parquet(spark, tmp_path, table):
+    table.merge(frame(spark, [(1, "a"), (3, "new")], NAMED))
+    added = spark.read.parquet(str(tmp_path / "accounts" / table.versions()[-1]))
+    assert added.select("id", "name").collect() == [(3, "new")]
+    assert not list(tmp_path.rglob("*.json"))
+
+
+def test_account_versions_are_folded_in_turn_and_only_own_ones_deleted(spark, tmp_path, table):
+    table.merge(frame(spark, [(1, "stale")], NAMED))
+    inherited, expected = table.versions(), dict(table.read().collect())
+    later = AccountTable(spark, str(tmp_path / "accounts"), NAMED, retention=2)
+    for turn in range(5):
+        before, batch = later.read(), {1: str(turn), 10 + turn: "new"}
+        later.merge(frame(spark, batch.items(), NAMED))
+        assert sorted(before.collect()) == sorted(expected.items())
+        expected |= batch
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    # The second fold took in the whole table, which was then too large for the third.
+    opened = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert opened == {"v0000000005-v0000000001", "v0000000007-v0000000006"}
+    assert later.versions()[:-3] == inherited
+
+
 def test_a_folded_table_reads_few_folders_and_deletes_only_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rollcall.sources.batch_table.BATCHES_PER_SNAPSHOT", 3)
     first, table = (BatchTable(spark, str(tmp_path), NAMED, last_update("id")) for _ in range(2))
