@@ -55,11 +55,13 @@ def suggest_spellings(searches: DataFrame, users: DataFrame) -> DataFrame:
 
     first, last = (F.levenshtein(ours, theirs, 1) for ours, theirs in zip(_TYPED, _STORED))
     suggestion = F.struct(*_STORED, (first + last).alias("edits"), "accounts")
+    # Spark sizes both sides by their compressed files and not by the rows that the halves add, so
+    # without the hints it would gather millions of probes on one machine to broadcast them.
     near = (
-        probes.join(_with_probes(stored, _STORED, (0,)), "probe")
+        probes.join(_with_probes(stored, _STORED, (0,)).hint("merge"), "probe")
         .where((first >= 0) & (last >= 0))
         .groupBy(*_TYPED)
         .agg(F.collect_set(suggestion).alias("suggestions"))
     )
-    answered = salted_lookup(typed, near, _TYPED, spread_by="search_id")
+    answered = salted_lookup(typed.hint("merge"), near, _TYPED, spread_by="search_id")
     return answered.select("search_id", F.inline("suggestions"))

@@ -6,7 +6,8 @@ from collections import defaultdict
 
 from rollcall.reports.spellings import suggest_spellings
 from rollcall.schemas import NAME_SEARCH, STORED_PROFILE
-from tests.support import frame, user
+from rollcall.sources.tables import Tables
+from tests.support import frame, physical_plan, user, write_tables
 
 
 def key(name):
@@ -45,3 +46,14 @@ def test_suggestions_equal_brute_force(spark):
     tables = frame(spark, searches, NAME_SEARCH), frame(spark, users, STORED_PROFILE)
     assert {row[3] for row in expected} == {0, 1, 2}
     assert sorted(suggest_spellings(*tables).collect()) == sorted(expected)
+
+
+def test_small_files_do_not_get_the_probes_or_the_searches_broadcast(spark, tmp_path):
+    names = {"first_name": "Ann", "last_name": "Berg"}
+    folder = write_tables(
+        tmp_path, users=[user(1, **names)], name_searches=[{"search_id": 7, **names}]
+    )
+    tables = Tables(spark, folder)
+    suggested = suggest_spellings(tables.name_searches, tables.users)
+    assert "Broadcast" not in physical_plan(suggested)
+    assert suggested.collect() == [(7, "ann", "berg", 0, 1)]
