@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from rollcall.sources.storage import Draft
 
 log = logging.getLogger(__name__)
 
-_BATCH_ROW = StructType([*STORED_PROFILE, *record(out_folder=TEXT, request_no=LONG)])
+BATCH_ROW = StructType([*STORED_PROFILE, *record(out_folder=TEXT, request_no=LONG)])
 
 
 def _parts_of_save(judged: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ class BatchedIngest(CrawlRecord, ABC):
 
     Everything needed to go on after a stop is in the folder ``state``. A save gets its name in
     one rename after all its parts are written, so a batch that was half written when the job
-    stopped does not count, and is fetched again. A profile is written twice: to its batch, and to
-    the folder of its run.
+    stopped does not count, and is fetched again. What is fetched is stored before it is dealt to
+    folders, so a task that is repeated while it writes them never calls the service.
     """
 
     def __init__(self, spark: SparkSession, output: str, state: str):
@@ -107,9 +107,9 @@ class BatchedIngest(CrawlRecord, ABC):
     def _requests_of(self, batches: DataFrame) -> DataFrame:
         """The requests of some of the planned batches."""
 
-    def _writer(self, parts: DataFrame) -> DataFrameWriter:
-        """Lays out the rows of a save, anywhere below one folder per ``part``."""
-        return parts.write.partitionBy("part")
+    def _keep(self, save: Draft, part: str) -> None:
+        """Bring one part of what a save has fetched into the folder named after the part."""
+        self._storage.rename(f"{save.path}/part={part}", f"{save.path}/{part}")
 
     @contextmanager
     def _new_plan(self, taken_on: DataFrame) -> Iterator[str]:
@@ -147,9 +147,9 @@ class BatchedIngest(CrawlRecord, ABC):
     def _save(self, batches: DataFrame, fetcher: Fetcher) -> Draft:
         save = Draft(self._spark, f"{self._state}/saves")
         parts = _parts_of_save(judge(fetcher.fetch(self._requests_of(batches))))
-        self._writer(parts).options(**NO_SIDE_FILES).parquet(save.path, mode="append")
+        parts.write.partitionBy("part").options(**NO_SIDE_FILES).parquet(save.path, mode="append")
         for name in self._storage.names_in(save.path):
-            self._storage.rename(f"{save.path}/{name}", f"{save.path}/{name.removeprefix('part=')}")
+            self._keep(save, name.removeprefix("part="))
         save.publish(save.name)
         log.info("saved finished batches in %s", save.path)
         return save
@@ -158,7 +158,7 @@ class BatchedIngest(CrawlRecord, ABC):
         """Gather each run's batches into its folder; a run without any gets an empty one."""
         every_run = resolve_settings(self.runs).select("out_folder", F.lit(0).alias("saved_rows"))
         expected = every_run.unionByName(self.requests.select(*every_run.columns))
-        profiles = self._saved("batches", _BATCH_ROW)
+        profiles = self._saved_batches(BATCH_ROW)
         if self._has("compacting"):
             # The names were free when an earlier start began this stage, so they are its work.
             published = existing_folders(self._spark, self._output)

@@ -1,20 +1,24 @@
 """Fetching all accounts of id ranges."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.functions.integers import div
-from rollcall.ingest.batched import BatchedIngest
+from rollcall.ingest.batched import BATCH_ROW, BatchedIngest
 from rollcall.ingest.record import BATCH_KEY
 from rollcall.plans.requests import batch_requests, plan_batches
 from rollcall.plans.settings import RANGE, runnable
-from rollcall.schemas import CRAWL_RUN
-from rollcall.session import task_count
+from rollcall.schemas import CRAWL_RUN, LONG, record
+from rollcall.sources.folders import read_folders, write_subfolders
 from rollcall.sources.service import ProfileService
+from rollcall.sources.storage import Draft
 
 # An oversized batch is written by several tasks, this many requests to a file.
 _REQUESTS_PER_FILE = 1 << 13
 
+_FETCHED_ROW = StructType([*BATCH_ROW, *record(batch_no=LONG)])
+
 
 def range_work(runs: DataFrame) -> DataFrame:
     """The runnable range runs, as ``PLANNED_RUN``."""
@@ -41,11 +45,15 @@ class RangeIngest(BatchedIngest):
     def _requests_of(self, batches: DataFrame) -> DataFrame:
         return batch_requests(batches)
 
-    def _writer(self, parts: DataFrame) -> DataFrameWriter:
+    def _keep(self, save: Draft, part: str) -> None:
+        if part != "batches":
+            super()._keep(save, part)
+            return
+        fetched = read_folders(self._spark, [f"{save.path}/part={part}"], _FETCHED_ROW)
+        named = fetched.withColumn("batch", F.concat_ws("_", *BATCH_KEY))
         file_no = div(F.col("request_no"), _REQUESTS_PER_FILE)
-        batch = F.when(F.col("part") == "batches", F.concat_ws("_", *BATCH_KEY)).otherwise("all")
-        dealt = parts.repartition(task_count(self._spark), *BATCH_KEY, file_no)
-        return dealt.withColumn("batch", batch).write.partitionBy("part", "batch")
+        write_subfolders(named, f"{save.path}/{part}", "batch", file_no, BATCH_ROW.names)
+        save.discard(f"part={part}")
 
 
 def ingest_ranges(

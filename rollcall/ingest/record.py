@@ -16,7 +16,7 @@ from rollcall.ingest.losses import failed_requests
 from rollcall.ingest.replies import is_rejected, rejected_with_faults
 from rollcall.ingest.retry import ANSWERED
 from rollcall.schemas import CRAWL_RUN, INT, LONG, TEXT, record
-from rollcall.sources.folders import read_folders
+from rollcall.sources.folders import read_folders, read_subfolders
 from rollcall.sources.storage import Storage
 
 BATCH_KEY = ["run_id", "batch_no"]
@@ -50,7 +50,7 @@ class CrawlRecord:
     @property
     def requests(self) -> DataFrame:
         """The requests of all finished batches, as ``ENDED_REQUEST``."""
-        return self._saved("requests", ENDED_REQUEST)
+        return self._read("saves/[^_]*/requests", ENDED_REQUEST)
 
     @property
     def failures(self) -> DataFrame:
@@ -75,8 +75,9 @@ class CrawlRecord:
         if other := asked.select(*_WORK).subtract(self.runs.select(*_WORK)).first():
             raise RunRefused(f"{self._state} holds a plan without run {other.run_id} as it is now")
 
-    def _saved(self, part: str, schema: StructType) -> DataFrame:
-        return self._read(f"saves/[^_]*/{part}", schema)
+    def _saved_batches(self, schema: StructType) -> DataFrame:
+        saves = self._storage.matching(f"{self._state}/saves/[^_]*/batches")
+        return read_subfolders(self._spark, saves, schema)
 
     def _read(self, pattern: str, schema: StructType) -> DataFrame:
         return read_folders(self._spark, self._storage.matching(f"{self._state}/{pattern}"), schema)

@@ -1,6 +1,9 @@
 """Folder operations on any Hadoop file system, and the shared folder for work in progress."""
 
+import os
+import re
 from fnmatch import fnmatchcase
+from functools import cached_property
 from pathlib import Path
 from uuid import uuid4
 
@@ -10,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.errors import OutputExists
 
+_HIDDEN = ("_", ".")
+
+
+def visible_names(folder: str) -> list[str]:
+    """Sorted names in a mounted folder, without the hidden ones that Spark skips."""
+    return sorted(name for name in os.listdir(folder) if not name.startswith(_HIDDEN))
+
 
 class Storage:
     """The few file system calls that Spark's readers and writers do not offer."""
@@ -26,6 +36,15 @@ class Storage:
         location = self._new_path(path)
         return location.getFileSystem(self._conf), location
 
+    @cached_property
+    def _mounted_by_default(self) -> bool:
+        return self._absolute("/").startswith("file:")
+
+    def mounted(self, path: str) -> str | None:
+        """The operating system's name for an absolute path; None if only Hadoop can reach it."""
+        parts = re.fullmatch(r"(file:(?://)?)?(/[^/].*)", path)
+        return parts[2] if parts and (parts[1] or self._mounted_by_default) else None
+
     def exists(self, path: str) -> bool:
         file_system, location = self._open(path)
         return file_system.exists(location)
@@ -39,7 +58,7 @@ class Storage:
         file_system, location = self._open(folder)
         entries = file_system.listStatus(location) if file_system.exists(location) else None
         names = (path.rpartition("/")[2] for path in self._paths(entries))
-        return [name for name in names if not name.startswith(("_", "."))]
+        return [name for name in names if not name.startswith(_HIDDEN)]
 
     def holds(self, folder: str, pattern: str = "*") -> bool:
         """Whether any of ``names_in(folder)`` matches a pattern."""
@@ -58,12 +77,21 @@ class Storage:
         return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
     def make_folder(self, path: str) -> None:
+        if folder := self.mounted(path):
+            os.makedirs(folder, exist_ok=True)
+            return
         file_system, location = self._open(path)
         if not file_system.mkdirs(location):
             raise OSError(f"could not create {path}")
 
     def rename(self, source: str, target: str) -> None:
         """Move a folder to a name that is still free, in one step where the store allows it."""
+        if (old := self.mounted(source)) and (new := self.mounted(target)):
+            if os.path.exists(new):
+                raise OutputExists(target)
+            os.makedirs(os.path.dirname(new), exist_ok=True)
+            os.rename(old, new)
+            return
         file_system, destination = self._open(target)
         if file_system.exists(destination):
             raise OutputExists(target)
