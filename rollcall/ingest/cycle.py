@@ -12,7 +12,7 @@ from rollcall.plans.settings import LIST, RANGE
 from rollcall.reports.standard import accounts_by_type
 from rollcall.session import task_count
 from rollcall.sources.service import ProfileService
-from rollcall.sources.storage import Storage
+from rollcall.sources.storage import Storage, materialize
 from rollcall.store.aggregate import ID_BOUND, write_aggregate
 from rollcall.store.classify import classify, write_classified
 
@@ -80,7 +80,9 @@ def crawl_and_compare(
     are still ``missing``.
     """
     pending, stored = (runs.where(F.col("state") == state) for state in ("pending", "stored"))
-    everything = users.unionByName(crawl(pending, id_lines, service, output))
+    # There is a folder for every run, so they are opened once for both the table and the gap list.
+    crawled = materialize(crawl(pending, id_lines, service, output), "crawled")
+    everything = users.unionByName(crawled)
 
     files = task_count(users.sparkSession)
     aggregated = write_aggregate(everything, f"{output}/aggregated", max_files=files)
