@@ -1,9 +1,9 @@
 """The chances that an account is dormant, or banned, by logistic regression."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +36,49 @@ _ANY_STEPS = (1 << 31) - 1
 # Sums arrive in any order, so digits beyond these would differ from one run to the next.
 _SCORE_DIGITS = 6
 
+# A fit to fewer accounts than this is quick enough without ``_scaling_row``.
+_SCALED_FROM = 100_000
+_SCALING_VALUE = float(1 << 30)
+
+
+def _hashing() -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WEIGHTS)
+
+
+def _scaling_row(labelled: DataFrame) -> DataFrame:
+    """One row that evens out the steps of the fit, without moving the weights at which it ends.
+
+    Spark steps along each feature in units of its spread. For a rare value the penalty bends the
+    loss far more than that spread tells, and so the steps get ever smaller as the table grows. This
+    row adds to every spread as many accounts as the penalty is worth. A spread grows with the
+    square of a value and the loss only with the value, so huge values at a tiny weight add no loss.
+    """
+    share = labelled.agg(F.avg("target")).first()[0]
+    accounts = _PENALTY / (share * (1 - share))
+    return labelled.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.col("id") + _SCALING_VALUE, _WEIGHTS)).alias("features"),
+        F.lit(0.0).alias("target"),
+        F.lit(accounts / _SCALING_VALUE**2).alias("weight"),
+    )
+
 
 def _train(training: DataFrame, size: int) -> PipelineModel:
-    vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WEIGHTS)
+    """Fit ``label`` to the ``features``, which are made from ``tokens`` if they are missing."""
+    hashing = [] if "features" in training.columns else [_hashing()]
     regression = LogisticRegression(
         labelCol="target",
+        weightCol="weight",
+        rawPredictionCol="",
         regParam=_PENALTY / size,
         standardization=False,
         tol=_TOLERANCE,
         maxIter=_ANY_STEPS,
     )
-    labelled = training.withColumn("target", F.col("label").cast("double"))
-    return Pipeline(stages=[vectors, regression]).fit(labelled)
+    target, weight = F.col("label").cast("double").alias("target"), F.lit(1.0).alias("weight")
+    labelled = PipelineModel(hashing).transform(training).select("features", target, weight)
+    if size >= _SCALED_FROM:
+        labelled = labelled.unionByName(_scaling_row(labelled))
+    return PipelineModel([*hashing, regression.fit(labelled)])
 
 
 def _score(users: DataFrame, features: Features, eligible: Column, label: Column) -> DataFrame:
@@ -58,8 +89,9 @@ def _score(users: DataFrame, features: Features, eligible: Column, label: Column
         eligible.alias("eligible"),
         label.alias("label"),
     )
-    accounts = materialize(newest.where("eligible"), "features")
-    accounts = accounts.select("id", is_held_out(), "label", as_tokens(features))
+    named = newest.where("eligible").select("id", is_held_out(), "label", as_tokens(features))
+    # Hashing costs more than reading its result, which the fit does twice and the scoring again.
+    accounts = materialize(_hashing().transform(named).drop("tokens"), "features")
     training = accounts.where(~F.col("held_out") & F.col("label").isNotNull())
     size, positive = training.agg(F.count(F.lit(1)), F.count_if("label")).first()
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from rollcall.models import queries
@@ -112,6 +113,22 @@ def test_the_regression_runs_until_its_loss_stands_still(spark):
     assert before - last < 1e-6 * last
 
 
+def test_rare_values_do_not_slow_the_fit_or_change_its_end(spark, monkeypatch):
+    monkeypatch.setattr("rollcall.models.scores._SCALED_FROM", 20_000)
+    number = F.col("id")
+    values = number % 3, number % 7, F.floor(F.pow(number / 20_000, 8) * 5000)
+    tokens = F.array(*(F.concat(F.lit(f"{n}="), value) for n, value in enumerate(values)))
+    label = F.pmod(F.xxhash64("id"), F.lit(100)) < number % 3 + number % 7
+    training = spark.range(20_000, numPartitions=1).withColumns({"tokens": tokens, "label": label})
+    hashing, fitted = _train(training, 20_000).stages
+    plain = LogisticRegression(regParam=fitted.getRegParam(), standardization=False, maxIter=999)
+    plain = plain.fit(hashing.transform(training).withColumn("label", label.cast("double")))
+    assert fitted.summary.totalIterations < plain.summary.totalIterations / 2
+    assert np.allclose(fitted.coefficients.toArray(), plain.coefficients.toArray(), atol=2e-3)
+    losses = [model.summary.objectiveHistory[-1] for model in (fitted, plain)]
+    assert losses[0] == pytest.approx(losses[1], rel=1e-5)
+
+
 def test_photo_habits(spark, crawl_dir):
     result = queries.cluster_photo_habits(spark, crawl_dir)
     habits = f"""SELECT id, photo_count, list_max(photos) - first_photo AS span_s,
