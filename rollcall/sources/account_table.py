@@ -11,13 +11,16 @@ from rollcall.schemas import TEXT, record
 from rollcall.sources.folders import read_folders
 from rollcall.sources.storage import Draft, Storage, write_new
 
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 # Runs of 2**20 consecutive ids are dealt to the buckets in turn. A crawl fetches neighbouring
 # ids together, so a merge usually touches few buckets.
 _RUN_BITS = 20
 _BUCKETS = 4096
 
+# A bucket has 2**4 blocks, so a version has at most that many files in it.
+_BLOCK_BITS = 4
+
 Replaces = Callable[[Column, Column], Column]
 
 
@@ -30,6 +33,11 @@ def _bucket() -> Column:
     return F.pmod(F.shiftright("id", _RUN_BITS), F.lit(_BUCKETS)).alias("bucket")
 
 
+def id_block() -> Column:
+    """The part of a bucket that one task writes. Rows partitioned by it are not shuffled again."""
+    return F.pmod(F.shiftright("id", _RUN_BITS - _BLOCK_BITS), F.lit(_BUCKETS << _BLOCK_BITS))
+
+
 def _start_of(version: str) -> str:
     """The first version that a fold replaces; any other version stands for itself."""
     return version.rpartition("-")[2]
@@ -68,27 +76,31 @@ class AccountTable:
         newer = self._newest(self._scan(current[1:]))
         return oldest.join(newer, "id", "left_anti").unionByName(newer)
 
-    def compare(self, source: DataFrame, replaces: Replaces = differs) -> DataFrame:
+    def compare(
+        self, source: DataFrame, replaces: Replaces = differs, with_kept: bool = False
+    ) -> DataFrame:
         """The source rows, each with the ``change`` that merging it now would make.
 
-        ``source`` has one row per id and is read more than once.
+        ``source`` has one row per id and is read more than once. ``with_kept`` adds the held rows
+        of all other ids; the source and the whole table are then read once, and meet in one join.
         """
-        row, held_row = F.struct(*self._schema.names), F.col("held")
-        buckets = {f"bucket={n}" for (n,) in source.select(_bucket()).distinct().collect()}
-        # Where the source's ids can be broadcast, only the matching held rows are shuffled.
-        stored = self._scan(self._current(), buckets)
-        held = self._newest(stored.join(source, "id", "left_semi"))
+        row, fresh_row, held_row = F.struct(*self._schema.names), F.col("fresh"), F.col("held")
+        held = self.read() if with_kept else self._held_for(source)
         change = (
-            F.when(held_row.isNull(), INSERTED)
-            .when(replaces(row, held_row), UPDATED)
+            F.when(fresh_row.isNull(), KEPT)
+            .when(held_row.isNull(), INSERTED)
+            .when(replaces(fresh_row, held_row), UPDATED)
             .otherwise(UNCHANGED)
         )
-        matched = source.join(held.select("id", row.alias("held")), "id", "left")
-        return matched.select(*self._schema.names, change.alias("change"))
+        matched = source.select("id", row.alias("fresh")).join(
+            held.select("id", row.alias("held")), "id", "full" if with_kept else "left"
+        )
+        shown = F.coalesce(fresh_row, held_row).alias("shown")
+        return matched.select(shown, change.alias("change")).select("shown.*", "change")
 
     def apply(self, compared: DataFrame) -> None:
         """Make the changes in a stored result of ``compare``. Without any, nothing is written."""
-        changes = compared.where(F.col("change") != UNCHANGED).drop("change")
+        changes = compared.where(F.col("change").isin(INSERTED, UPDATED)).drop("change")
         if changes.isEmpty():
             return
         current = self._current()
@@ -116,6 +128,13 @@ class AccountTable:
         self.apply(write_new(changes, f"{scratch.path}/changes"))
         scratch.discard()
 
+    def _held_for(self, source: DataFrame) -> DataFrame:
+        """The held rows of the source's ids, read from only the buckets that it touches."""
+        buckets = {f"bucket={n}" for (n,) in source.select(_bucket()).distinct().collect()}
+        # Where the source's ids can be broadcast, only the matching held rows are shuffled.
+        stored = self._scan(self._current(), buckets)
+        return self._newest(stored.join(source, "id", "left_semi"))
+
     def _current(self) -> list[str]:
         """The versions that no fold has replaced, oldest first."""
         current = []
@@ -144,11 +163,11 @@ class AccountTable:
             name += f"-{_start_of(folded[0])}"
             rows = self._newest(self._scan(folded)).join(rows, "id", "left_anti").unionByName(rows)
         draft = Draft(self._spark, self._path)
-        # Rebalancing keeps every task from writing a file for every bucket, and splits large
-        # buckets. Files in the order of id compress well and can be skipped by range.
+        # Blocks keep every task from writing a file for every bucket, and split large buckets.
+        # Files in the order of id compress well and can be skipped by range.
         (
-            rows.select("*", F.lit(name).alias("version"), _bucket())
-            .hint("rebalance", "bucket")
+            rows.repartition(id_block())
+            .select("*", F.lit(name).alias("version"), _bucket())
             .sortWithinPartitions("bucket", "id")
             .write.partitionBy("bucket")
             .parquet(draft.path, mode="append")

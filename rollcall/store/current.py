@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.ingest.replies import flatten, judge_answers
-from rollcall.operators.latest import keep_latest, newest_per_account
-from rollcall.sources.account_table import AccountTable
+from rollcall.operators.latest import NEWEST_FIRST, keep_latest, newest_per_account
+from rollcall.operators.ordering import needs_slices
+from rollcall.sources.account_table import AccountTable, id_block
 from rollcall.sources.storage import materialize
 
-KEPT = "kept"
-
 # What makes one fetched entry of an account newer than another, most significant first.
 FETCH_ORDER = ("sent_at", "response_id", "entry_no")
 
 
 def newest_rows(users: DataFrame) -> DataFrame:
-    """Each account's newest stored row, whole: from the last run, then with the last visit."""
-    return newest_per_account(users, *(name for name in users.columns if name != "id"))
+    """Each account's newest stored row, whole: from the last run, then with the last visit.
+
+    Rows meet by ``id_block``, so an ``AccountTable`` stores them without a second shuffle. The few
+    ids with too many rows for one task are cut down to their newest before that.
+    """
+    values = [name for name in users.columns if name != "id"]
+    crowded = F.broadcast(users.groupBy("id").count().where(needs_slices(F.col("count"))))
+    thinned = newest_per_account(users.join(crowded, "id", "left_semi"), *values)
+    rows = users.join(crowded, "id", "left_anti").unionByName(thinned)
+    blocks = rows.repartition(id_block()).withColumn("_block", id_block())
+    return keep_latest(blocks, ["id", "_block"], NEWEST_FIRST, *values).drop("_block")
 
 
 def last_fetched(responses: DataFrame) -> DataFrame:
@@ -30,7 +38,6 @@ def upsert_profiles(table: AccountTable, fresh: DataFrame) -> DataFrame:
 
     The change is 'inserted', 'updated', 'unchanged', or 'kept' for an id that was not fetched.
     """
-    compared = materialize(table.compare(materialize(fresh, "fresh-profiles")), "changes")
-    table.apply(compared)
-    kept = table.read().join(compared, "id", "left_anti").withColumn("change", F.lit(KEPT))
-    return kept.unionByName(compared)
+    merged = materialize(table.compare(fresh, with_kept=True), "changes")
+    table.apply(merged)
+    return merged

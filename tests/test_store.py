@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.schemas import CRAWL_RUN, LONG, PROFILE, STORED_PROFILE, TEXT, record
-from rollcall.sources.account_table import AccountTable
+from rollcall.sources.account_table import AccountTable, id_block
 from rollcall.sources.batch_table import BatchTable, last_update
 from rollcall.sources.folders import RUN_FOLDERS, read_folders
 from rollcall.sources.storage import Draft, work_folder
 from rollcall.sources.tables import Tables
 from rollcall.store.aggregate import aggregate_run_folders
 from rollcall.store.census import CensusTable, daily_census
-from rollcall.store.current import newest_rows
-from tests.support import bag, data_files, frame, run, seen, user
+from rollcall.store.current import newest_rows, upsert_profiles
+from tests.support import bag, data_files, frame, physical_plan, run, seen, user
 
 NAMED = record(id=LONG, name=TEXT)
 FAR = 5 << 20
@@ -94,6 +94,23 @@ def test_merge_rewrites_only_the_buckets_that_change(spark, tmp_path, table):
     assert data_files(tmp_path) == files
 
 
+def test_an_upsert_is_shown_without_another_shuffle_of_the_table(spark, table):
+    merged = upsert_profiles(table, frame(spark, [(2, None), (3, None), (-4, "d")], NAMED))
+    changes = {1: "kept", 2: "unchanged", 3: "updated", -4: "inserted", FAR: "kept"}
+    assert dict(merged.select("id", "change").collect()) == changes
+    assert bag(merged.drop("change")) == bag(table.read())
+    assert "Exchange" not in physical_plan(merged)
+
+
+def test_newest_rows_lie_in_blocks_and_include_crowded_ids(spark, monkeypatch):
+    monkeypatch.setattr("rollcall.operators.ordering.GROUP_LIMIT", 5)
+    rows = [user(account, n) for account, size in [(1, 9), (2, 3), (None, 9)] for n in range(size)]
+    newest = newest_rows(frame(spark, rows, STORED_PROFILE))
+    assert bag(newest.select("id", "run_id")) == {(1, 8): 1, (2, 2): 1, (None, 8): 1}
+    plans = map(physical_plan, (newest, newest.repartition(id_block())))
+    assert len({plan.count("Exchange") for plan in plans}) == 1
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, table, monkeypatch):
     def crash(*_):
         raise OSError("power cut")
