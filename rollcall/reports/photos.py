@@ -1,16 +1,36 @@
 """Reports on when profile photos were uploaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.integers import floor_div
 from rollcall.functions.photos import burst_count, first_time, has_photo, sorted_times
 from rollcall.functions.times import HOUR_S, utc_date
+from rollcall.session import task_count
 
+# A task holds its uploads in hash tables and a sort, at a few hundred bytes each.
+UPLOADS_PER_TASK = 500_000
 
-def _uploads(users: DataFrame) -> DataFrame:
-    """Each distinct ``id`` and upload ``time``, however often the account was crawled."""
-    return users.select("id", F.explode("photos").alias("time")).dropna().distinct()
+
+def _uploads_per_period(users: DataFrame, name: str, period: Column) -> DataFrame:
+    """Per ``id`` and period of ``time``: the ``first`` and ``last`` upload and their ``size``.
+
+    An upload counts once, however often the account was crawled. The number of tasks follows the
+    number of uploads, so the memory of one task does not grow with the table.
+    """
+    total = users.agg(F.sum(F.array_size("photos"))).first()[0] or 0
+    tasks = max(task_count(users.sparkSession), -(-total // UPLOADS_PER_TASK))
+    time = F.col("time").cast("long")
+    return (
+        users.select("id", F.explode("photos").alias("time"))
+        .dropna()
+        .withColumn(name, period)
+        .repartition(tasks, "id", name)
+        .distinct()
+        .groupBy("id", name)
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("size"))
+        .repartition(tasks, "id")
+    )
 
 
 def burst_evidence(users: DataFrame) -> DataFrame:
@@ -32,17 +52,15 @@ def burst_evidence(users: DataFrame) -> DataFrame:
 
 def uploads_by_month(users: DataFrame) -> DataFrame:
     """Uploads, uploaders and first-time uploaders per UTC calendar month."""
-    month = F.trunc(utc_date(F.col("time")), "month").alias("starts")
+    month = F.trunc(utc_date(F.col("time")), "month")
     # 32-bit times span about 1,600 months, which bounds an account's rows in this window.
     is_first = F.col("starts") == F.min("starts").over(Window.partitionBy("id"))
     return (
-        _uploads(users)
-        .groupBy("id", month)
-        .count()
+        _uploads_per_period(users, "starts", month)
         .withColumn("is_first", is_first)
         .groupBy(F.year("starts").alias("year"), F.month("starts").alias("month"))
         .agg(
-            F.sum("count").alias("uploads"),
+            F.sum("size").alias("uploads"),
             F.count(F.lit(1)).alias("uploaders"),
             F.count_if("is_first").alias("first_uploaders"),
         )
@@ -55,12 +73,7 @@ def upload_sessions(users: DataFrame, gap_s: int = HOUR_S) -> DataFrame:
     Uploads in the same step of ``gap_s`` seconds always share a sitting, so they are merged
     first. An account then has at most 2**32 / ``gap_s`` rows in the window.
     """
-    time = F.col("time").cast("long")
-    steps = (
-        _uploads(users)
-        .groupBy("id", floor_div(time, gap_s).alias("step"))
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("size"))
-    )
+    steps = _uploads_per_period(users, "step", floor_div(F.col("time").cast("long"), gap_s))
     in_order = Window.partitionBy("id").orderBy("step")
     continues = F.col("first") - F.lag("last").over(in_order) <= gap_s
     return (
