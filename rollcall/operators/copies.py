@@ -6,16 +6,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+# Settings for a stream that thins wide rows. A Python worker holds a batch several times over,
+# and by default a batch may take 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
 
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` in each Arrow batch of each task.
 
     In a stream, ``dropDuplicates`` has no partial step and sends every copy of a row to the
-    same task. After this stateless pass, that task gets one copy per batch of some thousand.
+    same task. After this stateless pass, that task gets one copy per batch.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            firsts = pc.index_in(pc.unique(batch[key]), batch[key])
+            yield batch if len(firsts) == batch.num_rows else batch.take(firsts)
 
     return rows.mapInArrow(thin, rows.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rollcall.operators.copies import SMALL_BATCHES
 from rollcall.schemas import RESPONSE
 from rollcall.session import preferred_settings
 from rollcall.sources.batch_table import BatchTable, Fold
@@ -64,7 +65,7 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        with preferred_settings(self.spark, _STATE_SETTINGS):
+        with preferred_settings(self.spark, {**_STATE_SETTINGS, **SMALL_BATCHES}):
             return writer.start()
 
     def catch_up(self, source: str, batch_bytes: int = BATCH_BYTES) -> Self:
